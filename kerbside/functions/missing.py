@@ -12,27 +12,27 @@ from kerbside.functions.literals import quoted
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
-def _missing_test(field: StructField) -> str:
+def _marks_a_gap(field: StructField) -> str:
     """The test as SQL text, which is far quicker to build than a Column tree on wide tables."""
     name = quoted(field.name)
-    tests = [f"{name} IS NULL"]
+    tests = []
     if isinstance(field.dataType, StringType):
         tests.append(f"{name} IN ({_MARKER_LIST})")
     if isinstance(field.dataType, (FloatType, DoubleType)):
         tests.append(f"isnan({name})")
     if isinstance(field.dataType, NumericType) and field.name in MINUS_ONE_IS_MISSING:
         tests.append(f"{name} = -1")
-    return " OR ".join(tests)
+    return " OR ".join(tests) or "false"
 
 
 def is_missing(field: StructField) -> Column:
     """Whether the column holds null, NaN, a missing marker, or -1 where that means "not known"."""
-    return F.expr(_missing_test(field))
+    return F.expr(f"{quoted(field.name)} IS NULL OR {_marks_a_gap(field)}")
 
 
 def known_value(field: StructField) -> Column:
     """The column's value, or null where it is missing."""
-    return F.expr(f"IF({_missing_test(field)}, NULL, {quoted(field.name)})")
+    return F.expr(f"IF({_marks_a_gap(field)}, NULL, {quoted(field.name)})")
 
 
 def is_number(value: Column) -> Column:

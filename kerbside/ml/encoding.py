@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
+from kerbside.functions.missing import null_count
 from kerbside.functions.names import canonical_name
 from kerbside.functions.numeric import shrunk_rate
 from kerbside.ml.stages import Fitter, Stage
@@ -83,7 +84,7 @@ class SlotEncoderModel(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         probes = {f"_slot_{name}": Probe(name, F.col(name), -1) for name in self.columns}
-        known = F.size(F.array_compact(F.array(*self.columns)))
+        known = len(self.columns) - null_count(self.columns)
         return (
             self.slots.attach(dataset, probes)
             .withColumn("hot_slots", F.sort_array(F.array_remove(F.array(*probes), -1)))

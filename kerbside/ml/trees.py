@@ -28,10 +28,7 @@ _VARIANCE_PER_LOSS = 8
 def _depth(max_depth: int | None, max_leaves: int | None = None) -> int:
     """The greatest depth at which a tree is sure to keep within both limits."""
     limits = [MAX_DEPTH, max_depth, None if max_leaves is None else max_leaves.bit_length() - 1]
-    depth = min(limit for limit in limits if limit is not None)
-    if depth < 1:
-        raise ValueError("a tree needs a depth of at least 1 and at least 2 leaves")
-    return depth
+    return min(limit for limit in limits if limit is not None)
 
 
 def _least_leaf_share(depth: int) -> float:
@@ -92,6 +89,10 @@ class Forest(Learner):
     bootstrap: bool = True
     seed: int = SEED
 
+    def __post_init__(self):
+        if self.trees < 1 or _depth(self.max_depth, self.max_leaves) < 1:
+            raise ValueError("a forest needs trees with a depth of 1 or more and 2 leaves or more")
+
     def _train(self, training: TrainingSet) -> TreeModel:
         depth = _depth(self.max_depth, self.max_leaves)
         forest = RandomForestClassifier(
@@ -133,6 +134,12 @@ class BoostedTrees(Learner):
     row_share: float = 1.0
     seed: int = SEED
 
+    def __post_init__(self):
+        if self.trees < 1 or _depth(self.max_depth) < 1:
+            raise ValueError("boosting needs trees with a depth of 1 or more")
+        if not all(0 < x <= 1 for x in (self.learning_rate, self.feature_share, self.row_share)):
+            raise ValueError("the learning rate and both shares must be above 0 and at most 1")
+
     def _train(self, training: TrainingSet) -> TreeModel:
         depth = _depth(self.max_depth)
         leaf_share = max(self.min_leaf_weight / training.total_weight, _least_leaf_share(depth))

@@ -1,11 +1,14 @@
 """One kind of missing value, proper types and no unused columns."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, QUANTITIES
+from kerbside.functions.literals import quoted
 from kerbside.functions.missing import is_missing, known_value
 from kerbside.functions.parsing import parse_as
 from kerbside.functions.vehicles import is_pedal_cycle
@@ -74,9 +77,12 @@ def clean_casualties(df: DataFrame) -> DataFrame:
     return structural_defaults(normalize_missing(typed, keep=CASUALTY_KEY))
 
 
-def complete_cases(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The rows of a normalised table that have a value in all ``columns``, by default in all."""
-    return df.dropna(subset=None if columns is None else list(columns))
+def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of a normalised table that have a value in all ``columns``.
+
+    Unlike ``dropna``, this makes one test per column, which Spark can push to either side of a join.
+    """
+    return df.where(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in columns)]))
 
 
 def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,18 +100,23 @@ def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def dense_columns(df: DataFrame, max_missing: float = MAX_MISSING_SHARE) -> list[str]:
     """The columns in which strictly less than the share ``max_missing`` of values is missing."""
-    rows, *gaps = df.agg(F.count("*"), *[F.count_if(is_missing(f)) for f in df.schema]).first()
+    rows, *counts = df.agg(F.count("*"), *[F.count(known_value(f)) for f in df.schema]).first()
     return [
         name
-        for name, missing in zip(df.columns, gaps, strict=True)
-        if missing / max(rows, 1) < max_missing
+        for name, known in zip(df.columns, counts, strict=True)
+        if (rows - known) / max(rows, 1) < max_missing
     ]
 
 
+def without_gaps(df: DataFrame) -> DataFrame:
+    """The rows of a table, normalised or not, in which no value is missing."""
+    return df.where(reduce(and_, (known_value(field).isNotNull() for field in df.schema)))
+
+
 def with_gaps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``gaps``: the sorted names of those ``columns`` in which the row lacks a value."""
-    names = [F.when(is_missing(df.schema[name]), name) for name in sorted(columns)]
-    return df.withColumn("gaps", F.array_compact(F.array(*names).cast("array<string>")))
+    names = [F.when(is_missing(df.schema[name]), name).otherwise("") for name in sorted(columns)]
+    return df.withColumn("gaps", F.array_remove(F.array(*names), ""))
 
 
 def truncate_labels(df: DataFrame, columns: Sequence[str], length: int) -> DataFrame:

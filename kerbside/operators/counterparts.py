@@ -22,9 +22,11 @@ from kerbside.domain import (
 from kerbside.functions.calendar import season, time_period
 from kerbside.functions.parsing import parse_as
 from kerbside.functions.vehicles import is_pedal_cycle, vehicle_subtype
-from kerbside.operators.columns import present, strip_suffix
+from kerbside.operators.columns import present, strip_suffix, union_by_name
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.ranking import first_per_group, positions, top_per_group
+from kerbside.operators.skew import HOT_ROWS, split_hot_keys
+from kerbside.workspace import stored
 
 CYCLISTS_PER_LANE = 64
 
@@ -79,32 +81,55 @@ def _is_barred(barred: str = "barred") -> Column:
     return F.col(barred).eqNullSafe(F.col("casualty_reference"))
 
 
+def _contenders(candidates: DataFrame) -> DataFrame:
+    """Two candidates per collision that include its finalists, found without gathering it."""
+    best_per_bar = first_per_group(candidates, [*COLLISION_KEY, "barred"], _MOST_DANGEROUS_FIRST)
+    return top_per_group(best_per_bar, COLLISION_KEY, _MOST_DANGEROUS_FIRST, 2).drop("place")
+
+
 def _finalists(candidates: DataFrame) -> DataFrame:
-    """Per collision, the best candidate and the best for the one casualty that it bars."""
-    contenders = first_per_group(candidates, [*COLLISION_KEY, "barred"], _MOST_DANGEROUS_FIRST)
+    """Per collision, the best candidate and, if that bars a casualty, the best for that one."""
     collision = Window.partitionBy(*COLLISION_KEY).orderBy(*_MOST_DANGEROUS_FIRST)
-    return top_per_group(contenders, COLLISION_KEY, _MOST_DANGEROUS_FIRST, 2).withColumn(
-        "barred_by_best", F.first("barred").over(collision)
+    ranked = candidates.withColumns(
+        {"place": F.row_number().over(collision), "barred_by_best": F.first("barred").over(collision)}
     )
+    barred_by_best = F.col("barred_by_best")
+    can_stand_in = barred_by_best.isNotNull() & ~barred_by_best.eqNullSafe(F.col("barred"))
+    useful = ranked.where((F.col("place") == 1) | can_stand_in)
+    return top_per_group(useful, COLLISION_KEY, _MOST_DANGEROUS_FIRST, 2)
 
 
 def pair_with_counterpart(
-    extract: DataFrame, own_columns: Sequence[str], counterpart_columns: Sequence[str] = ()
+    extract: DataFrame,
+    own_columns: Sequence[str],
+    counterpart_columns: Sequence[str] = (),
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """One row per injured cyclist who has a candidate, with columns from both rows.
 
     The counterpart is the candidate with the smallest ``vehicle_subtype``, then the lowest vehicle
     and casualty numbers. Since a candidate bars at most one cyclist, two finalists per collision
     serve all its cyclists: the work is linear in the size of a pile-up, not quadratic.
+
+    Ordinary collisions are shuffled once. Those of about ``hot_rows`` or more never meet in one
+    task: their candidates are thinned out before each shuffle, and their cyclists stay spread.
     """
-    cyclists = first_per_group(
-        cyclist_rows(extract).select(*CASUALTY_KEY, "vehicle_reference", *own_columns),
-        CASUALTY_KEY,
-        ["vehicle_reference"],
-    )
-    finalists = _finalists(_candidates(extract, counterpart_columns))
+
+    def cyclists(rows: DataFrame) -> DataFrame:
+        own_rows = cyclist_rows(rows).select(*CASUALTY_KEY, "vehicle_reference", *own_columns)
+        return first_per_group(own_rows, CASUALTY_KEY, ["vehicle_reference"])
+
+    ordinary, hot = split_hot_keys(extract, "accident_index", hot_rows)
+    parts = []
+    if ordinary is not None:
+        gathered = ordinary.repartition(*COLLISION_KEY)
+        finalists = _finalists(_candidates(gathered, counterpart_columns))
+        parts.append(cyclists(gathered).join(finalists.hint("merge"), list(COLLISION_KEY)))
+    if hot is not None:
+        finalists = stored(_finalists(_contenders(_candidates(hot, counterpart_columns))))
+        parts.append(splittable_join(cyclists(hot), finalists, COLLISION_KEY))
     return (
-        splittable_join(cyclists, finalists, COLLISION_KEY)
+        union_by_name(parts)
         .where(F.when(F.col("place") == 1, ~_is_barred()).otherwise(_is_barred("barred_by_best")))
         .select(
             *CASUALTY_KEY,

@@ -12,7 +12,7 @@ from kerbside.functions.parsing import hour_of
 from kerbside.functions.severity import fatality, grievous
 from kerbside.functions.vehicles import is_pedal_cycle, proxy_vehicle_type
 from kerbside.operators.cleaning import complete_cases
-from kerbside.operators.columns import text_features
+from kerbside.operators.columns import numeric_features, text_features
 from kerbside.operators.lookups import LevelLookup
 from kerbside.operators.quantiles import exact_quantiles
 from kerbside.workspace import stored
@@ -105,4 +105,4 @@ def complete_case_table(df: DataFrame) -> DataFrame:
     described = stored(complete_cases(df, text_features(df, exclude=())))
     size = cycle_engine_size(median_lookup(described, {ENGINE: MEDIAN_GROUPS[ENGINE]}))
     powered = with_cycle_engines(described, size).withColumn(LOG_ENGINE, log_feature(F.col(ENGINE)))
-    return complete_cases(powered)
+    return complete_cases(powered, numeric_features(powered, exclude=()))

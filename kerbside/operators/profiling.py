@@ -14,6 +14,7 @@ from kerbside.operators.cleaning import normalize_missing
 from kerbside.operators.columns import numeric_features, text_features, union_by_name
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.quantiles import QUARTILES, exact_quantiles
+from kerbside.workspace import checkpointed
 
 # 2^14 registers give distinct counts with a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -34,19 +35,19 @@ def level_counts(df: DataFrame, features: Sequence[str], by: Sequence[str] = ())
     )
 
 
-def _with_share(counts: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Add each row's ``share`` of the ``cases`` of its group, which may have any number of rows."""
+def level_shares(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The :func:`level_counts` with each level's ``share`` of its feature, per non-null group.
+
+    Totals are joined rather than windowed, because a feature may have any number of levels.
+    """
+    within = ["feature", *by]
+    counts = checkpointed(level_counts(df, features, by))
     totals = counts.groupBy(*within).agg(F.sum("cases").alias("total"))
     return splittable_join(counts, totals, within).select(
         *counts.columns, (F.col("cases") / F.col("total")).alias("share")
     )
 
 
-def level_shares(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The :func:`level_counts` with each level's ``share`` of its feature, per non-null group."""
-    return _with_share(level_counts(df, features, by), ["feature", *by])
-
-
 def shares_by_class(
     df: DataFrame, features: Sequence[str], label: str, columns: Mapping[str, str | int]
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Jobs that lead from the extract to the tables with one row per injured cyclist."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, COORDINATES, LOG_ENGINE, QUANTITIES
 from kerbside.functions.flags import RISK_FLAGS
+from kerbside.functions.severity import fatality, is_labelled
 from kerbside.operators.cleaning import clean_casualties, truncate_labels
 from kerbside.operators.counterparts import candidate_listing, casualty_table, surrogate_ids
 from kerbside.operators.modelling import complete_case_table, with_labels_and_flags
@@ -91,18 +91,14 @@ def modelling_table_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned casualties whose severity is known, with labels and risk flags."""
-    casualties = with_labels_and_flags(clean_casualty_table(spark, data_dir))
-    return casualties.where(F.col("fatality").isNotNull())
-
-
 def modelling_table_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The casualties without gaps, with an engine size for cycles and a log engine size."""
-    numbers = [*CASUALTY_KEY, "accident_year", "fatality", *QUANTITIES]
-    others = [*MODELLED_TEXTS, "accident_hour", *RISK_FLAGS]
-    complete = complete_case_table(labelled_casualties(spark, data_dir).select(*numbers, *others))
-    return complete.select(*numbers, LOG_ENGINE, *others)
+    ids = [*CASUALTY_KEY, "accident_year"]
+    labelled = clean_casualty_table(spark, data_dir).where(is_labelled())
+    complete = complete_case_table(labelled.select(*ids, *QUANTITIES, *MODELLED_TEXTS))
+    return with_labels_and_flags(complete).select(
+        *ids, "fatality", *QUANTITIES, LOG_ENGINE, *MODELLED_TEXTS, "accident_hour", *RISK_FLAGS
+    )
 
 
 def fatality_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +107,8 @@ def fatality_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Text features give each level's share per class, with labels cut to fit a chart's axis;
     numeric features give their extremes and quartiles per class.
     """
-    features = labelled_casualties(spark, data_dir).select("fatality", *QUANTITIES, *REPORTED_TEXTS)
+    labelled = clean_casualty_table(spark, data_dir).where(is_labelled())
+    features = labelled.select(fatality().alias("fatality"), *QUANTITIES, *REPORTED_TEXTS)
     shown = truncate_labels(complete_case_table(features), REPORTED_TEXTS, REPORT_LABEL_LENGTH)
     return feature_report(shown, "fatality").select(
         "feature", "fatality", "level", "cases", "share", "smallest", *QUARTILES, "largest"

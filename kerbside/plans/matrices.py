@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY
 from kerbside.functions.missing import null_count
-from kerbside.functions.severity import severity_index
+from kerbside.functions.severity import is_labelled, severity_index
 from kerbside.ml import feature_sets
 from kerbside.ml.classifier import Problem
 from kerbside.operators.cleaning import complete_cases
 from kerbside.operators.modelling import is_training_year
-from kerbside.plans.casualties import labelled_casualties, modelling_table_complete
+from kerbside.plans.casualties import modelling_table_all, modelling_table_complete
 from kerbside.workspace import stored
 
 SEVERITY = Problem(feature_sets.SEVERITY_FEATURES, CASUALTY_KEY, "severity", classes=3)
@@ -31,7 +31,8 @@ def study_rows(spark: SparkSession, data_dir: str, problem: Problem) -> DataFram
     A problem that does not impute gets the rows in which its inputs and the speed limit are known.
     """
     inputs = problem.features.inputs
-    rows = labelled_casualties(spark, data_dir).withColumn("severity", severity_index())
+    labelled = modelling_table_all(spark, data_dir).where(is_labelled())
+    rows = labelled.withColumn("severity", severity_index())
     if not problem.features.impute:
         rows = complete_cases(rows, [*inputs, "speed_limit"])
     return stored(

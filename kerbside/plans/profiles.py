@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASE_KEY, FEATURE_CATEGORIES, MAIN_WEATHER, QUANTITIES, SEVERITIES
-from kerbside.functions.severity import fatality
+from kerbside.functions.severity import fatality, is_labelled
 from kerbside.operators import profiling
-from kerbside.operators.cleaning import MAX_MISSING_SHARE, dense_columns, with_gaps
+from kerbside.operators.cleaning import (
+    MAX_MISSING_SHARE,
+    dense_columns,
+    normalize_missing,
+    with_gaps,
+    without_gaps,
+)
 from kerbside.operators.columns import text_features
 from kerbside.operators.quantiles import QUARTILES, estimated_quantiles
 from kerbside.plans.inputs import read_cases, read_labelled_cases
@@ -38,16 +44,14 @@ def drop_sparse_columns(
     """
     cases = read_table(spark, data_dir, "cyclist_cases")
     kept = dense_columns(cases, max_missing)
-    judged = with_gaps(cases, kept)
-    is_complete = F.size("gaps") == 0
     outputs = Outputs(spark, "drop_sparse_columns", output_dir)
-    outputs.table("complete_cases", judged.where(is_complete).select(*kept))
-    return judged.select(
+    outputs.table("complete_cases", without_gaps(cases.select(*kept)))
+    return with_gaps(cases, kept).select(
         *CASE_KEY,
         F.lit(len(kept)).alias("kept_columns"),
         F.size("gaps").alias("gap_count"),
         F.get("gaps", 0).alias("first_gap"),
-        is_complete.alias("is_complete"),
+        (F.size("gaps") == 0).alias("is_complete"),
     )
 
 
@@ -58,7 +62,7 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unbalanced the severity classes are, in each district and overall."""
-    cases = read_labelled_cases(spark, data_dir)
+    cases = read_table(spark, data_dir, "cyclist_cases").where(is_labelled())
     return profiling.class_balance(cases, "casualty_severity", "district_code", "district")
 
 
@@ -77,5 +81,5 @@ def class_conditional_histograms(spark: SparkSession, data_dir: str, bins: int =
 
 def approximate_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of both ages and of engine size in each district, in one pass."""
-    cases = read_cases(spark, data_dir)
+    cases = normalize_missing(read_table(spark, data_dir, "cyclist_cases"), keep=["district_code"])
     return estimated_quantiles(cases, ["district_code"], QUANTITIES, QUARTILES)

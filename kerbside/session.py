@@ -16,6 +16,23 @@ SETTINGS = {
 }
 
 
+# The JVM never compiles a method of more than 8,000 bytes, and the code that Spark generates for
+# tables of fifty columns easily gets that long. These settings keep it short, or else split it.
+# They affect no result.
+WIDE_TABLE_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.optimizer.inSetConversionThreshold": "4",
+}
+
+
+def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
+    """Apply those of ``WIDE_TABLE_SETTINGS`` that the session has not set itself."""
+    for name, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -23,4 +40,4 @@ def build_session(
     builder = SparkSession.builder.appName("kerbside").config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    return tune_for_wide_tables(builder.getOrCreate())

@@ -18,8 +18,8 @@ ROWS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
-    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": NULL_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,7 +28,7 @@ _DIALECT = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` to a new folder of CSV files."""
-    df.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.sources.csv_files import write_csv
 from kerbside.sources.tables import summary_table
+from kerbside.sources.versioned import Versions
 from kerbside.workspace import fresh_folder, stored
 
 log = logging.getLogger(__name__)
@@ -40,3 +41,10 @@ class Outputs:
     def csv(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as headed CSV."""
         write_csv(df, self.path(name))
+
+    def result(self, df: DataFrame) -> str:
+        """Write a job's result to a new numbered folder under ``result``, and return its path.
+
+        A job that resumes or updates a table thus leaves one result for each of its runs.
+        """
+        return Versions(self._spark, self.path("result")).publish(df.write.parquet)

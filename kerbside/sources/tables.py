@@ -16,6 +16,7 @@ from kerbside.domain import (
     VEHICLE_COLUMNS,
     WEATHER_MEASURES,
 )
+from kerbside.session import tune_for_wide_tables
 
 
 def _each(names: Iterable[str], data_type: str = "string") -> str:
@@ -72,8 +73,12 @@ def column_names(name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name``, from the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The input table ``name``, from the Parquet file or folder ``<data_dir>/<name>.parquet``.
+
+    Every job starts here, so this is also where a caller's own session is tuned for wide tables.
+    """
+    reader = tune_for_wide_tables(spark).read
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from kerbside.domain import CASUALTY_KEY, COLLISION_KEY
 from kerbside.operators.counterparts import pair_with_counterpart
 from kerbside.operators.joins import with_key_in
 from kerbside.sources.versioned import VersionedTable
+from kerbside.workspace import checkpointed
 
 EXTRACT_COLUMNS = (
     *CASUALTY_KEY,
@@ -50,4 +51,5 @@ class CounterpartUpdater:
         index = F.col("accident_index")
         in_range = index.between(*rows.agg(F.min(index), F.max(index)).first())
         seen = self.spark.read.schema(rows.schema).parquet(self.history).where(in_range)
-        self.casualties.upsert(current_counterparts(with_key_in(seen, rows, COLLISION_KEY)))
+        affected = checkpointed(with_key_in(seen, rows, COLLISION_KEY))
+        self.casualties.upsert(current_counterparts(affected))
