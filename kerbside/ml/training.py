@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -38,11 +39,7 @@ class TrainingSet:
     def of(
         cls, points: DataFrame, classes: int, width: int, balancing: Balancing = UNBALANCED
     ) -> "TrainingSet":
-        """Balance ``points`` and fix their layout, on which MLlib's own random draws depend.
-
-        Rows with like indicators are put side by side: they take like paths through a tree, which
-        keeps the tree's statistics in the processor's cache.
-        """
+        """Resample and weight ``points``, which have an ``id``, a ``label`` and ``features``."""
         real_sizes = class_sizes(points, "label")
         sizes = reachable_sizes(real_sizes, balancing.sizes(real_sizes))
         if sizes != real_sizes:
@@ -50,12 +47,8 @@ class TrainingSet:
             row_id = F.when(is_real, F.col("base_id")).otherwise(F.xxhash64("label", "draw_no"))
             points = resample(points, real_sizes, sizes).withColumn("id", row_id)
         weights = balancing.weights(sizes)
-        rows = (
-            points.select("id", "label", "features", per_class("label", weights).alias("weight"))
-            .repartition(_task_count(points, sum(sizes.values()), MIN_ROWS_PER_TASK), "id")
-            .sortWithinPartitions(F.reverse("features"), "id")
-        )
-        return cls(checkpointed(rows), classes, width, real_sizes, sizes, weights)
+        rows = points.select("id", "label", "features", per_class("label", weights).alias("weight"))
+        return cls(_laid_out(rows, sum(sizes.values())), classes, width, real_sizes, sizes, weights)
 
     @property
     def row_count(self) -> int:
@@ -77,16 +70,18 @@ class TrainingSet:
         tasks = _task_count(self.rows, self.row_count, ROWS_PER_CHEAP_TASK)
         return replace(self, rows=self.rows.coalesce(tasks))
 
+    @cached_property
     def without_copies(self) -> "TrainingSet":
-        """Equal rows as one row with their total weight, which leaves a weighted loss unchanged."""
-        tasks = _task_count(self.rows, self.row_count, MIN_ROWS_PER_TASK)
-        rows = (
-            self.rows.groupBy("label", "features")
-            .agg(F.min("id").alias("id"), (F.count("*") * F.max("weight")).alias("weight"))
-            .repartition(tasks, "id")
-            .sortWithinPartitions("id")
+        """Equal rows as one row with their total weight, which leaves a weighted loss unchanged.
+
+        Most features are indicators, so the larger the table, the more this saves on every pass.
+        """
+        merged = checkpointed(
+            self.rows.groupBy("label", "features").agg(
+                F.min("id").alias("id"), (F.count("*") * F.max("weight")).alias("weight")
+            )
         )
-        return replace(self, rows=checkpointed(rows))
+        return replace(self, rows=_laid_out(merged, merged.count()))
 
     def for_mllib(self) -> DataFrame:
         """The rows with the metadata that saves MLlib from scanning for classes and width."""
@@ -105,6 +100,16 @@ def _task_count(df: DataFrame, rows: int, least_rows: int) -> int:
     return max(1, min(slots, math.ceil(rows / least_rows)), math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def _laid_out(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in fixed partitions and a fixed order, on which MLlib's own random draws depend.
+
+    Rows with like indicators are put side by side: they take like paths through a tree, which
+    keeps the tree's statistics in the processor's cache.
+    """
+    dealt = rows.repartition(_task_count(rows, count, MIN_ROWS_PER_TASK), "id")
+    return checkpointed(dealt.sortWithinPartitions(F.reverse("features"), "id"))
+
+
 def with_probabilities(df: DataFrame, probabilities: Column) -> DataFrame:
     """Add ``probabilities``, the likeliest class as ``prediction``, and class 1's as ``score``."""
     chances = F.col("probabilities")

@@ -155,4 +155,5 @@ class BoostedTrees(Learner):
             weightCol="weight",
             seed=self.seed,
         )
-        return TreeModel.of(boosted.fit(training.for_cheap_passes().for_mllib()))
+        rows = training.without_copies if self.row_share == 1 else training
+        return TreeModel.of(boosted.fit(rows.for_cheap_passes().for_mllib()))

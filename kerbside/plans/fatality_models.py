@@ -37,10 +37,16 @@ class FinalModel:
     threshold: float
 
 
+# MLlib does not damp the values of small leaves, so its boosted trees must stay shallow: deep ones
+# learn the training rows by heart and rank new cases worse.
+BOOSTED_DEPTH = 5
+
 BOOSTED_ONE_HOT = FinalModel(
     FATALITY_ONE_HOT,
     OVERSAMPLING,
-    BoostedTrees(learning_rate=0.12, feature_share=0.65, min_leaf_weight=60),
+    BoostedTrees(
+        learning_rate=0.12, max_depth=BOOSTED_DEPTH, min_leaf_weight=60, feature_share=0.65
+    ),
     threshold=0.75,
 )
 FOREST_ONE_HOT = FinalModel(
@@ -52,7 +58,9 @@ FOREST_ONE_HOT = FinalModel(
 BOOSTED_TARGET = FinalModel(
     FATALITY_TARGET,
     POSITIVE_WEIGHT,
-    BoostedTrees(learning_rate=0.3, feature_share=0.927, min_leaf_weight=0),
+    BoostedTrees(
+        learning_rate=0.3, max_depth=BOOSTED_DEPTH, min_leaf_weight=0, feature_share=0.927
+    ),
     threshold=0.03,
 )
 FOREST_TARGET = FinalModel(
