@@ -1,4 +1,4 @@
-"""Labels made from injury severity. Each is null unless the severity is one of the three classes."""
+"""Labels made from injury severity; null unless the severity is one of the three classes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

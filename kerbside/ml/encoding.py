@@ -155,7 +155,7 @@ def fold_encodings(df: DataFrame, features: Sequence[str], label: str) -> DataFr
 
 @dataclass(eq=False)
 class TargetEncoder(Fitter):
-    """Encodes each level as its shrunk rate of ``label``, into the column's name plus ``suffix``."""
+    """Encodes each level as its shrunk rate of ``label``, under the column's name + ``suffix``."""
 
     columns: Sequence[str]
     label: str
@@ -169,7 +169,7 @@ class TargetEncoder(Fitter):
 
 @dataclass(eq=False)
 class TargetEncoderModel(Stage):
-    """The fitted ``encodings``; a level that training never saw gets the overall rate, ``prior``."""
+    """The fitted ``encodings``; a level unseen in training gets the overall rate, ``prior``."""
 
     columns: Sequence[str]
     suffix: str

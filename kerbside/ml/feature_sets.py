@@ -140,6 +140,42 @@ GRIEVOUS_FEATURES = FeatureSet(
     ),
 )
 
+# Rarer levels that go with a markedly higher or lower share of serious-or-fatal injuries.
+RARE_GRIEVOUS_FEATURES = FeatureSet(
+    quantities=("age_of_casualty",),
+    indicators=picked(
+        {
+            "time_period__0_4": "0:00 - 4:00",
+            "first_road_class__a": "A",
+            "first_road_class__b": "B",
+            "road_type__slip_road": "Slip road",
+            "road_type__one_way_street": "One way street",
+            "road_type__dual_carriageway": "Dual carriageway",
+            "road_type__roundabout": "Roundabout",
+            "junction_detail__mini_roundabout": "Mini-roundabout",
+            "junction_detail__private_drive": "Private drive or entrance",
+            "junction_detail__many_arms": "More than 4 arms (not roundabout)",
+            "junction_detail__other_junction": "Other junction",
+            "junction_detail__slip_road": "Slip road",
+            "second_road_class__b": "B",
+            "second_road_class__c": "C",
+            "light_conditions__dark_lighting": "Darkness - lighting",
+            "light_conditions__unlit": "Darkness - lights unlit",
+            "weather_conditions__fine_and_windy": "Fine + high winds",
+            "weather_conditions__other": "Other",
+            "weather_conditions__raining_and_windy": "Raining + high winds",
+            "vehicle_type__goods_7_5_and_over": "Goods 7.5 tonnes mgw and over",
+            "vehicle_type__goods_under_7_5": "Goods over 3.5t. and under 7.5t",
+            "vehicle_subtype__motorbike": "6. Motorbike",
+            "vehicle_subtype__bus": "3. Bus",
+            "vehicle_subtype__unknown": "8. Unknown",
+            "pedestrian_crossing_physical_facilities__central_refuge": "Central refuge",
+            "pedestrian_crossing_physical_facilities__zebra": "Zebra",
+            "pedestrian_crossing_physical_facilities__footbridge": "Footbridge or subway",
+        }
+    ),
+)
+
 # The levels that best tell fatal injuries from others.
 _FATALITY_LEVELS = {
     "vehicle_type__car": "Car",
@@ -219,3 +255,12 @@ CATEGORY_SUBSETS = {
     name: FeatureSet(one_hot=(*_ROAD_CLASSES, *added), impute=True)
     for name, added in _ADDED_CATEGORIES.items()
 }
+
+# Both ages and the engine size with a few categories, to set beside the hand-picked levels.
+QUANTITY_SUBSETS = {
+    "engine": FeatureSet(QUANTITIES, one_hot=("propulsion_code", "vehicle_type"), impute=True),
+    "scene": FeatureSet(
+        QUANTITIES, one_hot=("road_type", "light_conditions", "vehicle_type"), impute=True
+    ),
+    "picked": SEVERITY_FEATURES,
+}

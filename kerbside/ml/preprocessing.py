@@ -88,7 +88,8 @@ class PreprocessorModel(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in self.stages:
             dataset = stage.transform(dataset)
-        return dataset.withColumns({f"log_{name}": log_feature(F.col(name)) for name in self.logged})
+        logarithms = {f"log_{name}": log_feature(F.col(name)) for name in self.logged}
+        return dataset.withColumns(logarithms)
 
     def vector(self) -> Column:
         """The feature columns of transformed rows as one vector.

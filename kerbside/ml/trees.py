@@ -60,12 +60,12 @@ class TreeModel(Stage):
         return with_probabilities(scored, vector_to_array("_chances")).drop("_vector", "_chances")
 
 
-def ranked_importances(model: Stage, names: Sequence[str]) -> list[tuple[str, float]]:
-    """Each feature's share of the gain from a model's splits, largest first; 0 without splits."""
+def ranked_importances(model: Stage, names: Sequence[str]) -> list[tuple[str, float, int]]:
+    """Each feature with its share of the gain from a model's splits, and its place from 1."""
     has_splits = isinstance(model, TreeModel)
     shares = model.ensemble.featureImportances.toArray() if has_splits else [0.0] * len(names)
-    pairs = zip(names, map(float, shares), strict=True)
-    return sorted(pairs, key=lambda pair: (-pair[1], pair[0]))
+    ranked = sorted(zip(names, shares, strict=True), key=lambda pair: (-pair[1], pair[0]))
+    return [(name, float(share), place) for place, (name, share) in enumerate(ranked, start=1)]
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ depend on a learner's settings, so each fold is prepared once and serves all tri
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,14 +126,13 @@ class Study:
         return Study(folds, holdout)
 
 
-def _trial_counts(fold: Fold, learners: dict[int, Learner], splits: Sequence[str]) -> list[tuple]:
-    """Trial, split, label, prediction and cases: of one learner, or of a whole logistic path."""
-    if len(learners) == 1:
-        ((trial, learner),) = learners.items()
-        return [(trial, *row) for row in fold.counts(learner.train(fold.training), splits).collect()]
-    path = penalty_path(fold.training, [learner.c for learner in learners.values()])
-    predictions = path_predictions(fold.split(*splits), path)
-    return confusion_counts(predictions, ["trial", "split"]).collect()
+def _learner_counts(fold: Fold, trial: int, learner: Learner, splits: Sequence[str]) -> DataFrame:
+    return fold.counts(learner.train(fold.training), splits).select(F.lit(trial), "*")
+
+
+def _path_counts(fold: Fold, learners: Sequence[Logistic], splits: Sequence[str]) -> DataFrame:
+    path = penalty_path(fold.training, [learner.c for learner in learners])
+    return confusion_counts(path_predictions(fold.split(*splits), path), ["trial", "split"])
 
 
 def cross_validate(
@@ -142,18 +142,18 @@ def cross_validate(
 
     Folds and trials are numbered from 0. Logistic regressions share their passes over a fold.
     """
-    trials = dict(enumerate(learners))
-    is_path = all(isinstance(learner, Logistic) for learner in learners)
+    is_path = len(learners) > 1 and all(isinstance(learner, Logistic) for learner in learners)
     tasks = []
     for number, fold in enumerate(folds):
         if is_path and len(fold.training.sizes) == 2:
-            tasks.append((number, trials))
+            tasks.append((number, partial(_path_counts, fold, learners, splits)))
         else:
-            tasks += [(number, {trial: learner}) for trial, learner in trials.items()]
+            for trial, learner in enumerate(learners):
+                tasks.append((number, partial(_learner_counts, fold, trial, learner, splits)))
 
-    def score(task: tuple[int, dict[int, Learner]]) -> list[tuple]:
-        number, together = task
-        return [(number, *row) for row in _trial_counts(folds[number], together, splits)]
+    def score(task: tuple[int, Callable[[], DataFrame]]) -> list[tuple]:
+        number, count = task
+        return [(number, *row) for row in count().collect()]
 
     spark = folds[0].spark
     rows = [row for counts in run_together(spark, score, tasks) for row in counts]

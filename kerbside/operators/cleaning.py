@@ -80,7 +80,7 @@ def clean_casualties(df: DataFrame) -> DataFrame:
 def complete_cases(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows of a normalised table that have a value in all ``columns``.
 
-    Unlike ``dropna``, this makes one test per column, which Spark can push to either side of a join.
+    Unlike ``dropna``, this makes one test per column, which Spark can push below a join.
     """
     return df.where(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in columns)]))
 

@@ -22,10 +22,10 @@ from kerbside.domain import (
 from kerbside.functions.calendar import season, time_period
 from kerbside.functions.parsing import parse_as
 from kerbside.functions.vehicles import is_pedal_cycle, vehicle_subtype
-from kerbside.operators.columns import present, strip_suffix, union_by_name
+from kerbside.operators.columns import present, strip_suffix
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.ranking import first_per_group, positions, top_per_group
-from kerbside.operators.skew import HOT_ROWS, split_hot_keys
+from kerbside.operators.skew import HOT_ROWS, HotKeys
 from kerbside.workspace import stored
 
 CYCLISTS_PER_LANE = 64
@@ -64,7 +64,7 @@ def surrogate_ids(extract: DataFrame) -> DataFrame:
 
 
 def _candidates(extract: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The rows that can be a counterpart; ``barred`` is the one casualty that a row cannot serve."""
+    """The rows that can be a counterpart; ``barred`` is the casualty that a row cannot serve."""
     declared = F.col("number_of_vehicles")
     return extract.where(declared >= 1).select(
         *COLLISION_KEY,
@@ -91,7 +91,10 @@ def _finalists(candidates: DataFrame) -> DataFrame:
     """Per collision, the best candidate and, if that bars a casualty, the best for that one."""
     collision = Window.partitionBy(*COLLISION_KEY).orderBy(*_MOST_DANGEROUS_FIRST)
     ranked = candidates.withColumns(
-        {"place": F.row_number().over(collision), "barred_by_best": F.first("barred").over(collision)}
+        {
+            "place": F.row_number().over(collision),
+            "barred_by_best": F.first("barred").over(collision),
+        }
     )
     barred_by_best = F.col("barred_by_best")
     can_stand_in = barred_by_best.isNotNull() & ~barred_by_best.eqNullSafe(F.col("barred"))
@@ -119,17 +122,18 @@ def pair_with_counterpart(
         own_rows = cyclist_rows(rows).select(*CASUALTY_KEY, "vehicle_reference", *own_columns)
         return first_per_group(own_rows, CASUALTY_KEY, ["vehicle_reference"])
 
-    ordinary, hot = split_hot_keys(extract, "accident_index", hot_rows)
-    parts = []
-    if ordinary is not None:
-        gathered = ordinary.repartition(*COLLISION_KEY)
-        finalists = _finalists(_candidates(gathered, counterpart_columns))
-        parts.append(cyclists(gathered).join(finalists.hint("merge"), list(COLLISION_KEY)))
-    if hot is not None:
-        finalists = stored(_finalists(_contenders(_candidates(hot, counterpart_columns))))
-        parts.append(splittable_join(cyclists(hot), finalists, COLLISION_KEY))
+    def gathered(rows: DataFrame) -> DataFrame:
+        rows = rows.repartition(*COLLISION_KEY)
+        finalists = _finalists(_candidates(rows, counterpart_columns))
+        return cyclists(rows).join(finalists.hint("merge"), list(COLLISION_KEY))
+
+    def spread(rows: DataFrame) -> DataFrame:
+        finalists = stored(_finalists(_contenders(_candidates(rows, counterpart_columns))))
+        return splittable_join(cyclists(rows), finalists, COLLISION_KEY)
+
     return (
-        union_by_name(parts)
+        HotKeys.of([extract], "accident_index", hot_rows)
+        .route([extract], gathered, spread)
         .where(F.when(F.col("place") == 1, ~_is_barred()).otherwise(_is_barred("barred_by_best")))
         .select(
             *CASUALTY_KEY,

@@ -57,23 +57,24 @@ def grouped_medians(df: DataFrame, groups: MedianGroups) -> DataFrame:
 
     All features and groups share one pass over ``df``, in which only null is missing.
     """
-    entries = []
-    for feature, category in groups.items():
-        level = median_group(feature, category)
-        for group, counts in ((median_group(feature, None), F.lit(True)), (level, level.isNotNull())):
-            entries.append(
-                F.struct(
-                    F.lit(feature).alias("feature"),
-                    group.alias("group_level"),
-                    F.col(feature).cast("double").alias("value"),
-                    counts.alias("counts"),
-                )
-            )
-    values = df.select(F.inline(F.array(*entries))).where("counts")
-    every_feature = df.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(groups))).alias("feature")
+
+    def entry(feature: str, category: str | None) -> Column:
+        return F.struct(
+            F.lit(feature).alias("feature"),
+            median_group(feature, category).alias("group_level"),
+            F.lit(category is None).alias("is_overall"),
+            F.col(feature).cast("double").alias("value"),
+        )
+
+    overall = [entry(feature, None) for feature in groups]
+    grouped = [entry(feature, category) for feature, category in groups.items() if category]
+    # One null value per feature makes sure that it has its overall row even if ``df`` is empty.
+    placeholders = df.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(groups))))
+    values = (
+        df.select(F.inline(F.array(*overall, *grouped)))
+        .where(F.col("is_overall") | F.col("group_level").isNotNull())
+        .unionByName(placeholders.toDF("feature"), allowMissingColumns=True)
     )
-    values = values.unionByName(every_feature, allowMissingColumns=True)
     return exact_quantiles(values, ["feature", "group_level"], "value", {"median_value": 0.5})
 
 

@@ -11,10 +11,10 @@ A task holds one block at a time: a bounded share of a cell's targets and of its
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,7 @@ SAMPLE_PER_CELL = 64
 MAX_SAMPLE_VALUES = 16_000_000
 MAX_SAMPLE_ROWS = 1_000_000
 MIN_VISITORS_PER_BLOCK = 1_000
+MAX_TASKS_PER_SLOT = 16
 
 _BLOCK = ("cell", "shard", "lane")
 
@@ -81,7 +82,7 @@ class NeighbourSearch:
 
     def nearest_others(self, points: DataFrame, payload: Sequence[Column] = ()) -> DataFrame:
         """Add to ``points`` their ``neighbours`` among the other points, with any ``payload``."""
-        with_self = NeighbourSearch(self.count + 1, self.power, self.slack, self.cell_size)
+        with_self = replace(self, count=self.count + 1)
         found = with_self.nearest(points, points.select("id", *payload, "features"))
         others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
         return found.withColumn("neighbours", F.slice(others, 1, self.count))
@@ -124,7 +125,11 @@ class NeighbourSearch:
         ).withColumn("cell", F.explode(in_reach.asNondeterministic()("features", "radius")))
 
     def _search(self, visits: DataFrame, cells: _Cells) -> DataFrame:
-        """The nearest targets for every visit to a cell, in one row per shard of that cell."""
+        """The nearest targets for every visit to a cell, in one row per shard of that cell.
+
+        A crowded cell's targets are dealt into shards and its visitors into lanes; a block is one
+        shard with one lane.
+        """
         visits = checkpointed(visits)
         visitors = dict(visits.groupBy("cell").count().collect())
         slots = visits.sparkSession.sparkContext.defaultParallelism
@@ -132,13 +137,16 @@ class NeighbourSearch:
         per_lane = min(per_lane, self.cell_size)
         lanes = [math.ceil(visitors.get(cell, 0) / per_lane) for cell in range(len(cells.sizes))]
         shards = [math.ceil(size / (2 * self.cell_size)) for size in cells.sizes]
-        tasks = min(max(1, sum(map(math.prod, zip(lanes, shards, strict=True)))), 16 * slots)
+        blocks = sum(map(math.prod, zip(lanes, shards, strict=True)))
+        # Twice as many tasks as blocks make it rare that two blocks hash to the same one.
+        tasks = min(max(1, 2 * blocks - 1), MAX_TASKS_PER_SLOT * slots)
 
-        def blocks(df: DataFrame, shard: Column, lane: Column):
-            return df.withColumns({"shard": shard, "lane": lane}).repartition(tasks, *_BLOCK)
+        def in_blocks(df: DataFrame, shard: Column, lane: Column) -> GroupedData:
+            dealt = df.withColumns({"shard": shard, "lane": lane})
+            return dealt.repartition(tasks, *_BLOCK).groupBy(*_BLOCK)
 
-        asking = blocks(visits, _every_part(shards), _one_part("features", lanes))
-        asked = blocks(cells.targets, _one_part("id", shards), _every_part(lanes))
+        asking = in_blocks(visits, _every_part(shards), _one_part("features", lanes))
+        asked = in_blocks(cells.targets, _one_part("id", shards), _every_part(lanes))
         schema = _result_schema(cells.targets.drop("cell", "features"))
         count, power, nothing = self.count, self.power, to_arrow_schema(schema).empty_table()
 
@@ -147,8 +155,7 @@ class NeighbourSearch:
                 return nothing
             return search_block(queries, targets.drop_columns(list(_BLOCK)), count, power)
 
-        found = asking.groupBy(*_BLOCK).cogroup(asked.groupBy(*_BLOCK)).applyInArrow(search, schema)
-        return found.where(F.size("neighbours") > 0)
+        return asking.cogroup(asked).applyInArrow(search, schema).where(F.size("neighbours") > 0)
 
     def _merge(self, found: DataFrame) -> DataFrame:
         """One list per vector, from at most one short list per block."""

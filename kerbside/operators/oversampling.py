@@ -20,7 +20,7 @@ from kerbside.operators.sampling import ClassSizes, survives_undersampling
 from kerbside.workspace import checkpointed
 
 FIVE_NEAREST = NeighbourSearch(5)
-DRAWS_PER_TASK = 1_000_000
+MAX_DRAWS_PER_TASK = 1_000_000
 
 
 def same_class_neighbours(
@@ -71,8 +71,9 @@ def _synthesise(
     numbered = checkpointed(positions(members, [], ["id"]))
     bases = search.nearest_others(numbered, [F.col("features").alias("point")])
     draw = ["draw_no"]
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(needed / MAX_DRAWS_PER_TASK))
     draws = (
-        spark.range(1, needed + 1, numPartitions=math.ceil(needed / DRAWS_PER_TASK))
+        spark.range(1, needed + 1, numPartitions=tasks)
         .toDF("draw_no")
         .withColumn("position", random_index(draw, f"{purpose} base", size, seed))
     )

@@ -82,7 +82,7 @@ def _values(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Data
 
 
 def histograms(df: DataFrame, features: Sequence[str], label: str, bins: int) -> DataFrame:
-    """Each class's ``cases`` and ``share`` per bin; a feature's bins are the same for all classes."""
+    """Each class's ``cases`` and ``share`` per bin; all classes share a feature's bins."""
     values = _values(df, features, [label])
     range_per_feature = values.groupBy("feature").agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")
@@ -109,7 +109,8 @@ def histograms(df: DataFrame, features: Sequence[str], label: str, bins: int) ->
 def spreads(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Each numeric feature's ``cases``, extremes and exact quartiles per class."""
     fractions = {"smallest": 0.0, **QUARTILES, "largest": 1.0}
-    summary = exact_quantiles(_values(df, features, [label]), ["feature", label], "value", fractions)
+    values = _values(df, features, [label])
+    summary = exact_quantiles(values, ["feature", label], "value", fractions)
     return summary.withColumnRenamed("value_count", "cases")
 
 
@@ -146,6 +147,7 @@ def gap_profile(df: DataFrame) -> DataFrame:
         missing.alias("missing_count"),
         (100 * missing / F.sum("rows")).alias("missing_percent"),
     )
+    # This window has no partitions, but it sees only one row per column.
     place = F.row_number().over(Window.orderBy("missing_count", "column_name"))
     return per_column.where(F.col("missing_count") > 0).withColumn("place", place)
 

@@ -1,32 +1,50 @@
-"""Telling the few very common keys from the many ordinary ones."""
+"""One plan for the many ordinary keys of a table, and another for its few very common ones."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import SEED
+from kerbside.operators.columns import union_by_name
 
 HOT_ROWS = 5_000
 MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS = 20
 
+Plan = Callable[..., DataFrame]
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The very common ``values`` of a key ``column``; None if they are too many to list."""
+
+    column: str
+    values: Sequence | None
+
+    @classmethod
+    def of(cls, tables: Sequence[DataFrame], column: str, hot_rows: int = HOT_ROWS) -> "HotKeys":
+        """The keys with about ``hot_rows`` or more, found in a small sample of the key column."""
+        share = min(1.0, _SIGHTINGS / hot_rows)
+        keys = union_by_name(table.select(column).dropna() for table in tables)
+        sightings = keys.sample(share, SEED).groupBy(column).count()
+        found = sightings.where(F.col("count") >= share * hot_rows).take(MAX_HOT_KEYS + 1)
+        return cls(column, [row[column] for row in found] if len(found) <= MAX_HOT_KEYS else None)
+
+    def route(self, tables: Sequence[DataFrame], ordinary: Plan, hot: Plan) -> DataFrame:
+        """Apply ``hot`` to the tables' rows of these keys and ``ordinary`` to all other rows.
 
-def split_hot_keys(
-    df: DataFrame, key: str, hot_rows: int = HOT_ROWS
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys with about ``hot_rows`` or more.
-
-    Ordinary groups can each be gathered in one task, which takes the fewest shuffles; hot ones
-    need a plan that spreads them. A side without keys is None. Keys are counted in a sample of the
-    key column, which only decides the way that a key takes: every row is on exactly one side. If
-    there are too many hot keys to list, all keys count as hot.
-    """
-    share = min(1.0, _SIGHTINGS / hot_rows)
-    sightings = df.select(key).dropna().sample(share, SEED).groupBy(key).count()
-    often_seen = sightings.where(F.col("count") >= share * hot_rows).take(MAX_HOT_KEYS + 1)
-    if not often_seen:
-        return df, None
-    if len(often_seen) > MAX_HOT_KEYS:
-        return None, df
-    is_hot = F.col(key).isin([row[key] for row in often_seen])
-    return df.where(~is_hot | F.col(key).isNull()), df.where(is_hot)
+        ``ordinary`` may gather a key's rows in one task, which takes the fewest shuffles; ``hot``
+        must spread them. Both give the same result, so the sample affects only speed. If there
+        are too many hot keys to list, every row takes the ``hot`` plan.
+        """
+        if self.values is None:
+            return hot(*tables)
+        if not self.values:
+            return ordinary(*tables)
+        key = F.col(self.column)
+        is_hot = key.isin(*self.values)
+        ordinary_part = ordinary(*[table.where(~is_hot | key.isNull()) for table in tables])
+        return ordinary_part.unionByName(hot(*[table.where(is_hot) for table in tables]))

@@ -113,7 +113,8 @@ _FLAG_TESTS = {
 
 MODELLING_TABLE_ALL = f"""
 SELECT accident_index, casualty_reference, accident_year,
-    CASE WHEN casualty_severity IN {CLASSES} THEN (casualty_severity = 'Fatal')::INT END AS fatality,
+    CASE WHEN casualty_severity IN {CLASSES} THEN (casualty_severity = 'Fatal')::INT END
+        AS fatality,
     CASE WHEN casualty_severity IN {CLASSES} THEN (casualty_severity <> 'Slight')::INT END
         AS grievous,
     {each("@", [*QUANTITIES, *MODELLED_TEXTS])}, {read_hour("accident_time")} AS accident_hour,

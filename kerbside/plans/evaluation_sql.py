@@ -102,7 +102,8 @@ WITH winners AS (
     SELECT search_id, metric, trial_id AS best_trial_id, mean_test AS best_score,
         params AS best_params
     FROM search_trials WHERE NOT isnan(mean_test)
-    QUALIFY row_number() OVER (PARTITION BY search_id, metric ORDER BY mean_test DESC, trial_id) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY search_id, metric ORDER BY mean_test DESC, trial_id) = 1)
 SELECT * FROM (
     SELECT search_id, metric, count(*) AS trials,
         count(*) FILTER (mean_test IS NULL OR isnan(mean_test)) AS failed_trials

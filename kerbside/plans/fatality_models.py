@@ -10,7 +10,6 @@ from kerbside.domain import CASUALTY_KEY
 from kerbside.functions.numeric import exceeds
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, POSITIVE_WEIGHT, Balancing
 from kerbside.ml.classifier import Problem
-from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner
 from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
@@ -18,14 +17,13 @@ from kerbside.operators.metrics import binary_metrics, confusion_counts, precisi
 from kerbside.operators.sampling import with_holdout
 from kerbside.plans.casualties import modelling_table_complete
 from kerbside.plans.matrices import FATALITY_ONE_HOT, FATALITY_TARGET
+from kerbside.plans.reports import IMPORTANCES, write_importances
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
 from kerbside.workspace import checkpointed
 
 TEST_SHARE = 0.1
 
-_IMPORTANCES = "feature string, importance double, place int"
-
 
 @dataclass(frozen=True)
 class FinalModel:
@@ -76,11 +74,6 @@ def _holdout(spark: SparkSession, data_dir: str, final: FinalModel) -> Fold:
     return Fold.of(final.problem, rows, final.balancing)
 
 
-def _importances(model: Stage, fold: Fold) -> list[tuple[str, float, int]]:
-    ranked = ranked_importances(model, fold.feature_names)
-    return [(*pair, place) for place, pair in enumerate(ranked, start=1)]
-
-
 def train_and_score(
     spark: SparkSession, data_dir: str, final: FinalModel, outputs: Outputs
 ) -> DataFrame:
@@ -98,7 +91,7 @@ def train_and_score(
     tested = scored.where(F.col("split") == "test")
     outputs.table("test_metrics", binary_metrics(confusion_counts(tested)))
     outputs.table("precision_recall_curve", precision_recall_points(tested))
-    outputs.summary("importances", _importances(model, fold), _IMPORTANCES)
+    write_importances(outputs, model, fold.feature_names)
     return scored.withColumnRenamed("label", "fatality")
 
 
@@ -142,7 +135,7 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rank(name: str) -> list[tuple]:
         model = finals[name].learner.train(folds[name].training)
-        return [(name, *row) for row in _importances(model, folds[name])]
+        return [(name, *row) for row in ranked_importances(model, folds[name].feature_names)]
 
     rows = [row for ranking in run_together(spark, rank, finals) for row in ranking]
-    return summary_table(spark, rows, f"learner string, {_IMPORTANCES}")
+    return summary_table(spark, rows, f"learner string, {IMPORTANCES}")

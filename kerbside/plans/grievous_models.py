@@ -1,7 +1,7 @@
 """Jobs that predict whether an injury is grievous: serious or fatal rather than slight."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from kerbside.ml.balancing import (
     UNBALANCED,
     Balancing,
 )
-from kerbside.ml.baselines import Baseline, guess
+from kerbside.ml.baselines import STRATEGIES, Baseline, guess
 from kerbside.ml.logistic import Logistic
 from kerbside.ml.search import Choice, LogUniform, Uniform, evenly_spaced, random_search
 from kerbside.ml.svm import KERNELS, MaximumMargin
@@ -30,7 +30,7 @@ from kerbside.operators.metrics import OUTCOMES, binary_metrics
 from kerbside.operators.modelling import is_training_year
 from kerbside.operators.sampling import with_holdout
 from kerbside.plans.inputs import read_labelled_cases
-from kerbside.plans.matrices import GRIEVOUS, split_by_year, study_rows
+from kerbside.plans.matrices import GRIEVOUS, RARE_GRIEVOUS, split_by_year, study_rows
 from kerbside.plans.tuning import (
     BOOSTED_DEPTHS,
     FOREST_DEPTHS,
@@ -39,6 +39,8 @@ from kerbside.plans.tuning import (
 )
 from kerbside.sources.outputs import Outputs
 
+TEST_SHARE = 0.2
+
 SLOW_BOOSTING = BoostedTrees(learning_rate=0.05, max_depth=4, min_leaf_weight=20)
 LOGISTIC = Logistic(c=0.2)
 RADIAL_SVM = MaximumMargin(c=1.0, kernel="radial")
@@ -53,6 +55,8 @@ CONTENDERS = {
     "logistic": (LOGISTIC, CLASS_WEIGHTS),
 }
 
+_FOREST_COLUMNS = "min_split int, max_features int, max_depth int"
+
 
 def baseline_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest cases the no-skill predictions that every learner must beat."""
@@ -102,23 +106,35 @@ def svm_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("score", "margin")
 
 
-def grievous_learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare five kinds of learner and a baseline on the same random fifth of the casualties."""
-    rows = with_holdout(study_rows(spark, data_dir, GRIEVOUS), CASUALTY_KEY, 0.2)
-    weighted = Fold.of(GRIEVOUS, rows, CLASS_WEIGHTS)
+def _compare(
+    spark: SparkSession, data_dir: str, contenders: Mapping[str, tuple[Learner, Balancing]]
+) -> DataFrame:
+    """Each contender's confusion counts, F1 and area on one random fifth of the casualties."""
+    rows = with_holdout(study_rows(spark, data_dir, GRIEVOUS), CASUALTY_KEY, TEST_SHARE)
+    unbalanced = Fold.of(GRIEVOUS, rows, UNBALANCED)
 
     def test(name: str) -> DataFrame:
-        learner, balancing = CONTENDERS[name]
-        fold = weighted if balancing is CLASS_WEIGHTS else weighted.rebalanced(balancing)
+        learner, balancing = contenders[name]
+        fold = unbalanced if balancing is UNBALANCED else unbalanced.rebalanced(balancing)
         return cross_validate([fold], [learner], ["test"]).withColumn("learner", F.lit(name))
 
-    counts = union_by_name(run_together(spark, test, CONTENDERS))
+    counts = union_by_name(run_together(spark, test, contenders))
     test_rows = sum(map(F.col, OUTCOMES)).alias("test_rows")
     return binary_metrics(counts, ["learner"]).select(
         "learner", test_rows, *OUTCOMES, "f1", "hard_auc"
     )
 
 
+def grievous_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the four ways of guessing on the test rows of the learner comparison."""
+    return _compare(spark, data_dir, {name: (Baseline(name), UNBALANCED) for name in STRATEGIES})
+
+
+def grievous_learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare five kinds of learner and a baseline on the same random fifth of the casualties."""
+    return _compare(spark, data_dir, CONTENDERS)
+
+
 def _weighted_study(spark: SparkSession, data_dir: str, folds: int) -> Study:
     rows = split_by_year(study_rows(spark, data_dir, GRIEVOUS))
     return Study.of(GRIEVOUS, rows, CLASS_WEIGHTS, folds)
@@ -144,8 +160,31 @@ def random_search_forest(
     }
     tried = random_search(study.folds, Forest(trees), grid, trials, HARD_AUC)
     outputs = Outputs(spark, "random_search_forest", output_dir)
-    columns = "min_split int, max_features int, max_depth int"
-    return random_search_table(outputs, study.holdout, tried, HARD_AUC, columns)
+    return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
+
+
+def oversampled_forest_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = 3,
+    folds: int = 3,
+    trees: int = 50,
+) -> DataFrame:
+    """Tune a forest on rare levels with oversampling, and test it on a random fifth.
+
+    Writes the winner's ``confusion`` and the ``parameter_effects``.
+    """
+    rows = with_holdout(study_rows(spark, data_dir, RARE_GRIEVOUS), CASUALTY_KEY, TEST_SHARE)
+    study = Study.of(RARE_GRIEVOUS, rows, OVERSAMPLING, folds)
+    grid = {
+        "min_split": evenly_spaced(20, 100, 10),
+        "max_features": range(4, study.holdout.training.width + 1),
+        "max_depth": FOREST_DEPTHS,
+    }
+    tried = random_search(study.folds, Forest(trees), grid, trials, HARD_AUC)
+    outputs = Outputs(spark, "oversampled_forest_search", output_dir)
+    return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
 
 
 def logistic_penalty_search(

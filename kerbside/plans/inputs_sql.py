@@ -33,7 +33,8 @@ def known_quantity(value: str) -> str:
 
 def read_if(text: str, pattern: str, sql_type: str) -> str:
     """The text as ``sql_type`` if all of it matches ``pattern``, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {sql_type}) END"
+    is_readable = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_readable} THEN try_cast({text} AS {sql_type}) END"
 
 
 def read_number(text: str) -> str:

@@ -21,7 +21,7 @@ def _scaled_quantities(features: FeatureSet) -> str:
 
 def _indicators(features: FeatureSet) -> str:
     return ", ".join(
-        f"({feature} = '{level}')::INT AS {column}" for column, feature, level in features.indicators
+        f"({feature} = '{level}')::INT AS {name}" for name, feature, level in features.indicators
     )
 
 

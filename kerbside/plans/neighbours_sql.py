@@ -19,7 +19,8 @@ def _points(range_among: str) -> str:
 POINTS = _points("true")
 
 _DISTANCE = f"sqrt({each('pow(here.@ - there.@, 2)', [*QUANTITIES, 'rural'], ' + ')})"
-_PLACE = f"row_number() OVER (PARTITION BY here.case_id ORDER BY round({_DISTANCE}, 9), there.case_id)"
+_NEAREST_FIRST = f"round({_DISTANCE}, 9), there.case_id"
+_PLACE = f"row_number() OVER (PARTITION BY here.case_id ORDER BY {_NEAREST_FIRST})"
 
 MINORITY_NEIGHBOURS = f"""
 WITH points AS MATERIALIZED ({POINTS})

@@ -23,8 +23,8 @@ CASE vehicle_type
 FEATURE_MEDIANS = f"""
 WITH training AS MATERIALIZED ({TRAINING_CASES}),
 grouped AS (
-    SELECT 'age_of_casualty' AS feature, towing_and_articulation AS group_level, age_of_casualty AS x
-    FROM training
+    SELECT 'age_of_casualty' AS feature, towing_and_articulation AS group_level,
+        age_of_casualty AS x FROM training
     UNION ALL SELECT 'age_of_driver', vehicle_type, age_of_driver FROM training
     UNION ALL SELECT 'engine_capacity_cc', {PROXY_TYPE}, engine_capacity_cc FROM training)
 SELECT feature, group_level, count(x) AS value_count, median(x) AS median_value

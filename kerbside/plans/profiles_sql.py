@@ -54,7 +54,8 @@ WHERE level IS NOT NULL GROUP BY feature, level
 
 CLASS_COUNTS = """
 SELECT scope, district_code, casualty_severity, count(*) AS cases,
-    (sum(count(*)) OVER (PARTITION BY scope, district_code))::BIGINT AS total, cases / total AS share
+    (sum(count(*)) OVER (PARTITION BY scope, district_code))::BIGINT AS total,
+    cases / total AS share
 FROM (
     SELECT 'district' AS scope, district_code, casualty_severity FROM cyclist_cases
     UNION ALL SELECT 'all', NULL, casualty_severity FROM cyclist_cases)

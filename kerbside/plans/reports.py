@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.ml.search import Setting, Trial
+from kerbside.ml.stages import Stage
+from kerbside.ml.trees import ranked_importances
 from kerbside.operators.metrics import confusion_grid
 from kerbside.operators.sampling import ClassSizes
 from kerbside.operators.trials import effects_by_value
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
 
+IMPORTANCES = "feature string, importance double, place int"
+
 
 def write_class_sizes(outputs: Outputs, before: ClassSizes, after: ClassSizes) -> None:
     """Write ``class_sizes``: the rows of each severity before and after rebalancing."""
@@ -24,6 +28,11 @@ def write_confusion(outputs: Outputs, counts: DataFrame, classes: Sequence) -> D
     return outputs.table("confusion", confusion_grid(counts, classes))
 
 
+def write_importances(outputs: Outputs, model: Stage, features: Sequence[str]) -> None:
+    """Write ``importances``: how much a tree model relies on each feature, largest first."""
+    outputs.summary("importances", ranked_importances(model, features), IMPORTANCES)
+
+
 def write_best_trial(outputs: Outputs, best: Trial) -> None:
     """Write ``best_trial``: the winning setting as JSON, and its mean scores over the folds."""
     row = (json.dumps(best.setting), best.scores["train"], best.scores["test"])

@@ -49,6 +49,8 @@ _FILE_COLUMNS = (
     "clerk_note",
 )
 
+_TEXT_OF_COLUMN = "max(text) FILTER (column_name = '@' AND text NOT IN ('', 'NA')) AS @"
+
 _TYPED_NUMBERS = f"""
     {read_number("engine_capacity_cc")} AS engine_capacity_cc,
     {read_number("age_of_driver")} AS age_of_driver,
@@ -59,8 +61,7 @@ WITH headers AS (
     SELECT file_name, field_no, column_name, count(*) OVER (PARTITION BY file_name) AS width
     FROM ({VEHICLE_FILE_SCHEMAS}) QUALIFY NOT bool_or(is_clash) OVER (PARTITION BY file_name)),
 texts AS (
-    SELECT file_name, line_no,
-        {each("max(text) FILTER (column_name = '@' AND text NOT IN ('', 'NA')) AS @", _FILE_COLUMNS)}
+    SELECT file_name, line_no, {each(_TEXT_OF_COLUMN, _FILE_COLUMNS)}
     FROM ({_LINE_FIELDS}) JOIN headers USING (file_name, field_no, width)
     WHERE line_no > 1 GROUP BY file_name, line_no)
 SELECT * REPLACE (

@@ -100,8 +100,8 @@ def parse_lines(lines: DataFrame, variable_types: DataFrame, columns: Sequence[s
     """Read ``columns`` from every line after a header, typed by the variable dictionary.
 
     A column that a file lacks, an empty field, ``NA`` and an unreadable value are null. A line
-    that cannot be read at all keeps its ``line_text`` and gets a ``reason``; :func:`accepted_records`
-    and :func:`rejected_lines` separate the two kinds.
+    that cannot be read at all keeps its ``line_text`` and gets a ``reason``;
+    :func:`accepted_records` and :func:`rejected_lines` separate the two kinds.
     """
     types = column_types(variable_types, columns)
 

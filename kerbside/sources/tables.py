@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,7 +17,13 @@ from kerbside.domain import (
     VEHICLE_COLUMNS,
     WEATHER_MEASURES,
 )
+from kerbside.operators.columns import normalize_column_names
 from kerbside.session import tune_for_wide_tables
+from kerbside.sources.csv_files import read_csv
+from kerbside.sources.paths import exists
+
+# The short names that published CSV files give to three columns.
+CSV_ALIASES = {"date": "accident_date", "date_x": "accident_date_x", "time": "accident_time"}
 
 
 def _each(names: Iterable[str], data_type: str = "string") -> str:
@@ -73,12 +80,24 @@ def column_names(name: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``name``, from the Parquet file or folder ``<data_dir>/<name>.parquet``.
+    """The input table ``name``: the file or folder ``<name>.parquet``, or else ``<name>.csv``.
 
     Every job starts here, so this is also where a caller's own session is tuned for wide tables.
     """
-    reader = tune_for_wide_tables(spark).read
-    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    tune_for_wide_tables(spark)
+    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
+    if exists(spark, csv) and not exists(spark, parquet):
+        return _conform(read_csv(spark, csv), StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+
+
+def _conform(text: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, found by canonical name; those that ``text`` lacks are null."""
+    text = normalize_column_names(text).withColumnsRenamed(CSV_ALIASES)
+    found = {name: F.col(name) for name in text.columns}
+    return text.select(
+        *[found.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema]
+    )
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

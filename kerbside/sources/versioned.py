@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.ranking import first_per_group
+from kerbside.sources.paths import create_marker, exists, names_in
 
 _MARKER = "_PUBLISHED"
 _WHOLE, _CHANGES = "whole", "changes"
@@ -18,33 +19,30 @@ _VERSION = "_version"
 
 
 class Versions:
-    """The numbered folders under ``root``, on any file system that Spark can reach."""
+    """The numbered folders under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._root = root.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _names(self) -> list[str]:
-        root = self._path(self._root)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if name.partition("-")[0].isdigit())
+    def _folders(self) -> dict[int, str]:
+        numbered = ((name.partition("-")[0], name) for name in names_in(self._spark, self._root))
+        return {int(head): f"{self._root}/{name}" for head, name in numbered if head.isdigit()}
 
     def next_number(self) -> int:
         """The number of the next folder; abandoned folders keep theirs."""
-        return 1 + max((int(name.partition("-")[0]) for name in self._names()), default=0)
+        return 1 + max(self._folders(), default=0)
 
     def published(self) -> list[str]:
         """The paths of the complete folders, oldest first."""
-        folders = [f"{self._root}/{name}" for name in self._names()]
-        return [folder for folder in folders if self._files.exists(self._path(folder, _MARKER))]
+        folders = self._folders().values()
+        return [folder for folder in folders if exists(self._spark, f"{folder}/{_MARKER}")]
 
     def publish(self, write: Callable[[str], None], kind: str = _WHOLE) -> str:
         """Let ``write`` fill a new folder, then mark that folder as complete."""
         folder = f"{self._root}/{self.next_number():010d}-{kind}"
         write(folder)
-        self._files.create(self._path(folder, _MARKER), False).close()
+        create_marker(self._spark, f"{folder}/{_MARKER}")
         return folder
 
     def publish_once(self, write: Callable[[str], None]) -> str:

@@ -62,7 +62,7 @@ def test_curved_learners_find_a_ring(ring, learner):
 def test_the_planted_feature_matters_most(slope, learner):
     ranking = ranked_importances(learner.train(slope.training), slope.feature_names)
     assert ranking[0][0] == "x"
-    assert sum(share for _, share in ranking) == pytest.approx(1)
+    assert sum(share for _, share, _ in ranking) == pytest.approx(1)
 
 
 def test_forests_keep_within_their_leaf_limit(ring):

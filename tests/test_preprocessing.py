@@ -55,7 +55,8 @@ def test_unseen_levels_set_no_slot(spark, either_lookup):
 def test_target_encodings_shrink_towards_the_overall_rate(spark, either_lookup):
     labels = {"a": [1, 0, 0, 0], "b": [1, 1], None: [0, 0]}
     records = [(level, label) for level in labels for label in labels[level]]
-    encoder = TargetEncoder(["x"], "y", "_rate").fit(summary_table(spark, records, "x string, y int"))
+    training = summary_table(spark, records, "x string, y int")
+    encoder = TargetEncoder(["x"], "y", "_rate").fit(training)
     later = summary_table(spark, [("a",), ("b",), (None,), ("new",)], "x string")
     expected = [("a", 13 / 48), ("b", 1.0), (None, 0.0), ("new", 3 / 8)]
     assert_same_rows(rows(encoder.transform(later)), expected)
@@ -119,11 +120,11 @@ def test_a_drawn_category_chooses_the_median_group(spark):
 def test_fills_follow_the_training_shares_and_known_values_stay(spark, data_dir, tmp_path):
     fills = frame(preparation.impute_categories(spark, data_dir, str(tmp_path)))
     cases = run_sql(inputs_sql.CASES, data_dir).to_pandas().set_index("case_id").sort_index()
-    written = frame(spark.read.parquet(f"{tmp_path}/filled_cases")).set_index("case_id").sort_index()
+    written = frame(spark.read.parquet(f"{tmp_path}/filled_cases")).set_index("case_id")
     for feature in FEATURE_CATEGORIES:
         drawn = fills[fills["feature"] == feature].set_index("case_id")["filled_level"]
         assert sorted(drawn.index) == list(cases.index[cases[feature].isna()])
-        assert written[feature].equals(cases[feature].fillna(drawn))
+        assert written[feature].sort_index().equals(cases[feature].fillna(drawn))
         shares = cases.loc[cases["accident_year"] < 2022, feature].value_counts(normalize=True)
         assert set(drawn) <= set(shares.index)
         for level, expected in (shares * len(drawn)).items():

@@ -8,7 +8,7 @@ from kerbside.operators import lookups
 from kerbside.operators.columns import normalize_column_names
 from kerbside.operators.dictionaries import code_book, decode_codes
 from kerbside.operators.joins import cardinality_violations, join_children, splittable_join
-from kerbside.operators.registers import KeyViolationError, format_register
+from kerbside.operators.registers import KeyViolationError, format_register, join_registers
 from kerbside.plans import casualties, casualties_sql, registers, traffic, vehicle_files
 from kerbside.sources.csv_files import read_csv
 from kerbside.sources.tables import SCHEMAS, read_table, summary_table
@@ -65,6 +65,13 @@ def test_childless_parents_stay_and_orphans_go(spark):
     assert rows(join_children(parents, children, ["id"])) == [(1, "a"), (1, "b"), (2, None)]
 
 
+@pytest.mark.parametrize("hot_rows", [5, 1], ids=["some hot", "all hot"])
+def test_large_collisions_are_joined_like_ordinary_ones(spark, awkward_dir, hot_rows):
+    tables = [read_table(spark, awkward_dir, name) for name in registers.REGISTERS]
+    expected = join_registers(*tables)
+    assert rows(join_registers(*tables, hot_rows)) == rows(expected)
+
+
 def test_only_matching_keys_break_a_relationship(spark):
     left = summary_table(spark, [(1,), (1,), (2,), (3,), (3,)], "id int")
     right = summary_table(spark, [(1,), (2,), (2,), (4,), (4,)], "id int")

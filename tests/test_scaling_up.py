@@ -65,12 +65,19 @@ def test_a_huge_pile_up_is_paired_by_many_tasks(skewed):
     assert (paired.count(), rows(pile_up)) == (60_000, [(1, 20_000)])
 
 
-def test_no_row_is_lost_between_ordinary_and_hot_keys(skewed, monkeypatch):
-    table = skewed.replace(1, None, "key")
-    ordinary, hot = skew.split_hot_keys(table, "key")
-    assert (ordinary.count(), hot.count()) == (80_000, 40_000)
+def test_every_row_takes_exactly_one_of_the_two_plans(skewed, monkeypatch):
+    def routes() -> list[tuple]:
+        tables = [skewed.replace(1, None, "key")]
+        routed = skew.HotKeys.of(tables, "key").route(
+            tables,
+            ordinary=lambda df: df.select(F.lit("ordinary").alias("plan")),
+            hot=lambda df: df.select(F.lit("hot").alias("plan")),
+        )
+        return rows(routed.groupBy("plan").count())
+
+    assert routes() == [("hot", 40_000), ("ordinary", 80_000)]
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 0)
-    assert skew.split_hot_keys(table, "key") == (None, table)
+    assert routes() == [("hot", 120_000)]
 
 
 def test_the_casualty_table_shuffles_each_side_once_and_skips_unused_columns(spark, tiny_dir):

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbside.plans import vehicle_files
 from kerbside.sources.tables import summary_table
@@ -45,7 +44,7 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     with pytest.raises(InterruptedError):
         Versions(spark, str(tmp_path)).publish(write_and_stop)
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(4).withColumn("accident_year", F.raise_error("stopped").cast("int")))
+        table.upsert(spark.range(4).selectExpr("id", "int(raise_error('stopped')) accident_year"))
     assert rows(table.read()) == [(1, 2019)]
     table.upsert(pairs((2, 2020)))
     assert rows(table.read()) == [(1, 2019), (2, 2020)]

@@ -43,7 +43,8 @@ def test_an_accident_is_stored_once_across_restarts(spark, tiny_dir, tmp_path, d
 def test_either_record_may_come_years_before_the_other(spark, tiny_dir, tmp_path, deliver):
     common = "accident_index string, vehicle_reference bigint, received_at timestamp_ntz"
     vehicles = Inbox(f"{tmp_path}/v", f"{common}, vehicle_type string")
-    people = Inbox(f"{tmp_path}/c", f"{common}, casualty_reference bigint, casualty_severity string")
+    injury = "casualty_reference bigint, casualty_severity string"
+    people = Inbox(f"{tmp_path}/c", f"{common}, {injury}")
     book = read_code_book(spark, tiny_dir)
 
     def reported() -> list[tuple]:
