@@ -4,6 +4,7 @@ COLLISION_KEY = ("accident_index",)
 VEHICLE_KEY = ("accident_index", "vehicle_reference")
 CASUALTY_KEY = ("accident_index", "casualty_reference")
 CASE_KEY = ("case_id",)
+SCORE_KEY = ("score_id",)
 
 STUDY_YEARS = (2019, 2020, 2021, 2022)
 FIRST_HOLDOUT_YEAR = 2022

@@ -2,6 +2,7 @@
 
 import itertools
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -13,7 +14,7 @@ from kerbside.functions.draws import SEED, random_index
 from kerbside.functions.literals import constant
 from kerbside.ml.stages import Fitter, Stage
 from kerbside.operators.cleaning import require_complete
-from kerbside.operators.lookups import LevelLookup, Probe, rows_if_few
+from kerbside.operators.lookups import LevelLookup, Probe, split_by_size
 from kerbside.operators.modelling import (
     MEDIAN_GROUPS,
     MedianGroups,
@@ -46,88 +47,81 @@ class CategoryImputer(Fitter):
     key: Sequence[str]
     seed: int = SEED
 
-    def _fit(self, dataset: DataFrame) -> Stage:
-        counts = checkpointed(level_counts(dataset, self.columns))
-        rows = rows_if_few(counts)
-        model = self._with_table(counts) if rows is None else self._with_lists(rows)
-        _warn_of_unfillable(self.columns, list(model.tickets))
-        return model
-
-    def _with_lists(self, rows: list[list]) -> "FewLevelsImputerModel":
-        levels, ends = {}, {}
-        for name, entries in itertools.groupby(sorted(rows), key=lambda row: row[0]):
-            _, levels[name], cases = zip(*entries, strict=True)
-            ends[name] = list(itertools.accumulate(cases))
-        tickets = {name: ends[name][-1] for name in ends}
-        return FewLevelsImputerModel(self.key, self.seed, tickets, levels, ends)
-
-    def _with_table(self, counts: DataFrame) -> "ManyLevelsImputerModel":
-        totals = counts.groupBy("feature").agg(F.sum("cases"), F.count("*")).collect()
-        tickets = {name: cases for name, cases, _ in totals}
-        page_sizes = {name: -(-cases // levels) for name, cases, levels in totals}
-        page_size = F.element_at(constant(page_sizes, "map<string,bigint>"), F.col("feature"))
-        first, last = F.col("cases_so_far") - F.col("cases"), F.col("cases_so_far") - 1
-        pages = F.sequence(F.floor(first / page_size), F.floor(last / page_size))
-        owners = running_totals(counts, ["feature"], ["level"], ["cases"]).select(
-            F.col("feature").alias("_feature"),
-            F.col("level").alias("_level"),
-            first.alias("_first"),
-            last.alias("_last"),
-            F.explode(pages).alias("_page"),
-        )
-        return ManyLevelsImputerModel(self.key, self.seed, tickets, page_sizes, stored(owners))
+    def _fit(self, dataset: DataFrame) -> "CategoryImputerModel":
+        rows, large = split_by_size(checkpointed(level_counts(dataset, self.columns)))
+        listed = {
+            name: [(level, cases) for _, level, cases in entries]
+            for name, entries in itertools.groupby(sorted(rows), key=lambda row: row[0])
+        }
+        tickets = {name: sum(cases for _, cases in listed[name]) for name in listed}
+        page_sizes, owners = {}, None
+        if large is not None:
+            sizes = large.groupBy("feature").agg(F.sum("cases"), F.count("*")).collect()
+            tickets.update({name: cases for name, cases, _ in sizes})
+            page_sizes = {name: math.ceil(cases / levels) for name, cases, levels in sizes}
+            owners = stored(_ticket_owners(large, page_sizes))
+        _warn_of_unfillable(self.columns, list(tickets))
+        return CategoryImputerModel(self.key, self.seed, tickets, listed, page_sizes, owners)
+
+
+def _ticket_owners(counts: DataFrame, page_sizes: dict[str, int]) -> DataFrame:
+    """Each level with its first and last ticket, once for every page of tickets that it touches.
+
+    There are about as many pages as levels, so finding a ticket's level is an equi-join on the
+    page, with about two matches to check per row.
+    """
+    page_size = F.element_at(constant(page_sizes, "map<string,bigint>"), F.col("feature"))
+    first, last = F.col("cases_so_far") - F.col("cases"), F.col("cases_so_far") - 1
+    pages = F.sequence(F.floor(first / page_size), F.floor(last / page_size))
+    return running_totals(counts, ["feature"], ["level"], ["cases"]).select(
+        F.col("feature").alias("_feature"),
+        F.col("level").alias("_level"),
+        first.alias("_first"),
+        last.alias("_last"),
+        F.explode(pages).alias("_page"),
+    )
 
 
 @dataclass(eq=False)
-class _TicketDraws(Stage):
+class CategoryImputerModel(Stage):
+    """The number of ``tickets`` of each column, and who owns them.
+
+    Columns with few levels have them ``listed`` with their counts, and are filled in a projection.
+    The others have ``page_sizes`` and are joined to the table of ``owners``.
+    """
+
     key: Sequence[str]
     seed: int
     tickets: dict[str, int]
+    listed: dict[str, Sequence[tuple[str, int]]]
+    page_sizes: dict[str, int]
+    owners: DataFrame | None
 
     def _ticket(self, name: str) -> Column:
         return random_index(self.key, f"fill {name}", self.tickets[name], self.seed)
 
-
-@dataclass(eq=False)
-class FewLevelsImputerModel(_TicketDraws):
-    """Finds a ticket's level in literal lists of ``levels`` and the ``ends`` of their tickets."""
-
-    levels: dict[str, Sequence[str]]
-    ends: dict[str, Sequence[int]]
-
-    def _drawn_level(self, name: str) -> Column:
+    def _listed_level(self, name: str) -> Column:
+        levels, counts = zip(*self.listed[name], strict=True)
         ticket = self._ticket(name)
-        passed = F.filter(constant(self.ends[name], "array<bigint>"), lambda end: end <= ticket)
-        return F.get(constant(self.levels[name], "array<string>"), F.size(passed))
+        ends = constant(list(itertools.accumulate(counts)), "array<bigint>")
+        passed = F.filter(ends, lambda end: end <= ticket)
+        return F.get(constant(list(levels), "array<string>"), F.size(passed))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        filled = {name: F.coalesce(name, self._drawn_level(name)) for name in self.tickets}
-        return require_complete(dataset.withColumns(filled), list(filled))
-
-
-@dataclass(eq=False)
-class ManyLevelsImputerModel(_TicketDraws):
-    """Finds a ticket's level by a join to ``owners``.
-
-    Tickets are cut into as many pages as there are levels, and a level is listed under every page
-    that it touches. That turns the range lookup into an equi-join with about two matches a row.
-    """
-
-    page_sizes: dict[str, int]
-    owners: DataFrame
+    def _fill_from_owners(self, df: DataFrame, name: str) -> DataFrame:
+        ticket = self._ticket(name)
+        is_on_page = F.floor(ticket / self.page_sizes[name]) == F.col("_page")
+        owners = self.owners.where(F.col("_feature") == name)
+        return (
+            df.join(owners, is_on_page & ticket.between(F.col("_first"), F.col("_last")), "left")
+            .withColumn(name, F.coalesce(name, "_level"))
+            .drop(*owners.columns)
+        )
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name, page_size in self.page_sizes.items():
-            ticket = self._ticket(name)
-            is_on_page = F.floor(ticket / page_size) == F.col("_page")
-            is_owned = ticket.between(F.col("_first"), F.col("_last"))
-            owners = self.owners.where(F.col("_feature") == name)
-            dataset = (
-                dataset.join(owners, is_on_page & is_owned, "left")
-                .withColumn(name, F.coalesce(name, "_level"))
-                .drop(*owners.columns)
-            )
-        return require_complete(dataset, list(self.tickets))
+        for name in self.page_sizes:
+            dataset = self._fill_from_owners(dataset, name)
+        filled = {name: F.coalesce(name, self._listed_level(name)) for name in self.listed}
+        return require_complete(dataset.withColumns(filled), list(self.tickets))
 
 
 @dataclass(eq=False)

@@ -26,9 +26,20 @@ ROWS_PER_CHEAP_TASK = 50_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Balanced training ``rows``: ``id``, ``label`` from 0, ``features`` and ``weight``."""
+    """Balanced training rows, with what is known about them without another pass.
+
+    Attributes:
+        rows: ``id``, ``label`` from 0, ``features`` and ``weight``.
+        row_count: the number of ``rows``.
+        classes: the number of classes, whether or not all occur.
+        width: the number of features.
+        real_sizes: each class's cases before resampling.
+        sizes: each class's cases after resampling.
+        weights: the weight of one case of each class.
+    """
 
     rows: DataFrame
+    row_count: int
     classes: int
     width: int
     real_sizes: ClassSizes
@@ -48,11 +59,8 @@ class TrainingSet:
             points = resample(points, real_sizes, sizes).withColumn("id", row_id)
         weights = balancing.weights(sizes)
         rows = points.select("id", "label", "features", per_class("label", weights).alias("weight"))
-        return cls(_laid_out(rows, sum(sizes.values())), classes, width, real_sizes, sizes, weights)
-
-    @property
-    def row_count(self) -> int:
-        return sum(self.sizes.values())
+        count = sum(sizes.values())
+        return cls(_laid_out(rows, count), count, classes, width, real_sizes, sizes, weights)
 
     @property
     def total_weight(self) -> float:
@@ -60,10 +68,11 @@ class TrainingSet:
 
     @property
     def shares(self) -> list[float]:
-        """Each class's share of the rows; equal shares if there are no rows."""
-        if not self.row_count:
+        """Each class's share of the cases; equal shares if there are none."""
+        cases = sum(self.sizes.values())
+        if not cases:
             return [1 / self.classes] * self.classes
-        return [self.sizes.get(label, 0) / self.row_count for label in range(self.classes)]
+        return [self.sizes.get(label, 0) / cases for label in range(self.classes)]
 
     def for_cheap_passes(self) -> "TrainingSet":
         """The same rows in fewer, larger tasks."""
@@ -81,7 +90,8 @@ class TrainingSet:
                 F.min("id").alias("id"), (F.count("*") * F.max("weight")).alias("weight")
             )
         )
-        return replace(self, rows=_laid_out(merged, merged.count()))
+        count = merged.count()
+        return replace(self, rows=_laid_out(merged, count), row_count=count)
 
     def for_mllib(self) -> DataFrame:
         """The rows with the metadata that saves MLlib from scanning for classes and width."""

@@ -1,5 +1,6 @@
 """Values looked up by feature and level: code labels, medians, slots and encodings."""
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from kerbside.workspace import checkpointed, stored
 MAX_INLINE_ROWS = 2_000
 
 
-def rows_if_few(df: DataFrame) -> list[list] | None:
+def _rows_if_few(df: DataFrame) -> list[list] | None:
     """The rows of ``df`` if they are few enough to be written into a plan, else None."""
     rows = df.take(MAX_INLINE_ROWS + 1)
     return [list(row) for row in rows] if len(rows) <= MAX_INLINE_ROWS else None
@@ -21,12 +22,26 @@ def rows_if_few(df: DataFrame) -> list[list] | None:
 
 def few_rows(df: DataFrame, what: str) -> list[list]:
     """The rows of a table that makes sense only when it is small, such as a list of classes."""
-    rows = rows_if_few(df)
+    rows = _rows_if_few(df)
     if rows is None:
         raise ValueError(f"more than {MAX_INLINE_ROWS} {what}")
     return rows
 
 
+def split_by_size(df: DataFrame) -> tuple[list[list], DataFrame | None]:
+    """The rows of as many small ``feature`` groups as fit into a plan, and a table of any others.
+
+    ``df`` is read up to three times, so it should be checkpointed.
+    """
+    rows = _rows_if_few(df)
+    if rows is not None:
+        return rows, None
+    sizes = df.groupBy("feature").count().orderBy("count", "feature").take(MAX_INLINE_ROWS)
+    so_far = zip(sizes, itertools.accumulate(size for _, size in sizes), strict=True)
+    is_small = F.col("feature").isin([name for (name, _), end in so_far if end <= MAX_INLINE_ROWS])
+    return _rows_if_few(df.where(is_small)), df.where(~is_small)
+
+
 class Probe(NamedTuple):
     """What to look up for one output column, and the value to use where nothing is found."""
 
@@ -39,13 +54,13 @@ class Probe(NamedTuple):
 class LevelLookup:
     """One value per feature and text level; null is a level like any other.
 
-    A small lookup is held as ``entries`` and becomes literal maps, so that any number of columns
-    is translated in one projection. A larger one stays a stored ``table`` and is joined, by
+    Features with few levels are held as ``entries`` and become literal maps, so that any number
+    of them is translated in one projection. The others stay a stored ``table`` and are joined, by
     broadcast only where Spark finds its files small enough.
     """
 
     value_type: str
-    entries: list[list] | None = None
+    entries: list[list]
     table: DataFrame | None = None
 
     @classmethod
@@ -53,14 +68,14 @@ class LevelLookup:
         """The lookup given by three columns of ``df``, which has one row per feature and level."""
         table = checkpointed(df.select(feature, level, value).toDF("feature", "level", "value"))
         value_type = table.schema["value"].dataType.simpleString()
-        entries = rows_if_few(table)
-        return cls(value_type, entries, stored(table) if entries is None else None)
+        entries, large = split_by_size(table)
+        return cls(value_type, entries, None if large is None else stored(large))
 
     def attach(self, df: DataFrame, probes: Mapping[str, Probe]) -> DataFrame:
         """Add or replace one column per probe."""
         found, joined = {}, []
         for name, probe in probes.items():
-            if self.table is None:
+            if self._is_inline(probe.feature):
                 value = self._inline_value(probe)
             else:
                 joined.append(f"_found_{len(joined)}")
@@ -71,7 +86,7 @@ class LevelLookup:
 
     def value(self, feature: str, level: str | None):
         """The value of one level, or None if it has none."""
-        if self.table is None:
+        if self._is_inline(feature):
             return self._levels(feature).get(level)
         wanted = (F.col("feature") == feature) & F.col("level").eqNullSafe(level)
         row = self.table.where(wanted).first()
@@ -79,11 +94,14 @@ class LevelLookup:
 
     def size(self) -> int:
         """The number of levels of all features together."""
-        return len(self.entries) if self.table is None else self.table.count()
+        return len(self.entries) + (0 if self.table is None else self.table.count())
 
     def _levels(self, feature: str) -> dict:
         return {level: value for owner, level, value in self.entries if owner == feature}
 
+    def _is_inline(self, feature: str) -> bool:
+        return self.table is None or bool(self._levels(feature))
+
     def _inline_value(self, probe: Probe) -> Column:
         levels = self._levels(probe.feature)
         of_null = levels.pop(None, None)

@@ -5,34 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.domain import SCORE_KEY
 from kerbside.functions.missing import is_number
 from kerbside.functions.severity import fatality, is_labelled
+from kerbside.operators.copies import each_once
 
 
 def fatality_scores(score_log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each logged ``score`` with a known outcome, once; ``label`` is 1 for a fatal case."""
-    return (
-        score_log.where(is_labelled("actual_severity") & is_number(F.col("fatal_score")))
-        .select(
-            "score_id",
-            "model_name",
-            fatality("actual_severity").alias("label"),
-            F.col("fatal_score").alias("score"),
-            *keep,
-        )
-        .distinct()
-    )
+    usable = score_log.where(is_labelled("actual_severity") & is_number(F.col("fatal_score")))
+    label, score = fatality("actual_severity").alias("label"), F.col("fatal_score").alias("score")
+    return each_once(usable.select(*SCORE_KEY, "model_name", label, score, *keep), SCORE_KEY)
 
 
 def severity_predictions(score_log: DataFrame) -> DataFrame:
     """Each logged three-class ``prediction`` with a known outcome as its ``label``, once."""
-    return (
-        score_log.where(is_labelled("actual_severity") & is_labelled("predicted_severity"))
-        .select(
-            "score_id",
-            "model_name",
-            F.col("actual_severity").alias("label"),
-            F.col("predicted_severity").alias("prediction"),
-        )
-        .distinct()
-    )
+    names = {"actual_severity": "label", "predicted_severity": "prediction"}
+    usable = score_log.where(is_labelled("actual_severity") & is_labelled("predicted_severity"))
+    outcomes = usable.select(*SCORE_KEY, "model_name", *names).withColumnsRenamed(names)
+    return each_once(outcomes, SCORE_KEY)

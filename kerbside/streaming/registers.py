@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, COLLISION_KEY, VEHICLE_KEY
+from kerbside.operators.copies import each_once
 from kerbside.operators.dictionaries import decode_codes
 from kerbside.operators.lookups import LevelLookup
 from kerbside.operators.registers import format_register, pedal_cycles
@@ -17,7 +18,7 @@ LANES_PER_CYCLE = 8
 
 def new_accidents(accidents: DataFrame, book: LevelLookup) -> DataFrame:
     """Every accident once, formatted, however late or often it arrives."""
-    return format_register(accidents.dropDuplicates(list(COLLISION_KEY)), book)
+    return format_register(each_once(accidents, COLLISION_KEY), book)
 
 
 def injured_cyclists(
@@ -28,19 +29,19 @@ def injured_cyclists(
     A streaming join cannot split a hot key by itself, so a vehicle's casualties are dealt into
     ``lanes``, and each cycle is entered in all of them.
     """
-    cycles = (
-        pedal_cycles(vehicles, book)
-        .select(*VEHICLE_KEY, F.col("received_at").alias("vehicle_received_at"))
-        .dropDuplicates(list(VEHICLE_KEY))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    cycles = pedal_cycles(vehicles, book).select(
+        *VEHICLE_KEY, F.col("received_at").alias("vehicle_received_at")
     )
-    people = (
-        casualties.select(*CASUALTY_KEY, "vehicle_reference", "casualty_severity", "received_at")
-        .where(F.col("vehicle_reference").isNotNull())
-        .dropDuplicates(list(CASUALTY_KEY))
-        .withColumn("lane", F.pmod(F.hash("casualty_reference"), F.lit(lanes)))
+    people = casualties.where(F.col("vehicle_reference").isNotNull()).select(
+        *CASUALTY_KEY, "vehicle_reference", "casualty_severity", "received_at"
+    )
+    own_lane = F.pmod(F.hash("casualty_reference"), F.lit(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    matched = (
+        each_once(people, CASUALTY_KEY)
+        .withColumn("lane", own_lane)
+        .join(each_once(cycles, VEHICLE_KEY).withColumn("lane", every_lane), [*VEHICLE_KEY, "lane"])
     )
-    matched = people.join(cycles, [*VEHICLE_KEY, "lane"])
     return decode_codes(matched, book, ["casualty_severity"]).select(
         *CASUALTY_KEY,
         "vehicle_reference",

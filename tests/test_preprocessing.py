@@ -17,7 +17,7 @@ from kerbside.operators.cleaning import require_complete
 from kerbside.plans import casualties_sql, inputs_sql, matrices, matrices_sql, preparation
 from kerbside.plans.preparation_sql import TARGET_ENCODING_TABLE
 from kerbside.sources.tables import summary_table
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, rows, run_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan, frame, rows, run_sql
 
 
 @pytest.fixture(params=[2_000, 1], ids=["literal", "joined"])
@@ -82,6 +82,14 @@ def test_draws_depend_on_neither_layout_nor_the_kind_of_lookup(gappy, monkeypatc
     assert rows(imputer.fit(shuffled).transform(shuffled)) == filled
 
 
+def test_only_a_feature_with_very_many_levels_is_joined(gappy):
+    table = gappy.selectExpr("id", "kind", "IF(id % 9 > 0, string(id), NULL) AS area", "label")
+    stages = [CategoryImputer(["kind", "area"], ["id"]), TargetEncoder(["kind", "area"], "label")]
+    prepared = Pipeline(stages=stages).fit(table).transform(table)
+    assert executed_plan(prepared).count("Join ") == 2
+    assert prepared.dropna().count() == table.count()
+
+
 def test_a_saved_pipeline_gives_the_same_rows(gappy, tmp_path, either_lookup):
     stages = [
         CategoryImputer(["kind"], ["id"]),
