@@ -17,7 +17,6 @@ from kerbside.operators.joins import splittable_join
 from kerbside.operators.neighbours import NeighbourSearch
 from kerbside.operators.ranking import positions
 from kerbside.operators.sampling import ClassSizes, survives_undersampling
-from kerbside.workspace import checkpointed
 
 FIVE_NEAREST = NeighbourSearch(5)
 MAX_DRAWS_PER_TASK = 1_000_000
@@ -68,7 +67,7 @@ def _synthesise(
 ) -> DataFrame:
     """``needed`` synthetic rows for one class. Each picks its base by position, with a join."""
     spark = members.sparkSession
-    numbered = checkpointed(positions(members, [], ["id"]))
+    numbered = positions(members, [], ["id"])
     bases = search.nearest_others(numbered, [F.col("features").alias("point")])
     draw = ["draw_no"]
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(needed / MAX_DRAWS_PER_TASK))

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.workspace import checkpointed
+from kerbside.workspace import checkpointed, stored
 
 Order = Sequence[str | Column]
 
@@ -27,17 +27,53 @@ def first_per_group(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame
     return top_per_group(df, by, order, 1).drop("place")
 
 
+def _in_runs(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The rows in sorted ranges of about equal size; a *run* is one group's part of one range.
+
+    The ranges come from a sample, so the result must be checkpointed before it is read twice.
+    """
+    run = F.struct(F.spark_partition_id().alias("_range"), *by)
+    return df.repartitionByRange(*by, *order).withColumn(_RUN, run)
+
+
+def _run_windows() -> tuple[WindowSpec, WindowSpec]:
+    """Over a table with one row per run: all runs of the same group, and those that come before."""
+    run = F.col(_RUN)
+    group = Window.partitionBy(run.withField("_range", F.lit(0)))
+    return group, group.orderBy(run["_range"]).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def positions(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's zero-based ``position`` in its group, and the ``group_size``.
+
+    ``order`` must tell a group's rows apart. The rows are shuffled once, into sorted ranges, and
+    numbered there. Each run is then shifted by the length of its group's earlier runs.
+    """
+    in_order = _in_runs(df, by, order).sortWithinPartitions(*by, *order)
+    rows = checkpointed(in_order.withColumn("_serial", F.monotonically_increasing_id()))
+    group, earlier = _run_windows()
+    shifts = (
+        rows.groupBy(_RUN)
+        .agg(F.count("*").alias("length"), F.min("_serial").alias("start"))
+        .select(
+            _RUN,
+            (F.coalesce(F.sum("length").over(earlier), F.lit(0)) - F.col("start")).alias("_shift"),
+            F.sum("length").over(group).alias("group_size"),
+        )
+    )
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return rows.join(stored(shifts), _RUN, "left").select(*df.columns, position, "group_size")
+
+
 def running_totals(
     df: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``<amount>_so_far``, this row included, and ``<amount>_total`` within each group.
 
-    ``order`` must tell a group's rows apart. The sorted rows are cut into ranges of about equal
-    size, so a large group is summed as many runs, each starting from the sum of those before it.
-    The ranges come from a sample; a checkpoint pins them for tasks that are run again.
+    ``order`` must tell a group's rows apart. A large group is summed as many runs, each starting
+    from the sum of those before it.
     """
-    run = F.struct(F.spark_partition_id().alias("_range"), *by)
-    rows = checkpointed(df.repartitionByRange(*by, *order).withColumn(_RUN, run))
+    rows = checkpointed(_in_runs(df, by, order))
     whole_run = Window.partitionBy(_RUN)
     run_so_far = whole_run.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = []
@@ -45,19 +81,16 @@ def running_totals(
         so_far = F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(run_so_far)
         total = F.coalesce(f"_all_{name}", F.sum(name).over(whole_run))
         sums += [so_far.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
-    carries = F.broadcast(_carries(rows, by, amounts))
-    return rows.join(carries, _RUN, "left").select(*df.columns, *sums)
+    return rows.join(F.broadcast(_carries(rows, amounts)), _RUN, "left").select(*df.columns, *sums)
 
 
-def _carries(rows: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _carries(rows: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """What each run takes over from the other runs of its group.
 
     Only a range's first and last group can go on in another range, so however many groups there
-    are, this table has at most two rows per shuffle partition.
+    are, this table has at most two rows per shuffle partition and is safe to broadcast.
     """
-    run = F.col(_RUN)
-    group = Window.partitionBy(run.withField("_range", F.lit(0)))
-    earlier = group.orderBy(run["_range"]).rowsBetween(Window.unboundedPreceding, -1)
+    group, earlier = _run_windows()
     return (
         rows.groupBy(_RUN)
         .agg(*[F.sum(name).alias(name) for name in amounts])
@@ -69,13 +102,3 @@ def _carries(rows: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> Data
         )
         .where(F.col("_runs") > 1)
     )
-
-
-def positions(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's zero-based ``position`` in its group, and the ``group_size``."""
-    counted = running_totals(df.withColumn("_rows", F.lit(1)), by, order, ["_rows"])
-    return counted.select(
-        *df.columns,
-        (F.col("_rows_so_far") - 1).alias("position"),
-        F.col("_rows_total").alias("group_size"),
-    )
