@@ -14,13 +14,19 @@ Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Call ``action`` on every item, several at a time, and return the results in order.
+    """Call ``action`` on every item, ``at_once`` at a time, and return the results in order.
 
     The threads only submit jobs and wait for them. They inherit the caller's job group and tags,
-    so cancelling the caller's jobs cancels theirs.
+    so cancelling the caller's jobs cancels theirs. After a failure, no further item is started.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from kerbside.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_NOT_FINITE = "feature vectors must hold finite numbers only; impute or drop incomplete rows"
+
 
 def vector_of(columns: Sequence[str | Column]) -> Column:
     """The numeric ``columns`` as one vector."""
@@ -32,13 +35,19 @@ def interpolate(start: Column, end: Column, fraction: Column) -> Column:
     return F.zip_with(start, end, lambda here, there: here + fraction * (there - here))
 
 
+def as_mllib_vector(vector: str) -> Column:
+    """The vector in MLlib's type. A null in it is an error, where MLlib would silently read 0."""
+    refusal = F.raise_error(_NOT_FINITE)
+    return array_to_vector(F.when(F.exists(vector, F.isnull), refusal).otherwise(F.col(vector)))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty batch of vectors as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
     if not np.isfinite(matrix).all():
-        raise ValueError("feature vectors must hold finite numbers only")
+        raise ValueError(_NOT_FINITE)
     return matrix
 
 

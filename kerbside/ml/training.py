@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.concurrency import MAX_CONCURRENT_JOBS
 from kerbside.functions.literals import constant
+from kerbside.functions.vectors import as_mllib_vector
 from kerbside.ml.balancing import UNBALANCED, Balancing
 from kerbside.ml.stages import Stage
 from kerbside.operators.oversampling import reachable_sizes, resample
@@ -64,6 +65,7 @@ class TrainingSet:
 
     @property
     def total_weight(self) -> float:
+        """The weight of all rows together."""
         return sum(size * self.weights[label] for label, size in self.sizes.items())
 
     @property
@@ -74,6 +76,13 @@ class TrainingSet:
             return [1 / self.classes] * self.classes
         return [self.sizes.get(label, 0) / cases for label in range(self.classes)]
 
+    @property
+    def concurrent_fits(self) -> int:
+        """How many fits to run at once: small ones fill the cluster, large ones its caches."""
+        slots = self.rows.sparkSession.sparkContext.defaultParallelism
+        room = slots * ROWS_PER_CHEAP_TASK // max(self.row_count, 1)
+        return min(max(room, 2), MAX_CONCURRENT_JOBS)
+
     def for_cheap_passes(self) -> "TrainingSet":
         """The same rows in fewer, larger tasks."""
         tasks = _task_count(self.rows, self.row_count, ROWS_PER_CHEAP_TASK)
@@ -99,7 +108,7 @@ class TrainingSet:
         width = {"ml_attr": {"num_attrs": self.width}}
         return self.rows.select(
             F.col("label").cast("double").alias("label", metadata=classes),
-            array_to_vector("features").alias("features", metadata=width),
+            as_mllib_vector("features").alias("features", metadata=width),
             "weight",
         )
 

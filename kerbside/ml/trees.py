@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from kerbside.functions.draws import SEED
+from kerbside.functions.vectors import as_mllib_vector
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet, with_probabilities
 
@@ -56,7 +57,7 @@ class TreeModel(Stage):
         return cls(ensemble.setRawPredictionCol("").setPredictionCol(""))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(dataset.withColumn("_vector", array_to_vector("features")))
+        scored = self.ensemble.transform(dataset.withColumn("_vector", as_mllib_vector("features")))
         return with_probabilities(scored, vector_to_array("_chances")).drop("_vector", "_chances")
 
 

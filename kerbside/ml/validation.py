@@ -68,6 +68,7 @@ class Fold:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that the points belong to."""
         return self.points.sparkSession
 
     def rebalanced(self, balancing: Balancing) -> "Fold":
@@ -156,8 +157,8 @@ def cross_validate(
         return [(number, *row) for row in count().collect()]
 
     spark = folds[0].spark
-    rows = [row for counts in run_together(spark, score, tasks) for row in counts]
-    return summary_table(spark, rows, _COUNTS)
+    scored = run_together(spark, score, tasks, folds[0].training.concurrent_fits)
+    return summary_table(spark, [row for counts in scored for row in counts], _COUNTS)
 
 
 def mean_scores(counts: DataFrame, metric: Metric) -> dict[tuple[int, str], float | None]:

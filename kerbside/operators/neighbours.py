@@ -70,7 +70,9 @@ class NeighbourSearch:
         are ordered by ``id``.
         """
         others = [name for name in targets.columns if name not in ("id", "features")]
-        eligible = top_per_group(targets, ["features"], ["id"], self.count)
+        # Sorting on a hash first spares nearly all comparisons of whole vectors.
+        hashed = targets.withColumn("_hash", F.xxhash64("features"))
+        eligible = top_per_group(hashed, ["_hash", "features"], ["id"], self.count)
         cells = self._cut_into_cells(checkpointed(eligible.select("id", *others, "features")))
         at_home = queries.select("features").distinct()
         at_home = at_home.withColumns({"cell": _home_cell(cells.tree), "radius": F.lit(math.inf)})

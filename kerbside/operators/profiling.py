@@ -82,7 +82,10 @@ def _values(df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> Data
 
 
 def histograms(df: DataFrame, features: Sequence[str], label: str, bins: int) -> DataFrame:
-    """Each class's ``cases`` and ``share`` per bin; all classes share a feature's bins."""
+    """Each class's ``cases`` and ``share`` per bin; all classes share a feature's bins.
+
+    The ranges are broadcast, as there is only one per feature.
+    """
     values = _values(df, features, [label])
     range_per_feature = values.groupBy("feature").agg(
         F.min("value").alias("low"), (F.max("value") - F.min("value")).alias("span")

@@ -1,6 +1,8 @@
 """Folders in which record files arrive, and the queries that drain them."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +50,30 @@ def table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").outputMode("append").option("path", path)
 
 
+@contextmanager
+def _state_sized_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Start a local stream with one state partition per core, unless the session has chosen.
+
+    Every batch commits every state partition, and Spark's default of 200 is never coalesced.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if not context.master.startswith("local") or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all files that have arrived since ``checkpoint`` was last used, and stop.
 
     To keep running instead, start the same writer with another trigger.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with _state_sized_for_one_machine(SparkSession.active()):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

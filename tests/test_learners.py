@@ -65,6 +65,13 @@ def test_the_planted_feature_matters_most(slope, learner):
     assert sum(share for _, share, _ in ranking) == pytest.approx(1)
 
 
+def test_trees_refuse_to_score_an_unfilled_gap(slope):
+    model = Forest(trees=1).train(slope.training)
+    gappy = slope.points.withColumn("features", F.expr("array(0.5d, NULL, 0.5d)"))
+    with pytest.raises(Exception, match="impute or drop"):
+        model.transform(gappy).collect()
+
+
 def test_forests_keep_within_their_leaf_limit(ring):
     model = Forest(trees=5, max_depth=None, max_leaves=12).train(ring.training)
     assert all(1 < (tree.numNodes + 1) // 2 <= 12 for tree in model.ensemble.trees)
