@@ -4,7 +4,8 @@ Distances are Minkowski distances of a given ``power``. A *cost* is a distance r
 power, which orders the same way and saves taking roots.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ ship_with_tasks(__name__)
 DECIMALS = 9
 _TIE = 2 * 10.0**-DECIMALS
 _LEAF_SIZE = 96
+_MAX_WAITING_PAIRS = 2_000_000
+
+# Row numbers of queries, row numbers of targets, and the distances between them.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class KdTree:
@@ -134,46 +139,50 @@ def cells_in_reach(tree: KdTree, vectors: pa.Array, radii: pa.Array, power: floa
     return _as_lists(rows[order], pa.array(leaves[order].astype(np.int32)), len(vectors))
 
 
+def _shortlist(pairs: Sequence[Pairs], ids: np.ndarray, count: int) -> Pairs:
+    """Each query's first ``count`` pairs by distance and target id, in that order."""
+    query_rows, target_rows, distances = map(np.concatenate, zip(*pairs, strict=True))
+    order = np.lexsort((ids[target_rows], distances.round(DECIMALS), query_rows))
+    owners = query_rows[order]
+    order = order[np.arange(len(order)) - np.searchsorted(owners, owners) < count]
+    return query_rows[order], target_rows[order], distances[order]
+
+
 def _close_pairs(
     queries: np.ndarray, radii: np.ndarray, targets: np.ndarray, count: int, power: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, target rows and distances of each query's ``count`` nearest, ties included."""
+) -> Iterator[Pairs]:
+    """Leaf by leaf, the pairs that are among a query's ``count`` nearest so far, ties included."""
     tree = KdTree(targets, _LEAF_SIZE, count)
     members = dict(tree.homes(targets))
     lowest = np.full((len(queries), count), np.inf)
     budgets = _budgets(radii, power)
-    pairs = []
-    for visits in (tree.homes(queries), tree.other_leaves(queries, budgets, power)):
-        for leaf, rows in visits:
-            costs = _costs(queries[rows], targets[members[leaf]], power)
-            lowest[rows] = np.partition(np.hstack([lowest[rows], costs]), count - 1)[:, :count]
-            reach = _budgets(lowest[rows, -1] ** (1 / power), power)
-            budgets[rows] = np.minimum(budgets[rows], reach)
-            near, member = np.nonzero(costs <= budgets[rows, None])
-            pairs.append((rows[near], members[leaf][member], costs[near, member]))
-    query_rows, target_rows, costs = map(np.concatenate, zip(*pairs, strict=True))
-    kept = costs <= budgets[query_rows]
-    return query_rows[kept], target_rows[kept], costs[kept] ** (1 / power)
+    for leaf, rows in chain(tree.homes(queries), tree.other_leaves(queries, budgets, power)):
+        costs = _costs(queries[rows], targets[members[leaf]], power)
+        lowest[rows] = np.partition(np.hstack([lowest[rows], costs]), count - 1)[:, :count]
+        budgets[rows] = np.minimum(budgets[rows], _budgets(lowest[rows, -1] ** (1 / power), power))
+        near, member = np.nonzero(costs <= budgets[rows, None])
+        yield rows[near], members[leaf][member], costs[near, member] ** (1 / power)
 
 
 def search_block(queries: pa.Table, targets: pa.Table, count: int, power: float) -> pa.Table:
     """Each query's ``features`` with its nearest ``neighbours`` among ``targets`` in ``radius``."""
-    query_rows, target_rows, distances = _close_pairs(
-        as_matrix(queries["features"]),
-        queries["radius"].to_numpy(),
-        as_matrix(targets["features"]),
-        count,
-        power,
+    here, there = as_matrix(queries["features"]), as_matrix(targets["features"])
+    ids = targets["id"].to_numpy()
+    pairs, waiting = [], 0
+    for more in _close_pairs(here, queries["radius"].to_numpy(), there, count, power):
+        pairs.append(more)
+        waiting += len(more[0])
+        if waiting > _MAX_WAITING_PAIRS:
+            pairs, waiting = [_shortlist(pairs, ids, count)], 0
+    query_rows, target_rows, distances = _shortlist(pairs, ids, count)
+    found = (
+        targets.drop_columns("features")
+        .take(target_rows)
+        .add_column(0, "rounded", pa.array(distances.round(DECIMALS)))
+        .append_column("distance", pa.array(distances))
     )
-    rounded = distances.round(DECIMALS)
-    order = np.lexsort((targets["id"].to_numpy()[target_rows], rounded, query_rows))
-    owners = query_rows[order]
-    order = order[np.arange(len(order)) - np.searchsorted(owners, owners) < count]
-    found = targets.drop_columns("features").take(target_rows[order])
-    found = found.add_column(0, "rounded", pa.array(rounded[order]))
-    found = found.append_column("distance", pa.array(distances[order]))
     entries = pa.StructArray.from_arrays(
         [column.combine_chunks() for column in found.columns], found.column_names
     )
-    neighbours = _as_lists(query_rows[order], entries, len(queries))
+    neighbours = _as_lists(query_rows, entries, len(queries))
     return pa.table({"features": queries["features"], "neighbours": neighbours})

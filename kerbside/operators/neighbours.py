@@ -50,13 +50,15 @@ class NeighbourSearch:
     """A search for the ``count`` nearest targets under a Minkowski distance of the given ``power``.
 
     With a ``slack`` above 0, cells that could bring a neighbour closer by no more than that share
-    are skipped, so a distance found is at most ``1 + slack`` times the true one.
+    are skipped, so a distance found is at most ``1 + slack`` times the true one. Cells aim at
+    ``cell_size`` targets, and a block has about ``block_size`` rows of either side at most.
     """
 
     count: int = 5
     power: float = 2.0
     slack: float = 0.0
-    cell_size: int = 50_000
+    cell_size: int = 10_000
+    block_size: int = 100_000
 
     def __post_init__(self):
         if self.count < 1 or self.power < 1 or self.slack < 0:
@@ -77,8 +79,10 @@ class NeighbourSearch:
         at_home = queries.select("features").distinct()
         at_home = at_home.withColumns({"cell": _home_cell(cells.tree), "radius": F.lit(math.inf)})
         found = self._search(at_home, cells)
+        if max(cells.sizes) > self.block_size:
+            found = self._merge(found)
         if cells.tree is not None:
-            found = checkpointed(self._merge(found))
+            found = checkpointed(found)
             found = self._merge(found.union(self._search(self._further(found, cells.tree), cells)))
         return splittable_join(queries, found, ["features"])
 
@@ -122,9 +126,8 @@ class NeighbourSearch:
             return cells_in_reach(tree, features, radius, power)
 
         farthest = F.get("neighbours", self.count - 1)["distance"] / (1 + self.slack)
-        return found.select(
-            "features", F.coalesce(farthest, F.lit(math.inf)).alias("radius")
-        ).withColumn("cell", F.explode(in_reach.asNondeterministic()("features", "radius")))
+        bounded = found.select("features", F.coalesce(farthest, F.lit(math.inf)).alias("radius"))
+        return bounded.withColumn("cell", F.explode(in_reach("features", "radius")))
 
     def _search(self, visits: DataFrame, cells: _Cells) -> DataFrame:
         """The nearest targets for every visit to a cell, in one row per shard of that cell.
@@ -136,9 +139,9 @@ class NeighbourSearch:
         visitors = dict(visits.groupBy("cell").count().collect())
         slots = visits.sparkSession.sparkContext.defaultParallelism
         per_lane = max(MIN_VISITORS_PER_BLOCK, math.ceil(sum(visitors.values()) / slots))
-        per_lane = min(per_lane, self.cell_size)
+        per_lane = min(per_lane, self.block_size)
         lanes = [math.ceil(visitors.get(cell, 0) / per_lane) for cell in range(len(cells.sizes))]
-        shards = [math.ceil(size / (2 * self.cell_size)) for size in cells.sizes]
+        shards = [math.ceil(size / self.block_size) for size in cells.sizes]
         blocks = sum(map(math.prod, zip(lanes, shards, strict=True)))
         # Twice as many tasks as blocks make it rare that two blocks hash to the same one.
         tasks = min(max(1, 2 * blocks - 1), MAX_TASKS_PER_SLOT * slots)

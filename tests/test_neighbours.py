@@ -10,7 +10,7 @@ from kerbside.operators.neighbours import NeighbourSearch
 from kerbside.operators.oversampling import resample, same_class_neighbours
 from kerbside.plans import inputs_sql, neighbours, neighbours_sql
 from kerbside.sources.tables import summary_table
-from tests.helpers import frame, rows, run_sql
+from tests.helpers import assert_same_rows, frame, rows, run_sql
 
 AXES = list(neighbours.AXES)
 
@@ -47,13 +47,18 @@ def test_the_search_is_exact(spark, kind, power, cell_size):
     assert np.allclose([row[2] for row in result], np.take_along_axis(distances, expected, axis=1))
 
 
-def test_crowded_cells_are_searched_in_shards(spark, monkeypatch):
+def test_crowded_cells_are_searched_in_several_blocks(spark):
     points = _table(spark, _cloud("smooth", 1_200, seed=4))
-    expected = rows(same_class_neighbours(points, [0]))
-    monkeypatch.setattr("kerbside.operators.neighbours.MAX_SAMPLE_ROWS", 150)
-    assert rows(same_class_neighbours(points, [0], NeighbourSearch(cell_size=70))) == [
-        (*row[:-1], pytest.approx(row[-1])) for row in expected
-    ]
+    crowded = NeighbourSearch(cell_size=600, block_size=100)
+    assert_same_rows(
+        rows(same_class_neighbours(points, [0], crowded)), rows(same_class_neighbours(points, [0]))
+    )
+
+
+def test_among_thousands_of_near_ties_the_lowest_ids_win(spark):
+    points = _table(spark, np.random.default_rng(0).random((3_000, 2)) * 1e-11)
+    found = NeighbourSearch(2).nearest(points, points).select("neighbours.id").distinct()
+    assert rows(found) == [([0, 1],)]
 
 
 def test_slack_bounds_how_much_farther_a_neighbour_can_be(spark):
