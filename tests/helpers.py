@@ -1,7 +1,8 @@
 """Comparing results, running the SQL statements, and changing settings for a while."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -26,7 +27,26 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def run_ahead(request, parameter: str, action: Callable) -> Iterator[dict[object, Future]]:
+    """Start ``action`` for each value that the module's selected tests give to ``parameter``.
+
+    Jobs on small tables mostly wait for Spark's scheduler, so running a few at once saves minutes.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    given = [test.callspec.params for test in tests if hasattr(test, "callspec")]
+    values = dict.fromkeys(params[parameter] for params in given if parameter in params)
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {value: pool.submit(action, value) for value in values}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -2,13 +2,14 @@
 
 import importlib
 import importlib.util
+import itertools
 
 import pyarrow.parquet as pq
 import pytest
 
 from kerbside.catalog import JOB_MODULES, JOBS, jobs_of
 from kerbside.sources.tables import SCHEMAS
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_ahead
 
 
 def _statements() -> dict[str, str]:
@@ -35,15 +36,24 @@ def empty_dir(tiny_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def test_most_jobs_have_a_statement():
-    assert len(STATEMENTS) > len(JOBS) / 2
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+    folders = {"usual": small_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(case: tuple[str, str]) -> None:
+        name, tables = case
+        assert_matches_sql(JOBS[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
 
+    with run_ahead(request, "case", compare) as started:
+        yield started
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+def test_most_jobs_have_a_statement():
+    assert len(STATEMENTS) > len(JOBS) / 2
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+@pytest.mark.parametrize(
+    "case", list(itertools.product(STATEMENTS, ["usual", "awkward", "empty"])), ids="-".join
+)
+def test_job_matches_its_statement(comparisons, case):
+    comparisons[case].result()
