@@ -1,6 +1,7 @@
 """Names and constants inside expressions."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,4 +14,10 @@ def quoted(name: str) -> str:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal. It reaches the JVM in one call, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def text_map(values: Mapping[str, object], value_type: str) -> Column:
+    """A map literal whose keys come from the data, and may be longer than JSON allows a name."""
+    keys = constant(list(values), "array<string>")
+    return F.map_from_arrays(keys, constant(list(values.values()), f"array<{value_type}>"))

@@ -11,11 +11,14 @@ from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.preprocessing import Preprocessor, PreprocessorModel
 from kerbside.ml.stages import Fitter, Stage
 from kerbside.ml.training import Learner, TrainingSet
+from kerbside.operators.columns import present
 from kerbside.workspace import checkpointed
 
 
 def as_points(df: DataFrame, preprocessor: PreprocessorModel, key: Sequence[str]) -> DataFrame:
     """Preprocess ``df`` and add what models read: a numeric ``id`` and the ``features`` vector."""
+    if taken := present(df, ["id", "features"]):
+        raise ValueError(f"models use the column names {taken}; rename those columns first")
     return preprocessor.transform(df).withColumns(
         {"id": F.xxhash64(*key), "features": preprocessor.vector()}
     )
@@ -37,7 +40,7 @@ class Problem:
 
 @dataclass(eq=False)
 class Classifier(Fitter):
-    """Fits on labelled rows. Balancing is part of fitting, so scoring returns each row once."""
+    """Fits on the labelled rows. Balancing is part of fitting, so scoring returns each row once."""
 
     problem: Problem
     learner: Learner
@@ -45,6 +48,7 @@ class Classifier(Fitter):
 
     def _fit(self, dataset: DataFrame) -> "ClassifierModel":
         problem = self.problem
+        dataset = dataset.where(F.col(problem.label).isNotNull())
         preprocessor = problem.preprocessor().fit(dataset)
         points = as_points(dataset, preprocessor, problem.key).select(
             "id", F.col(problem.label).alias("label"), "features"

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.literals import constant
+from kerbside.functions.literals import text_map
 from kerbside.workspace import checkpointed, stored
 
 MAX_INLINE_ROWS = 2_000
@@ -105,7 +105,7 @@ class LevelLookup:
     def _inline_value(self, probe: Probe) -> Column:
         levels = self._levels(probe.feature)
         of_null = levels.pop(None, None)
-        value = F.try_element_at(constant(levels, f"map<string,{self.value_type}>"), probe.level)
+        value = F.try_element_at(text_map(levels, self.value_type), probe.level)
         return value if of_null is None else F.when(probe.level.isNull(), of_null).otherwise(value)
 
     def _join_value(self, df: DataFrame, probe: Probe, name: str) -> DataFrame:

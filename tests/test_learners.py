@@ -153,6 +153,19 @@ def test_a_saved_classifier_scores_every_row_once_and_alike(table, tmp_path, lea
     assert after == before
 
 
+def test_unlabelled_rows_are_scored_but_not_learnt_from(table):
+    partly = table.withColumn("slope", F.when(F.col("split") == "train", F.col("slope")))
+    fitted = Classifier(SLOPE, Logistic()).fit(partly)
+    on_labelled = Classifier(SLOPE, Logistic()).fit(partly.dropna(subset="slope"))
+    assert fitted.model.coefficients == on_labelled.model.coefficients
+    assert fitted.transform(partly).dropna(subset="score").count() == table.count()
+
+
+def test_a_column_that_models_would_overwrite_is_refused(table):
+    with pytest.raises(ValueError, match="rename"):
+        Classifier(SLOPE, Logistic()).fit(table.withColumn("id", F.lit(1)))
+
+
 def test_test_rows_and_row_order_change_nothing_that_is_fitted(table):
     features = FeatureSet(quantities=("x", "y"), target_encoded=("colour",), impute=True)
     problem = Problem(features, ["case_id"], "slope")

@@ -52,6 +52,13 @@ def test_unseen_levels_set_no_slot(spark, either_lookup):
     assert rows(encoder.transform(later)) == [("b", "x", [1, 2], 0), ("c", None, [], 1)]
 
 
+def test_a_level_can_be_any_text(spark):
+    levels = ["", "'", '"\\', "a\nb", "${path}", "\0", "é😀", "x" * 100_000]
+    df = summary_table(spark, [(level,) for level in levels], "kind string")
+    encoded = SlotEncoder(["kind"]).fit(df).transform(df)
+    assert [row[1] for row in rows(encoded)] == [[slot] for slot in range(len(levels))]
+
+
 def test_target_encodings_shrink_towards_the_overall_rate(spark, either_lookup):
     labels = {"a": [1, 0, 0, 0], "b": [1, 1], None: [0, 0]}
     records = [(level, label) for level in labels for label in labels[level]]
