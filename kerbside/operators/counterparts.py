@@ -125,6 +125,7 @@ def pair_with_counterpart(
     def gathered(rows: DataFrame) -> DataFrame:
         rows = rows.repartition(*COLLISION_KEY)
         finalists = _finalists(_candidates(rows, counterpart_columns))
+        # The windows leave both sides partitioned and sorted, so merging them costs nothing more.
         return cyclists(rows).join(finalists.hint("merge"), list(COLLISION_KEY))
 
     def spread(rows: DataFrame) -> DataFrame:

@@ -94,6 +94,7 @@ class NeighbourSearch:
         return found.withColumn("neighbours", F.slice(others, 1, self.count))
 
     def _cut_into_cells(self, targets: DataFrame) -> _Cells:
+        """Place every target in a cell. The capped sample also caps the number of boxes."""
         rows, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
         if rows <= self.cell_size:
             return _Cells(targets.withColumn("cell", _home_cell(None)), [rows], None)
