@@ -25,3 +25,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on the same file system."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
