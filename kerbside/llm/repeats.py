@@ -169,9 +169,10 @@ class _Steps:
             for start, end in zip(cuts, cuts[1:])
         ]
         sent = sent.append_column("records", pa.array(packed, pa.binary()))
-        spans = _merged(copies.start, copies.start + copies.windows + self.length - 1)
-        shares = np.linspace(0, len(spans[0]), len(cuts)).round().astype(np.int64)
-        for name, values in zip(("starts", "ends"), spans):
+        # Merging by last bytes leaves touching spans apart, as they may be in different texts.
+        starts, lasts = _merged(copies.start, copies.start + copies.windows + self.length - 2)
+        shares = np.linspace(0, len(starts), len(cuts)).round().astype(np.int64)
+        for name, values in (("starts", starts), ("ends", lasts + 1)):
             sent = sent.append_column(name, as_lists(values, shares))
         return sent
 
