@@ -21,12 +21,11 @@ BROADCAST_BYTES = 64 << 20
 
 # Words are parted by the ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
 _ENTRY_OVERHEAD_BYTES = 80
 
 
 def _normalised_words() -> Column:
-    return words_of(lower_ascii(F.col("text")), _WORD).alias("words")
+    return words_of(lower_ascii(F.col("text")), _SEPARATORS).alias("words")
 
 
 def _document_key() -> Column:
@@ -113,7 +112,7 @@ def contamination_report(
     """
     found = _per_document(_hits(docs, benchmark, width, broadcast_bytes))
     return (
-        docs.select("doc_id", _document_key(), word_count("text", _WORD).alias("n_words"))
+        docs.select("doc_id", _document_key(), word_count("text", _SEPARATORS).alias("n_words"))
         .join(found, "key", "left")
         .select(
             "doc_id",
@@ -154,7 +153,8 @@ def remove_contaminated_spans(
         return F.concat_ws("", F.transform(kept, lambda place: F.element_at(pieces, place)))
 
     opening = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    cleaned = F.concat(opening, bind(words_of(text, f"{_WORD}[{_SEPARATORS}]*"), without_hits))
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    cleaned = F.concat(opening, bind(pieces, without_hits))
     new_text = F.when(F.col("places").isNull(), text).otherwise(cleaned)
     return (
         docs.select(F.struct("*").alias("row"), _document_key())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.words import WORD, bind, or_empty, window_starts, words_of
+from kerbside.llm.words import WHITE_SPACE, bind, or_empty, window_starts, words_of
 from kerbside.workspace import stored
 
 # The prior counts as at least and at most so many documents.
@@ -79,7 +79,7 @@ def _repeated_word_count(words: Column, width: int) -> Column:
 def text_measures(text: Column, repeat_window: int) -> Column:
     """A struct of the counts that the rules look at. Only lines with a word count as lines."""
     text = or_empty(text)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
 
     def measures(words: Column, lines: Column) -> Column:
         counts = {

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"\x20\x09-\x0D"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,14 +30,14 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(by_letter)
 
 
-def words_of(text: str | Column, pattern: str = WORD) -> Column:
-    """All matches of ``pattern``, in order; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
+def words_of(text: str | Column, separators: str = WHITE_SPACE) -> Column:
+    """The runs of characters outside the regex class ``separators``, in order; none for null."""
+    return F.array_remove(F.split(or_empty(text), f"[{separators}]"), "")
 
 
-def word_count(text: str | Column, pattern: str = WORD) -> Column:
+def word_count(text: str | Column, separators: str = WHITE_SPACE) -> Column:
     """The number of words, as a bigint."""
-    return F.size(words_of(text, pattern)).cast("bigint")
+    return F.size(words_of(text, separators)).cast("bigint")
 
 
 def window_starts(words: Column, width: Column | int) -> Column:
