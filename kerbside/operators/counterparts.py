@@ -5,6 +5,7 @@ The input is an extract: one row per vehicle and casualty, with decoded vehicle
 or if it declares several and is not that cyclist's own casualty record.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +29,8 @@ from kerbside.operators.ranking import first_per_group, positions, top_per_group
 from kerbside.operators.skew import HOT_ROWS, HotKeys
 from kerbside.workspace import stored
 
-CYCLISTS_PER_LANE = 64
+CYCLISTS_PER_LANE = 32
+PAIRS_PER_TASK = 250_000
 
 _OWN_COLUMNS = (
     "accident_year",
@@ -165,18 +167,31 @@ def candidate_listing(extract: DataFrame, lane_size: int = CYCLISTS_PER_LANE) ->
 
     The listing itself grows with cyclists times rows of a collision, which is why nothing else is
     built on it. A pile-up's cyclists are dealt into lanes of about ``lane_size``, each with a copy
-    of the candidates, so that its rows are produced by many tasks.
+    of the candidates. The join's inputs are far smaller than its result, so its number of tasks is
+    set from the pairs to be expected, where Spark would merge or broadcast the lanes.
     """
-    cyclists = _cyclist_keys(extract)
-    lanes = cyclists.groupBy(*COLLISION_KEY).agg(F.ceil(F.count("*") / lane_size).alias("lanes"))
-    dealt = splittable_join(cyclists, lanes, COLLISION_KEY).withColumn(
-        "lane", F.pmod(F.xxhash64("casualty_reference"), F.col("lanes"))
-    )
-    copied = splittable_join(_candidates(extract).distinct(), lanes, COLLISION_KEY).withColumn(
-        "lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    cyclists, candidates = _cyclist_keys(extract), _candidates(extract).distinct()
+    counted = [side.groupBy(*COLLISION_KEY).count() for side in (cyclists, candidates)]
+    pile_ups = stored(
+        counted[0]
+        .where(F.col("count") > lane_size)
+        .select(*COLLISION_KEY, F.ceil(F.col("count") / lane_size).alias("lanes"))
+        .join(counted[1], list(COLLISION_KEY))
     )
+    tasks_per_lane = F.least(F.col("count") * lane_size / PAIRS_PER_TASK, F.lit(1.0))
+    (more_tasks,) = pile_ups.agg(F.sum(F.col("lanes") * tasks_per_lane)).first()
+    tasks = int(extract.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_key, lanes = [*COLLISION_KEY, "lane"], F.coalesce("lanes", F.lit(1))
+
+    def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+        sized = splittable_join(rows, pile_ups.drop("count"), COLLISION_KEY, "left")
+        dealt = sized.withColumn("lane", lane).drop("lanes")
+        return dealt.repartition(tasks + math.ceil(more_tasks or 0), *lane_key)
+
     return (
-        splittable_join(dealt.drop("lanes"), copied, [*COLLISION_KEY, "lane"])
+        in_lanes(cyclists, F.pmod(F.xxhash64("casualty_reference"), lanes))
+        .hint("merge")
+        .join(in_lanes(candidates, F.explode(F.sequence(F.lit(0), lanes - 1))), lane_key)
         .where(~_is_barred())
         .select(
             *CASUALTY_KEY,

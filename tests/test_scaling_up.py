@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.catalog import JOBS
 from kerbside.operators import skew
-from kerbside.operators.counterparts import pair_with_counterpart
+from kerbside.operators.counterparts import candidate_listing, pair_with_counterpart
 from kerbside.operators.joins import join_children, splittable_join
 from kerbside.operators.ranking import positions
 from tests.helpers import MANY_PARTITIONS, executed_plan, rows, settings
@@ -65,6 +65,19 @@ def test_a_huge_pile_up_is_paired_by_many_tasks(skewed):
     assert (paired.count(), rows(pile_up)) == (60_000, [(1, 20_000)])
 
 
+def test_the_pairs_of_one_pile_up_are_listed_by_many_tasks(spark):
+    extract = spark.range(4_000).selectExpr(
+        "string(id div 4000) AS accident_index",
+        "id AS vehicle_reference",
+        "IF(id % 2 = 0, id, NULL) AS casualty_reference",
+        "4000 AS number_of_vehicles",
+        "IF(id % 2 = 0, 'Pedal cycle', 'Car') AS vehicle_type",
+    )
+    tasks = candidate_listing(extract).select(F.spark_partition_id().alias("task"))
+    pairs = [count for _, count in tasks.groupBy("task").count().collect()]
+    assert sum(pairs) == 7_998_000 and max(pairs) < sum(pairs) / 8
+
+
 def test_every_row_takes_exactly_one_of_the_two_plans(skewed, monkeypatch):
     def routes() -> list[tuple]:
         tables = [skewed.replace(1, None, "key")]
