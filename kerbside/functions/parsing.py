@@ -34,6 +34,11 @@ def parse_as(text: Column, data_type: str) -> Column:
     return F.when(_is_written_as(text, _SPELLINGS[data_type]), text.try_cast(data_type))
 
 
+def parse_scientific(text: Column) -> Column:
+    """``text`` as a double that may have an exponent, as programs write very small numbers."""
+    return F.when(_is_written_as(text, r" *-?\d+(\.\d+)?([eE][+-]?\d+)? *"), text.try_cast("double"))
+
+
 def parse_day_first_date(text: Column) -> Column:
     """The date written as day/month/year, such as ``1/2/2022`` or ``01/02/2022``."""
     day = F.substring_index(text, "/", 1)

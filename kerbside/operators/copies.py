@@ -1,27 +1,13 @@
 """Counting a record once, however often it was delivered."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
 def each_once(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key`` of a table or stream in which rows with equal keys are copies.
 
-    Spark thins out a table's copies before it shuffles them, but sends all of a stream's copies to
-    the task that holds their key. So a stream is first thinned out batch by batch, where it is
-    read. It has no watermark, so a copy is recognised however late it comes.
+    A stream has no watermark, so a copy is recognised however late it comes.
     """
-    if not records.isStreaming:
-        return records.distinct()
-    names = list(key)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(names)).append_column("row", [np.arange(len(batch))])
-            firsts = keys.group_by(names, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return records.mapInArrow(thin_out, records.schema).dropDuplicates(names)
+    return records.dropDuplicates(list(key)) if records.isStreaming else records.distinct()

@@ -1,10 +1,13 @@
-"""Jobs that backfill each streaming query from a stored table and return what it stored.
+"""Jobs that bring the table of each streaming query up to date, and return what it holds.
 
-A job delivers the table to an ``inbox`` in several batches and drains it. Run again with the same
-``output_dir``, it resumes from its ``checkpoint`` without losing or doubling rows.
+A job takes in the Parquet files that have arrived under ``<inbox_dir>/<table>``. Without an
+``inbox_dir``, it backfills: it delivers the stored table in several batches, and takes those in.
+Run again with the same ``output_dir``, it resumes from its ``checkpoint`` without losing or
+doubling rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +21,36 @@ from kerbside.operators.modelling import is_training_year
 from kerbside.plans.inputs import read_cases, read_code_book
 from kerbside.plans.preparation import fatality_training_cases
 from kerbside.sources.outputs import Outputs
-from kerbside.sources.tables import read_table
+from kerbside.sources.tables import SCHEMAS, read_table, summary_table
 from kerbside.sources.versioned import VersionedTable, Versions
 from kerbside.streaming.counterparts import (
     EXTRACT_COLUMNS,
     CounterpartUpdater,
     current_counterparts,
 )
-from kerbside.streaming.deliveries import drain, replay, table_sink
+from kerbside.streaming.deliveries import Inbox, drain, replay, table_sink
 from kerbside.streaming.monitoring import WEEK_KEY, upsert_sink, weekly_precision
-from kerbside.streaming.registers import injured_cyclists, new_accidents
+from kerbside.streaming.registers import LANES_PER_CYCLE, injured_cyclists, new_accidents
 
 ENCODED_CATEGORIES = ("vehicle_type", "speed_limit")
 
 
-def _replayed(
-    spark: SparkSession, data_dir: str, outputs: Outputs, table: str, columns: Sequence[str]
-) -> DataFrame:
-    rows = read_table(spark, data_dir, table).select(*columns)
-    return replay(rows, outputs.path(f"inbox/{table}")).stream(spark)
+@dataclass(frozen=True)
+class _Arrivals:
+    """Where a job's streams come from."""
+
+    spark: SparkSession
+    data_dir: str
+    inbox_dir: str | None
+    outputs: Outputs
+
+    def stream(self, table: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        if self.inbox_dir:
+            inbox = Inbox(f"{self.inbox_dir}/{table}", SCHEMAS[table])
+        else:
+            rows = read_table(self.spark, self.data_dir, table).select(*columns)
+            inbox = replay(rows, self.outputs.path(f"inbox/{table}"))
+        return inbox.stream(self.spark).select(*columns)
 
 
 def _append_all(rows: DataFrame, outputs: Outputs, name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,20 +59,22 @@ def _append_all(rows: DataFrame, outputs: Outputs, name: str, by: Sequence[str]
     return rows.sparkSession.read.schema(rows.schema).parquet(outputs.path(name))
 
 
-def _read_or_empty(table: VersionedTable, like: DataFrame) -> DataFrame:
-    """A table that no batch has reached has not been created yet."""
-    return table.read() if table.exists() else like.limit(0)
+def _read_or_empty(
+    spark: SparkSession, table: VersionedTable, query: Callable[[DataFrame], DataFrame], source: str
+) -> DataFrame:
+    """A table that no batch has reached does not exist yet; it is then the query of no rows."""
+    return table.read() if table.exists() else query(summary_table(spark, [], SCHEMAS[source]))
 
 
 def stream_accident_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Store each arriving accident once, decoded, and count them by district, month and lighting.
 
     Writes the table ``accidents``, partitioned by year.
     """
     outputs = Outputs(spark, "stream_accident_ingest", output_dir)
-    arriving = _replayed(spark, data_dir, outputs, "accidents", ["*"])
+    arriving = _Arrivals(spark, data_dir, inbox_dir, outputs).stream("accidents")
     formatted = new_accidents(arriving, read_code_book(spark, data_dir))
     month = F.trunc("accident_date", "month").alias("accident_month")
     return (
@@ -69,34 +85,41 @@ def stream_accident_ingest(
 
 
 def stream_cyclist_casualties(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox_dir: str | None = None,
+    lanes: int = LANES_PER_CYCLE,
 ) -> DataFrame:
     """Append each injured cyclist to ``cyclists`` once their record and their cycle's are in."""
     outputs = Outputs(spark, "stream_cyclist_casualties", output_dir)
     vehicle = [*VEHICLE_KEY, "vehicle_type", "received_at"]
     casualty = [*CASUALTY_KEY, "vehicle_reference", "casualty_severity", "received_at"]
+    arrivals = _Arrivals(spark, data_dir, inbox_dir, outputs)
     cyclists = injured_cyclists(
-        _replayed(spark, data_dir, outputs, "vehicles", vehicle),
-        _replayed(spark, data_dir, outputs, "casualties", casualty),
+        arrivals.stream("vehicles", vehicle),
+        arrivals.stream("casualties", casualty),
         read_code_book(spark, data_dir),
+        lanes,
     )
     return _append_all(cyclists, outputs, "cyclists")
 
 
 def stream_counterpart_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep the table ``casualties`` current, replacing a counterpart when a worse one arrives."""
     outputs = Outputs(spark, "stream_counterpart_upsert", output_dir)
     table = VersionedTable(spark, outputs.path("casualties"), CASUALTY_KEY)
-    updater = CounterpartUpdater(spark, outputs.path("history"), table)
-    arriving = _replayed(spark, data_dir, outputs, "cycle_extract", EXTRACT_COLUMNS)
-    drain(arriving.writeStream.foreachBatch(updater), outputs.path("checkpoint"))
-    return _read_or_empty(table, current_counterparts(read_table(spark, data_dir, "cycle_extract")))
+    history = VersionedTable(spark, outputs.path("history"), EXTRACT_COLUMNS)
+    arrivals = _Arrivals(spark, data_dir, inbox_dir, outputs)
+    writer = arrivals.stream("cycle_extract", EXTRACT_COLUMNS).writeStream
+    drain(writer.foreachBatch(CounterpartUpdater(history, table)), outputs.path("checkpoint"))
+    return _read_or_empty(spark, table, current_counterparts, "cycle_extract")
 
 
 def stream_prepare_cases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Impute and encode arriving cases with saved ``preprocessing``; append them to ``cases``."""
 
@@ -109,18 +132,18 @@ def stream_prepare_cases(
     outputs = Outputs(spark, "stream_prepare_cases", output_dir)
     saved = Versions(spark, outputs.path("preprocessing")).publish_once(fit_and_save)
     inputs = [*CASE_KEY, *QUANTITIES, "towing_and_articulation", *ENCODED_CATEGORIES]
-    arriving = _replayed(spark, data_dir, outputs, "cyclist_cases", inputs)
+    arriving = _Arrivals(spark, data_dir, inbox_dir, outputs).stream("cyclist_cases", inputs)
     prepared = PipelineModel.load(saved).transform(normalize_missing(arriving, keep=CASE_KEY))
     encodings = [f"{name}_encoding" for name in ENCODED_CATEGORIES]
     return _append_all(prepared.select(*CASE_KEY, *QUANTITIES, *encodings), outputs, "cases")
 
 
 def stream_model_precision(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
     """Keep the table ``weeks`` of each model's weekly precision current as its scores come in."""
     outputs = Outputs(spark, "stream_model_precision", output_dir)
     table = VersionedTable(spark, outputs.path("weeks"), WEEK_KEY)
-    weeks = weekly_precision(_replayed(spark, data_dir, outputs, "model_scores", ["*"]))
+    weeks = weekly_precision(_Arrivals(spark, data_dir, inbox_dir, outputs).stream("model_scores"))
     drain(upsert_sink(weeks, table), outputs.path("checkpoint"))
-    return _read_or_empty(table, weekly_precision(read_table(spark, data_dir, "model_scores")))
+    return _read_or_empty(spark, table, weekly_precision, "model_scores")

@@ -13,31 +13,32 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-
-# The JVM never compiles a method of more than 8,000 bytes, and the code that Spark generates for
-# tables of fifty columns easily gets that long. These settings keep it short, or else split it.
-# They affect no result.
-WIDE_TABLE_SETTINGS = {
+    # The JVM never compiles a method of more than 8,000 bytes, and the code that Spark generates
+    # for tables of fifty columns easily gets that long. These two keep it short, or else split it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.optimizer.inSetConversionThreshold": "4",
+    # Streams drop no late record, so their state grows for good and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
-
-def tune_for_wide_tables(spark: SparkSession) -> SparkSession:
-    """Apply those of ``WIDE_TABLE_SETTINGS`` that the session has not set itself."""
-    for name, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or get a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or get a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    A local session gets one shuffle partition per core unless it has chosen otherwise, because a
+    stream commits every partition's state in every batch. No job changes a setting itself.
+    """
     builder = SparkSession.builder.appName("kerbside").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return tune_for_wide_tables(builder.getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark

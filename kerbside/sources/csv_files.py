@@ -21,6 +21,7 @@ _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "nullValue": NULL_TEXT,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -46,9 +47,17 @@ def read_csv(
 
 
 def read_typed_csv(
-    spark: SparkSession, path: str | Sequence[str], variable_types: DataFrame
+    spark: SparkSession,
+    path: str | Sequence[str],
+    variable_types: DataFrame,
+    required: Sequence[str] = (),
 ) -> DataFrame:
-    """Read CSV files under canonical column names, typed by the variable dictionary."""
+    """Read CSV files under canonical column names, typed by the variable dictionary.
+
+    It is an error if they lack one of the ``required`` columns.
+    """
     text = normalize_column_names(read_csv(spark, path))
+    if absent := [name for name in required if name not in text.columns]:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
     types = column_types(variable_types, text.columns)
     return text.withColumns({name: parse_as(F.col(name), types[name]) for name in text.columns})

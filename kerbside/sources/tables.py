@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from kerbside.domain import (
     CASUALTY_CATEGORIES,
@@ -17,8 +17,8 @@ from kerbside.domain import (
     VEHICLE_COLUMNS,
     WEATHER_MEASURES,
 )
+from kerbside.functions.parsing import parse_as, parse_scientific
 from kerbside.operators.columns import normalize_column_names
-from kerbside.session import tune_for_wide_tables
 from kerbside.sources.csv_files import read_csv
 from kerbside.sources.paths import exists
 
@@ -82,22 +82,24 @@ def column_names(name: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name``: the file or folder ``<name>.parquet``, or else ``<name>.csv``.
 
-    Every job starts here, so this is also where a caller's own session is tuned for wide tables.
+    In CSV, columns are found by their canonical names and read strictly. A file may lack columns,
+    but a job fails as soon as it reads one of those.
     """
-    tune_for_wide_tables(spark)
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if exists(spark, csv) and not exists(spark, parquet):
-        return _conform(read_csv(spark, csv), StructType.fromDDL(SCHEMAS[name]))
+        text = normalize_column_names(read_csv(spark, csv)).withColumnsRenamed(CSV_ALIASES)
+        fields = StructType.fromDDL(SCHEMAS[name])
+        return text.select(*[_typed(text, field, csv).alias(field.name) for field in fields])
     return spark.read.schema(SCHEMAS[name]).parquet(parquet)
 
 
-def _conform(text: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, found by canonical name; those that ``text`` lacks are null."""
-    text = normalize_column_names(text).withColumnsRenamed(CSV_ALIASES)
-    found = {name: F.col(name) for name in text.columns}
-    return text.select(
-        *[found.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema]
-    )
+def _typed(text: DataFrame, field: StructField, path: str) -> Column:
+    data_type, value = field.dataType.simpleString(), F.col(field.name)
+    if field.name not in text.columns:
+        return F.raise_error(f"{path} has no column {field.name}").cast(data_type)
+    if data_type.startswith("array"):
+        return F.from_json(value, data_type)
+    return parse_scientific(value) if data_type == "double" else parse_as(value, data_type)
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

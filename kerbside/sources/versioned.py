@@ -5,7 +5,9 @@ Nothing is overwritten or deleted, so a job that stops half-way leaves the table
 can simply be run again. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from kerbside.operators.ranking import first_per_group
 from kerbside.sources.paths import create_marker, exists, names_in
 
+MERGE_WIDTH = 8
+
 _MARKER = "_PUBLISHED"
-_WHOLE, _CHANGES = "whole", "changes"
+_WHOLE, _CHANGES, _MERGED = "whole", "changes", "merged"
 _VERSION = "_version"
 
 
@@ -25,18 +29,22 @@ class Versions:
         self._spark = spark
         self._root = root.rstrip("/")
 
-    def _folders(self) -> dict[int, str]:
+    def folders(self) -> dict[int, str]:
+        """The paths of all folders by their number, complete or not, oldest first."""
         numbered = ((name.partition("-")[0], name) for name in names_in(self._spark, self._root))
         return {int(head): f"{self._root}/{name}" for head, name in numbered if head.isdigit()}
 
     def next_number(self) -> int:
         """The number of the next folder; abandoned folders keep theirs."""
-        return 1 + max(self._folders(), default=0)
+        return 1 + max(self.folders(), default=0)
 
     def published(self) -> list[str]:
         """The paths of the complete folders, oldest first."""
-        folders = self._folders().values()
-        return [folder for folder in folders if exists(self._spark, f"{folder}/{_MARKER}")]
+        return [folder for folder in self.folders().values() if self.is_published(folder)]
+
+    def is_published(self, folder: str) -> bool:
+        """Whether ``folder`` is complete."""
+        return exists(self._spark, f"{folder}/{_MARKER}")
 
     def publish(self, write: Callable[[str], None], kind: str = _WHOLE) -> str:
         """Let ``write`` fill a new folder, then mark that folder as complete."""
@@ -51,20 +59,58 @@ class Versions:
         return published[-1] if published else self.publish(write)
 
 
+class _Layer(NamedTuple):
+    """A folder that is in force. Merged ``level`` times, it stands for all from number ``first``."""
+
+    folder: str
+    kind: str
+    level: int
+    first: int
+
+
 class VersionedTable:
     """A table with one row per ``key``, kept as a whole copy plus the changes made since.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table.
+    An upsert writes only the changed rows, so its cost does not grow with the table. Whenever
+    ``merge_width`` folders of changes have been merged equally often, they are merged into one that
+    is sorted by key. The folders that a reader opens, and the times that a row is rewritten, thus
+    grow only with the logarithm of the number of upserts.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], merge_width: int = MERGE_WIDTH
+    ):
         self._spark = spark
         self._versions = Versions(spark, root)
         self._key = list(key)
+        self._merge_width = merge_width
+
+    def _layers(self) -> Iterator[_Layer]:
+        """The folders in force, from the newest back to the last whole copy."""
+        layer = None
+        for number, folder in reversed(self._versions.folders().items()):
+            if (layer is None or number < layer.first) and self._versions.is_published(folder):
+                _, kind, *merged = folder.rpartition("/")[2].split("-")
+                yield (layer := _Layer(folder, kind, *map(int, merged or (0, number))))
+                if kind == _WHOLE:
+                    return
+
+    def _latest_changes(self, layers: Sequence[_Layer]) -> DataFrame:
+        changes = self._spark.read.parquet(*[layer.folder for layer in layers])
+        return first_per_group(changes, self._key, [F.desc(_VERSION)])
+
+    def _merge_changes(self) -> None:
+        changes = [layer for layer in self._layers() if layer.kind != _WHOLE]
+        peers = list(takewhile(lambda layer: layer.level <= changes[0].level, changes))
+        if len(peers) >= max(self._merge_width, 2):
+            merged = self._latest_changes(peers).orderBy(*self._key)
+            kind = f"{_MERGED}-{peers[0].level + 1}-{peers[-1].first}"
+            self._versions.publish(merged.write.parquet, kind)
+            self._merge_changes()
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._versions.published())
+        return any(self._layers())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -74,6 +120,7 @@ class VersionedTable:
         """Insert ``rows``, one per key, in place of any stored rows with the same keys."""
         numbered = rows.withColumn(_VERSION, F.lit(self._versions.next_number()).cast("bigint"))
         self._versions.publish(numbered.write.parquet, _CHANGES)
+        self._merge_changes()
 
     def compact(self) -> None:
         """Fold the changes into a new whole copy, which makes reading a plain scan again."""
@@ -81,20 +128,13 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        whole, changes = None, []
-        for folder in self._versions.published():
-            if folder.endswith(_WHOLE):
-                whole, changes = folder, []
-            else:
-                changes.append(folder)
-        if not changes:
-            if whole is None:
-                raise FileNotFoundError("the table has not been written yet")
-            return self._spark.read.parquet(whole)
-        changed = first_per_group(
-            self._spark.read.parquet(*changes), self._key, [F.desc(_VERSION)]
-        ).drop(_VERSION)
-        if whole is None:
-            return changed
-        kept = self._spark.read.parquet(whole).join(changed, self._key, "left_anti")
-        return changed.unionByName(kept)
+        layers = list(self._layers())
+        if not layers:
+            raise FileNotFoundError("the table has not been written yet")
+        if layers[-1].kind != _WHOLE:
+            return self._latest_changes(layers).drop(_VERSION)
+        whole = self._spark.read.parquet(layers.pop().folder)
+        if not layers:
+            return whole
+        changed = self._latest_changes(layers).drop(_VERSION)
+        return changed.unionByName(whole.join(changed, self._key, "left_anti"))

@@ -1,8 +1,10 @@
 """Keeping each cyclist's counterpart current as extract rows arrive."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, COLLISION_KEY
@@ -19,6 +21,10 @@ EXTRACT_COLUMNS = (
     "casualty_severity",
 )
 
+MAX_RANGES = 32
+
+_PREFIX_LENGTHS = range(13)
+
 
 def current_counterparts(extract: DataFrame) -> DataFrame:
     """The rows of the stored casualty table that ``extract`` gives."""
@@ -31,25 +37,36 @@ def current_counterparts(extract: DataFrame) -> DataFrame:
     )
 
 
+def in_ranges_of(rows: DataFrame, column: str, most: int = MAX_RANGES) -> Column:
+    """A filter of about ``most`` narrow ranges at most, which hold all text keys of ``rows``.
+
+    Keys are grouped by the longest prefix that gives so few groups. A stray old key thus gets a
+    range of its own, and Parquet's statistics skip the files between it and the recent keys.
+    """
+    key = F.col(column)
+    prefixes = [F.substring(key, 1, length) for length in _PREFIX_LENGTHS]
+    groups = rows.agg(*[F.approx_count_distinct(prefix, 0.2) for prefix in prefixes]).first()
+    longest = max(length for length in _PREFIX_LENGTHS if groups[length] <= most)
+    ranges = rows.groupBy(prefixes[longest]).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, [key.between(low, high) for _, low, high in ranges], F.lit(False))
+
+
 @dataclass(frozen=True)
 class CounterpartUpdater:
     """A ``foreachBatch`` function that pairs the collisions of each batch anew.
 
-    The rows seen so far are appended to the folder ``history``, rather than kept as state per
-    collision, so a pile-up of any size is handled by ordinary distributed joins. Repeated rows do
-    not change a pairing, so it is harmless if a batch runs twice.
+    The rows seen so far are kept in the table ``history``, whose key is ``EXTRACT_COLUMNS``, rather
+    than as state per collision, so a pile-up of any size is handled by ordinary distributed joins.
+    That table sorts its rows by collision as it merges them, and a batch reads only the ranges that
+    it touches. Repeated rows do not change a pairing, so it is harmless if a batch runs twice.
     """
 
-    spark: SparkSession
-    history: str
+    history: VersionedTable
     casualties: VersionedTable
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EXTRACT_COLUMNS)
-        rows.write.mode("append").parquet(self.history)
-        # Indexes grow with time, so their range lets Parquet statistics skip most older files.
-        index = F.col("accident_index")
-        in_range = index.between(*rows.agg(F.min(index), F.max(index)).first())
-        seen = self.spark.read.schema(rows.schema).parquet(self.history).where(in_range)
-        affected = checkpointed(with_key_in(seen, rows, COLLISION_KEY))
+        self.history.upsert(rows)
+        nearby = self.history.read().where(in_ranges_of(rows, "accident_index"))
+        affected = checkpointed(with_key_in(nearby, rows, COLLISION_KEY))
         self.casualties.upsert(current_counterparts(affected))

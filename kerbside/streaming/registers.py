@@ -1,7 +1,7 @@
 """Streams of register records.
 
 Records can be months late and none may be dropped, so there is no watermark and the state keeps
-one small entry per record. On a cluster, keep it in the RocksDB state store.
+one small entry per record. ``build_session`` keeps it off the heap, in RocksDB.
 """
 
 from pyspark.sql import DataFrame

@@ -113,3 +113,12 @@ def executed_plan(df: DataFrame) -> str:
     """The plan that Spark really ran, after adaptive execution."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_rows(df: DataFrame) -> int:
+    """The rows that the scans of a plan without joins return, after skipping what they can."""
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(at).metrics() for at in range(scans.size()))
+    return sum(metric.apply("numOutputRows").value() for metric in metrics)

@@ -7,9 +7,7 @@ import pytest
 from kerbside import cli
 from kerbside.catalog import JOBS
 from kerbside.concurrency import run_together
-from kerbside.session import tune_for_wide_tables
 from kerbside.workspace import shared_folder, stored
-from tests.helpers import settings
 
 
 def test_the_input_folder_alone_runs_the_default_job(spark, tiny_dir, capsys):
@@ -51,10 +49,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_tuning_respects_what_the_session_has_set(spark):
-    name = "spark.sql.codegen.hugeMethodLimit"
-    with settings(spark, {name: "12345"}):
-        assert tune_for_wide_tables(spark).conf.get(name) == "12345"
+def test_a_job_changes_no_setting_of_its_session(spark, tiny_dir):
+    before = dict(spark.conf.getAll)
+    JOBS["stream_model_precision"](spark, tiny_dir).collect()
+    assert spark.conf.getAll == before
 
 
 def test_concurrent_jobs_keep_their_order_and_raise_failures(spark):

@@ -10,13 +10,13 @@ from kerbside.catalog import jobs_of
 from kerbside.domain import CASUALTY_KEY
 from kerbside.plans import streams
 from kerbside.plans.inputs import read_code_book
-from kerbside.sources.tables import SCHEMAS, summary_table
+from kerbside.sources.tables import SCHEMAS, read_table, summary_table
 from kerbside.sources.versioned import VersionedTable
-from kerbside.streaming.counterparts import CounterpartUpdater
+from kerbside.streaming.counterparts import EXTRACT_COLUMNS, CounterpartUpdater, in_ranges_of
 from kerbside.streaming.deliveries import Inbox, drain, table_sink
 from kerbside.streaming.monitoring import WEEK_KEY, upsert_sink, weekly_precision
 from kerbside.streaming.registers import injured_cyclists, new_accidents
-from tests.helpers import rows
+from tests.helpers import rows, scanned_rows, settings
 
 EARLY, LATE = dt.datetime(2019, 1, 1), dt.datetime(2023, 1, 1)
 
@@ -69,7 +69,7 @@ def test_a_late_lorry_replaces_the_car_even_if_a_batch_runs_twice(spark, tmp_pat
         number_of_vehicles int, vehicle_type string, casualty_severity string"""
     inbox = Inbox(f"{tmp_path}/in", schema)
     table = VersionedTable(spark, f"{tmp_path}/out", CASUALTY_KEY)
-    update = CounterpartUpdater(spark, f"{tmp_path}/history", table)
+    update = CounterpartUpdater(VersionedTable(spark, f"{tmp_path}/seen", EXTRACT_COLUMNS), table)
 
     def counterparts(handler=update) -> list[tuple]:
         drain(inbox.stream(spark).writeStream.foreachBatch(handler), f"{tmp_path}/state")
@@ -89,6 +89,30 @@ def test_a_late_lorry_replaces_the_car_even_if_a_batch_runs_twice(spark, tmp_pat
     assert counterparts() == [(1, "1. HGV")]
 
 
+def test_one_very_late_row_does_not_make_a_batch_read_the_whole_history(spark, tmp_path):
+    def keys(first: int, end: int):
+        return spark.range(first, end).selectExpr("format_string('%06d', id) AS accident_index")
+
+    history = VersionedTable(spark, str(tmp_path), ["accident_index"], merge_width=2)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        for parity in (0, 1):
+            history.upsert(keys(0, 60_000).where(f"accident_index % 2 = {parity}").repartition(2))
+    batch = keys(59_000, 60_000).union(keys(7, 8))
+    nearby = history.read().where(in_ranges_of(batch, "accident_index"))
+    assert rows(nearby) == rows(batch)
+    assert 0 < scanned_rows(nearby.select("*")) <= 6_000
+
+
+def test_a_job_takes_in_the_files_that_arrive_in_its_inbox(spark, tiny_dir, tmp_path):
+    scores = read_table(spark, tiny_dir, "model_scores")
+    for parity in (0, 1):
+        half = scores.where(f"score_id % 2 = {parity}")
+        half.write.mode("append").parquet(f"{tmp_path}/in/model_scores")
+        weeks = streams.stream_model_precision(spark, "unused", f"{tmp_path}/out", f"{tmp_path}/in")
+    assert rows(weeks) == rows(weekly_precision(scores))
+    assert "RocksDBStateStoreProvider" in Path(tmp_path, "out/checkpoint/offsets/0").read_text()
+
+
 def test_a_late_score_counts_in_its_own_week(spark, tmp_path, deliver):
     inbox = Inbox(f"{tmp_path}/in", SCHEMAS["model_scores"])
     table = VersionedTable(spark, f"{tmp_path}/out", WEEK_KEY)
