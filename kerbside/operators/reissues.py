@@ -20,6 +20,8 @@ NUMERIC_TYPES = {
     "age_of_vehicle": "bigint",
 }
 
+_PADDING = r"\.?0+$"
+
 
 def _as_stored(df: DataFrame) -> DataFrame:
     """Give the record columns their stored types, whichever source they come from."""
@@ -48,16 +50,24 @@ def latest_reissues(file_records: DataFrame, year: int | None = None) -> DataFra
     return first_per_group(records, VEHICLE_KEY, newest_first).select(*RECORD_COLUMNS)
 
 
-def substitute_year(vehicles: DataFrame, substitutes: DataFrame, year: int) -> DataFrame:
-    """The register, with ``substitutes`` for all of ``year`` and for any vehicle that both have."""
-    others = register_records(vehicles.where(F.col("accident_year") != year))
+def with_year_replaced(records: DataFrame, substitutes: DataFrame, year: int) -> DataFrame:
+    """The records, with ``substitutes`` for all of ``year`` and for any vehicle that both have.
+
+    ``origin`` tells whether a row is from the ``register`` or from a ``file``.
+    """
+    others = records.where(F.col("accident_year") != year)
     return (
         others.join(substitutes, list(VEHICLE_KEY), "left_anti")
         .withColumn("origin", F.lit("register"))
-        .unionByName(substitutes.withColumn("origin", F.lit("file")))
+        .unionByName(substitutes.withColumn("origin", F.lit("file")), allowMissingColumns=True)
     )
 
 
+def substitute_year(vehicles: DataFrame, substitutes: DataFrame, year: int) -> DataFrame:
+    """The register's typed records, with one year replaced by ``substitutes``."""
+    return with_year_replaced(register_records(vehicles), substitutes, year)
+
+
 def merge_outcomes(before: DataFrame, changes: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Per changed vehicle, whether it was ``inserted``, ``updated`` or only ``confirmed``."""
     old = before.select(*VEHICLE_KEY, F.struct(*compared).alias("old"))
@@ -68,3 +78,13 @@ def merge_outcomes(before: DataFrame, changes: DataFrame, compared: Sequence[str
     )
     compared_with_old = changes.join(old, list(VEHICLE_KEY), "left")
     return compared_with_old.select(*VEHICLE_KEY, outcome.alias("outcome"))
+
+
+def as_delivered(records: DataFrame) -> DataFrame:
+    """Typed records with their measurements as text again, whole numbers without a fraction."""
+    texts = {
+        name: F.regexp_replace(F.col(name).try_cast("decimal(38, 15)").cast("string"), _PADDING, "")
+        for name in NUMERIC_TYPES
+        if name in VEHICLE_COLUMNS
+    }
+    return records.withColumns(texts)

@@ -28,7 +28,8 @@ def _lines_and_types(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("vehicle_file_lines", "variable_types")]
 
 
-def _latest_reissues(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+def reissued_vehicles(spark: SparkSession, data_dir: str, year: int | None) -> DataFrame:
+    """The latest record of each vehicle in the files; only those of ``year``, unless it is None."""
     parsed = parse_lines(*_lines_and_types(spark, data_dir), reissues.RECORD_COLUMNS)
     return stored(reissues.latest_reissues(accepted_records(stored(parsed)), year))
 
@@ -64,7 +65,7 @@ def load_vehicle_years(
     """
     rows = reissues.substitute_year(
         read_table(spark, data_dir, "vehicles"),
-        _latest_reissues(spark, data_dir, FAULTY_YEAR),
+        reissued_vehicles(spark, data_dir, FAULTY_YEAR),
         FAULTY_YEAR,
     )
     folder = Outputs(spark, "load_vehicle_years", output_dir).path("vehicles")
@@ -84,7 +85,7 @@ def upsert_reissued_vehicles(
     table = VersionedTable(spark, folder, VEHICLE_KEY)
     if not table.exists():
         table.replace(reissues.register_records(read_table(spark, data_dir, "vehicles")))
-    changes = _latest_reissues(spark, data_dir)
+    changes = reissued_vehicles(spark, data_dir, year=None)
     outcomes = reissues.merge_outcomes(table.read(), changes, COMPARED_COLUMNS)
     table.upsert(changes)
     return (

@@ -1,6 +1,7 @@
 """Registers that are delivered and stored one year at a time."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,11 @@ from kerbside.concurrency import run_together
 from kerbside.domain import STUDY_YEARS
 from kerbside.operators.columns import union_by_name
 from kerbside.sources.csv_files import read_typed_csv
+from kerbside.sources.paths import names_in
 from kerbside.sources.versioned import VersionedTable
+from kerbside.workspace import fresh_folder
+
+_YEAR_FOLDER = "accident_year="
 
 
 def read_csv_years(
@@ -18,15 +23,16 @@ def read_csv_years(
     variable_types: DataFrame,
     years: Sequence[int] = STUDY_YEARS,
     substitutes: Mapping[int, str] | None = None,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """One typed table from yearly CSV files, whose columns may differ from year to year.
 
     ``pattern`` is a path with ``{year}`` in it; ``substitutes`` gives other paths for single years.
+    Every year must have the ``required`` columns.
     """
     paths = [(substitutes or {}).get(year, pattern.replace("{year}", str(year))) for year in years]
-    return union_by_name(
-        run_together(spark, lambda path: read_typed_csv(spark, path, variable_types), paths)
-    )
+    read = partial(read_typed_csv, spark, variable_types=variable_types, required=required)
+    return union_by_name(run_together(spark, read, paths))
 
 
 class YearlyTable:
@@ -38,16 +44,28 @@ class YearlyTable:
         self._key = key
 
     def _year(self, year: int) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._root}/accident_year={year}", self._key)
+        return VersionedTable(self._spark, f"{self._root}/{_YEAR_FOLDER}{year}", self._key)
 
     def load(self, rows: DataFrame, years: Sequence[int]) -> None:
-        """Replace each of ``years`` by its share of ``rows``, and leave other years untouched."""
+        """Replace each of ``years`` by its share of ``rows``, and leave other years untouched.
+
+        ``rows`` is computed once, and split by year on the way.
+        """
+        staging = fresh_folder(self._spark, "years")
+        rows.write.partitionBy("accident_year").parquet(staging)
+        staged = self._spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
 
         def load_year(year: int) -> None:
-            self._year(year).replace(rows.where(F.col("accident_year") == year))
+            self._year(year).replace(staged.where(F.col("accident_year") == year))
 
         run_together(self._spark, load_year, years)
 
+    def years(self) -> list[int]:
+        """The years that have been loaded."""
+        names = (name for name in names_in(self._spark, self._root) if name.startswith(_YEAR_FOLDER))
+        found = (int(name.removeprefix(_YEAR_FOLDER)) for name in names)
+        return sorted(year for year in found if self._year(year).exists())
+
     def read(self, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
         """The stored rows of those ``years`` that have been loaded."""
         tables = [table for table in map(self._year, years) if table.exists()]

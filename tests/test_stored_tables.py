@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbside.plans import vehicle_files
+from kerbside.plans import vehicle_files, yearly_loads
 from kerbside.sources.tables import summary_table
 from kerbside.sources.versioned import VersionedTable, Versions
 from kerbside.sources.yearly import YearlyTable
@@ -33,6 +33,26 @@ def test_later_changes_win_and_compacting_changes_nothing(spark, tmp_path, pairs
     assert rows(first_state) == [(1, 2019), (2, 2019)]
 
 
+def test_changes_are_merged_as_they_pile_up(spark, tmp_path, pairs):
+    table = VersionedTable(spark, str(tmp_path), ["id"], merge_width=2)
+    table.replace(pairs((9, 2000), (0, 2000)))
+    for number in range(5):
+        table.upsert(pairs((number % 3, 2020 + number)))
+    assert rows(table.read()) == [(0, 2023), (1, 2024), (2, 2022), (9, 2000)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_a_refresh_rewrites_only_the_corrected_year_and_only_once(spark, tiny_dir, tmp_path):
+    def refresh() -> list[tuple]:
+        return rows(yearly_loads.refresh_cycle_extract(spark, tiny_dir, str(tmp_path)))
+
+    first, files = refresh(), _files(tmp_path)
+    versions = [len(list(year.glob("0*"))) for year in sorted(tmp_path.glob("cycle_extract/*"))]
+    assert versions == [1, 2, 1, 1]
+    assert refresh() == [(*row[:-1], "unchanged") for row in first if row[-1] != "deleted"]
+    assert _files(tmp_path) == files
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path, pairs):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.replace(pairs((1, 2019)))
