@@ -19,7 +19,7 @@ def splittable_join(
     join a partitioning of its own. An inner join can split either side, other joins the left one.
     A side that is under Spark's broadcast threshold is still broadcast.
     """
-    like_left = [F.col(name).try_cast(left.schema[name].dataType) for name in on]
+    like_left = [F.col(name).try_cast(left.schema[name].dataType.simpleString()) for name in on]
     return (
         left.withColumn(_KEY_HASH, F.xxhash64(*on))
         .join(right.withColumn(_KEY_HASH, F.xxhash64(*like_left)), [_KEY_HASH, *on], how)
