@@ -11,6 +11,7 @@ from kerbside.plans import (
     evaluation,
     extract,
     fatality_models,
+    fatality_scoring,
     fatality_tuning,
     grievous_models,
     matrices,
@@ -23,6 +24,7 @@ from kerbside.plans import (
     streams,
     traffic,
     vehicle_files,
+    yearly_loads,
 )
 
 Job = Callable[..., DataFrame]
@@ -30,6 +32,7 @@ Job = Callable[..., DataFrame]
 JOB_MODULES = (
     vehicle_files,
     registers,
+    yearly_loads,
     extract,
     traffic,
     casualties,
@@ -42,6 +45,7 @@ JOB_MODULES = (
     grievous_models,
     fatality_models,
     fatality_tuning,
+    fatality_scoring,
     evaluation,
     streams,
 )

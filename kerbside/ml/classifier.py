@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.numeric import exceeds
 from kerbside.ml.balancing import UNBALANCED, Balancing
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.preprocessing import Preprocessor, PreprocessorModel
 from kerbside.ml.stages import Fitter, Stage
 from kerbside.ml.training import Learner, TrainingSet
+from kerbside.operators.cleaning import require_complete
 from kerbside.operators.columns import present
 from kerbside.workspace import checkpointed
 
@@ -70,3 +72,23 @@ class ClassifierModel(Stage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         points = as_points(dataset, self.preprocessor, self.key)
         return self.model.transform(points).drop("id", "features")
+
+
+@dataclass(eq=False)
+class AlertModel(Stage):
+    """A classifier of complete cases, made ready for new rows: all it needs is saved with it.
+
+    ``fillers`` fill the gaps in its ``inputs``, and it is an error if one remains. A row's
+    ``prediction`` is 1 if its ``score`` is strictly above ``threshold``.
+    """
+
+    fillers: Sequence[Stage]
+    inputs: Sequence[str]
+    classifier: ClassifierModel
+    threshold: float
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        for filler in self.fillers:
+            dataset = filler.transform(dataset)
+        scored = self.classifier.transform(require_complete(dataset, self.inputs))
+        return scored.withColumn("prediction", exceeds(F.col("score"), self.threshold))

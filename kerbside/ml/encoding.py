@@ -1,5 +1,6 @@
 """Turning categories into numbers. Normalise missing values first."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,6 +18,10 @@ from kerbside.operators.profiling import level_counts, levels
 from kerbside.operators.ranking import positions
 from kerbside.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
+MAX_LEVELS = 2_000
+
 
 class Indicator(NamedTuple):
     """A ``column`` that is 1 where ``feature`` is exactly ``level``, else 0."""
@@ -41,15 +46,17 @@ class IndicatorColumns(Stage):
         )
 
 
-def indicators_of_all_levels(df: DataFrame, features: Sequence[str]) -> list[Indicator]:
-    """One indicator per level that occurs. Features with thousands of levels are an error."""
-    pairs = few_rows(
-        level_counts(df, features).select("feature", "level"),
-        "levels to give a column each; use SlotEncoder or TargetEncoder",
-    )
+def indicators_of_levels(
+    df: DataFrame, features: Sequence[str], most: int = MAX_LEVELS
+) -> list[Indicator]:
+    """One indicator per level that occurs, or for the ``most`` commonest if there are more."""
+    commonest_first = level_counts(df, features).orderBy(F.desc("cases"), "feature", "level")
+    pairs = commonest_first.select("feature", "level").take(most + 1)
+    if len(pairs) > most:
+        log.warning("only the %d commonest levels of %s get an indicator", most, list(features))
     return [
         Indicator(f"{feature}__{canonical_name(level)}_{slot}", feature, level)
-        for slot, (feature, level) in enumerate(sorted(pairs))
+        for slot, (feature, level) in enumerate(sorted(pairs[:most]))
     ]
 
 

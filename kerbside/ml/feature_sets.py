@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from kerbside.domain import ENGINE, QUANTITIES
 from kerbside.functions.flags import DAYPART_FLAGS, DEPRIVATION_FLAGS, HAZARD_FLAGS, RISK_FLAGS
-from kerbside.ml.encoding import Indicator
+from kerbside.ml.encoding import MAX_LEVELS, Indicator
 
 
 @dataclass(frozen=True)
@@ -20,6 +20,8 @@ class FeatureSet:
         one_hot: categories that get an indicator for every training level.
         target_encoded: categories that are replaced by their shrunk rate of the label.
         impute: whether gaps are filled first; otherwise the rows must be complete.
+        max_levels: the most indicators for ``one_hot``. Beyond that the rarest levels, such as
+            typing errors, count as unseen ones and set no indicator.
     """
 
     quantities: tuple[str, ...] = ()
@@ -29,6 +31,7 @@ class FeatureSet:
     one_hot: tuple[str, ...] = ()
     target_encoded: tuple[str, ...] = ()
     impute: bool = False
+    max_levels: int = MAX_LEVELS
 
     @property
     def categories(self) -> list[str]:
@@ -159,7 +162,7 @@ RARE_GRIEVOUS_FEATURES = FeatureSet(
             "junction_detail__slip_road": "Slip road",
             "second_road_class__b": "B",
             "second_road_class__c": "C",
-            "light_conditions__dark_lighting": "Darkness - lighting",
+            "light_conditions__lighting_unclear": "Darkness - lighting unclear",
             "light_conditions__unlit": "Darkness - lights unlit",
             "weather_conditions__fine_and_windy": "Fine + high winds",
             "weather_conditions__other": "Other",

@@ -59,7 +59,7 @@ class Logistic(Learner):
             weightCol="weight",
             maxIter=1000,
             tol=1e-13,
-        ).fit(training.without_copies.for_cheap_passes().for_mllib())
+        ).fit(training.for_mllib(training.distinct_rows))
         return LogisticModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
 
@@ -91,7 +91,7 @@ def penalty_path(training: TrainingSet, cs: Sequence[float]) -> np.ndarray:
     lowest = np.full(len(cs), np.inf)
     for _ in range(MAX_NEWTON_STEPS):
         tried = accepted - steps
-        losses, gradients, hessians = _summed_derivatives(training.without_copies.rows, tried)
+        losses, gradients, hessians = _summed_derivatives(training.distinct_rows, tried)
         objectives = losses + (penalties * tried**2).sum(axis=1) / 2
         for model, penalty in enumerate(penalties):
             if objectives[model] > lowest[model] * (1 + 1e-12):

@@ -11,7 +11,7 @@ from kerbside.concurrency import run_together
 from kerbside.functions.draws import SEED
 from kerbside.functions.numeric import LOG_OFFSET, log_feature
 from kerbside.functions.vectors import vector_of
-from kerbside.ml.encoding import IndicatorColumns, TargetEncoder, indicators_of_all_levels
+from kerbside.ml.encoding import IndicatorColumns, TargetEncoder, indicators_of_levels
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.imputation import CategoryImputer, MedianImputer
 from kerbside.ml.scaling import RangeScaler
@@ -66,7 +66,8 @@ class Preprocessor(Fitter):
         return [medians, RangeScaler(quantities).fit(medians.with_cycle_engines(df))]
 
     def _fit_indicators(self, df: DataFrame) -> list:
-        whole = indicators_of_all_levels(df, self.features.one_hot) if self.features.one_hot else []
+        one_hot, most = self.features.one_hot, self.features.max_levels
+        whole = indicators_of_levels(df, one_hot, most) if one_hot else []
         return [*self.features.indicators, *whole]
 
     def _fit_encodings(self, df: DataFrame) -> list[Stage]:

@@ -3,7 +3,7 @@
 import math
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
 from kerbside.functions.draws import SEED
@@ -20,11 +20,15 @@ FIRST_SPREAD = 0.2
 
 @dataclass(frozen=True)
 class Trial:
-    """The ``learner`` that a ``setting`` gives, and its mean score on each split."""
+    """The ``learner`` that a ``setting`` gives, and its mean ``scores`` on each split.
+
+    ``measures`` has such means for the metric and for each of its companions, by name.
+    """
 
     setting: Setting
     learner: Learner
     scores: Mapping[str, float | None]
+    measures: Mapping[str, Mapping[str, float | None]] = field(default_factory=dict)
     batch: int = 1
 
 
@@ -47,11 +51,16 @@ def run_trials(
 ) -> list[Trial]:
     """Cross-validate ``learner`` under each of ``settings``, which name its fields."""
     learners = [replace(learner, **setting) for setting in settings]
-    scores = mean_scores(cross_validate(folds, learners, splits), metric)
-    return [
-        Trial(setting, learners[at], {split: scores.get((at, split)) for split in splits})
-        for at, setting in enumerate(settings)
-    ]
+    means = mean_scores(cross_validate(folds, learners, splits), metric)
+
+    def trial(at: int) -> Trial:
+        measures = {
+            name: {split: means.get((at, name, split)) for split in splits}
+            for name in (metric.column, *metric.companions)
+        }
+        return Trial(settings[at], learners[at], measures[metric.column], measures)
+
+    return [trial(at) for at in range(len(settings))]
 
 
 def evenly_spaced(low: float, high: float, count: int) -> list:

@@ -1,10 +1,10 @@
 """What a learner is trained on, and what every learner offers."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from kerbside.workspace import checkpointed
 
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 200_000
+MAX_SMALL_TASKS = 32
 
 # A learner that makes hundreds of cheap passes needs larger tasks to be worth their scheduling.
 ROWS_PER_CHEAP_TASK = 50_000
@@ -30,8 +31,8 @@ class TrainingSet:
     """Balanced training rows, with what is known about them without another pass.
 
     Attributes:
-        rows: ``id``, ``label`` from 0, ``features`` and ``weight``.
-        row_count: the number of ``rows``.
+        cases: ``id``, ``label`` from 0, ``features`` and ``weight``, in any order.
+        row_count: the number of ``cases``.
         classes: the number of classes, whether or not all occur.
         width: the number of features.
         real_sizes: each class's cases before resampling.
@@ -39,13 +40,15 @@ class TrainingSet:
         weights: the weight of one case of each class.
     """
 
-    rows: DataFrame
+    cases: DataFrame
     row_count: int
     classes: int
     width: int
     real_sizes: ClassSizes
     sizes: ClassSizes
     weights: ClassWeights
+    _layouts: dict = field(default_factory=dict, init=False, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def of(
@@ -60,8 +63,7 @@ class TrainingSet:
             points = resample(points, real_sizes, sizes).withColumn("id", row_id)
         weights = balancing.weights(sizes)
         rows = points.select("id", "label", "features", per_class("label", weights).alias("weight"))
-        count = sum(sizes.values())
-        return cls(_laid_out(rows, count), count, classes, width, real_sizes, sizes, weights)
+        return cls(rows, sum(sizes.values()), classes, width, real_sizes, sizes, weights)
 
     @property
     def total_weight(self) -> float:
@@ -79,53 +81,58 @@ class TrainingSet:
     @property
     def concurrent_fits(self) -> int:
         """How many fits to run at once: small ones fill the cluster, large ones its caches."""
-        slots = self.rows.sparkSession.sparkContext.defaultParallelism
+        slots = self.cases.sparkSession.sparkContext.defaultParallelism
         room = slots * ROWS_PER_CHEAP_TASK // max(self.row_count, 1)
         return min(max(room, 2), MAX_CONCURRENT_JOBS)
 
-    def for_cheap_passes(self) -> "TrainingSet":
-        """The same rows in fewer, larger tasks."""
-        tasks = _task_count(self.rows, self.row_count, ROWS_PER_CHEAP_TASK)
-        return replace(self, rows=self.rows.coalesce(tasks))
+    @property
+    def rows(self) -> DataFrame:
+        """All cases, laid out for training."""
+        return self._once("all", lambda: _laid_out(self.cases, self.row_count, MIN_ROWS_PER_TASK))
 
-    @cached_property
-    def without_copies(self) -> "TrainingSet":
-        """Equal rows as one row with their total weight, which leaves a weighted loss unchanged.
+    @property
+    def distinct_rows(self) -> DataFrame:
+        """Equal cases as one row with their total weight, which leaves a weighted loss unchanged.
 
         Most features are indicators, so the larger the table, the more this saves on every pass.
         """
-        merged = checkpointed(
-            self.rows.groupBy("label", "features").agg(
+
+        def lay_out() -> DataFrame:
+            merged = self.cases.groupBy("label", "features").agg(
                 F.min("id").alias("id"), (F.count("*") * F.max("weight")).alias("weight")
             )
-        )
-        count = merged.count()
-        return replace(self, rows=_laid_out(merged, count), row_count=count)
+            count = merged.count() if self.row_count > ROWS_PER_CHEAP_TASK else self.row_count
+            return _laid_out(merged, count, ROWS_PER_CHEAP_TASK)
 
-    def for_mllib(self) -> DataFrame:
-        """The rows with the metadata that saves MLlib from scanning for classes and width."""
+        return self._once("distinct", lay_out)
+
+    def _once(self, name: str, lay_out: Callable[[], DataFrame]) -> DataFrame:
+        """A layout is made when a learner first asks for it, and is shared by all later fits."""
+        with self._lock:
+            if name not in self._layouts:
+                self._layouts[name] = lay_out()
+            return self._layouts[name]
+
+    def for_mllib(self, rows: DataFrame, width: int | None = None) -> DataFrame:
+        """``rows`` with the metadata that saves MLlib from scanning for classes and width."""
         classes = {"ml_attr": {"type": "nominal", "num_vals": self.classes}}
-        width = {"ml_attr": {"num_attrs": self.width}}
-        return self.rows.select(
+        features = {"ml_attr": {"num_attrs": width or self.width}}
+        return rows.select(
             F.col("label").cast("double").alias("label", metadata=classes),
-            as_mllib_vector("features").alias("features", metadata=width),
+            as_mllib_vector("features").alias("features", metadata=features),
             "weight",
         )
 
 
-def _task_count(df: DataFrame, rows: int, least_rows: int) -> int:
-    """Enough tasks to use the cluster, as long as each gets about ``least_rows`` or more."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(slots, math.ceil(rows / least_rows)), math.ceil(rows / MAX_ROWS_PER_TASK))
-
-
-def _laid_out(rows: DataFrame, count: int) -> DataFrame:
+def _laid_out(rows: DataFrame, count: int, least_rows: int) -> DataFrame:
     """``rows`` in fixed partitions and a fixed order, on which MLlib's own random draws depend.
 
-    Rows with like indicators are put side by side: they take like paths through a tree, which
-    keeps the tree's statistics in the processor's cache.
+    The number of partitions follows from the row ``count`` alone, so a model does not depend on
+    the size of the cluster. Rows with like indicators are put side by side: they take like paths
+    through a tree, which keeps the tree's statistics in the processor's cache.
     """
-    dealt = rows.repartition(_task_count(rows, count, MIN_ROWS_PER_TASK), "id")
+    small_tasks = min(MAX_SMALL_TASKS, math.ceil(count / least_rows))
+    dealt = rows.repartition(max(1, small_tasks, math.ceil(count / MAX_ROWS_PER_TASK)), "id")
     return checkpointed(dealt.sortWithinPartitions(F.reverse("features"), "id"))
 
 

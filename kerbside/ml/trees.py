@@ -1,8 +1,8 @@
 """Random forests and gradient-boosted trees, grown by MLlib.
 
 MLlib grows trees one level per pass over the data, to a depth of at most 30, and holds the
-finished ones in memory. So that a model does not grow with the data, a tree is kept to about
-``LEAF_BUDGET`` leaves, by a floor on each leaf's share of the training weight.
+finished ones in memory. Only the caller's settings limit a tree, so on a large table give a forest
+``max_leaves`` or a modest depth, and boosted trees a modest depth.
 """
 
 import math
@@ -20,20 +20,21 @@ from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet, with_probabilities
 
 MAX_DEPTH = 30
-LEAF_BUDGET = 4_096
+
+# A few pilot trees find the leaf size at which the largest has this share of the leaves allowed.
+_PILOT_TREES, _MAX_PILOTS, _AIMED_SHARE = 8, 3, 0.88
 
 # MLlib fits residuals of four times the error, so its variance gain is eight times the loss saved.
 _VARIANCE_PER_LOSS = 8
 
 
-def _depth(max_depth: int | None, max_leaves: int | None = None) -> int:
-    """The greatest depth at which a tree is sure to keep within both limits."""
-    limits = [MAX_DEPTH, max_depth, None if max_leaves is None else max_leaves.bit_length() - 1]
-    return min(limit for limit in limits if limit is not None)
+def _depth(max_depth: int | None) -> int:
+    return MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH)
 
 
-def _least_leaf_share(depth: int) -> float:
-    return 1 / LEAF_BUDGET if 2**depth > LEAF_BUDGET else 0.0
+def leaf_counts(ensemble: Model) -> list[int]:
+    """The number of leaves of each tree."""
+    return [(tree.numNodes + 1) // 2 for tree in ensemble.trees]
 
 
 def _subset_strategy(features: int | float | str, width: int) -> str:
@@ -76,10 +77,12 @@ class Forest(Learner):
     Attributes:
         trees: the number of trees.
         max_depth: the greatest depth, or None for as deep as possible.
-        max_leaves: the most leaves of one tree, which is kept to by limiting the depth.
+        max_leaves: the most leaves of one tree, or None. MLlib cannot grow the best leaf first, so
+            leaves are given the least share of the weight that keeps every tree within the limit.
         min_split: the fewest rows that a node needs to be split; each half keeps half as many.
         max_features: the features tried per split: a number, a share, ``sqrt``, ``log2``, ``all``.
         bootstrap: whether each tree sees its own resample of the rows.
+        pass_memory_mb: the memory of a task for the statistics of the nodes grown in one pass.
     """
 
     trees: int = 100
@@ -88,27 +91,53 @@ class Forest(Learner):
     min_split: int = 2
     max_features: int | float | str = "sqrt"
     bootstrap: bool = True
+    pass_memory_mb: int = 512
     seed: int = SEED
 
     def __post_init__(self):
-        if self.trees < 1 or _depth(self.max_depth, self.max_leaves) < 1:
+        too_few_leaves = self.max_leaves is not None and self.max_leaves < 2
+        if self.trees < 1 or _depth(self.max_depth) < 1 or too_few_leaves:
             raise ValueError("a forest needs trees with a depth of 1 or more and 2 leaves or more")
 
-    def _train(self, training: TrainingSet) -> TreeModel:
-        depth = _depth(self.max_depth, self.max_leaves)
-        forest = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=depth,
+    def _grow(self, training: TrainingSet, trees: int, leaf_share: float) -> Model:
+        """Leaves of over a third of the weight allow just one split, so depth can say the same."""
+        is_stump = leaf_share > 1 / 3
+        return RandomForestClassifier(
+            numTrees=trees,
+            maxDepth=1 if is_stump else _depth(self.max_depth),
             minInstancesPerNode=math.ceil(self.min_split / 2),
-            minWeightFractionPerNode=_least_leaf_share(depth),
+            minWeightFractionPerNode=0.0 if is_stump else leaf_share,
             featureSubsetStrategy=_subset_strategy(self.max_features, training.width),
             bootstrap=self.bootstrap,
             weightCol="weight",
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=10,
+            maxMemoryInMB=self.pass_memory_mb,
             seed=self.seed,
-        )
-        return TreeModel.of(forest.fit(training.for_mllib()))
+        ).fit(training.for_mllib(training.rows))
+
+    def _piloted_leaf_share(self, training: TrainingSet) -> float:
+        """Start from a share that cannot exceed the limit, and lower it while there is room."""
+        share = 1 / self.max_leaves
+        for _ in range(_MAX_PILOTS):
+            largest = max(leaf_counts(self._grow(training, min(self.trees, _PILOT_TREES), share)))
+            used = largest / (_AIMED_SHARE * self.max_leaves)
+            share *= min(used, 1)
+            if used > 0.9:
+                break
+        return share
+
+    def _train(self, training: TrainingSet) -> TreeModel:
+        possible = min(2 ** _depth(self.max_depth), 2 * training.row_count / self.min_split)
+        if self.max_leaves is None or possible <= self.max_leaves:
+            return TreeModel.of(self._grow(training, self.trees, 0.0))
+        share = self._piloted_leaf_share(training)
+        while True:
+            forest = self._grow(training, self.trees, share)
+            excess = max(leaf_counts(forest)) / self.max_leaves
+            if excess <= 1:
+                return TreeModel.of(forest)
+            share *= excess**2 / _AIMED_SHARE
 
 
 @dataclass(frozen=True)
@@ -121,12 +150,13 @@ class BoostedTrees(Learner):
         max_depth: the greatest depth, or None for as deep as possible.
         min_leaf_weight: the least total row weight of a leaf.
         min_gain: the total loss that a split of the root must save; a smaller node must save as
-            much per unit of weight.
+            much per unit of weight. The first tree, which MLlib fits to the labels themselves,
+            splits only for four times as much.
         feature_share: the share of features tried per split.
         row_share: the share of rows that each tree sees.
     """
 
-    trees: int = 30
+    trees: int = 100
     learning_rate: float = 0.3
     max_depth: int | None = 5
     min_leaf_weight: float = 1.0
@@ -142,13 +172,12 @@ class BoostedTrees(Learner):
             raise ValueError("the learning rate and both shares must be above 0 and at most 1")
 
     def _train(self, training: TrainingSet) -> TreeModel:
-        depth = _depth(self.max_depth)
-        leaf_share = max(self.min_leaf_weight / training.total_weight, _least_leaf_share(depth))
+        leaf_share = self.min_leaf_weight / training.total_weight
         can_split = leaf_share < 0.5
         boosted = GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
-            maxDepth=depth if can_split else 0,
+            maxDepth=_depth(self.max_depth) if can_split else 0,
             minWeightFractionPerNode=leaf_share if can_split else 0.0,
             minInfoGain=_VARIANCE_PER_LOSS * self.min_gain / training.total_weight,
             featureSubsetStrategy=_subset_strategy(float(self.feature_share), training.width),
@@ -156,5 +185,5 @@ class BoostedTrees(Learner):
             weightCol="weight",
             seed=self.seed,
         )
-        rows = training.without_copies if self.row_share == 1 else training
-        return TreeModel.of(boosted.fit(rows.for_cheap_passes().for_mllib()))
+        rows = training.distinct_rows if self.row_share == 1 else training.rows
+        return TreeModel.of(boosted.fit(training.for_mllib(rows)))

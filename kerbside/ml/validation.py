@@ -16,6 +16,7 @@ from kerbside.concurrency import run_together
 from kerbside.ml.balancing import Balancing
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.logistic import Logistic, path_predictions, penalty_path
+from kerbside.ml.preprocessing import PreprocessorModel
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet
 from kerbside.operators.metrics import binary_metrics, confusion_counts, macro_averages
@@ -29,15 +30,19 @@ _COUNTS = "fold int, trial int, split string, label int, prediction int, cases b
 
 
 class Metric(NamedTuple):
-    """A ``column`` of the table that ``measure`` makes from confusion counts; higher is better."""
+    """A ``column`` of the table that ``measure`` makes from confusion counts; higher is better.
+
+    A search decides by that column, and reports its ``companions`` beside it.
+    """
 
     measure: Callable[[DataFrame, Sequence[str]], DataFrame]
     column: str
+    companions: tuple[str, ...] = ()
 
 
-HARD_AUC = Metric(binary_metrics, "hard_auc")
-PRECISION = Metric(binary_metrics, "precision")
-MACRO_F1 = Metric(macro_averages, "macro_f1")
+HARD_AUC = Metric(binary_metrics, "hard_auc", ("f1",))
+PRECISION = Metric(binary_metrics, "precision", ("recall", "f1"))
+MACRO_F1 = Metric(macro_averages, "macro_f1", ("accuracy",))
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class Fold:
     ``training`` has the balanced rows of the split ``train``.
     """
 
-    feature_names: Sequence[str]
+    preprocessor: PreprocessorModel
     points: DataFrame
     training: TrainingSet
 
@@ -64,7 +69,12 @@ class Fold:
         )
         width = len(preprocessor.columns)
         training = TrainingSet.of(points.where(is_training), problem.classes, width, balancing)
-        return cls(preprocessor.columns, points, training)
+        return cls(preprocessor, points, training)
+
+    @property
+    def feature_names(self) -> Sequence[str]:
+        """The name of each element of ``features``."""
+        return self.preprocessor.columns
 
     @property
     def spark(self) -> SparkSession:
@@ -161,8 +171,13 @@ def cross_validate(
     return summary_table(spark, [row for counts in scored for row in counts], _COUNTS)
 
 
-def mean_scores(counts: DataFrame, metric: Metric) -> dict[tuple[int, str], float | None]:
-    """The mean of ``metric`` over the folds, by trial and split, from :func:`cross_validate`."""
+def mean_scores(counts: DataFrame, metric: Metric) -> dict[tuple[int, str, str], float | None]:
+    """The mean over the folds of :func:`cross_validate`, by trial, metric column and split."""
+    names = [metric.column, *metric.companions]
     per_fold = metric.measure(counts, ["trial", "split", "fold"])
-    means = per_fold.groupBy("trial", "split").agg(F.round(F.avg(metric.column), 12))
-    return {(trial, split): score for trial, split, score in means.collect()}
+    means = per_fold.groupBy("trial", "split").agg(*[F.round(F.avg(name), 12) for name in names])
+    return {
+        (trial, name, split): score
+        for trial, split, *scores in means.collect()
+        for name, score in zip(names, scores, strict=True)
+    }

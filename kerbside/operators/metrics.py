@@ -65,6 +65,12 @@ def binary_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def no_skill_metrics(df: DataFrame) -> DataFrame:
+    """The :func:`binary_metrics` to be expected from tossing a fair coin for each ``label``."""
+    halves = df.groupBy("label").agg((F.count("*") / 2).alias("cases"))
+    return binary_metrics(halves.withColumn("prediction", F.explode(F.lit([0, 1]))))
+
+
 def macro_averages(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy from :func:`confusion_counts`, with even means over the classes that occur."""
     cases, none = F.col("cases"), F.lit(0).cast("bigint")

@@ -1,141 +1,219 @@
-"""Jobs that train and judge the final models of whether an injury is fatal."""
+"""Jobs that train, judge and save the final models of whether an injury is fatal."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
 from kerbside.domain import CASUALTY_KEY
+from kerbside.functions.draws import SEED
 from kerbside.functions.numeric import exceeds
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, POSITIVE_WEIGHT, Balancing
-from kerbside.ml.classifier import Problem
-from kerbside.ml.training import Learner
+from kerbside.ml.classifier import AlertModel, ClassifierModel, Problem
+from kerbside.ml.imputation import CategoryImputer, MedianImputer
+from kerbside.ml.stages import Stage
 from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
-from kerbside.operators.metrics import binary_metrics, confusion_counts, precision_recall_points
+from kerbside.operators.metrics import (
+    binary_metrics,
+    confusion_counts,
+    no_skill_metrics,
+    precision_recall_points,
+)
+from kerbside.operators.modelling import MEDIAN_GROUPS
 from kerbside.operators.sampling import with_holdout
 from kerbside.plans.casualties import modelling_table_complete
 from kerbside.plans.matrices import FATALITY_ONE_HOT, FATALITY_TARGET
 from kerbside.plans.reports import IMPORTANCES, write_importances
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
-from kerbside.workspace import checkpointed
+from kerbside.workspace import stored
 
 TEST_SHARE = 0.1
+VALIDATION_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class FinalModel:
-    """A tuned recipe; a case is predicted fatal if its score is strictly above ``threshold``."""
+    """A tuned recipe; a case is predicted fatal if its score is strictly above ``threshold``.
+
+    MLlib's boosting neither damps small leaves nor takes Newton steps, so the depth that suits a
+    threshold depends on the data. Of several ``depths``, the one whose alerts have the best F1 on
+    a fifth of the training rows is used.
+    """
 
+    name: str
     problem: Problem
     balancing: Balancing
-    learner: Learner
+    learner: BoostedTrees | Forest
     threshold: float
+    depths: Sequence[int] = ()
+
+    def sized(self, trees: int | None, depths: Sequence[int] | None = None) -> "FinalModel":
+        """The recipe with other ``trees`` and, if it has a choice of them, other ``depths``."""
+        learner = replace(self.learner, trees=trees or self.learner.trees)
+        return replace(self, learner=learner, depths=self.depths and (depths or self.depths))
+
+    def train(self, rows: DataFrame, outputs: Outputs) -> tuple[Fold, Stage]:
+        """Train on the split ``train`` of ``rows``."""
+        steps = [
+            lambda: Fold.of(self.problem, rows, self.balancing),
+            lambda: self.validated_learner(rows, outputs),
+        ]
+        fold, learner = run_together(rows.sparkSession, lambda step: step(), steps)
+        return fold, learner.train(fold.training)
+
+    def alerts(self, model: Stage, points: DataFrame) -> DataFrame:
+        """The ``points`` with their ``score``, and their ``prediction`` at the threshold."""
+        prediction = exceeds(F.col("score"), self.threshold)
+        return model.transform(points).withColumn("prediction", prediction)
+
+    def for_new_rows(self, rows: DataFrame, fold: Fold, model: Stage) -> AlertModel:
+        """What ``train`` returned, with imputers that are fitted on the same training rows."""
+        features, training = self.problem.features, rows.where(F.col("split") == "train")
+        imputers = [
+            CategoryImputer(features.categories, self.problem.key),
+            MedianImputer({name: MEDIAN_GROUPS[name] for name in features.quantities}),
+        ]
+        fillers = run_together(fold.spark, lambda imputer: imputer.fit(training), imputers)
+        classifier = ClassifierModel(self.problem.key, fold.preprocessor, model)
+        return AlertModel(fillers, features.inputs, classifier, self.threshold)
+
+    def validated_learner(self, rows: DataFrame, outputs: Outputs) -> BoostedTrees | Forest:
+        """The learner at its best depth. Writes ``depth_scores`` if there is a choice."""
+        learners = [replace(self.learner, max_depth=depth) for depth in self.depths]
+        if len(learners) < 2:
+            return learners[0] if learners else self.learner
+        training = rows.where(F.col("split") == "train")
+        parted = with_holdout(training, self.problem.key, VALIDATION_SHARE, seed=SEED + 1)
+        fold = Fold.of(self.problem, parted, self.balancing)
+
+        def f1(learner: BoostedTrees | Forest) -> float:
+            alerts = self.alerts(learner.train(fold.training), fold.split("test"))
+            return binary_metrics(confusion_counts(alerts)).first()["f1"]
+
+        scores = run_together(fold.spark, f1, learners, fold.training.concurrent_fits)
+        outputs.summary("depth_scores", zip(self.depths, scores), "max_depth int, f1 double")
+        return learners[scores.index(max(scores))]
 
 
-# MLlib does not damp the values of small leaves, so its boosted trees must stay shallow: deep ones
-# learn the training rows by heart and rank new cases worse.
-BOOSTED_DEPTH = 5
-
 BOOSTED_ONE_HOT = FinalModel(
+    "fatality_boosted_one_hot",
     FATALITY_ONE_HOT,
     OVERSAMPLING,
-    BoostedTrees(
-        learning_rate=0.12, max_depth=BOOSTED_DEPTH, min_leaf_weight=60, feature_share=0.65
-    ),
+    BoostedTrees(learning_rate=0.12, min_leaf_weight=60, feature_share=0.65),
     threshold=0.75,
+    depths=(2, 4, 6),
 )
 FOREST_ONE_HOT = FinalModel(
+    "fatality_forest_one_hot",
     FATALITY_ONE_HOT,
     OVERSAMPLING,
     Forest(trees=750, max_depth=40, max_leaves=100, min_split=60, max_features=0.4),
     threshold=0.75,
 )
 BOOSTED_TARGET = FinalModel(
+    "fatality_boosted_target_encoded",
     FATALITY_TARGET,
     POSITIVE_WEIGHT,
-    BoostedTrees(
-        learning_rate=0.3, max_depth=BOOSTED_DEPTH, min_leaf_weight=0, feature_share=0.927
-    ),
+    BoostedTrees(learning_rate=0.3, min_leaf_weight=0, feature_share=0.927),
     threshold=0.03,
+    depths=(4, 6, 8),
 )
 FOREST_TARGET = FinalModel(
+    "fatality_forest_target_encoded",
     FATALITY_TARGET,
     CLASS_WEIGHTS,
     Forest(trees=250, max_depth=115, max_leaves=1000, min_split=18, max_features="all"),
     threshold=0.5,
 )
+FINAL_MODELS = (BOOSTED_ONE_HOT, FOREST_ONE_HOT, BOOSTED_TARGET, FOREST_TARGET)
 
 
-def _holdout(spark: SparkSession, data_dir: str, final: FinalModel) -> Fold:
-    rows = with_holdout(modelling_table_complete(spark, data_dir), CASUALTY_KEY, TEST_SHARE)
-    return Fold.of(final.problem, rows, final.balancing)
+def with_test_tenth(complete_cases: DataFrame) -> DataFrame:
+    """Add the ``split`` on which all final models are trained and tested."""
+    return with_holdout(complete_cases, CASUALTY_KEY, TEST_SHARE)
 
 
 def train_and_score(
-    spark: SparkSession, data_dir: str, final: FinalModel, outputs: Outputs
+    spark: SparkSession, data_dir: str, final: FinalModel, output_dir: str | None
 ) -> DataFrame:
     """Train on nine tenths of the complete cases and score them all.
 
-    Writes the ``importances`` of the features and, for the test tenth, ``test_metrics`` with the
-    confusion counts and precision, and the ``precision_recall_curve``.
+    Writes the ``model`` for ``AlertModel.load`` and the ``importances`` of the features. For the
+    test tenth, it writes ``test_metrics`` with the confusion counts and precision, the same for a
+    coin toss as ``no_skill_metrics``, and the ``precision_recall_curve``.
     """
-    fold = _holdout(spark, data_dir, final)
-    model = final.learner.train(fold.training)
-    prediction = exceeds(F.col("score"), final.threshold).alias("prediction")
-    scored = checkpointed(
-        model.transform(fold.points).select(*CASUALTY_KEY, "label", "split", "score", prediction)
-    )
+    outputs = Outputs(spark, final.name, output_dir)
+    rows = with_test_tenth(modelling_table_complete(spark, data_dir))
+    fold, model = final.train(rows, outputs)
+    columns = [*CASUALTY_KEY, "label", "split", "score", "prediction"]
+    scored = stored(final.alerts(model, fold.points).select(*columns))
     tested = scored.where(F.col("split") == "test")
-    outputs.table("test_metrics", binary_metrics(confusion_counts(tested)))
-    outputs.table("precision_recall_curve", precision_recall_points(tested))
-    write_importances(outputs, model, fold.feature_names)
+    writes = [
+        lambda: final.for_new_rows(rows, fold, model).save(outputs.path("model")),
+        lambda: outputs.table("test_metrics", binary_metrics(confusion_counts(tested))),
+        lambda: outputs.table("no_skill_metrics", no_skill_metrics(tested)),
+        lambda: outputs.table("precision_recall_curve", precision_recall_points(tested)),
+        lambda: write_importances(outputs, model, fold.feature_names),
+    ]
+    run_together(spark, lambda write: write(), writes)
     return scored.withColumnRenamed("label", "fatality")
 
 
 def fatality_boosted_one_hot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int | None = None,
+    depths: Sequence[int] | None = None,
 ) -> DataFrame:
     """Score casualties with boosted trees, trained on oversampled one-hot features."""
-    outputs = Outputs(spark, "fatality_boosted_one_hot", output_dir)
-    return train_and_score(spark, data_dir, BOOSTED_ONE_HOT, outputs)
+    return train_and_score(spark, data_dir, BOOSTED_ONE_HOT.sized(trees, depths), output_dir)
 
 
 def fatality_forest_one_hot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
     """Score casualties with a forest, trained on oversampled one-hot features."""
-    outputs = Outputs(spark, "fatality_forest_one_hot", output_dir)
-    return train_and_score(spark, data_dir, FOREST_ONE_HOT, outputs)
+    return train_and_score(spark, data_dir, FOREST_ONE_HOT.sized(trees), output_dir)
 
 
 def fatality_boosted_target_encoded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int | None = None,
+    depths: Sequence[int] | None = None,
 ) -> DataFrame:
     """Score casualties with boosted trees, trained on weighted target-encoded features."""
-    outputs = Outputs(spark, "fatality_boosted_target_encoded", output_dir)
-    return train_and_score(spark, data_dir, BOOSTED_TARGET, outputs)
+    return train_and_score(spark, data_dir, BOOSTED_TARGET.sized(trees, depths), output_dir)
 
 
 def fatality_forest_target_encoded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
 ) -> DataFrame:
     """Score casualties with a forest, trained on class-weighted target-encoded features."""
-    outputs = Outputs(spark, "fatality_forest_target_encoded", output_dir)
-    return train_and_score(spark, data_dir, FOREST_TARGET, outputs)
+    return train_and_score(spark, data_dir, FOREST_TARGET.sized(trees), output_dir)
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importances(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int | None = None,
+    depths: Sequence[int] | None = None,
+) -> DataFrame:
     """Rank the features by how much the target-encoded forest and boosted model rely on them."""
     finals = {"forest": FOREST_TARGET, "boosted": BOOSTED_TARGET}
-    folds = {"forest": _holdout(spark, data_dir, FOREST_TARGET)}
-    folds["boosted"] = folds["forest"].rebalanced(BOOSTED_TARGET.balancing)
+    rows = with_test_tenth(modelling_table_complete(spark, data_dir))
+    outputs = Outputs(spark, "feature_importances", output_dir)
 
     def rank(name: str) -> list[tuple]:
-        model = finals[name].learner.train(folds[name].training)
-        return [(name, *row) for row in ranked_importances(model, folds[name].feature_names)]
+        fold, model = finals[name].sized(trees, depths).train(rows, outputs)
+        return [(name, *row) for row in ranked_importances(model, fold.feature_names)]
 
-    rows = [row for ranking in run_together(spark, rank, finals) for row in ranking]
-    return summary_table(spark, rows, f"learner string, {IMPORTANCES}")
+    rankings = [row for ranking in run_together(spark, rank, finals) for row in ranking]
+    return summary_table(spark, rankings, f"learner string, {IMPORTANCES}")

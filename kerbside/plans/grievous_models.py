@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,28 @@ from kerbside.ml.balancing import (
 )
 from kerbside.ml.baselines import STRATEGIES, Baseline, guess
 from kerbside.ml.logistic import Logistic
-from kerbside.ml.search import Choice, LogUniform, Uniform, evenly_spaced, random_search
+from kerbside.ml.search import (
+    Choice,
+    LogUniform,
+    Uniform,
+    best_trial,
+    evenly_spaced,
+    random_search,
+    run_trials,
+)
 from kerbside.ml.svm import KERNELS, MaximumMargin
 from kerbside.ml.training import Learner
 from kerbside.ml.trees import BoostedTrees, Forest
 from kerbside.ml.validation import HARD_AUC, Fold, Study, cross_validate
 from kerbside.ml.voting import WEIGHTINGS, NeighbourVote
 from kerbside.operators.columns import union_by_name
-from kerbside.operators.metrics import OUTCOMES, binary_metrics
+from kerbside.operators.metrics import OUTCOMES, binary_metrics, confusion_grid
 from kerbside.operators.modelling import is_training_year
 from kerbside.operators.sampling import with_holdout
+from kerbside.operators.trials import effects_by_value
 from kerbside.plans.inputs import read_labelled_cases
 from kerbside.plans.matrices import GRIEVOUS, RARE_GRIEVOUS, split_by_year, study_rows
+from kerbside.plans.reports import trial_log
 from kerbside.plans.tuning import (
     BOOSTED_DEPTHS,
     FOREST_DEPTHS,
@@ -38,6 +49,7 @@ from kerbside.plans.tuning import (
     random_search_table,
 )
 from kerbside.sources.outputs import Outputs
+from kerbside.sources.tables import summary_table
 
 TEST_SHARE = 0.2
 
@@ -56,6 +68,11 @@ CONTENDERS = {
 }
 
 _FOREST_COLUMNS = "min_split int, max_features int, max_depth int"
+_BOOSTED_SEARCH_COLUMNS = """
+    stage int, trial_no int, learning_rate double, min_gain double, mean_train_auc double,
+    mean_test_auc double, mean_train_f1 double, mean_test_f1 double, is_best boolean,
+    holdout_auc double, holdout_f1 double"""
+_NOT_BEST = (False, None, None)
 
 
 def baseline_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +167,7 @@ def random_search_forest(
 ) -> DataFrame:
     """Tune a class-weighted forest by cross-validated random search, and test it on later years.
 
-    Writes the winner's ``confusion`` and the ``parameter_effects``.
+    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {
@@ -167,16 +184,19 @@ def oversampled_forest_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trials: int = 3,
+    trials: int = 10,
     folds: int = 3,
-    trees: int = 50,
+    trees: int = 500,
+    impute: bool = False,
 ) -> DataFrame:
     """Tune a forest on rare levels with oversampling, and test it on a random fifth.
 
-    Writes the winner's ``confusion`` and the ``parameter_effects``.
+    With ``impute``, casualties with gaps are filled in rather than left out.
+    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
-    rows = with_holdout(study_rows(spark, data_dir, RARE_GRIEVOUS), CASUALTY_KEY, TEST_SHARE)
-    study = Study.of(RARE_GRIEVOUS, rows, OVERSAMPLING, folds)
+    problem = replace(RARE_GRIEVOUS, features=replace(RARE_GRIEVOUS.features, impute=impute))
+    rows = with_holdout(study_rows(spark, data_dir, problem), CASUALTY_KEY, TEST_SHARE)
+    study = Study.of(problem, rows, OVERSAMPLING, folds)
     grid = {
         "min_split": evenly_spaced(20, 100, 10),
         "max_features": range(4, study.holdout.training.width + 1),
@@ -187,6 +207,48 @@ def oversampled_forest_search(
     return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
 
 
+def grievous_boosted_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folds: int = 3,
+    trees: int = 40,
+    max_depth: int = 3,
+) -> DataFrame:
+    """Tune weighted boosted trees over all learning rates, and then over all least gains.
+
+    Every trial is judged by area and by F1, and each grid's best by area is refitted and tested on
+    a random fifth. Writes those winners' ``confusion`` and the ``parameter_effects``, by stage.
+    """
+    grids = {
+        1: [{"learning_rate": step / 19, "min_gain": 0.0} for step in range(1, 20)],
+        2: [{"learning_rate": 0.05, "min_gain": gain} for gain in evenly_spaced(20.0, 150.0, 20)],
+    }
+    rows = with_holdout(study_rows(spark, data_dir, GRIEVOUS), CASUALTY_KEY, TEST_SHARE)
+    study = Study.of(GRIEVOUS, rows, POSITIVE_WEIGHT, folds)
+    learner = replace(SLOW_BOOSTING, trees=trees, max_depth=max_depth)
+    stages = {no: run_trials(study.folds, learner, grid, HARD_AUC) for no, grid in grids.items()}
+    winners = {stage: best_trial(trials) for stage, trials in stages.items()}
+
+    outputs = Outputs(spark, "grievous_boosted_search", output_dir)
+    logs = [trial_log(spark, trials).withColumn("stage", F.lit(no)) for no, trials in stages.items()]
+    outputs.table("parameter_effects", effects_by_value(union_by_name(logs), ["stage"]))
+    counts = cross_validate([study.holdout], [best.learner for best in winners.values()], ["test"])
+    by_stage = counts.withColumn("stage", F.col("trial") + 1)
+    confusion = outputs.table("confusion", confusion_grid(by_stage, (0, 1), ["stage"]))
+    measured = binary_metrics(confusion, ["stage"]).collect()
+    held_out = {row.stage: (row.hard_auc, row.f1) for row in measured}
+
+    table = [
+        (stage, number, *trial.setting.values())
+        + (*trial.measures["hard_auc"].values(), *trial.measures["f1"].values())
+        + ((True, *held_out.get(stage, (None, None))) if trial is winners[stage] else _NOT_BEST)
+        for stage, trials in stages.items()
+        for number, trial in enumerate(trials, start=1)
+    ]
+    return summary_table(spark, table, _BOOSTED_SEARCH_COLUMNS)
+
+
 def logistic_penalty_search(
     spark: SparkSession,
     data_dir: str,
@@ -196,7 +258,7 @@ def logistic_penalty_search(
 ) -> DataFrame:
     """Tune the penalty of class-weighted logistic regression, and test it on later years.
 
-    Writes the winner's ``confusion`` and the ``parameter_effects``.
+    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {"c": evenly_spaced(0.0001, 0.2, 50)}
@@ -209,12 +271,12 @@ def svm_penalty_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trials: int = 3,
+    trials: int = 10,
     folds: int = 3,
 ) -> DataFrame:
     """Tune the penalty of the degree-8 maximum-margin classifier, and test it on later years.
 
-    Writes the winner's ``confusion`` and the ``parameter_effects``.
+    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {"c": evenly_spaced(0.01, 0.5, 50)}
@@ -232,8 +294,8 @@ def adaptive_search_boosted(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: Sequence[int] = (4, 4),
-    trees: int = 20,
+    batches: Sequence[int] = (5, 5),
+    trees: int = 100,
 ) -> DataFrame:
     """Tune weighted boosted trees in ``batches`` of trials that close in on the best so far.
 
@@ -280,7 +342,7 @@ def adaptive_search_svm(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: Sequence[int] = (4, 4),
+    batches: Sequence[int] = (5, 5),
 ) -> DataFrame:
     """Tune the penalty, kernel and degree of a class-weighted maximum-margin classifier.
 

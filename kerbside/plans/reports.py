@@ -57,3 +57,14 @@ def trial_log(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
 def write_parameter_effects(spark: SparkSession, outputs: Outputs, trials: Sequence[Trial]) -> None:
     """Write ``parameter_effects``: the mean scores and their gap for every value tried."""
     outputs.table("parameter_effects", effects_by_value(trial_log(spark, trials)))
+
+
+def write_trial_scores(outputs: Outputs, trials: Sequence[Trial]) -> None:
+    """Write ``trial_scores``: every trial's mean of each metric that was measured, per split."""
+    rows = [
+        (number, metric, split, score)
+        for number, trial in enumerate(trials, start=1)
+        for metric, scores in trial.measures.items()
+        for split, score in scores.items()
+    ]
+    outputs.summary("trial_scores", rows, "trial_no int, metric string, split string, mean double")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from kerbside.ml.search import Range, Trial, adaptive_search, best_trial
 from kerbside.ml.training import Learner
 from kerbside.ml.validation import HARD_AUC, Fold, Metric
-from kerbside.plans.reports import write_confusion, write_parameter_effects
+from kerbside.plans.reports import write_confusion, write_parameter_effects, write_trial_scores
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
 
@@ -28,11 +28,13 @@ def random_search_table(
 ) -> DataFrame:
     """One row per cross-validated trial; the winner is refitted and has a ``holdout_score``.
 
-    ``parameters`` declares a setting's columns. Writes ``confusion`` and ``parameter_effects``.
+    ``parameters`` declares a setting's columns. Writes ``confusion``, ``parameter_effects`` and
+    ``trial_scores``.
     """
     best = best_trial(trials)
     score = holdout_score(outputs, holdout, best.learner, metric)
     write_parameter_effects(holdout.spark, outputs, trials)
+    write_trial_scores(outputs, trials)
     rows = [
         (number, *trial.setting.values(), trial.scores["train"], trial.scores["test"])
         + ((True, score) if trial is best else (False, None))
@@ -52,11 +54,13 @@ def adaptive_search_table(
 ) -> DataFrame:
     """Search on the validation rows and return one row per trial; the winner has a ``test_score``.
 
-    ``parameters`` declares a setting's columns. Writes the winner's ``confusion``.
+    ``parameters`` declares a setting's columns. Writes the winner's ``confusion`` and the
+    ``trial_scores``.
     """
     trials = adaptive_search(fold, learner, space, batches, HARD_AUC)
     best = best_trial(trials, "validation")
     score = holdout_score(outputs, fold, best.learner, HARD_AUC)
+    write_trial_scores(outputs, trials)
     rows = [
         (number, trial.batch, *trial.setting.values(), trial.scores["validation"])
         + ((True, score) if trial is best else (False, None))

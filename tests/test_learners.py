@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, UNBALANCED
@@ -11,20 +12,22 @@ from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.kernels import LandmarkKernel
 from kerbside.ml.logistic import Logistic, penalty_path
 from kerbside.ml.svm import MaximumMargin
-from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
+from kerbside.ml.training import TrainingSet
+from kerbside.ml.trees import BoostedTrees, Forest, leaf_counts, ranked_importances
 from kerbside.ml.validation import Fold
 from kerbside.ml.voting import NeighbourVote
-from tests.helpers import frame, roc_auc, rows
+from kerbside.plans.matrices import GRIEVOUS, split_by_year, study_rows
+from tests.helpers import frame, roc_auc, rows, settings
 from tests.planted import RING, SLOPE, planted_rows
 
 CURVED_LEARNERS = [
     Forest(trees=20, max_depth=6),
     BoostedTrees(trees=6, max_depth=4),
-    MaximumMargin(kernel="radial", landmarks=60, passes=25),
+    MaximumMargin(kernel="radial", landmarks=60),
     MaximumMargin(kernel="polynomial", degree=8, landmarks=60, c=0.01),
     NeighbourVote(neighbours=7, minkowski_p=1.5, weighting="distance"),
 ]
-STRAIGHT_LEARNERS = [Logistic(), MaximumMargin(kernel="linear", passes=25)]
+STRAIGHT_LEARNERS = [Logistic(), MaximumMargin(kernel="linear")]
 
 
 @pytest.fixture(scope="module")
@@ -72,9 +75,55 @@ def test_trees_refuse_to_score_an_unfilled_gap(slope):
         model.transform(gappy).collect()
 
 
-def test_forests_keep_within_their_leaf_limit(ring):
-    model = Forest(trees=5, max_depth=None, max_leaves=12).train(ring.training)
-    assert all(1 < (tree.numNodes + 1) // 2 <= 12 for tree in model.ensemble.trees)
+@pytest.mark.parametrize("allowed", [2, 12, 25])
+def test_forests_use_their_leaf_limit_without_passing_it(ring, allowed):
+    model = Forest(trees=30, max_depth=None, max_leaves=allowed).train(ring.training)
+    leaves = leaf_counts(model.ensemble)
+    assert min(leaves) > 1 and 0.7 * allowed <= max(leaves) <= allowed
+
+
+def test_deep_trees_on_a_large_table_obey_their_leaf_settings(spark, medium_dir):
+    rows = split_by_year(study_rows(spark, medium_dir, GRIEVOUS))
+    training = Fold.of(GRIEVOUS, rows, CLASS_WEIGHTS).training
+
+    def leaves(learner) -> int:
+        return leaf_counts(learner.train(training).ensemble)[0]
+
+    boosted = [leaves(BoostedTrees(1, max_depth=15, min_leaf_weight=w)) for w in (0, 3, 8)]
+    forests = [leaves(Forest(1, max_depth=15, min_split=size)) for size in (2, 6, 14)]
+    assert boosted[0] > boosted[1] > boosted[2] and forests[0] > forests[1] > forests[2]
+
+
+def test_the_root_splits_only_if_it_saves_the_least_gain(spark):
+    points = spark.range(2_000).selectExpr(
+        "id", "int(id div 2 % 10 < 4 + id % 2 * 2) AS label", "array(double(id % 2)) AS features"
+    )
+    training = TrainingSet.of(points, classes=2, width=1)
+    saved = 2_000 * (np.log(2) + 0.4 * np.log(0.4) + 0.6 * np.log(0.6))
+
+    def leaves(share_of_saved: float) -> list[int]:
+        return leaf_counts(BoostedTrees(2, min_gain=share_of_saved * saved).train(training).ensemble)
+
+    assert (leaves(0.97), leaves(1.03)) == ([1, 2], [1, 1])
+    assert (leaves(0.97 / 4)[0], leaves(1.03 / 4)[0]) == (2, 1)
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    table = planted_rows(spark, 24_000)
+
+    def scores(slots: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(slots)}):
+            fold = Fold.of(SLOPE, table.repartition(slots), CLASS_WEIGHTS)
+            model = Forest(trees=3, max_depth=4).train(fold.training)
+            return rows(model.transform(fold.points).select("case_id", "score"))
+
+    assert scores(2) == scores(5)
+
+
+def test_margins_are_fitted_to_convergence_unless_the_guard_is_reached(ring):
+    assert MaximumMargin(landmarks=30).train(ring.training).converged
+    assert not MaximumMargin(landmarks=30, max_passes=3).train(ring.training).converged
 
 
 def test_boosting_cannot_split_if_a_leaf_must_weigh_too_much(slope):

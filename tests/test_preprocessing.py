@@ -7,7 +7,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, ENGINE, FEATURE_CATEGORIES
-from kerbside.ml.encoding import SlotEncoder, TargetEncoder, indicators_of_all_levels
+from kerbside.ml import feature_sets
+from kerbside.ml.encoding import SlotEncoder, TargetEncoder, indicators_of_levels
 from kerbside.ml.feature_sets import FeatureSet, picked
 from kerbside.ml.imputation import CategoryImputer, MedianImputer
 from kerbside.ml.preprocessing import Preprocessor
@@ -116,9 +117,17 @@ def test_a_gap_after_imputation_fails_the_job(gappy):
         require_complete(gappy, ["kind"]).collect()
 
 
-def test_too_many_levels_for_indicator_columns_are_refused(spark):
-    with pytest.raises(ValueError, match="SlotEncoder"):
-        indicators_of_all_levels(spark.range(2_001).selectExpr("string(id) AS area"), ["area"])
+def test_thousands_of_junk_levels_leave_the_common_ones_their_indicators(spark):
+    cases = spark.range(9_000).selectExpr("IF(id < 3000, id, -1 - id % 3)::string AS area")
+    levels = [indicator.level for indicator in indicators_of_levels(cases, ["area"])]
+    assert len(levels) == 2_000 and {"-1", "-2", "-3"} < set(levels)
+
+
+def test_every_picked_level_occurs(medium_dir):
+    casualties = run_sql(casualties_sql.MODELLING_TABLE_ALL, medium_dir)
+    for features in vars(feature_sets).values():
+        for indicator in features.indicators if isinstance(features, FeatureSet) else ():
+            assert indicator.level in casualties[indicator.feature].unique().to_pylist(), indicator
 
 
 def test_a_drawn_category_chooses_the_median_group(spark):
