@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from kerbside.catalog import JOBS, options_of
 from kerbside.session import build_session
 from kerbside.sources.outputs import Outputs
+from kerbside.workspace import scratch_area
 
 DEFAULT_JOB = "counterpart_fatality_by_period"
 SHOWN_ROWS = 60
@@ -67,8 +68,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = build_session(args.master)
-    result = job(spark, args.data_dir, **options)
-    if args.output:
-        print(Outputs(spark, args.job, args.output).result(result))
-    else:
-        result.show(SHOWN_ROWS, truncate=40)
+    with scratch_area(spark):
+        result = job(spark, args.data_dir, **options)
+        if args.output:
+            print(Outputs(spark, args.job, args.output).result(result))
+        else:
+            result.show(SHOWN_ROWS, truncate=40)

@@ -36,7 +36,8 @@ def parse_as(text: Column, data_type: str) -> Column:
 
 def parse_scientific(text: Column) -> Column:
     """``text`` as a double that may have an exponent, as programs write very small numbers."""
-    return F.when(_is_written_as(text, r" *-?\d+(\.\d+)?([eE][+-]?\d+)? *"), text.try_cast("double"))
+    is_number = _is_written_as(text, r" *-?\d+(\.\d+)?([eE][+-]?\d+)? *")
+    return F.when(is_number, text.try_cast("double"))
 
 
 def parse_day_first_date(text: Column) -> Column:

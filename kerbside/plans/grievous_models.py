@@ -231,7 +231,7 @@ def grievous_boosted_search(
     winners = {stage: best_trial(trials) for stage, trials in stages.items()}
 
     outputs = Outputs(spark, "grievous_boosted_search", output_dir)
-    logs = [trial_log(spark, trials).withColumn("stage", F.lit(no)) for no, trials in stages.items()]
+    logs = [trial_log(spark, stages[stage]).withColumn("stage", F.lit(stage)) for stage in stages]
     outputs.table("parameter_effects", effects_by_value(union_by_name(logs), ["stage"]))
     counts = cross_validate([study.holdout], [best.learner for best in winners.values()], ["test"])
     by_stage = counts.withColumn("stage", F.col("trial") + 1)

@@ -1,4 +1,4 @@
-"""Jobs that keep tables by year: loading the registers, and carrying a correction to the extract."""
+"""Jobs on tables kept by year: loading the registers, and carrying a correction to the extract."""
 
 from collections.abc import Sequence
 
@@ -69,7 +69,8 @@ def load_register_years(
 
     def load(register: str) -> DataFrame:
         key, pattern = REGISTERS[register][0], f"{csv_dir}/{register}-{{year}}.csv"
-        rows = read_csv_years(spark, pattern, variable_types, years, required=[*key, "accident_year"])
+        required = [*key, "accident_year"]
+        rows = read_csv_years(spark, pattern, variable_types, years, required=required)
         rows = rows.distinct().withColumn("origin", F.lit("register"))
         if register == "vehicles" and faulty_year is not None:
             substitutes = reissued_vehicles(spark, data_dir, faulty_year)
@@ -137,7 +138,8 @@ def refresh_cycle_extract(
 
     substitutes = reissues.as_delivered(reissued_vehicles(spark, data_dir, faulty_year))
     stays = F.col("accident_year").isin([year for year in years if year != faulty_year])
-    reached = stored(vehicles.where(~stays).unionByName(substitutes).select(*COLLISION_KEY).distinct())
+    exchanged = vehicles.where(~stays).unionByName(substitutes)
+    reached = stored(exchanged.select(*COLLISION_KEY).distinct())
     kept = with_key_in(vehicles.where(stays), reached, COLLISION_KEY)
     corrected = reissues.with_year_replaced(kept, substitutes, faulty_year).drop("origin")
     rebuilt = stored(_extract_with_numbers(spark, data_dir, stored(corrected)))

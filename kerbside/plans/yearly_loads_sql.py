@@ -27,7 +27,7 @@ WHERE accident_year BETWEEN 2019 AND 2022
 """
 
 _MEASUREMENTS = ("engine_capacity_cc", "age_of_driver")
-_COMPARED = ("accident_year", "vehicle_type", "propulsion_code", *_MEASUREMENTS, "casualty_severity")
+_VALUES = ("accident_year", "vehicle_type", "propulsion_code", *_MEASUREMENTS, "casualty_severity")
 
 _COMPARED_EXTRACT = f"""
 SELECT accident_index, vehicle_reference, casualty_reference, e.accident_year, e.vehicle_type,
@@ -45,10 +45,10 @@ earlier AS MATERIALIZED ({_COMPARED_EXTRACT}),
 later AS MATERIALIZED (WITH vehicles AS (FROM corrected) {_COMPARED_EXTRACT})
 SELECT {each("coalesce(later.@, earlier.@) AS @", ["accident_index", "vehicle_reference"])},
     coalesce(later.casualty_reference, earlier.casualty_reference) AS casualty_reference,
-    {each("CASE WHEN later.accident_index IS NULL THEN earlier.@ ELSE later.@ END AS @", _COMPARED)},
+    {each("CASE WHEN later.accident_index IS NULL THEN earlier.@ ELSE later.@ END AS @", _VALUES)},
     CASE WHEN earlier.accident_index IS NULL THEN 'inserted'
         WHEN later.accident_index IS NULL THEN 'deleted'
-        WHEN {each("earlier.@ IS DISTINCT FROM later.@", _COMPARED, " OR ")} THEN 'updated'
+        WHEN {each("earlier.@ IS DISTINCT FROM later.@", _VALUES, " OR ")} THEN 'updated'
         ELSE 'unchanged' END AS outcome
 FROM earlier FULL JOIN later ON earlier.accident_index = later.accident_index
     AND earlier.vehicle_reference = later.vehicle_reference

@@ -32,3 +32,9 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.rename(hadoop_path, _resolve(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)

@@ -60,7 +60,7 @@ class Versions:
 
 
 class _Layer(NamedTuple):
-    """A folder that is in force. Merged ``level`` times, it stands for all from number ``first``."""
+    """A folder in force. Merged ``level`` times, it stands for all from number ``first``."""
 
     folder: str
     kind: str

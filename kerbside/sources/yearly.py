@@ -12,7 +12,7 @@ from kerbside.operators.columns import union_by_name
 from kerbside.sources.csv_files import read_typed_csv
 from kerbside.sources.paths import names_in
 from kerbside.sources.versioned import VersionedTable
-from kerbside.workspace import fresh_folder
+from kerbside.workspace import scratch_folder
 
 _YEAR_FOLDER = "accident_year="
 
@@ -51,7 +51,7 @@ class YearlyTable:
 
         ``rows`` is computed once, and split by year on the way.
         """
-        staging = fresh_folder(self._spark, "years")
+        staging = scratch_folder(self._spark)
         rows.write.partitionBy("accident_year").parquet(staging)
         staged = self._spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
 
@@ -62,8 +62,8 @@ class YearlyTable:
 
     def years(self) -> list[int]:
         """The years that have been loaded."""
-        names = (name for name in names_in(self._spark, self._root) if name.startswith(_YEAR_FOLDER))
-        found = (int(name.removeprefix(_YEAR_FOLDER)) for name in names)
+        parted = (name.partition(_YEAR_FOLDER) for name in names_in(self._spark, self._root))
+        found = (int(year) for _, _, year in parted if year)
         return sorted(year for year in found if self._year(year).exists())
 
     def read(self, years: Sequence[int] = STUDY_YEARS) -> DataFrame:

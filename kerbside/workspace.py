@@ -3,12 +3,17 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.paths import delete
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_scratch_areas: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +36,28 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_area(spark: SparkSession) -> Iterator[None]:
+    """Keep this process's intermediate tables in a new folder, and remove that folder at the end.
+
+    Results that still read those tables must be written or shown inside the block.
+    """
+    folder = fresh_folder(spark, "scratch")
+    _scratch_areas.append(folder)
+    try:
+        yield
+    finally:
+        _scratch_areas.remove(folder)
+        delete(spark, folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for an intermediate table: in the scratch area, if one is open."""
+    if _scratch_areas:
+        return f"{_scratch_areas[-1]}/table-{uuid.uuid4().hex}"
+    return fresh_folder(spark, "table")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
     shared_folder(df.sparkSession)
@@ -43,6 +70,6 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
     Unlike a checkpoint, the copy can be read by column and Spark knows its size, which suits wide
     tables and join sides.
     """
-    path = path or fresh_folder(df.sparkSession, "table")
+    path = path or scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

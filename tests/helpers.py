@@ -122,3 +122,18 @@ def scanned_rows(df: DataFrame) -> int:
     scans = df._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = (scans.apply(at).metrics() for at in range(scans.size()))
     return sum(metric.apply("numOutputRows").value() for metric in metrics)
+
+
+def lose_shuffle_files(spark: SparkSession) -> int:
+    """Forget the output of every map task, and return how many there were."""
+    env = spark._jsc.sc().env()
+    tracker = env.mapOutputTracker()
+
+    def available() -> int:
+        shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
+        return sum(tracker.getNumAvailableOutputs(int(shuffle)) for shuffle in shuffles)
+
+    before = available()
+    tracker.removeOutputsOnExecutor(env.executorId())
+    assert available() == 0
+    return before

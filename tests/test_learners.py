@@ -102,7 +102,8 @@ def test_the_root_splits_only_if_it_saves_the_least_gain(spark):
     saved = 2_000 * (np.log(2) + 0.4 * np.log(0.4) + 0.6 * np.log(0.6))
 
     def leaves(share_of_saved: float) -> list[int]:
-        return leaf_counts(BoostedTrees(2, min_gain=share_of_saved * saved).train(training).ensemble)
+        learner = BoostedTrees(2, min_gain=share_of_saved * saved)
+        return leaf_counts(learner.train(training).ensemble)
 
     assert (leaves(0.97), leaves(1.03)) == ([1, 2], [1, 1])
     assert (leaves(0.97 / 4)[0], leaves(1.03 / 4)[0]) == (2, 1)

@@ -1,25 +1,9 @@
 """Results stay the same when their shuffle files vanish, as they do with a lost executor."""
 
 import pytest
-from pyspark.sql import SparkSession
 
 from kerbside.catalog import JOBS
-from tests.helpers import MANY_PARTITIONS, rows, settings
-
-
-def _lose_shuffle_files(spark: SparkSession) -> int:
-    """Forget the output of every map task, and return how many there were."""
-    env = spark._jsc.sc().env()
-    tracker = env.mapOutputTracker()
-
-    def available() -> int:
-        shuffles = tracker.shuffleStatuses().keys().mkString(" ").split()
-        return sum(tracker.getNumAvailableOutputs(int(shuffle)) for shuffle in shuffles)
-
-    before = available()
-    tracker.removeOutputsOnExecutor(env.executorId())
-    assert available() == 0
-    return before
+from tests.helpers import MANY_PARTITIONS, lose_shuffle_files, rows, settings
 
 
 @pytest.mark.parametrize(
@@ -30,5 +14,5 @@ def test_lost_work_is_done_again_with_the_same_result(spark, small_dir, name):
     with settings(spark, MANY_PARTITIONS):
         result = JOBS[name](spark, small_dir)
         expected = rows(result)
-        assert _lose_shuffle_files(spark) > 0
+        assert lose_shuffle_files(spark) > 0
         assert rows(result) == expected

@@ -7,7 +7,8 @@ import pytest
 from kerbside import cli
 from kerbside.catalog import JOBS
 from kerbside.concurrency import run_together
-from kerbside.workspace import shared_folder, stored
+from kerbside.sources.paths import exists
+from kerbside.workspace import scratch_area, shared_folder, stored
 
 
 def test_the_input_folder_alone_runs_the_default_job(spark, tiny_dir, capsys):
@@ -43,6 +44,13 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(configured in path for path in stored(spark.range(9)).inputFiles())
 
 
+def test_a_scratch_area_removes_its_own_tables_and_no_others(spark, tmp_path):
+    earlier = stored(spark.range(1))
+    with scratch_area(spark):
+        tables = [earlier, stored(spark.range(1), f"{tmp_path}/named"), stored(spark.range(1))]
+    assert [exists(spark, table.inputFiles()[0]) for table in tables] == [True, True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
