@@ -5,6 +5,7 @@ shrunk towards that of the corpus by a beta prior fitted to all hosts, so that a
 do not condemn a small host. Only Spark's own functions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -55,25 +56,48 @@ class BetaPrior:
         return (failures + self.mean * self.strength) / (documents + self.strength)
 
 
-def _repeated_word_count(words: Column, width: int) -> Column:
-    """How many words lie in a window of ``width`` words that occurs twice or more."""
+def _window_hashes(words: Column, width: int) -> Column:
+    """A cheap hash of each window of ``width`` words, from those of windows half as wide."""
+    if width == 1:
+        return F.transform(words, lambda word: F.crc32(word))
+    step = width // 2
+
+    def widened(hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - step, F.lit(0))
+        halves = F.slice(hashes, 1, count), F.slice(hashes, step + 1, count)
+        return F.zip_with(*halves, lambda one, other: F.shiftleft(one, 4 * step).bitwiseXOR(other))
+
+    return bind(_window_hashes(words, width - step), widened)
+
+
+def _starts_with_twins(starts: Column, key_at: Callable[[Column], Column]) -> Column:
+    """Those of ``starts`` whose key equals that of another."""
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (F.get(ordered, place + step)["key"] for step in (-1, 1))
+            return (entry["key"] == before) | (entry["key"] == after)
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["words"] for step in (-1, 1))
-            return (window["words"] == before) | (window["words"] == after)
+        return F.filter(ordered, has_twin)["start"]
 
-        starts = F.filter(ordered, has_twin)["start"]
-        places = F.transform(starts, lambda start: F.sequence(start, start + (width - 1)))
-        return F.size(F.array_distinct(F.flatten(places)))
+    keyed = F.transform(starts, lambda at: F.struct(key_at(at).alias("key"), at.alias("start")))
+    return bind(F.sort_array(keyed), with_twins)
+
+
+def _repeated_word_count(words: Column, width: int) -> Column:
+    """How many words lie in a window of ``width`` words that occurs twice or more.
+
+    Hashes rule most windows out, and the words of the others are compared.
+    """
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, at: F.struct(w.alias("words"), at.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(bind(F.sort_array(placed), covered))
+    def count(hashes: Column) -> Column:
+        likely = _starts_with_twins(window_starts(words, width), lambda at: F.get(hashes, at - 1))
+        starts = _starts_with_twins(likely, lambda at: F.concat_ws(" ", F.slice(words, at, width)))
+        places = F.flatten(F.transform(starts, lambda at: F.sequence(at, at + (width - 1))))
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(F.size(F.array_distinct(places)))
 
-    starts = window_starts(words, width)
-    return bind(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, width))), count)
+    return bind(_window_hashes(words, width), count)
 
 
 def text_measures(text: Column, repeat_window: int) -> Column:
