@@ -1,9 +1,14 @@
 """From raw documents to a training mix, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``. Each reads texts whole, however long,
+and turns an empty table into an empty one. To run all of them::
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +19,49 @@ from kerbside.llm.quality import drop_low_quality
 from kerbside.llm.queries import TRAINING_MIX, read_corpus_table
 from kerbside.llm.secret_examples import bootstrap_findings
 from kerbside.llm.secret_scan import fit_scanner, redact_secrets
+from kerbside.session import build_session
 from kerbside.workspace import fresh_folder, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that break a quality rule, and all documents of sources that mostly do."""
+    """Drop documents that break a quality rule, and all documents of sources that mostly do.
+
+    Null and empty texts go. Nulls in other columns, repeated rows and extra columns pass.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are 80% alike in five-word shingles."""
+    """Keep the first of each group of documents that are 80% alike in five-word shingles.
+
+    One of several rows with the same id stays, and so do all rows without an id or without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with an item of ``benchmark``."""
+    """Drop documents that share ten consecutive words with an item of ``benchmark``.
+
+    Each row is judged by its own whole text, so null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials. Every document stays, and ``n_chars`` is the length of its new text."""
+    """Mask credentials. Every document stays, and ``n_chars`` is the length of its new text.
+
+    A null text stays null and keeps its ``n_chars``.
+    """
     masked = redact_secrets(docs, fit_scanner(bootstrap_findings(docs)))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, repeated or left out to meet their sources' weights."""
+    """The documents in training order, repeated or left out to meet their sources' weights.
+
+    Texts without words are left out, and null is a source of its own. Adds or replaces the columns
+    ``mix_pass`` and ``mix_offset``.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
@@ -52,9 +74,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the mix; ``mix_offset`` gives its order.
+
+    Each stage's result is written under its name to ``output_dir``, or else to a new folder in the
+    shared one, and read again by the next stage.
+    """
+    folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), fresh_folder(spark, name))
+        docs = stored(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)

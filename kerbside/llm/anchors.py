@@ -95,7 +95,8 @@ class Windows:
         width = self._length + MAX_WINDOWS
         records = sliding_window_view(self._data, width)[pieces.start]
         windows = pieces.windows.astype(np.uint8)
-        records[:, self._length :] *= np.arange(1, MAX_WINDOWS + 1, dtype=np.uint8) < windows[:, None]
+        is_text = np.arange(1, MAX_WINDOWS + 1, dtype=np.uint8) < windows[:, None]
+        records[:, self._length :] *= is_text
         records[:, -1] = windows
         return records
 

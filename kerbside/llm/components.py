@@ -42,7 +42,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     Every task contracts a range of about ``links_per_task`` links. A node's links are neighbours in
     that order, but those of a hub spread over as many tasks as they need. Where tasks disagree on a
     node, their answers are linked in a smaller graph, which is solved in the same way. A node's
-    reach doubles with each level, and each level is stored.
+    reach doubles with each level, and each level is stored. The last level is the one whose links
+    fit a single task.
     """
     links = stored(links.select("left", "right"))
     tasks = math.ceil(2 * links.count() / links_per_task)
@@ -50,8 +51,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     if tasks <= 1:
         return links.coalesce(1).mapInArrow(_contract, schema)
 
-    both_ways = links.union(links.select("right", "left"))
-    local = stored(both_ways.repartitionByRange(tasks, "left", "right").mapInArrow(_contract, schema))
+    ranges = links.union(links.select("right", "left")).repartitionByRange(tasks, "left", "right")
+    local = stored(ranges.mapInArrow(_contract, schema))
     parents = stored(local.groupBy("node").agg(F.min("component").alias("parent")))
     disagreements = (
         local.join(parents, "node")

@@ -45,6 +45,8 @@ SHARD_BYTES = 8 << 20
 CROWD_BYTES = 512 << 10
 
 _MIN_SHARDS = 8
+# Beyond so many shards, a task works through several, one at a time.
+_MAX_TASKS = 50_000
 _BLOCK_BYTES = 160 << 10
 _PIECES_AT_ONCE = 1 << 18
 
@@ -103,7 +105,7 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What the tasks do, in order. Each step gets the number and the rows of one shard or bucket."""
+    """What the tasks do, in order. A step gets the number and rows of one shard or bucket."""
 
     length: int
     buckets: int
@@ -227,7 +229,8 @@ class _Steps:
         bounds = shard.bounds - bounds_of(ends - starts)[spans_of_row]
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         kept = pa.Array.from_buffers(pa.large_binary(), len(shard.ids), buffers)
-        spans = pa.StructArray.from_arrays([starts - moved[row], ends - moved[row]], ["start", "end"])
+        within_text = [starts - moved[row], ends - moved[row]]
+        spans = pa.StructArray.from_arrays(within_text, ["start", "end"])
         return pa.table(
             {
                 "doc_id": shard.ids,
@@ -271,7 +274,7 @@ def remove_repeats(
     texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), "text")
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
-        return rows.repartitionById(count, by).groupBy(by)
+        return rows.repartitionById(min(count, _MAX_TASKS), by).groupBy(by)
 
     def alone(rows: DataFrame, by: str, step: Callable, schema: str) -> DataFrame:
         return dealt(rows, by).applyInArrow(lambda key, group: step(key[0].as_py(), group), schema)

@@ -25,15 +25,14 @@ _PLACES_AT_ONCE = 1 << 14
 _BATCH, _LEARNING_RATE, _DECAY = 64, 0.01, 0.02
 
 
-def _encoded(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All parts' symbols with edges between; then each window's first place, and its part."""
+def _encoded(findings: Sequence[Finding]) -> tuple[np.ndarray, np.ndarray]:
+    """All parts' symbols with edges between, and the part of the window that begins at each."""
     parts = [part for finding in findings for part in finding]
     sizes = np.array([len(part) for part in parts], np.int64)
     codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
     symbols = np.minimum(codes, _OTHER).astype(np.uint8)
     symbols = np.insert(symbols, np.repeat(bounds_of(sizes), _WIDTH - 1), _EDGE)
-    part = np.repeat(np.arange(len(parts)), sizes + _WIDTH - 1)
-    return symbols, np.arange(len(part)), part
+    return symbols, np.repeat(np.arange(len(parts)), sizes + _WIDTH - 1)
 
 
 @dataclass(frozen=True)
@@ -66,16 +65,14 @@ class Network:
                 layer -= rate * (mean / (1 - 0.9**step) / spread + _DECAY * layer)
         return network
 
-    def _responses(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return sum(self.filters[offset][symbols[places + offset]] for offset in range(_WIDTH))
-
     def _stretches(self, findings: Sequence[Finding]) -> Iterator[tuple[np.ndarray, ...]]:
         """The windows in stretches of bounded size: their symbols, part and filter responses."""
-        symbols, places, part = _encoded(findings)
-        for start in range(0, len(places), _PLACES_AT_ONCE):
-            stretch = places[start : start + _PLACES_AT_ONCE]
-            windows = symbols[stretch[:, None] + np.arange(_WIDTH)]
-            yield windows, part[stretch], self._responses(symbols, stretch)
+        symbols, part = _encoded(findings)
+        for start in range(0, len(part), _PLACES_AT_ONCE):
+            places = np.arange(start, min(start + _PLACES_AT_ONCE, len(part)))
+            windows = symbols[places[:, None] + np.arange(_WIDTH)]
+            responses = sum(self.filters[offset][windows[:, offset]] for offset in range(_WIDTH))
+            yield windows, part[places], responses
 
     def _forward(self, findings: Sequence[Finding], stretches) -> tuple[np.ndarray, ...]:
         """The pooled responses per part, the hidden layer's input and output, and the scores."""

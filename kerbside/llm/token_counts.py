@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm.arrays import small_batches
+from kerbside.llm.rows import join_side
 from kerbside.llm.token_tree import PRE_TOKEN, LeafEncoder, TokenTree
 from kerbside.llm.words import or_empty
 from kerbside.shipping import ship_with_tasks
@@ -105,9 +106,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each row's ``doc_id``, ``text``, tree (``char_sums``, ``token_sums``) and ``n_tokens``.
 
     Three more columns tell what the call did: ``n_tokens_before``, ``n_edits`` and
-    ``encoded_chars``. A null text becomes the empty text, with no tokens, and long texts are counted
-    whole. Repeated rows and null ids each get their row, other columns are ignored, and an empty
-    table gives an empty result.
+    ``encoded_chars``. A null text becomes the empty text, with no tokens, and long texts are
+    counted whole. Repeated rows and null ids each get their row, other columns are ignored, and an
+    empty table gives an empty result.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
@@ -121,18 +122,22 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return texts.mapInArrow(lambda batches: _batches(build(batches)), from_arrow_schema(_COUNTED))
 
 
-def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def apply_edits(
+    counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary, edited_only: bool = False
+) -> DataFrame:
     """The table of ``count_tokens`` after ``edits``; ``vocabulary`` must be the one that built it.
 
     An edit has ``doc_id``, ``edit_no``, ``start``, ``end`` and ``replacement``. A document's edits
     apply in the order of ``edit_no``, each to the text that the earlier ones left; places are
     zero-based code points, the end excluded. Edits stream past their document in sorted order, so
-    however many it has, they are never gathered.
+    however many it has, they are never gathered. With ``edited_only``, just the documents that
+    have edits are moved and returned, ready to be upserted into a large stored table.
 
     Ties in ``edit_no``, where null comes first, go by start, end and replacement, and a repeated
     edit applies again. A null replacement deletes, a null end inserts, and places outside the text
     move to its nearest end. Edits with a null id or start, or for no document, are ignored. Rows
-    with equal ids all get that id's edits. Other columns are ignored; without edits nothing changes.
+    with equal ids all get that id's edits. Other columns are ignored, and either table may be
+    empty.
     """
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
@@ -159,6 +164,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) ->
         F.coalesce("end", "start").alias("end"),
         or_empty("replacement").alias("text"),
     )
+    if edited_only:
+        counted = counted.join(join_side(changes.select("doc_id").distinct()), "doc_id", "semi")
     return (
         counted.select("doc_id", "text", "char_sums", "token_sums")
         .unionByName(changes, allowMissingColumns=True)

@@ -16,7 +16,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A rule fits its lower-case ``host`` and all subdomains, where the path starts with ``path``."""
+    """A rule fits its lower-case ``host`` and all subdomains, for paths starting ``path``."""
 
     host: str
     path: str
@@ -43,7 +43,8 @@ def url_path(url: str | Column) -> Column:
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Each page's ``host`` and ``path``, its longest fitting ``rule``, and if that ``rejected`` it.
 
-    Among equally long rules, one that blocks wins. Both are null where no rule fits.
+    Among equally long rules, one that blocks wins. Both are null where no rule fits. The rules
+    become one expression, which suits hundreds of them but not a block list of millions.
     """
     choices = [
         F.when(

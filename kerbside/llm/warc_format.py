@@ -16,6 +16,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _VERSION = rb"WARC/1\.[01]\r\n"
 _POSSIBLE_START = re.compile(_GZIP_START + b"|" + _VERSION)
 _HEADER = re.compile(_VERSION + rb"((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)++)\r\n")
+_REQUIRED_FIELDS = {"warc-type", "warc-record-id"}
 _INFLATE_STEP = 1 << 14
 
 
@@ -31,7 +32,7 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Bytes ``start`` up to ``end`` of an archive: a ``record``, or a gap and its first ``fault``."""
+    """Bytes ``start`` up to ``end`` of an archive: a ``record``, or a gap with a ``fault``."""
 
     start: int
     end: int
@@ -73,7 +74,7 @@ def _plain_record(data: bytes, start: int) -> Stretch:
     pairs = (line.split(":", 1) for line in lines)
     fields = {name.lower(): value.strip(" \t") for name, value in pairs}
     length = fields.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or not {"warc-type", "warc-record-id"} <= set(fields):
+    if not (re.fullmatch("[0-9]{1,18}", length) and _REQUIRED_FIELDS <= fields.keys()):
         raise Damage("missing or unreadable header field")
     end = header.end() + int(length)
     if not data.startswith(_BLANK_LINE, end):

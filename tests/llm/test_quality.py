@@ -54,10 +54,11 @@ def test_measures_of_odd_texts(spark):
 
 def test_the_audit_agrees_with_brute_force_and_keeps_good_documents(spark, small_dir):
     report = document_quality(spark, small_dir).collect()
-    expected = [base_measures(*row) for row in stored_rows(small_dir, "documents", "doc_id", "text")]
+    docs = stored_rows(small_dir, "documents", "doc_id", "text")
+    expected = [base_measures(*row) for row in docs]
     assert in_any_order(row[:7] for row in report) == in_any_order(expected)
     good = dict(stored_rows(small_dir, "labels", "doc_id", "quality"))
-    kept = {label: [row.kept for row in report if good.get(row.doc_id) == label] for label in (0, 1)}
+    kept = [[row.kept for row in report if good.get(row.doc_id) == label] for label in (0, 1)]
     assert np.mean(kept[1]) > 0.9 and np.mean(kept[0]) < 0.3
 
 

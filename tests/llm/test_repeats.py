@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kerbside.llm import repeats
 from kerbside.llm.burrows_wheeler import common_prefixes, suffix_array
 from kerbside.llm.queries import repeated_passages
 from kerbside.llm.repeats import remove_repeats
@@ -57,7 +58,8 @@ def test_common_prefixes_are_exact_up_to_the_limit(symbols, limit):
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 60_000, "crowd_bytes": 300}])
-def test_odd_and_common_passages(spark, options):
+def test_odd_and_common_passages(spark, monkeypatch, options):
+    monkeypatch.setattr(repeats, "_MAX_TASKS", 3 if options else 100)
     line, exact = prose("common line", 25), "x" + "0123456789ABCDEFGHIJKLMN" * 2 + "y"
     rows = ODD_DOCUMENTS + [(n, f"{prose(n, 9)} {line} {prose(-n, 9)}") for n in range(100, 300)]
     rows += [(n, prose("copy", 50)) for n in range(300, 340)]

@@ -26,7 +26,9 @@ from tests.llm.corpora import (
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP12" * 2
 UNRULED = "ghp_" + "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=36))
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = f"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KINDS = ("assign", "access", "hex")
 
 
 def by_rule(text):
@@ -73,7 +75,8 @@ def test_the_threshold_drops_until_the_recall_is_met(spark):
 def test_gradients_equal_finite_differences(scanner):
     draw = np.random.default_rng(0)
     network = Network(*[draw.normal(0, 0.1, layer.shape) for layer in astuple(scanner.network)])
-    findings, labels = [("pwd=", "aaaaaaaaX9", ""), ("", "é" * 20_000 + "z", " x")], np.array([1, 0])
+    findings = [("pwd=", "aaaaaaaaX9", ""), ("", "é" * 20_000 + "z", " x")]
+    labels = np.array([1, 0])
 
     def loss(step):
         moved = Network(*[layer + by for layer, by in zip(astuple(network), step, strict=True)])
@@ -124,7 +127,7 @@ def test_the_audit_keeps_every_rule_span_and_raises_few_other_alarms(spark, medi
     assert len(audit) == len(texts)
     for row in audit:
         spans = [":".join(map(str, span)) for span in by_rule(texts[row.doc_id])]
-        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        counts = [sum(span.startswith(kind) for span in spans) for kind in KINDS]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(spans).encode()).hexdigest())
         assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == spans
     assert sum(row.n_model for row in audit) < 0.05 * sum(row.n_assign for row in audit)

@@ -61,8 +61,11 @@ def test_stored_trees_take_one_log_of_edits_after_another(spark, vocabulary, cou
     found = counted.select("doc_id", "text", "n_tokens").collect()
     assert in_any_order(found) == in_any_order((*row, count(row[1])) for row in edited)
     assert 0 < counted.where("doc_id = 1").first().encoded_chars < 2 * vocabulary.leaf_chars
+    (changed,) = apply_edits(counted, edits, vocabulary, edited_only=True).collect()
+    assert changed.n_tokens == count("Title\n" + edited[0][1])
 
 
 def test_an_empty_table_has_no_counts(spark, vocabulary):
     counted = count_tokens(documents(spark, []), vocabulary)
-    assert apply_edits(counted, table(spark, [(1, 1, 0, 0, "x")], EDITS), vocabulary).collect() == []
+    edits = table(spark, [(1, 1, 0, 0, "x")], EDITS)
+    assert apply_edits(counted, edits, vocabulary).collect() == []

@@ -34,7 +34,7 @@ def known_model(spark, max_grams):
 def test_the_longest_fitting_rule_decides(spark):
     long_path = "/fr/" + "x" * 200_000
     cases = [
-        ("https://M.Example.ORG/es/1?q=/en#f", "m.example.org", "/es/1", "example.org/es/", "block"),
+        ("http://M.Example.ORG/es/1?/en#f", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -47,8 +47,8 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    pages = with_clashing(table(spark, [(n, case[0]) for n, case in numbered], PAGES), "host", "rule")
-    judged = judge_urls(pages, URL_RULES).collect()
+    pages = table(spark, [(n, case[0]) for n, case in numbered], PAGES)
+    judged = judge_urls(with_clashing(pages, "host", "rule"), URL_RULES).collect()
     found = [row[:5] if row.rule else row[:4] for row in judged]
     assert in_any_order(found) == in_any_order((n, *case[1:]) for n, case in numbered)
     assert all(row.verdict in ("allow", "block") and math.isfinite(row.score) for row in judged)

@@ -37,7 +37,7 @@ ODD_PAGES = [
 
 def expected_records(pages):
     latest = {}
-    for page_id, _, html in sorted((page for page in pages if page[0] is not None), key=lambda p: p[0]):
+    for page_id, _, html in sorted(page for page in pages if page[0] is not None):
         latest[html or ""] = page_id
     for page_id, _, html in pages:
         payload, original = (html or "").encode(), latest.get(html or "")
