@@ -45,6 +45,7 @@ from kerbside.plans.reports import trial_log
 from kerbside.plans.tuning import (
     BOOSTED_DEPTHS,
     FOREST_DEPTHS,
+    SEARCH_ROUNDS,
     adaptive_search_table,
     random_search_table,
 )
@@ -187,11 +188,13 @@ def oversampled_forest_search(
     trials: int = 10,
     folds: int = 3,
     trees: int = 500,
+    search_trees: int = 50,
     impute: bool = False,
 ) -> DataFrame:
     """Tune a forest on rare levels with oversampling, and test it on a random fifth.
 
-    With ``impute``, casualties with gaps are filled in rather than left out.
+    Trials have ``search_trees`` and the winner is refitted with ``trees``, since more trees only
+    steady a forest. With ``impute``, casualties with gaps are filled in rather than left out.
     Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
     problem = replace(RARE_GRIEVOUS, features=replace(RARE_GRIEVOUS.features, impute=impute))
@@ -202,9 +205,11 @@ def oversampled_forest_search(
         "max_features": range(4, study.holdout.training.width + 1),
         "max_depth": FOREST_DEPTHS,
     }
-    tried = random_search(study.folds, Forest(trees), grid, trials, HARD_AUC)
+    tried = random_search(study.folds, Forest(search_trees), grid, trials, HARD_AUC)
     outputs = Outputs(spark, "oversampled_forest_search", output_dir)
-    return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
+    return random_search_table(
+        outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS, trees=trees
+    )
 
 
 def grievous_boosted_search(
@@ -212,7 +217,7 @@ def grievous_boosted_search(
     data_dir: str,
     output_dir: str | None = None,
     folds: int = 3,
-    trees: int = 40,
+    trees: int = SEARCH_ROUNDS,
     max_depth: int = 3,
 ) -> DataFrame:
     """Tune weighted boosted trees over all learning rates, and then over all least gains.

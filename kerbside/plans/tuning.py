@@ -1,6 +1,7 @@
 """What the tuning jobs share: common ranges, and the steps from a search to its table of trials."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,10 @@ from kerbside.sources.tables import summary_table
 BOOSTED_DEPTHS = (2, 3, 4, 5, 6, 8, 11, 15, 21, 30)
 FOREST_DEPTHS = (10, 12, 15, 19, 24, None)
 
+# Every level of every boosted tree is a Spark job, so searches of many cross-validated fits boost
+# for fewer rounds than a final model unless they are told otherwise.
+SEARCH_ROUNDS = 30
+
 
 def holdout_score(outputs: Outputs, fold: Fold, learner: Learner, metric: Metric) -> float | None:
     """Train on all training rows, write the test rows' ``confusion``, and measure it."""
@@ -24,15 +29,20 @@ def holdout_score(outputs: Outputs, fold: Fold, learner: Learner, metric: Metric
 
 
 def random_search_table(
-    outputs: Outputs, holdout: Fold, trials: Sequence[Trial], metric: Metric, parameters: str
+    outputs: Outputs,
+    holdout: Fold,
+    trials: Sequence[Trial],
+    metric: Metric,
+    parameters: str,
+    **refit_settings,
 ) -> DataFrame:
     """One row per cross-validated trial; the winner is refitted and has a ``holdout_score``.
 
-    ``parameters`` declares a setting's columns. Writes ``confusion``, ``parameter_effects`` and
-    ``trial_scores``.
+    ``parameters`` declares a setting's columns, and ``refit_settings`` change the winner for its
+    refit. Writes ``confusion``, ``parameter_effects`` and ``trial_scores``.
     """
     best = best_trial(trials)
-    score = holdout_score(outputs, holdout, best.learner, metric)
+    score = holdout_score(outputs, holdout, replace(best.learner, **refit_settings), metric)
     write_parameter_effects(holdout.spark, outputs, trials)
     write_trial_scores(outputs, trials)
     rows = [
