@@ -25,6 +25,7 @@ from kerbside.llm.arrays import as_lists, bounds_of, flat_values, list_sizes, sm
 from kerbside.llm.components import connected_components, smallest_reachable
 from kerbside.llm.rows import join_side, row_key
 from kerbside.llm.shingles import ShingleSets
+from kerbside.operators.joins import splittable_join
 from kerbside.operators.ranking import first_per_group
 from kerbside.shipping import ship_with_tasks
 from kerbside.workspace import stored
@@ -195,12 +196,9 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing
         .withColumn("other", each_block("other"))
         .where(one <= other)
     )
-    return (
-        tiles.join(blocks.toDF("one", "left"), "one")
-        .join(blocks.toDF("other", "right"), "other")
-        .select("left", "right")
-        .mapInArrow(hashing.compare_blocks, _LINKS)
-    )
+    for key, side in (("one", "left"), ("other", "right")):
+        tiles = splittable_join(tiles, blocks.toDF(key, side), [key])
+    return tiles.select("left", "right").mapInArrow(hashing.compare_blocks, _LINKS)
 
 
 def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHashing = MinMaxHashing()) -> DataFrame:
