@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.llm.rows import join_side, row_key
 from kerbside.llm.words import WHITE_SPACE, bind, or_empty, window_starts, words_of
 from kerbside.workspace import stored
 
@@ -130,8 +131,8 @@ def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
     return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > max_failure_rate})
 
 
-def _judged(docs: DataFrame, carried: Column, host: str | Column, rules: QualityRules) -> DataFrame:
-    """``carried`` with the measures and verdicts of its row. Each text is measured once."""
+def _judged(docs: DataFrame, key: Column, host: str | Column, rules: QualityRules) -> DataFrame:
+    """The ``key`` of each row with its measures and verdicts. Each text is measured once."""
 
     def exceeds(part: str, percent: int, whole: str) -> Column:
         return 100 * F.col(part) > percent * F.col(whole)
@@ -146,8 +147,8 @@ def _judged(docs: DataFrame, carried: Column, host: str | Column, rules: Quality
     host = F.col(host) if isinstance(host, str) else host
     measures = text_measures(F.col("text"), rules.repeat_window)
     outcomes = stored(
-        docs.select(carried.alias("carried"), host.alias("host"), measures.alias("measures"))
-        .select("carried", "host", "measures.*")
+        docs.select(key.alias("key"), host.alias("host"), measures.alias("measures"))
+        .select("key", "host", "measures.*")
         .withColumns({"base_failed": base_failed, "failed": failed})
     )
     verdicts = host_verdicts(outcomes, rules.max_host_failure_rate)
@@ -169,7 +170,7 @@ def quality_report(
     other columns are ignored, and an empty table gives an empty report.
     """
     return _judged(docs, F.col("doc_id"), host, rules).select(
-        F.col("carried").alias("doc_id"),
+        F.col("key").alias("doc_id"),
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "failed", "host", "host_failure_rate", "host_rejected"),
     )
@@ -178,5 +179,8 @@ def quality_report(
 def drop_low_quality(
     docs: DataFrame, host: str | Column = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that ``quality_report`` keeps, with all their columns."""
-    return _judged(docs, F.struct("*"), host, rules).where("kept").select("carried.*")
+    """The rows that ``quality_report`` keeps, with all their columns. No text is stored."""
+    key = row_key(docs.columns)
+    rejected = _judged(docs, key, host, rules).where(~F.col("kept")).select("key").distinct()
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(join_side(rejected), "key", "left_anti").select("row.*")

@@ -69,7 +69,7 @@ def test_a_large_bad_host_is_rejected_but_a_small_one_is_given_the_benefit(spark
         for host, (size, failures) in sizes.items()
         for number in range(size)
     ]
-    docs = with_clashing(table(spark, rows, SOURCED), "host", "kept", "carried")
+    docs = with_clashing(table(spark, rows, SOURCED), "host", "kept", "key")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     survivors = Counter((row.source, row.kept) for row in kept.collect())
