@@ -14,7 +14,9 @@ def row_key(names: Sequence[str]) -> Column:
     """A 128-bit digest of the named columns that is never null, so it can be joined on."""
     values = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
     parts = [*values, *[value.isNull() for value in values]]
-    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+    halves = [F.xxhash64(F.lit(half), *parts) for half in ("high", "low")]
+    # Stored keys come back with nullable fields. Were these not, a join would shuffle on a cast.
+    return F.struct(*halves).cast("struct<high: bigint, low: bigint>")
 
 
 def join_side(df: DataFrame) -> DataFrame:

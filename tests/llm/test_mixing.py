@@ -1,5 +1,6 @@
 """Targets against exact arithmetic, and the fairness of the mixed order."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, cycle
@@ -8,7 +9,7 @@ import pytest
 
 from kerbside.llm.mixing import Mix, mix_report, mix_sources, named_weights
 from kerbside.llm.queries import TRAINING_MIX, source_mix
-from tests.helpers import MANY_PARTITIONS, settings
+from tests.helpers import MANY_PARTITIONS, executed_plan, settings
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     in_any_order,
@@ -97,6 +98,13 @@ def test_every_prefix_of_the_mix_has_the_target_shares(spark):
     assert order != sorted(order)
 
 
+def test_texts_are_shuffled_only_to_be_joined_and_to_be_sorted(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(mix_sources(docs, TRAINING_MIX))
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", plan)) == 2
+
+
 def test_a_budget_beyond_the_supply_takes_everything(spark):
     mix = Mix(named_weights({"big": 1, "Zed": 50}), budget_share=9, max_passes=2)
     for row in mix_report(table(spark, DOCS, SOURCED), mix).collect():
