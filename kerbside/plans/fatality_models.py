@@ -105,7 +105,7 @@ BOOSTED_ONE_HOT = FinalModel(
     OVERSAMPLING,
     BoostedTrees(learning_rate=0.12, min_leaf_weight=60, feature_share=0.65),
     threshold=0.75,
-    depths=(2, 4, 6),
+    depths=(2, 4),
 )
 FOREST_ONE_HOT = FinalModel(
     "fatality_forest_one_hot",

@@ -126,6 +126,10 @@ class VersionedTable:
         """Fold the changes into a new whole copy, which makes reading a plain scan again."""
         self.replace(self.read())
 
+    def read_unmerged(self) -> DataFrame:
+        """A plain scan of the table that may also show rows which have since been replaced."""
+        return self._spark.read.parquet(*[layer.folder for layer in self._layers()]).drop(_VERSION)
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
         layers = list(self._layers())

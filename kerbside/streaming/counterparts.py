@@ -67,6 +67,6 @@ class CounterpartUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EXTRACT_COLUMNS)
         self.history.upsert(rows)
-        nearby = self.history.read().where(in_ranges_of(rows, "accident_index"))
+        nearby = self.history.read_unmerged().where(in_ranges_of(rows, "accident_index"))
         affected = checkpointed(with_key_in(nearby, rows, COLLISION_KEY))
         self.casualties.upsert(current_counterparts(affected))

@@ -98,7 +98,7 @@ def test_one_very_late_row_does_not_make_a_batch_read_the_whole_history(spark, t
         for parity in (0, 1):
             history.upsert(keys(0, 60_000).where(f"accident_index % 2 = {parity}").repartition(2))
     batch = keys(59_000, 60_000).union(keys(7, 8))
-    nearby = history.read().where(in_ranges_of(batch, "accident_index"))
+    nearby = history.read_unmerged().where(in_ranges_of(batch, "accident_index"))
     assert rows(nearby) == rows(batch)
     assert 0 < scanned_rows(nearby.select("*")) <= 6_000
 
