@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from kerbside.llm.words import or_empty
 
 TURN_START, ROLE_END, TURN_END = "<turn><role>", "</role>", "</turn>\n"
+LANE_BYTES = 64 << 20
+
+_MARK_CHARS = len(TURN_START + ROLE_END + TURN_END)
 
 # What follows the "<" of a mark, however often it has been escaped already.
 _REST_OF_MARK = r"(?=\\*+/?(?:turn|role)>)"
@@ -26,8 +29,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_REST_OF_MARK}", "<")
 
 
+def _in_lanes(conversations: DataFrame, lane_bytes: int) -> DataFrame:
+    """A copy of each conversation for each of its ``lanes``; only those with several are moved.
+
+    If every other turn is a reply, a conversation's examples hold about a quarter of its number of
+    turns times its size. A lane makes about ``lane_bytes`` of that, as far as there are tasks.
+    """
+    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.col("bytes") / (4 * lane_bytes) * F.size("turns"))
+    sized = conversations.withColumn("lanes", F.least(needed, F.size("turns"), F.lit(tasks)))
+    lanes = F.col("lanes")
+    copies = sized.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    task = F.pmod(F.hash("conv_id") + F.col("lane"), F.lit(tasks)).cast("int")
+    return copies.where(lanes == 1).union(copies.where(lanes > 1).repartitionById(tasks, task))
+
+
 def prefix_examples(
-    turns: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    reply_role: str = "assistant",
+    keep_unanswered: bool = False,
+    lane_bytes: int = LANE_BYTES,
 ) -> DataFrame:
     """One example per reply: all earlier turns as context, and only that reply to be learnt.
 
@@ -39,8 +60,11 @@ def prefix_examples(
 
     A null role or text is empty. Turns are ordered by ``turn``, null last, and ties by role and
     text; repeated rows are all kept. Rows with a null ``conv_id`` form one conversation. Other
-    columns are ignored, and an empty table gives no examples. As the last example holds a whole
-    conversation in one value, a task never holds more than a few times the largest result row.
+    columns are ignored, and an empty table gives no examples.
+
+    As the last example holds a whole conversation in one value, a task never holds more than a few
+    times the largest result row. The examples of a long conversation grow with the square of its
+    length, so many tasks make about ``lane_bytes`` of them each, which changes no result.
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
@@ -49,15 +73,18 @@ def prefix_examples(
         role, text = escape(turn["role"]), escape(turn["text"])
         return F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), text, F.lit(TURN_END))
 
+    size = F.sum(F.octet_length(role) + F.octet_length(text) + _MARK_CHARS)
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"), size.alias("bytes"))
+    lane = ["conv_id", "lane", "lanes"]
     endings = (
-        turns.groupBy("conv_id")
-        .agg(in_order.alias("turns"))
-        .select("conv_id", F.transform("turns", written).alias("written"), "turns.role")
-        .select("conv_id", "written", F.posexplode("role").alias("place", "role"))
+        _in_lanes(conversations, lane_bytes)
+        .select(*lane, F.transform("turns", written).alias("written"), "turns.role")
+        .select(*lane, "written", F.posexplode("role").alias("place", "role"))
+        .where(F.pmod(F.xxhash64("place"), "lanes") == F.col("lane"))
     )
     n_turns = F.col("place") + 1
     is_reply, is_last = F.col("role") == reply_role, n_turns == F.size("written")
-    marks = F.length(escape(F.col("role"))) + len(TURN_START + ROLE_END + TURN_END)
+    marks = F.length(escape(F.col("role"))) + _MARK_CHARS
     reply_chars = F.length(F.element_at("written", n_turns)) - marks
     examples = endings.where(is_reply | (is_last & F.lit(keep_unanswered))).select(
         "conv_id",
