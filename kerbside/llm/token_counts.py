@@ -9,14 +9,14 @@ import base64
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, repeat
 from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from kerbside.llm.arrays import small_batches
 from kerbside.llm.rows import join_side
@@ -27,6 +27,7 @@ from kerbside.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
+ROWS_PER_LANE = 64
 
 _TEXT_AT_ONCE = 1 << 20
 _COUNTED = pa.schema(
@@ -41,6 +42,7 @@ _COUNTED = pa.schema(
         "encoded_chars": pa.int64(),
     }
 )
+_TREE = pa.struct([_COUNTED.field(name) for name in ("char_sums", "token_sums", "n_tokens")])
 
 
 @dataclass(frozen=True)
@@ -70,13 +72,14 @@ class Vocabulary:
 
 @dataclass
 class _Counted:
-    """A document's tree, and what the current call has done to it."""
+    """The tree of a document and its ``copies``, and what the edits have done to it."""
 
     doc_id: int | None
     tree: TokenTree
-    n_tokens_before: int = 0
+    n_tokens_before: int
     n_edits: int = 0
     encoded_chars: int = 0
+    copies: int = 1
 
     def row(self) -> tuple:
         tree, work = self.tree, (self.n_tokens_before, self.n_edits, self.encoded_chars)
@@ -94,11 +97,12 @@ def _batches(documents: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
 
     rows, size = [], 0
     for document in documents:
-        rows.append(document.row())
-        size += len(document.tree.text) + 100
-        if size >= _TEXT_AT_ONCE:
-            yield batch(rows)
-            rows, size = [], 0
+        for row in repeat(document.row(), document.copies):
+            rows.append(row)
+            size += len(document.tree.text) + 100
+            if size >= _TEXT_AT_ONCE:
+                yield batch(rows)
+                rows, size = [], 0
     yield batch(rows)
 
 
@@ -111,15 +115,36 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty table gives an empty result.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
+    @F.arrow_udf(from_arrow_type(_TREE))
+    def tree_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = None
-        for row in _rows(batches):
+        for texts in batches:
             encoder = encoder or vocabulary.encoder()
-            tree = TokenTree.of(row["text"], encoder)
-            yield _Counted(row["doc_id"], tree, encoded_chars=len(tree.text))
+            trees = (TokenTree.of(text.as_py(), encoder) for text in texts)
+            yield pa.array([(tree.chars, tree.tokens, tree.n_tokens) for tree in trees], _TREE)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    return texts.mapInArrow(lambda batches: _batches(build(batches)), from_arrow_schema(_COUNTED))
+    work = {"n_tokens_before": F.lit(0), "n_edits": F.lit(0), "encoded_chars": F.length("text")}
+    return (
+        texts.withColumn("tree", tree_of("text"))
+        .select("doc_id", "text", "tree.*")
+        .withColumns({name: amount.cast("bigint") for name, amount in work.items()})
+    )
+
+
+def _in_lanes(counted: DataFrame, changes: DataFrame) -> DataFrame:
+    """Both tables as one. Rows that share an id are dealt into lanes, each with all its edits."""
+    needed = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
+    crowds = join_side(counted.groupBy("doc_id").agg(needed).where(F.col("lanes") > 1))
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
+        return rows.join(crowds, "doc_id", "left").withColumn("lane", lane).drop("lanes")
+
+    trees = counted.select("doc_id", "text", "char_sums", "token_sums")
+    return dealt(trees, F.pmod(F.xxhash64("text"), lanes)).unionByName(
+        dealt(changes, F.explode(F.sequence(F.lit(0), lanes - 1))), allowMissingColumns=True
+    )
 
 
 def apply_edits(
@@ -136,13 +161,13 @@ def apply_edits(
     Ties in ``edit_no``, where null comes first, go by start, end and replacement, and a repeated
     edit applies again. A null replacement deletes, a null end inserts, and places outside the text
     move to its nearest end. Edits with a null id or start, or for no document, are ignored. Rows
-    with equal ids all get that id's edits. Other columns are ignored, and either table may be
-    empty.
+    with equal ids all get that id's edits; a task holds about ``ROWS_PER_LANE`` of them at a time,
+    and edits repeated rows once. Other columns are ignored, and either table may be empty.
     """
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
         encoder = vocabulary.encoder()
-        for doc_id, rows in groupby(_rows(batches), lambda row: row["doc_id"]):
+        for (doc_id, _), rows in groupby(_rows(batches), lambda row: (row["doc_id"], row["lane"])):
             documents = []
             for row in rows:
                 if row["start"] is not None:
@@ -152,9 +177,12 @@ def apply_edits(
                         document.n_edits += 1
                     continue
                 tree = TokenTree(row["text"], row["char_sums"], row["token_sums"])
-                documents.append(_Counted(doc_id, tree, tree.n_tokens))
                 if doc_id is None:
-                    yield documents.pop()
+                    yield _Counted(doc_id, tree, tree.n_tokens)
+                elif documents and documents[-1].tree == tree:
+                    documents[-1].copies += 1
+                else:
+                    documents.append(_Counted(doc_id, tree, tree.n_tokens))
             yield from documents
 
     changes = edits.dropna(subset=["doc_id", "start"]).select(
@@ -166,10 +194,10 @@ def apply_edits(
     )
     if edited_only:
         counted = counted.join(join_side(changes.select("doc_id").distinct()), "doc_id", "semi")
+    edits_last = F.isnotnull("start"), "edit_no", "start", "end", "text", "char_sums"
     return (
-        counted.select("doc_id", "text", "char_sums", "token_sums")
-        .unionByName(changes, allowMissingColumns=True)
-        .repartition(F.coalesce("doc_id", F.xxhash64("text")))
-        .sortWithinPartitions("doc_id", F.isnotnull("start"), "edit_no", "start", "end", "text")
+        _in_lanes(counted, changes)
+        .repartition(F.coalesce("doc_id", F.xxhash64("text")), "lane")
+        .sortWithinPartitions("doc_id", "lane", *edits_last)
         .mapInArrow(lambda batches: _batches(update(batches)), from_arrow_schema(_COUNTED))
     )

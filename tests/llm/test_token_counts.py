@@ -1,13 +1,26 @@
 """Counts kept up through edits, against encoding the whole edited text."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kerbside.llm.token_counts import Vocabulary, apply_edits, count_tokens
 from kerbside.llm.token_tree import LeafEncoder, TokenTree
 from kerbside.workspace import stored
-from tests.llm.corpora import ODD_DOCUMENTS, documents, in_any_order, prose, table, with_clashing
+from tests.helpers import MANY_PARTITIONS
+from tests.helpers import settings as spark_settings
+from tests.llm.corpora import (
+    ODD_DOCUMENTS,
+    documents,
+    in_any_order,
+    prose,
+    runs_python,
+    table,
+    with_clashing,
+)
 
 EDITS = "doc_id bigint, edit_no int, start int, end int, replacement string"
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "\t", "'", "s", "'ll", "7", ".", ",", "/", "_"]
@@ -65,6 +78,22 @@ def test_stored_trees_take_one_log_of_edits_after_another(spark, vocabulary, cou
     assert changed.n_tokens == count("Title\n" + edited[0][1])
 
 
+def test_a_crowd_under_one_id_is_edited_by_many_tasks(spark, vocabulary, count):
+    rows = [(1, prose(n, 5)) for n in range(3_000)] + [(1, "a repeated row")] * 200
+    counted = count_tokens(documents(spark, rows), vocabulary)
+    edits = table(spark, [(1, 1, 0, 1, "New "), (1, 2, 0, 0, "#")], EDITS)
+    with spark_settings(spark, MANY_PARTITIONS):
+        edited = apply_edits(counted, edits, vocabulary)
+        found = edited.select("text", "n_tokens", F.spark_partition_id()).collect()
+    expected = ["#New " + text[1:] for _, text in rows]
+    assert sorted(row[:2] for row in found) == sorted((text, count(text)) for text in expected)
+    assert max(Counter(row[2] for row in found).values()) < len(rows) / 3
+
+
+def test_reading_only_the_ids_encodes_nothing(spark, vocabulary):
+    assert not runs_python(count_tokens(documents(spark, [(1, "a")]), vocabulary).select("doc_id"))
+
+
 def test_an_empty_table_has_no_counts(spark, vocabulary):
     counted = count_tokens(documents(spark, []), vocabulary)
     edits = table(spark, [(1, 1, 0, 0, "x")], EDITS)
