@@ -6,8 +6,10 @@ a failed or repeated task leaves no partial archive behind.
 
 import re
 import uuid
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.llm.rows import join_side
-from kerbside.llm.warc_format import Stretch, digest_of, gzip_member, record_bytes, salvage
+from kerbside.llm.warc_format import (
+    MAX_RECORD_BYTES,
+    Stretch,
+    digest_of,
+    gzip_member,
+    record_bytes,
+    salvage,
+)
 from kerbside.llm.words import or_empty
 from kerbside.shipping import ship_with_tasks
 from kerbside.sources.paths import names_in, rename
@@ -38,6 +47,10 @@ _HTTP_HEAD = (
 _ROWS_AT_ONCE = 500
 _BYTES_AT_ONCE = 4 << 20
 
+# By an archive's suffix, the bytes that its records begin with. Spark cuts it into rows there.
+_CUT_MARKS = {".gz": b"\x1f\x8b", ".warc": b"WARC/"}
+_PASS_THROUGH_CODEC = "org.apache.hadoop.io.compress.PassthroughCodec"
+
 
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
@@ -125,10 +138,44 @@ def write_archives(
             rename(pages.sparkSession, path, path.removesuffix(".txt") + suffix)
 
 
-def _entry(archive: str, stretch: Stretch, data: bytes) -> dict:
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of an archive's path, its size, the mark that it was cut at, and the next piece of it.
+
+    Hadoop's pass-through codec keeps the text source from inflating a file, which would fail at the
+    first damage, and from splitting it, so that one task gets its pieces in order.
+    """
+    name, about = F.col("_metadata.file_name"), ("_metadata.file_path", "_metadata.file_size")
+    others = spark.read.format("binaryFile").load(path)
+    for suffix in _CUT_MARKS:
+        others = others.where(~name.endswith(suffix))
+    pieces = others.select(*about, F.lit(b"").alias("mark"), "content")
+    # The name of this setting differs between builds of Hadoop.
+    suffix_setting = getattr(spark._jvm, _PASS_THROUGH_CODEC).OPT_EXTENSION
+    for suffix, mark in _CUT_MARKS.items():
+        lines = (
+            spark.read.option("io.compression.codecs", _PASS_THROUGH_CODEC)
+            .option(suffix_setting, suffix)
+            .option("encoding", "ISO-8859-1")
+            .text(path, lineSep=mark.decode("ISO-8859-1"), pathGlobFilter=f"*{suffix}")
+        )
+        pieces = pieces.union(lines.select(*about, F.lit(mark), F.col("value").cast("binary")))
+    return pieces
+
+
+def _rejoined(pieces: Iterable[bytes], mark: bytes, size: int) -> Iterator[bytes]:
+    """A file's bytes from its pieces. Only its ``size`` tells whether it ends in the mark."""
+    for number, piece in enumerate(pieces):
+        chunk = mark + piece if number else piece
+        size -= len(chunk)
+        yield chunk
+    if size in (len(mark), len(BOM_UTF8 + mark)):
+        yield mark
+
+
+def _entry(archive: str, stretch: Stretch) -> dict:
     entry = {"archive": archive, "start": stretch.start, "end": stretch.end}
     if stretch.record is None:
-        return entry | {"fault": stretch.fault, "payload": data[stretch.start : stretch.end]}
+        return entry | {"fault": stretch.fault, "payload": stretch.skipped}
     fields = stretch.record.fields
     page_id = re.fullmatch("-?[0-9]{1,19}", fields.get("warc-page-id", ""))
     return entry | {
@@ -143,7 +190,9 @@ def _entry(archive: str, stretch: Stretch, data: bytes) -> dict:
     }
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One entry for each intact record in the archives at ``path``, and one for each gap.
 
     Checksums, header, length and digests are checked. After a failure the reader searches for the
@@ -152,24 +201,31 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``payload``. An empty archive has no entries, and a file that is no archive is one gap. A whole
     record quoted in the payload of a damaged plain one is recovered as if it were the archive's.
 
-    A task holds one archive at a time, which may have up to 2 GB.
+    Archives named ``*.gz`` or ``*.warc`` stream through their task, so they may have any size; a
+    byte order mark that opens one is dropped and not counted. Other files are fetched whole, up to
+    2 GB. A long gap takes several adjoining entries, and a record or gzip member of more than
+    ``max_record_bytes`` is quarantined as a gap.
     """
     schema = to_arrow_schema(StructType.fromDDL(ENTRIES_SCHEMA))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data, found, size = content.as_py(), [], 0
-                for stretch in salvage(data):
-                    found.append(_entry(archive, stretch, data))
-                    size += len(found[-1]["payload"])
-                    if size >= _BYTES_AT_ONCE or len(found) >= _ROWS_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(found, schema)
-                        found, size = [], 0
-                yield pa.RecordBatch.from_pylist(found, schema)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(entries, ENTRIES_SCHEMA)
+            *about, pieces = batch.columns
+            yield from zip(zip(*[column.to_pylist() for column in about]), pieces)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for (archive, size, mark), rows in groupby(rows_of(batches), lambda row: row[0]):
+            chunks = _rejoined((piece.as_py() for _, piece in rows), mark, size)
+            for stretch in salvage(chunks, max_record_bytes):
+                found.append(_entry(archive, stretch))
+                held += len(found[-1]["payload"])
+                if held >= _BYTES_AT_ONCE or len(found) >= _ROWS_AT_ONCE:
+                    yield pa.RecordBatch.from_pylist(found, schema)
+                    found, held = [], 0
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+    return _pieces(spark, path).mapInArrow(entries, ENTRIES_SCHEMA)
 
 
 def intact_records(entries: DataFrame) -> DataFrame:

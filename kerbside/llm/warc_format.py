@@ -4,20 +4,24 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from kerbside.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_RECORD_BYTES = 1 << 30
+MAX_GAP_BYTES = 4 << 20
+
 _GZIP_START, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION = rb"WARC/1\.[01]\r\n"
 _POSSIBLE_START = re.compile(_GZIP_START + b"|" + _VERSION)
-_HEADER = re.compile(_VERSION + rb"((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)++)\r\n")
+_HEADER = re.compile(_VERSION + rb"((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)*+)")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id"}
-_INFLATE_STEP = 1 << 14
+_STEP = 1 << 14
+_OVERLAP = len(b"WARC/1.1\r\n")
 
 
 class Damage(ValueError):
@@ -32,12 +36,34 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Bytes ``start`` up to ``end`` of an archive: a ``record``, or a gap with a ``fault``."""
+    """Bytes ``start`` up to ``end`` of an archive: a ``record``, or a gap.
+
+    A gap has a ``fault``, and the bytes that were ``skipped``.
+    """
 
     start: int
     end: int
     record: Record | None = None
     fault: str | None = None
+    skipped: bytes = b""
+
+
+class _Tape:
+    """An archive's bytes, fetched when they are needed and kept until they are dropped."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held, self._first = iter(chunks), bytearray(), 0
+
+    def read(self, start: int, count: int) -> bytes:
+        """``count`` bytes from ``start``, or fewer where the archive ends."""
+        start -= self._first
+        while len(self._held) < start + count and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return bytes(memoryview(self._held)[start : start + count])
+
+    def drop_before(self, place: int) -> None:
+        del self._held[: place - self._first]
+        self._first = place
 
 
 def digest_of(data: bytes) -> str:
@@ -66,21 +92,34 @@ def _check_digest(stated: str | None, data: bytes, what: str) -> None:
             raise Damage(f"wrong {what} digest")
 
 
-def _plain_record(data: bytes, start: int) -> Stretch:
-    header = _HEADER.match(data, start)
-    if not header:
-        raise Damage("no record header")
-    lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
-    pairs = (line.split(":", 1) for line in lines)
-    fields = {name.lower(): value.strip(" \t") for name, value in pairs}
+def _header(tape: _Tape, start: int, limit: int) -> tuple[dict[str, str], int]:
+    """The fields of the record header at ``start``, and where its block begins."""
+    count = _STEP
+    while header := _HEADER.match(head := tape.read(start, count)):
+        if head.startswith(b"\r\n", header.end()):
+            lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")
+            pairs = (line.split(":", 1) for line in lines[:-1])
+            fields = {name.lower(): value.strip(" \t") for name, value in pairs}
+            return fields, start + header.end() + 2
+        is_cut_short = len(head) == count < limit and head.find(b"\n", header.end()) < 0
+        if not is_cut_short:
+            break
+        count *= 2
+    raise Damage("no record header")
+
+
+def _plain_record(tape: _Tape, start: int, limit: int) -> Stretch:
+    fields, block_start = _header(tape, start, limit)
     length = fields.get("content-length", "")
     if not (re.fullmatch("[0-9]{1,18}", length) and _REQUIRED_FIELDS <= fields.keys()):
         raise Damage("missing or unreadable header field")
-    end = header.end() + int(length)
-    if not data.startswith(_BLANK_LINE, end):
+    end = block_start + int(length)
+    if end - start > limit:
+        raise Damage("oversized record")
+    if tape.read(end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise Damage("wrong length")
 
-    payload = block = data[header.end() : end]
+    payload = block = tape.read(block_start, int(length))
     _check_digest(fields.get("warc-block-digest"), block, "block")
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
@@ -90,45 +129,72 @@ def _plain_record(data: bytes, start: int) -> Stretch:
     return Stretch(start, end + len(_BLANK_LINE), Record(fields, payload))
 
 
-def _inflated(data: bytes, start: int) -> tuple[bytes, int]:
+def _inflated(tape: _Tape, start: int, limit: int) -> tuple[_Tape, int]:
     """The content of the gzip member at ``start``, and where the member ends."""
-    inflater, parts, place = zlib.decompressobj(_GZIP_FORMAT), [], start
+    inflater, parts, place, size = zlib.decompressobj(_GZIP_FORMAT), [], start, 0
     while not inflater.eof:
-        chunk = data[place : place + _INFLATE_STEP]
+        chunk = tape.read(place, _STEP)
         if not chunk:
             raise Damage("truncated gzip member")
         try:
             parts.append(inflater.decompress(chunk))
         except zlib.error as error:
             raise Damage("corrupt gzip member") from error
-        place += len(chunk)
-    return b"".join(parts), place - len(inflater.unused_data)
+        place, size = place + len(chunk), size + len(parts[-1])
+        if size > limit:
+            raise Damage("oversized gzip member")
+    return _Tape(parts), place - len(inflater.unused_data)
 
 
-def salvage(data: bytes, may_be_compressed: bool = True) -> Iterator[Stretch]:
-    """The intact records of an archive, plain or gzipped, and the gaps between them, in order.
+def _next_possible_start(tape: _Tape, start: int, stop: int) -> int:
+    """The nearest of a gzip member's start, a version line, the archive's end and ``stop``."""
+    for place in range(start, stop, _STEP):
+        window = tape.read(place, _STEP + _OVERLAP)
+        found = _POSSIBLE_START.search(window)
+        if found or len(window) < _STEP:
+            return min(place + (found.start() if found else len(window)), stop)
+    return stop
+
+
+def _stretches(tape: _Tape, limit: int, may_be_compressed: bool) -> Iterator[Stretch]:
+    def closed(gap: Stretch, end: int) -> Stretch:
+        return gap._replace(end=end, skipped=tape.read(gap.start, end - gap.start))
 
-    When a check fails, the search goes on from the next byte for a gzip member or a version line,
-    and the gap ends at the first one that passes every check. Whatever a gzip member holds is
-    reported with the bounds of that member.
-    """
     place, gap = 0, None
-    while place < len(data):
+    while opening := tape.read(place, len(_GZIP_START)):
+        if gap and place - gap.start == MAX_GAP_BYTES:
+            yield closed(gap, place)
+            gap = gap._replace(start=place)
+        tape.drop_before(gap.start if gap else place)
         try:
-            if may_be_compressed and data.startswith(_GZIP_START, place):
-                content, end = _inflated(data, place)
-                found = (inner._replace(start=place, end=end) for inner in salvage(content, False))
+            if may_be_compressed and opening == _GZIP_START:
+                content, end = _inflated(tape, place, limit)
+                inner = _stretches(content, limit, may_be_compressed=False)
+                found = (stretch._replace(start=place, end=end) for stretch in inner)
             else:
-                found = [_plain_record(data, place)]
+                found = [_plain_record(tape, place, limit)]
                 end = found[0].end
         except Damage as damage:
-            gap = gap or Stretch(place, len(data), fault=str(damage))
-            following = _POSSIBLE_START.search(data, place + 1)
-            place = following.start() if following else len(data)
+            gap = gap or Stretch(place, place, fault=str(damage))
+            place = _next_possible_start(tape, place + 1, gap.start + MAX_GAP_BYTES)
             continue
-        if gap:
-            yield gap._replace(end=place)
+        if gap and gap.start < place:
+            yield closed(gap, place)
         yield from found
         place, gap = end, None
     if gap:
-        yield gap
+        yield closed(gap, place)
+
+
+def salvage(chunks: Iterable[bytes], max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Stretch]:
+    """The intact records of an archive, plain or gzipped, and the gaps between them, in order.
+
+    When a check fails, the search goes on from the next byte for a gzip member or a version line,
+    and the gap ends at the first one that passes every check. Whatever a gzip member holds is
+    reported inflated, with the bounds of that member.
+
+    The archive may be cut into ``chunks`` anywhere, and only the record at hand is held. So that
+    damage cannot exhaust memory, a gap is reported in parts of up to ``MAX_GAP_BYTES``, and a
+    record or member of more than ``max_record_bytes`` counts as a gap.
+    """
+    return _stretches(_Tape(chunks), max_record_bytes, may_be_compressed=True)

@@ -3,6 +3,10 @@
 import base64
 import gzip
 import hashlib
+import itertools
+import random
+import tracemalloc
+from codecs import BOM_UTF8
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +14,8 @@ from hypothesis import strategies as st
 
 from kerbside.llm.queries import archived_pages
 from kerbside.llm.warc import intact_records, quarantined_gaps, read_archives, write_archives
-from kerbside.llm.warc_format import gzip_member, record_bytes, salvage
+from kerbside.llm.warc_format import MAX_GAP_BYTES, gzip_member, record_bytes, salvage
+from tests import helpers
 from tests.llm.corpora import in_any_order, prose, stored_rows, table, with_clashing
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -82,26 +87,92 @@ def test_records_after_damage_are_recovered_and_the_gaps_logged(spark, tmp_path,
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 2_000), st.integers(0, 400), st.binary(max_size=30))
-def test_any_damage_costs_only_the_records_that_it_touches(compress, start, lost, junk):
+@given(
+    st.booleans(),
+    st.integers(0, 2_000),
+    st.integers(0, 400),
+    st.binary(max_size=30),
+    st.integers(1, 5_000),
+)
+def test_any_damage_costs_only_the_records_that_it_touches(compress, start, lost, junk, step):
     members = [gzip_member(record(n)) if compress else record(n) for n in range(8)]
     whole = b"".join(members)
     damaged = whole[:start] + junk + whole[start + lost :]
-    stretches = list(salvage(damaged))
+    stretches = list(salvage(damaged[at : at + step] for at in range(0, len(damaged), step)))
     found = {s.record.payload.decode() for s in stretches if s.record}
     assert {prose(n, 30) for n, member in enumerate(members) if member in damaged} <= found
     assert found <= {prose(n, 30) for n in range(8)}
     assert [s.start for s in stretches] + [len(damaged)] == [0] + [s.end for s in stretches]
+    assert all(s.skipped == damaged[s.start : s.end] for s in stretches if s.fault)
 
 
 def test_other_writers_layouts_are_read():
     folded = b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Record-ID: <a>\r\nNote: one\r\n\ttwo\r\n"
     archive = gzip.compress(record(1) + folded + b"Content-Length: 0\r\n\r\n\r\n\r\n") + record(2)
-    stretches = list(salvage(archive))
+    stretches = list(salvage([archive]))
     assert [s.record.fields["warc-type"] for s in stretches] == ["resource", "metadata", "resource"]
     assert stretches[1].record.fields["note"] == "one two"
 
 
+def test_a_header_may_be_very_long():
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<a>", "WARC-Target-URI": "u" * 300_000}
+    (stretch,) = salvage([record_bytes(fields, b"body")])
+    assert stretch.record.fields["warc-target-uri"] == fields["WARC-Target-URI"]
+
+
+@pytest.mark.parametrize("length", [16_380, MAX_GAP_BYTES - 4, MAX_GAP_BYTES, MAX_GAP_BYTES + 1])
+def test_a_long_gap_comes_in_adjoining_parts(length):
+    junk = bytes(length)
+    stretches = list(salvage([junk, record(1), junk]))
+    parts = [min(length - at, MAX_GAP_BYTES) for at in range(0, length, MAX_GAP_BYTES)]
+    assert [s.end - s.start for s in stretches] == [*parts, len(record(1)), *parts]
+    assert b"".join(s.skipped for s in stretches) == 2 * junk
+
+
+def test_a_false_length_and_a_gzip_bomb_are_quarantined():
+    overstated = record(1).replace(b"Content-Length: ", b"Content-Length: 99999999")
+    archive = [overstated, record(2), gzip_member(bytes(2_000_000)), gzip_member(record(3))]
+    faults = [stretch.fault for stretch in salvage(archive, max_record_bytes=1_000_000)]
+    assert faults == ["oversized record", None, "oversized gzip member", None]
+
+
+def test_memory_does_not_grow_with_the_archive():
+    large = record_bytes({"WARC-Type": "resource", "WARC-Record-ID": "<a>"}, bytes(1 << 20))
+    parts = [itertools.repeat(chunk, 100) for chunk in (large, bytes(1 << 20), large)]
+    tracemalloc.start()
+    try:
+        records = sum(bool(stretch.record) for stretch in salvage(itertools.chain(*parts)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert records == 200 and peak < 6 * MAX_GAP_BYTES
+
+
+def test_files_of_any_name_reach_the_reader_byte_for_byte(spark, tmp_path):
+    draw = random.Random(1)
+    scraps = [b"\x1f", b"\x8b", b"\x1f\x8b", b"WARC/", b"WAR", b"W", b"\r\n", b"\xff", b"\0"]
+    junk = b"".join(draw.choices(scraps, k=100_000))
+    body = record(1) + junk + gzip_member(record(2))
+    contents = [b"", b"WARC/", b"\x1f\x8b", body, *[scrap + body + scrap for scrap in scraps]]
+    files = {
+        f"{number}{suffix}": content
+        for number, content in enumerate(contents)
+        for suffix in (".warc", ".warc.gz", ".open")
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "marked.warc").write_bytes(BOM_UTF8 + files.setdefault("marked.warc", record(3)))
+    with helpers.settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        entries = read_archives(spark, str(tmp_path)).collect()
+    found = [(e.archive.rpartition("/")[2], e.start, e.end, e.payload) for e in entries]
+    expected = [
+        (name, s.start, s.end, s.record.payload if s.record else content[s.start : s.end])
+        for name, content in files.items()
+        for s in salvage([content])
+    ]
+    assert sorted(found) == sorted(expected)
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).collect() == []
