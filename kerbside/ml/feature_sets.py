@@ -259,6 +259,20 @@ CATEGORY_SUBSETS = {
     for name, added in _ADDED_CATEGORIES.items()
 }
 
+# The engine size and all categories of the road, the conditions and the counterpart's vehicle.
+ROAD_AND_VEHICLE_FEATURES = FeatureSet(
+    quantities=(ENGINE,),
+    one_hot=(
+        *CATEGORY_SUBSETS["wide"].one_hot,
+        *_ADDED_CATEGORIES["road"],
+        "junction_control",
+        "weather_conditions",
+        "vehicle_manoeuvre",
+        "propulsion_code",
+    ),
+    impute=True,
+)
+
 # Both ages and the engine size with a few categories, to set beside the hand-picked levels.
 QUANTITY_SUBSETS = {
     "engine": FeatureSet(QUANTITIES, one_hot=("propulsion_code", "vehicle_type"), impute=True),
