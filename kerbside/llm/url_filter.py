@@ -79,7 +79,7 @@ def judge_urls(
     model = model or fit_url_model(ruled)
     probability = model.probability(F.col("score"))
     is_blocked = F.coalesce("rejected", probability > block_above)
-    return ruled.withColumn("score", model.score("url")).select(
+    return model.with_scores(ruled).select(
         *("page_id", "host", "path", "rule"),
         F.when(is_blocked, "block").otherwise("allow").alias("verdict"),
         "score",

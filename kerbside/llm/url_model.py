@@ -1,8 +1,9 @@
 """Two character language models, of accepted and of rejected URLs, and the ratio between them.
 
 Both are Markov models of variable order: each byte is predicted from the longest context that the
-model has kept, interpolated with all shorter ones (Witten-Bell smoothing). Spark counts the grams
-of all training URLs, and the model keeps the most frequent ones, which bounds its size.
+model has seen, interpolated with all shorter ones (Witten-Bell smoothing). Spark counts the grams
+of all training URLs into a stored table, and none is dropped. Tasks hold the commonest contexts in
+memory and join to the table for the others, so a score does not depend on how many they hold.
 """
 
 from collections.abc import Iterator
@@ -10,25 +11,32 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import SEED, random_fraction
-from kerbside.llm.arrays import flat_bytes
+from kerbside.llm.arrays import as_lists, bounds_of, flat_bytes
 from kerbside.llm.calibration import Calibration
+from kerbside.operators.joins import splittable_join
 from kerbside.shipping import ship_with_tasks
 from kerbside.workspace import stored
 
 ship_with_tasks(__name__)
 
 ORDER = 6
-MAX_GRAMS = 500_000
+HELD_GRAMS = 1_000_000
 
 # A gram is a number with nine bits per symbol, the newest lowest. A symbol is a byte plus one, or
 # the edge of the URL.
 _SYMBOL_BITS, _EDGE, _MAX_ORDER = 9, 257, 6
 _HELD_OUT_SHARE = 0.2
 _SCORE_DECIMALS = 3
+_PARTIAL_SCORE = "struct<score: double, symbols: bigint, open_grams: array<bigint>>"
+
+
+def _newest(symbols: int) -> int:
+    """The bit mask of a gram's newest ``symbols``."""
+    return (1 << _SYMBOL_BITS * symbols) - 1
 
 
 def _grams(urls: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -65,6 +73,18 @@ def gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
 
 
+def gram_shares(counts: DataFrame) -> DataFrame:
+    """Each gram's ``share`` of its context in its class, and that context's ``uses`` in both.
+
+    A context has at most 257 grams in a class, so none of these groups is large.
+    """
+    context, count = F.col("context"), F.col("count")
+    mass = F.sum(count + 1).over(Window.partitionBy(context, "rejected"))
+    uses = F.sum(count).over(Window.partitionBy(context))
+    grouped = counts.withColumn("context", F.shiftright("gram", _SYMBOL_BITS)).repartition(context)
+    return grouped.withColumns({"share": count / mass, "uses": uses}).drop("count")
+
+
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among the sorted ``keys``, or 0."""
     if not len(keys):
@@ -75,92 +95,169 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.n
 
 @dataclass(frozen=True)
 class MarkovModel:
-    """Each kept gram's own ``shares`` of its context, and how much of each context is ``spent``.
+    """Whole contexts of one class: each gram's ``shares``, and how much of a context is ``spent``.
 
-    The rest of a context's probability, including that of grams which were not kept, follows the
-    next shorter context.
+    The rest of a context's probability follows the next shorter context.
     """
 
-    order: int
     grams: np.ndarray
     shares: np.ndarray
     contexts: np.ndarray
     spent: np.ndarray
 
-    def mean_log_likelihood(self, urls: pa.Array) -> np.ndarray:
-        """Each URL's log probability per symbol, its end included."""
-        bounds, by_length = _grams(urls, self.order)
-        chance = np.full(bounds[-1], 1 / _EDGE)
-        for grams in by_length:
-            chance *= 1 - _looked_up(self.contexts, self.spent, grams >> _SYMBOL_BITS)
-            chance += _looked_up(self.grams, self.shares, grams)
-        return np.add.reduceat(np.log(chance), bounds[:-1]) / np.diff(bounds)
+    @classmethod
+    def of(cls, shares: DataFrame) -> "MarkovModel":
+        """The model of some rows of ``gram_shares``, which are collected."""
+        table = shares.select("gram", "share").toArrow().sort_by("gram")
+        grams, values = (column.to_numpy() for column in table.columns)
+        contexts, context_of = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
+        return cls(grams, values, contexts, np.bincount(context_of, values))
+
+    def spent_before(self, grams: np.ndarray) -> np.ndarray:
+        """How much of each gram's context is spent; 0 for a context that the model lacks."""
+        return _looked_up(self.contexts, self.spent, grams >> _SYMBOL_BITS)
+
+    def chances(self, grams: np.ndarray, order: int) -> np.ndarray:
+        """The probability of each gram's newest symbol after the ``order`` symbols before it."""
+        chance = np.full(len(grams), 1 / _EDGE)
+        for length in range(1, order + 2):
+            ends = grams & _newest(length)
+            chance *= 1 - self.spent_before(ends)
+            chance += _looked_up(self.grams, self.shares, ends)
+        return chance
+
+
+def _joined_chances(grams: DataFrame, shares: DataFrame, order: int) -> DataFrame:
+    """Like ``MarkovModel.chances``, for distinct rows of ``rejected`` and ``gram``.
+
+    Each length is joined to the next shorter one. At most 257 distinct grams have the same context
+    or the same ending, so no key of these joins is hot.
+    """
+    if order < 0:
+        return grams.withColumn("chance", F.lit(1 / _EDGE))
+    gram = F.col("gram")
+    keyed = grams.withColumns(
+        {"context": F.shiftright(gram, _SYMBOL_BITS), "ending": gram.bitwiseAND(_newest(order))}
+    )
+    endings = keyed.select("rejected", F.col("ending").alias("gram")).distinct()
+    shorter = _joined_chances(endings, shares, order - 1).withColumnRenamed("gram", "ending")
+    followers = F.map_from_entries(F.collect_list(F.struct("gram", "share")))
+    contexts = (
+        shares.where(gram.between(_newest(order) + 1, _newest(order + 1)))
+        .groupBy("rejected", "context")
+        .agg(F.sum("share").alias("spent"), followers.alias("followers"))
+    )
+    left_over = F.col("chance") * (1 - F.zeroifnull("spent"))
+    own_share = F.zeroifnull(F.try_element_at("followers", gram))
+    return (
+        keyed.join(shorter, ["rejected", "ending"])
+        .join(contexts, ["rejected", "context"], "left")
+        .select("rejected", "gram", (left_over + own_share).alias("chance"))
+    )
 
 
 @dataclass(frozen=True)
-class UrlModel:
-    """The models of both classes, and the calibration of the difference between them."""
+class HeldContexts:
+    """What tasks hold of both models. With a context, they hold all its shorter endings."""
 
+    order: int
     accepted: MarkovModel
     rejected: MarkovModel
-    calibration: Calibration = Calibration()
-
-    def score(self, url: str | Column) -> Column:
-        """How much better, in nats per symbol, the model of rejected URLs explains ``url``."""
-
-        @F.arrow_udf("double")
+    is_whole: bool
+
+    @classmethod
+    def of(cls, shares: DataFrame, order: int, held_grams: int) -> "HeldContexts":
+        """The most used contexts of ``gram_shares``, with no more than ``held_grams`` grams."""
+        magnitude = F.length(F.bin("uses"))
+        sizes = dict(shares.groupBy(magnitude).count().collect())
+        too_rare = [
+            least
+            for least in sizes
+            if sum(size for digits, size in sizes.items() if digits >= least) > held_grams
+        ]
+        held, rejected = shares.where(magnitude > max(too_rare, default=0)), F.col("rejected")
+        models = MarkovModel.of(held.where(~rejected)), MarkovModel.of(held.where(rejected))
+        return cls(order, *models, is_whole=not too_rare)
+
+    def partial_score(self, url: str | Column) -> Column:
+        """A URL's ``score`` so far, its number of ``symbols``, and the ``open_grams`` to add."""
+
+        @F.arrow_udf(_PARTIAL_SCORE)
         def likelihood_ratio(urls: pa.Array) -> pa.Array:
-            bad, good = (m.mean_log_likelihood(urls) for m in (self.rejected, self.accepted))
-            return pa.array(bad - good)
+            bounds, by_length = _grams(urls, self.order)
+            *_, longest = by_length
+            grams, kinds = np.unique(longest, return_inverse=True)
+            models = self.rejected, self.accepted
+            bad, good = (model.chances(grams, self.order) for model in models)
+            is_held = self.is_whole | (sum(model.spent_before(grams) for model in models) > 0)
+            totals = np.add.reduceat((is_held * np.log(bad / good))[kinds], bounds[:-1])
+            is_open, symbols = ~is_held[kinds], np.diff(bounds)
+            open_grams = as_lists(longest[is_open], bounds_of(is_open)[bounds])
+            fields = {"score": totals / symbols, "symbols": symbols, "open_grams": open_grams}
+            return pa.record_batch(fields).to_struct_array()
 
         return likelihood_ratio(url)
 
+
+@dataclass(frozen=True)
+class UrlModel:
+    """The ``shares`` of all grams, the part of them that is ``held``, and the calibration."""
+
+    shares: DataFrame
+    held: HeldContexts
+    calibration: Calibration = Calibration()
+
+    def with_scores(self, rows: DataFrame) -> DataFrame:
+        """Add or replace ``score``: how much better the model of rejected URLs explains ``url``.
+
+        It is measured in nats per symbol, the end of the URL included. A null URL is empty.
+        """
+        partial = self.held.partial_score("url")
+        if self.held.is_whole:
+            return rows.withColumn("score", partial["score"])
+        number = F.monotonically_increasing_id().alias("number")
+        begun = stored(rows.select(number, F.struct("*").alias("row"), partial.alias("partial")))
+        uses = begun.select("number", F.explode("partial.open_grams").alias("gram"))
+        rests = (
+            splittable_join(uses, self._log_ratios(uses.select("gram").distinct()), ["gram"])
+            .groupBy("number")
+            .agg(F.sum("log_ratio").alias("rest"))
+        )
+        score = F.col("partial.score") + F.zeroifnull("rest") / F.col("partial.symbols")
+        scored = F.col("row").withField("score", score).alias("row")
+        return begun.join(rests, "number", "left").select(scored).select("row.*")
+
+    def _log_ratios(self, grams: DataFrame) -> DataFrame:
+        in_both = stored(grams).select(F.explode(F.lit([False, True])).alias("rejected"), "gram")
+        chances = _joined_chances(in_both, self.shares, self.held.order)
+        signed = F.log("chance") * F.when(F.col("rejected"), 1).otherwise(-1)
+        return stored(chances.groupBy("gram").agg(F.sum(signed).alias("log_ratio")))
+
     def probability(self, score: Column) -> Column:
         """The calibrated probability that a URL with this score is one to reject."""
         return 1 / (1 + F.exp(-(self.calibration.slope * score + self.calibration.offset)))
 
 
-def markov_model(counts: DataFrame, order: int, max_grams: int) -> MarkovModel:
-    """The model of the ``max_grams`` most frequent of ``counts``."""
-    # A context has at most 257 grams, so none of these groups is large.
-    by_context = counts.groupBy(F.shiftright("gram", _SYMBOL_BITS)).agg(
-        (F.sum("count") + F.count("*")).alias("mass"),
-        F.collect_list(F.struct("gram", "count")).alias("followers"),
-    )
-    kept = (
-        by_context.select("mass", F.inline("followers"))
-        .orderBy(F.desc("count"), "gram")
-        .limit(max_grams)
-        .toArrow()
-        .sort_by("gram")
-    )
-    grams, shares = kept["gram"].to_numpy(), kept["count"].to_numpy() / kept["mass"].to_numpy()
-    contexts, context_of = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-    return MarkovModel(order, grams, shares, contexts, np.bincount(context_of, shares))
-
-
 def fit_url_model(
-    labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS, seed: int = SEED
+    labelled: DataFrame, order: int = ORDER, held_grams: int = HELD_GRAMS, seed: int = SEED
 ) -> UrlModel:
     """Fit to all rows of ``url`` and ``rejected``; rows with a null in either are ignored.
 
-    Contexts have up to ``order`` bytes, and each class keeps up to ``max_grams`` grams. A fifth
-    of the distinct URLs is not counted but scored, to calibrate the scores. Unless that fifth
-    has both classes, the model knows nothing and gives every URL a probability of one half.
+    Contexts have up to ``order`` bytes. Tasks hold up to ``held_grams`` grams, which changes no
+    score. A fifth of the distinct URLs is not counted but scored, to calibrate the scores. Unless
+    that fifth has both classes, the model gives every URL a probability of one half.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")
     labelled = labelled.select("url", "rejected").dropna()
-    is_held = random_fraction(["url"], "url calibration", seed) < _HELD_OUT_SHARE
-    counts, rejected = stored(gram_counts(labelled.where(~is_held), order)), F.col("rejected")
-    model = UrlModel(
-        markov_model(counts.where(~rejected), order, max_grams),
-        markov_model(counts.where(rejected), order, max_grams),
-    )
+    is_held_out = random_fraction(["url"], "url calibration", seed) < _HELD_OUT_SHARE
+    shares = stored(gram_shares(gram_counts(labelled.where(~is_held_out), order)))
+    model = UrlModel(shares, HeldContexts.of(shares, order, held_grams))
+    rejected = F.col("rejected")
     # A score is a difference of bounded means, so there are only so many rounded ones.
     histogram = (
-        labelled.where(is_held)
-        .select(F.round(model.score("url"), _SCORE_DECIMALS).alias("score"), rejected)
+        model.with_scores(labelled.where(is_held_out))
+        .select(F.round("score", _SCORE_DECIMALS).alias("score"), rejected)
         .groupBy("score")
         .agg(F.count_if(rejected), F.count_if(~rejected))
         .toArrow()

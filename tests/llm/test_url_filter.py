@@ -5,13 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from kerbside.llm.calibration import Calibration, sigmoid
 from kerbside.llm.queries import URL_RULES, url_verdicts
 from kerbside.llm.url_filter import UrlRule, judge_urls
-from kerbside.llm.url_model import fit_url_model, gram_counts, markov_model
+from kerbside.llm.url_model import HeldContexts, UrlModel, fit_url_model, gram_counts, gram_shares
+from kerbside.workspace import stored
+from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import in_any_order, stored_rows, table, with_clashing, words
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, rejected boolean"
@@ -26,9 +27,9 @@ def made_up_urls(seed, count):
         yield f"https://{name}-{topic}.test/{draw.randrange(999)}", is_spam
 
 
-def known_model(spark, max_grams):
-    counts = gram_counts(table(spark, [(url, True) for url in KNOWN], LABELLED), 3)
-    return markov_model(counts, 3, max_grams)
+def model_of(labelled, order, held_grams):
+    shares = stored(gram_shares(gram_counts(labelled, order)))
+    return UrlModel(shares, HeldContexts.of(shares, order, held_grams))
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -61,7 +62,8 @@ def test_a_tie_between_rules_blocks_and_a_model_of_one_class_allows(spark):
     assert verdicts == {(0, "block"), (1, "allow")}
 
 
-def test_likelihoods_equal_plain_witten_bell_smoothing(spark):
+@pytest.mark.parametrize("held_grams", [1_000, 25, 0])
+def test_scores_equal_plain_witten_bell_smoothing(spark, held_grams):
     def steps(url):
         symbols = ["edge"] * 3 + list(url.encode()) + ["edge"]
         for at in range(3, len(symbols)):
@@ -77,13 +79,29 @@ def test_likelihoods_equal_plain_witten_bell_smoothing(spark):
         return math.log(chance)
 
     urls = [*KNOWN, "ftp://ab.test/è"]
-    expected = [np.mean([log_chance(step) for step in steps(url)]) for url in urls]
-    assert known_model(spark, 1_000).mean_log_likelihood(pa.array(urls)) == pytest.approx(expected)
-    assert len(known_model(spark, 25).grams) == 25
+    expected = {url: np.mean(list(map(log_chance, steps(url)))) + math.log(257) for url in urls}
+    model = model_of(table(spark, [(url, True) for url in KNOWN], LABELLED), 3, held_grams)
+    scored = model.with_scores(table(spark, zip(urls), "url string"))
+    assert dict(scored.collect()) == pytest.approx(expected)
+    assert len(model.held.rejected.grams) <= held_grams
+    assert model.held.is_whole == (held_grams >= len(counts))
+
+
+def test_a_model_too_large_to_hold_gives_the_same_scores(spark):
+    labelled = table(spark, made_up_urls("training", 300), LABELLED)
+    urls = [url for seed in ("training", "unseen") for url, _ in made_up_urls(seed, 100)]
+    urls += [None, "", "é" * 50_000]
+    pages = table(spark, [*enumerate(urls), (0, urls[0]), (None, urls[1])], PAGES)
+    pages = with_clashing(pages, "score", "number", "row", "partial")
+    whole, part = (model_of(labelled, 6, held_grams) for held_grams in (100_000, 2_000))
+    assert whole.held.is_whole and not part.held.is_whole
+    assert 0 < len(part.held.accepted.grams) + len(part.held.rejected.grams) <= 2_000
+    assert_same_rows(rows(part.with_scores(pages)), rows(whole.with_scores(pages)))
+    assert part.with_scores(table(spark, [], PAGES)).collect() == []
 
 
 def test_held_out_urls_are_told_apart(spark):
-    model = fit_url_model(table(spark, made_up_urls("training", 2_000), LABELLED), max_grams=3_000)
+    model = fit_url_model(table(spark, made_up_urls("training", 2_000), LABELLED), held_grams=3_000)
     unseen = list(made_up_urls("unseen", 500))
     pages = table(spark, [(n, url) for n, (url, _) in enumerate(unseen)], PAGES)
     judged = judge_urls(pages, [], model).collect()
