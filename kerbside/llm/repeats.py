@@ -11,8 +11,8 @@ two exchanges between the shards and as many hash buckets follow:
    ``burrows_wheeler``), and answer with the spans that an earlier document holds too.
 
 Hashes only decide where bytes go; whether they repeat is decided on the bytes. A shard sends equal
-pieces once, and the windows of a crowded anchor are dealt out singly by their own hash, so common
-passages make no bucket or block large.
+pieces once, and the windows of a crowded anchor are dealt out singly by their own hash, so neither
+common passages nor texts that repeat themselves make a bucket or block large.
 """
 
 import math
@@ -32,11 +32,14 @@ from kerbside.llm.arrays import (
     flat_bytes,
     flat_values,
     list_sizes,
+    places_within,
     portions,
     run_bounds,
 )
 from kerbside.llm.burrows_wheeler import earliest_owners
+from kerbside.llm.rows import join_side, row_key
 from kerbside.shipping import ship_with_tasks
+from kerbside.workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -45,6 +48,8 @@ SHARD_BYTES = 8 << 20
 CROWD_BYTES = 512 << 10
 
 _MIN_SHARDS = 8
+# Counting a text as so many more bytes also bounds the rows in a shard.
+_ROW_BYTES = 32
 # Beyond so many shards, a task works through several, one at a time.
 _MAX_TASKS = 50_000
 _BLOCK_BYTES = 160 << 10
@@ -54,12 +59,16 @@ _PIECES_AT_ONCE = 1 << 18
 _PARCEL = "receiver int, sender int"
 _COUNTS = f"{_PARCEL}, tags array<int>, counts array<int>"
 _SHARED = f"{_PARCEL}, tags array<int>, crowded array<boolean>"
-_SPANS = f"{_PARCEL}, starts array<bigint>, ends array<bigint>"
-_PIECES = f"""{_PARCEL}, tags array<int>, places array<bigint>, owners array<bigint>,
-    records binary, starts array<bigint>, ends array<bigint>"""
+_SPANS = f"""{_PARCEL}, starts array<bigint>, ends array<bigint>,
+    twins array<bigint>, originals array<bigint>, windows array<bigint>"""
+_PIECES = f"{_SPANS}, tags array<int>, places array<bigint>, owners array<bigint>, records binary"
 _RESULT = """doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>,
     kept binary"""
 
+# A twin is a piece that equals an earlier one with the same id, its original. Only their places
+# and their number of windows travel, and the twin loses whatever the original loses.
+_TWIN_FIELDS = ("twins", "originals", "windows")
+
 
 def _parcels(sender: int, receivers: np.ndarray, **contents: np.ndarray) -> pa.Table:
     """One row per receiver, with its share of each of ``contents`` as a list."""
@@ -83,6 +92,17 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[apart[:-1]], ends[apart[1:]]
 
 
+def _spans_with_twins(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The spans that a shard was sent, and those of each original moved to each of its twins."""
+    starts, ends = flat_values(parcels["starts"]), flat_values(parcels["ends"])
+    twins, originals, windows = (flat_values(parcels[name]) for name in _TWIN_FIELDS)
+    order = np.argsort(starts)
+    first, stop = np.searchsorted(starts[order], [originals, originals + windows])
+    shared = order[np.repeat(first, stop - first) + places_within(stop - first)]
+    shift = np.repeat(twins - originals, stop - first)
+    return np.append(starts, starts[shared] + shift), np.append(ends, ends[shared] + shift)
+
+
 class _Shard:
     """A shard's texts end to end. They are sorted, so a place means the same in every pass."""
 
@@ -144,17 +164,20 @@ class _Steps:
         return pieces
 
     def send_pieces(self, number: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """A piece that equals one of an earlier document in the shard travels as a bare span."""
+        """Only the first of equal pieces is sent whole; the others are bare spans or twins."""
         shard = _Shard(rows)
         windows = shard.windows(self.length)
         pieces = self._shared_pieces(windows, parcels)
         owners = shard.owners_at(pieces.start)
-        is_copy = np.zeros(len(owners), bool)
+        original = np.zeros(len(owners), np.int64)
         for start in range(0, len(owners), _PIECES_AT_ONCE):
             part = slice(start, start + _PIECES_AT_ONCE)
             firsts, kinds = distinct_records(windows.records(pieces[part]))
-            is_copy[part] = owners[part] > owners[part][firsts][kinds]
-        copies, pieces = pieces[is_copy], pieces[~is_copy]
+            original[part] = start + firsts[kinds]
+        is_first, is_copy = original == np.arange(len(owners)), owners > owners[original]
+        twin = np.flatnonzero(~is_first & ~is_copy)
+        twins = pieces.start[twin], pieces.start[original[twin]], pieces.windows[twin]
+        copies, pieces = pieces[is_copy], pieces[is_first]
 
         pieces = pieces[np.argsort(self._addresses(pieces.anchor))]
         addresses = self._addresses(pieces.anchor)
@@ -173,8 +196,8 @@ class _Steps:
         sent = sent.append_column("records", pa.array(packed, pa.binary()))
         # Merging by last bytes leaves touching spans apart, as they may be in different texts.
         starts, lasts = _merged(copies.start, copies.start + copies.windows + self.length - 2)
-        shares = np.linspace(0, len(starts), len(cuts)).round().astype(np.int64)
-        for name, values in (("starts", starts), ("ends", lasts + 1)):
+        for name, values in (("starts", starts), ("ends", lasts + 1), *zip(_TWIN_FIELDS, twins)):
+            shares = np.linspace(0, len(values), len(cuts)).round().astype(np.int64)
             sent = sent.append_column(name, as_lists(values, shares))
         return sent
 
@@ -199,7 +222,12 @@ class _Steps:
             starts.append(places[block[piece]] + start)
             ends.append(places[block[piece]] + end)
         shards, starts, ends = map(np.concatenate, (shards, starts, ends))
-        return _parcels(number, shards, starts=starts, ends=ends)
+        twins = {name: flat_values(parcels[name]) for name in _TWIN_FIELDS}
+        answers = [
+            _parcels(number, shards, starts=starts, ends=ends),
+            _parcels(number, _senders(parcels, "twins"), **twins),
+        ]
+        return pa.concat_tables(answers, promote_options="default")
 
     def _repeated_spans(self, records: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
         """The piece, start and end of each run of windows that a smaller owner has as well."""
@@ -215,7 +243,7 @@ class _Steps:
 
     def cut_spans(self, _: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         shard = _Shard(rows)
-        starts, ends = flat_values(parcels["starts"]), flat_values(parcels["ends"])
+        starts, ends = _spans_with_twins(parcels)
         # Moving each text one place further on keeps the spans of neighbouring texts apart.
         row = shard.rows_at(starts)
         moved = shard.bounds + np.arange(len(shard.bounds))
@@ -245,6 +273,24 @@ def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(known)).to_numpy(zero_copy_only=False)
 
 
+def _in_shards(docs: DataFrame, count: int) -> DataFrame:
+    """Each row's ``shard``, ``doc_id`` and ``text``; the shard is the same in every pass.
+
+    Rows are dealt by their ids. Those that share an id are numbered and stored first, so that even
+    wholly equal rows are spread.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.lit(0).alias("serial"))
+    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        key = row_key(["doc_id"]).alias("key")
+        keyed, ids = texts.select("*", key), join_side(repeated.select(key))
+        serial = F.monotonically_increasing_id()
+        numbered = stored(keyed.join(ids, "key", "left_semi").withColumn("serial", serial))
+        texts = keyed.join(ids, "key", "left_anti").unionByName(numbered)
+    shard = F.pmod(F.xxhash64("doc_id", "serial"), F.lit(count)).cast("int")
+    return texts.select(shard.alias("shard"), "doc_id", "text")
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
@@ -267,11 +313,10 @@ def remove_repeats(
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    row_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
+    total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 1
     count = max(math.ceil(total_bytes / shard_bytes), _MIN_SHARDS)
-    steps = _Steps(min_length, count, crowd_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    texts = docs.select(shard.alias("shard"), F.col("doc_id").cast("bigint"), "text")
+    steps, texts = _Steps(min_length, count, crowd_bytes), _in_shards(docs, count)
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
         return rows.repartitionById(min(count, _MAX_TASKS), by).groupBy(by)

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,6 +80,30 @@ def test_texts_over_two_letters_are_full_of_overlapping_repeats(spark, length):
     assert_equals_brute_force(result, rows, length)
 
 
+@pytest.mark.parametrize("crowd_bytes", [300, 1 << 20])
+def test_a_refrain_goes_everywhere_in_a_text_but_only_as_far_as_it_is_old(spark, crowd_bytes):
+    refrain = prose("refrain", 40)
+    song = "".join(f"{refrain} {prose(verse, 12)}\n" for verse in range(30))
+    rows = [(1, refrain[60:130]), (2, song), (2, song), (3, refrain[:200]), (4, "ab" * 4_000)]
+    result = remove_repeats(documents(spark, rows), crowd_bytes=crowd_bytes)
+    assert_equals_brute_force(result, rows, 50)
+
+
+def test_a_text_that_repeats_itself_sends_each_window_once():
+    steps = repeats._Steps(50, buckets=1, crowd_bytes=300)
+    shard = pa.table({"doc_id": [1, 1, 2], "text": ["ab" * 20_000] * 3})
+    shared = steps.find_shared_anchors(0, steps.count_anchors(0, shard))
+    (places,) = steps.send_pieces(0, shard, shared)["places"].to_pylist()
+    assert sorted(places) == [0, 1]
+
+
+def test_equal_rows_are_spread_over_the_shards(spark):
+    rows = [(7, "same")] * 800 + [(None, "same")] * 800 + [(n, "same") for n in range(100, 900)]
+    shards = repeats._in_shards(documents(spark, rows), 12).groupBy("shard").count()
+    sizes = [size for _, size in shards.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 300
+
+
 def test_the_audit_equals_brute_force_and_shuffles_texts_once(spark, tiny_dir):
     found = brute_force(stored_rows(tiny_dir, "documents", "doc_id", "text"), 50)
     expected = [
