@@ -50,9 +50,13 @@ _MOST_DANGEROUS_FIRST = (
 )
 
 
+def _is_injured_cyclist() -> Column:
+    return is_pedal_cycle() & F.col("casualty_reference").isNotNull()
+
+
 def cyclist_rows(extract: DataFrame) -> DataFrame:
     """The rows of people who were hurt on a pedal cycle."""
-    return extract.where(is_pedal_cycle() & F.col("casualty_reference").isNotNull())
+    return extract.where(_is_injured_cyclist())
 
 
 def _cyclist_keys(extract: DataFrame) -> DataFrame:
@@ -89,6 +93,16 @@ def _contenders(candidates: DataFrame) -> DataFrame:
     return top_per_group(best_per_bar, COLLISION_KEY, _MOST_DANGEROUS_FIRST, 2).drop("place")
 
 
+def decisive_rows(extract: DataFrame) -> DataFrame:
+    """The injured cyclists' rows, and at most two others per collision.
+
+    Whatever rows are added later, these give the same pairs with them as all of ``extract`` would.
+    """
+    others = extract.where(~_is_injured_cyclist().eqNullSafe(True))
+    contenders = _contenders(_candidates(others.withColumn("row", F.struct("*")), ["row"]))
+    return cyclist_rows(extract).unionByName(contenders.select("row.*"))
+
+
 def _finalists(candidates: DataFrame) -> DataFrame:
     """Per collision, the best candidate and, if that bars a casualty, the best for that one."""
     collision = Window.partitionBy(*COLLISION_KEY).orderBy(*_MOST_DANGEROUS_FIRST)

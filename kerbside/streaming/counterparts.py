@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, COLLISION_KEY
-from kerbside.operators.counterparts import pair_with_counterpart
+from kerbside.operators.counterparts import decisive_rows, pair_with_counterpart
 from kerbside.operators.joins import with_key_in
 from kerbside.sources.versioned import VersionedTable
 from kerbside.workspace import checkpointed
@@ -55,17 +55,18 @@ def in_ranges_of(rows: DataFrame, column: str, most: int = MAX_RANGES) -> Column
 class CounterpartUpdater:
     """A ``foreachBatch`` function that pairs the collisions of each batch anew.
 
-    The rows seen so far are kept in the table ``history``, whose key is ``EXTRACT_COLUMNS``, rather
-    than as state per collision, so a pile-up of any size is handled by ordinary distributed joins.
-    That table sorts its rows by collision as it merges them, and a batch reads only the ranges that
-    it touches. Repeated rows do not change a pairing, so it is harmless if a batch runs twice.
+    A batch adds its cyclists and at most two other rows per collision to the table ``history``,
+    whose key is ``EXTRACT_COLUMNS``. There is no state per collision, so a pile-up of any size is
+    handled by ordinary distributed joins. The history sorts its rows by collision as it merges
+    them, and a batch reads only the ranges that it touches. Repeated rows do not change a pairing,
+    so it is harmless if a batch runs twice.
     """
 
     history: VersionedTable
     casualties: VersionedTable
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*EXTRACT_COLUMNS)
+        rows = checkpointed(decisive_rows(batch.select(*EXTRACT_COLUMNS)))
         self.history.upsert(rows)
         nearby = self.history.read_unmerged().where(in_ranges_of(rows, "accident_index"))
         affected = checkpointed(with_key_in(nearby, rows, COLLISION_KEY))

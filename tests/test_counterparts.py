@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbside.operators.collisions import multi_casualty_collisions, vehicle_count_mismatches
-from kerbside.operators.counterparts import candidate_listing, pair_with_counterpart
+from kerbside.operators.counterparts import candidate_listing, decisive_rows, pair_with_counterpart
 from kerbside.sources.tables import summary_table
 from tests.helpers import assert_same_rows, rows
 
@@ -84,3 +84,5 @@ def test_pairing_agrees_with_trying_every_pair(spark, records):
     extract = summary_table(spark, table * 2, SCHEMA)
     assert_same_rows(rows(candidate_listing(extract, lane_size=1)), pairs)
     assert_same_rows(rows(pair_with_counterpart(extract, [], hot_rows=9)), list(best.values()))
+    early, late = (decisive_rows(summary_table(spark, table[at::2], SCHEMA)) for at in (0, 1))
+    assert_same_rows(rows(pair_with_counterpart(early.union(late), [])), list(best.values()))

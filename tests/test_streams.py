@@ -89,6 +89,18 @@ def test_a_late_lorry_replaces_the_car_even_if_a_batch_runs_twice(spark, tmp_pat
     assert counterparts() == [(1, "1. HGV")]
 
 
+def test_the_history_of_a_pile_up_keeps_only_its_cyclists_and_finalists(spark, tmp_path):
+    schema = """accident_index string, vehicle_reference bigint, casualty_reference bigint,
+        number_of_vehicles int, vehicle_type string, casualty_severity string"""
+    kinds = ["Pedal cycle", *["Car"] * 500, "Goods vehicle"]
+    pile_up = [("a", n, n, len(kinds), kind, "Slight") for n, kind in enumerate(kinds, start=1)]
+    history = VersionedTable(spark, f"{tmp_path}/seen", EXTRACT_COLUMNS)
+    table = VersionedTable(spark, f"{tmp_path}/out", CASUALTY_KEY)
+    CounterpartUpdater(history, table)(summary_table(spark, pile_up, schema), 0)
+    assert rows(history.read().select("vehicle_reference")) == [(1,), (2,), (502,)]
+    assert rows(table.read().select("casualty_reference", "counterpart_reference")) == [(1, 502)]
+
+
 def test_one_very_late_row_does_not_make_a_batch_read_the_whole_history(spark, tmp_path):
     def keys(first: int, end: int):
         return spark.range(first, end).selectExpr("format_string('%06d', id) AS accident_index")
