@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.decontamination import contamination_report
+from kerbside.llm.hard_negatives import mine_hard_negatives
+from kerbside.llm.infilling import restored, with_infilling
+from kerbside.llm.main_text import with_main_text
 from kerbside.llm.mixing import Mix, cycled_weights, mix_report
 from kerbside.llm.near_duplicates import MinMaxHashing, near_duplicate_groups
 from kerbside.llm.quality import quality_report
@@ -29,7 +32,7 @@ TRAINING_MIX = Mix(cycled_weights((3, 1, 2)), budget_share=1.5, max_passes=2)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``documents``, ``pages``, ``benchmark`` or ``conversations``."""
+    """The table ``documents``, ``pages``, ``benchmark``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -130,3 +133,33 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix_report(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the example and of its undoing."""
+    examples = with_infilling(read_corpus_table(spark, data_dir, "documents"))
+    return examples.select("doc_id", "example.*").select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = with_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def triples_of(embeddings: DataFrame, anchor_step: int = 100) -> DataFrame:
+    """Hard negatives among all rows, for those whose id is a multiple of ``anchor_step``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_step == 0)
+
+
+def training_triples(spark: SparkSession, data_dir: str, anchor_step: int = 100) -> DataFrame:
+    """Anchors with their five best positives, and five hard negatives for each of those."""
+    return triples_of(read_corpus_table(spark, data_dir, "embeddings"), anchor_step)

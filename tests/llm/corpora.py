@@ -5,6 +5,7 @@ import re
 import string
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,14 @@ def in_any_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
 
+def sql_rows(sql: str, **tables: DataFrame) -> list[tuple]:
+    """What DuckDB makes of the named ``tables``."""
+    with duckdb.connect() as connection:
+        for name, df in tables.items():
+            connection.register(name, df.toArrow())
+        return in_any_order(connection.sql(sql).fetchall())
+
+
 def runs_python(df: DataFrame) -> bool:
     return bool(_PYTHON_NODES.search(df._jdf.queryExecution().executedPlan().toString()))
 
