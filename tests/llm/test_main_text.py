@@ -33,7 +33,8 @@ LAYOUTS = {
         <div class=sidebar><p>{CHATTER}</div>
         <div class=comment><div class=content>{CHATTER}</div></div></div>""",
     "no marks": f"""<div>{CHATTER}</div><div>{LINKS}</div><div>Hello</div><div>{ARTICLE}</div>
-        <div><h3>2 answers</h3><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div><div>Bye</div>""",
+        <div><h3>2 answers</h3><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div>
+        <div>Bye</div>""",
     "in parts": f"""<div class=k>{LINKS}</div><div class=x>{OPENING}</div>
         <div class=y>{CHATTER}</div><div class=x>{CLOSING}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Weather<tr><td>&copy; Somebody</table>",
