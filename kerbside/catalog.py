@@ -14,6 +14,7 @@ from kerbside.plans import (
     fatality_scoring,
     fatality_tuning,
     grievous_models,
+    level_odds,
     matrices,
     neighbours,
     preparation,
@@ -43,6 +44,7 @@ JOB_MODULES = (
     neighbours,
     severity_models,
     grievous_models,
+    level_odds,
     fatality_models,
     fatality_tuning,
     fatality_scoring,

@@ -1,6 +1,6 @@
-"""Feature vectors, which are arrays of doubles of one length."""
+"""Dense feature vectors, which are arrays of doubles of one length."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ def components(vector: str, names: Sequence[str]) -> list[Column]:
     return [F.col(vector)[at].alias(name) for at, name in enumerate(names)]
 
 
-def dot(vector: str, coefficients: Sequence[float]) -> Column:
-    """The dot product of a vector column with constants."""
-    return sum((F.col(vector)[at] * value for at, value in enumerate(coefficients)), F.lit(0.0))
+def dot(vector: Column, coefficients: Sequence[float]) -> Column:
+    """The dot product of a vector with constants."""
+    return sum((vector[at] * value for at, value in enumerate(coefficients)), F.lit(0.0))
 
 
 def interpolate(start: Column, end: Column, fraction: Column) -> Column:
@@ -35,10 +35,19 @@ def interpolate(start: Column, end: Column, fraction: Column) -> Column:
     return F.zip_with(start, end, lambda here, there: here + fraction * (there - here))
 
 
-def as_mllib_vector(vector: str) -> Column:
-    """The vector in MLlib's type. A null in it is an error, where MLlib would silently read 0."""
-    refusal = F.raise_error(_NOT_FINITE)
-    return array_to_vector(F.when(F.exists(vector, F.isnull), refusal).otherwise(F.col(vector)))
+def map_indicators(vector: Column, continuous: int, change: Callable[[Column], Column]) -> Column:
+    """The vector with ``change`` applied to all but its first ``continuous`` components."""
+    return F.transform(vector, lambda x, at: F.when(at < continuous, x).otherwise(change(x)))
+
+
+def without_gaps(vector: Column) -> Column:
+    """The vector itself. A null in it is an error, where MLlib would silently read 0."""
+    return F.when(F.exists(vector, F.isnull), F.raise_error(_NOT_FINITE)).otherwise(vector)
+
+
+def as_mllib_vector(vector: Column) -> Column:
+    """The vector in MLlib's type."""
+    return array_to_vector(without_gaps(vector))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

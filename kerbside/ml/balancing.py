@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from kerbside.domain import FATAL, SERIOUS, SEVERITIES, SLIGHT
+from kerbside.operators.neighbours import NeighbourSearch
+from kerbside.operators.oversampling import FIVE_NEAREST
 from kerbside.operators.sampling import (
     ClassSizes,
     ClassWeights,
@@ -48,10 +50,14 @@ def _even_weights(sizes: ClassSizes) -> ClassWeights:
 
 @dataclass(frozen=True)
 class Balancing:
-    """The class ``sizes`` to resample to, and the ``weights`` of rows once they are reached."""
+    """The class ``sizes`` to resample to, and the ``weights`` of rows once they are reached.
+
+    ``search`` finds the neighbours between which synthetic rows are made.
+    """
 
     sizes: Callable[[ClassSizes], ClassSizes] = dict
     weights: Callable[[ClassSizes], ClassWeights] = _even_weights
+    search: NeighbourSearch = FIVE_NEAREST
 
 
 UNBALANCED = Balancing()

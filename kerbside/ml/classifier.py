@@ -55,9 +55,8 @@ class Classifier(Fitter):
         points = as_points(dataset, preprocessor, problem.key).select(
             "id", F.col(problem.label).alias("label"), "features"
         )
-        training = TrainingSet.of(
-            checkpointed(points), problem.classes, len(preprocessor.columns), self.balancing
-        )
+        shape = (problem.classes, preprocessor.width, self.balancing, preprocessor.continuous)
+        training = TrainingSet.of(checkpointed(points), *shape)
         return ClassifierModel(problem.key, preprocessor, self.learner.train(training))
 
 

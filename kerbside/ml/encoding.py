@@ -1,27 +1,23 @@
 """Turning categories into numbers. Normalise missing values first."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.literals import constant
 from kerbside.functions.missing import null_count
 from kerbside.functions.names import canonical_name
 from kerbside.functions.numeric import shrunk_rate
+from kerbside.functions.sparse_vectors import NO_SLOT
 from kerbside.ml.stages import Fitter, Stage
 from kerbside.operators.lookups import LevelLookup, Probe, few_rows
 from kerbside.operators.profiling import level_counts, levels
 from kerbside.operators.ranking import positions
 from kerbside.workspace import checkpointed
 
-log = logging.getLogger(__name__)
-
-MAX_LEVELS = 2_000
-
 
 class Indicator(NamedTuple):
     """A ``column`` that is 1 where ``feature`` is exactly ``level``, else 0."""
@@ -46,18 +42,17 @@ class IndicatorColumns(Stage):
         )
 
 
-def indicators_of_levels(
-    df: DataFrame, features: Sequence[str], most: int = MAX_LEVELS
-) -> list[Indicator]:
-    """One indicator per level that occurs, or for the ``most`` commonest if there are more."""
-    commonest_first = level_counts(df, features).orderBy(F.desc("cases"), "feature", "level")
-    pairs = commonest_first.select("feature", "level").take(most + 1)
+def _indicator(feature: str, level: str, slot: int) -> Indicator:
+    return Indicator(f"{feature}__{canonical_name(level)}_{slot}", feature, level)
+
+
+def indicators_if_few(df: DataFrame, features: Sequence[str], most: int) -> list[Indicator] | None:
+    """One indicator per level, in the order of the vocabulary; None if there are over ``most``."""
+    pairs = level_counts(df, features).select("feature", "level").take(most + 1)
     if len(pairs) > most:
-        log.warning("only the %d commonest levels of %s get an indicator", most, list(features))
-    return [
-        Indicator(f"{feature}__{canonical_name(level)}_{slot}", feature, level)
-        for slot, (feature, level) in enumerate(sorted(pairs[:most]))
-    ]
+        return None
+    in_order = sorted(pairs, key=lambda pair: ("_".join(pair), pair[0]))
+    return [_indicator(*pair, slot) for slot, pair in enumerate(in_order)]
 
 
 def vocabulary(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -89,14 +84,27 @@ class SlotEncoderModel(Stage):
     slots: LevelLookup
     width: int
 
+    def with_level_slots(self, dataset: DataFrame) -> DataFrame:
+        """Add ``level_slots``: for each column in turn, its level's slot or else ``NO_SLOT``."""
+        probes = {f"_slot_{name}": Probe(name, F.col(name), NO_SLOT) for name in self.columns}
+        found = self.slots.attach(dataset, probes)
+        return found.withColumn("level_slots", F.array(*probes)).drop(*probes)
+
+    def vocabulary(self, spark: SparkSession) -> DataFrame:
+        """The ``slot`` of every ``feature`` and ``level``."""
+        return self.slots.as_table(spark).withColumnRenamed("value", "slot")
+
+    def indicators(self, spark: SparkSession) -> list[Indicator]:
+        """What each slot stands for. The list is as long as a linear model's coefficients."""
+        return [_indicator(*row) for row in self.vocabulary(spark).orderBy("slot").collect()]
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        probes = {f"_slot_{name}": Probe(name, F.col(name), -1) for name in self.columns}
         known = len(self.columns) - null_count(self.columns)
         return (
-            self.slots.attach(dataset, probes)
-            .withColumn("hot_slots", F.sort_array(F.array_remove(F.array(*probes), -1)))
+            self.with_level_slots(dataset)
+            .withColumn("hot_slots", F.sort_array(F.array_remove("level_slots", NO_SLOT)))
             .withColumn("unseen_count", known - F.size("hot_slots"))
-            .drop(*probes)
+            .drop("level_slots")
         )
 
 

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from kerbside.domain import ENGINE, QUANTITIES
+from kerbside.domain import ENGINE, FEATURE_CATEGORIES, QUANTITIES
 from kerbside.functions.flags import DAYPART_FLAGS, DEPRIVATION_FLAGS, HAZARD_FLAGS, RISK_FLAGS
-from kerbside.ml.encoding import MAX_LEVELS, Indicator
+from kerbside.ml.encoding import Indicator
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,8 @@ class FeatureSet:
         one_hot: categories that get an indicator for every training level.
         target_encoded: categories that are replaced by their shrunk rate of the label.
         impute: whether gaps are filled first; otherwise the rows must be complete.
-        max_levels: the most indicators for ``one_hot``. Beyond that the rarest levels, such as
-            typing errors, count as unseen ones and set no indicator.
+        dense_levels: up to this many levels of ``one_hot`` become columns of their own. With more,
+            vectors are sparse; either way, every level has its indicator.
     """
 
     quantities: tuple[str, ...] = ()
@@ -31,7 +31,11 @@ class FeatureSet:
     one_hot: tuple[str, ...] = ()
     target_encoded: tuple[str, ...] = ()
     impute: bool = False
-    max_levels: int = MAX_LEVELS
+    dense_levels: int = 256
+
+    def __post_init__(self):
+        if twice := sorted(set(self.one_hot) & set(self.target_encoded)):
+            raise ValueError(f"choose either one-hot or target encoding for {twice}")
 
     @property
     def categories(self) -> list[str]:
@@ -101,6 +105,12 @@ COMPLETE_SEVERITY_FEATURES = FeatureSet(
     ),
 )
 
+# Every level of every category, with the district and tens of thousands of home areas.
+ALL_LEVEL_FEATURES = FeatureSet(
+    one_hot=(*FEATURE_CATEGORIES, "district_code", "lsoa_of_casualty", "lsoa_of_driver"),
+    dense_levels=0,
+)
+
 # The levels that best tell serious-or-fatal injuries from slight ones.
 GRIEVOUS_FEATURES = FeatureSet(
     quantities=("age_of_casualty",),

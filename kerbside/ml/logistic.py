@@ -4,6 +4,7 @@ A model minimises half the sum of its squared coefficients plus ``c`` times the
 log losses. The intercept is not penalised, and features are not standardised.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.vectors import as_vectors, dot
+from kerbside.functions.sparse_vectors import form_of
+from kerbside.functions.vectors import as_vectors
 from kerbside.ml.newton import loss_derivatives, with_intercept
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import ConstantModel, Learner, TrainingSet, with_probabilities
@@ -31,7 +33,8 @@ class LogisticModel(Stage):
     intercept: float
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        chance = 1 / (1 + F.exp(-dot("features", self.coefficients) - self.intercept))
+        product = form_of(dataset).dot(F.col("features"), self.coefficients)
+        chance = 1 / (1 + F.exp(-product - self.intercept))
         score = F.col("score")
         return with_probabilities(dataset.withColumn("score", chance), F.array(1 - score, score))
 
@@ -53,6 +56,9 @@ class Logistic(Learner):
         return ConstantModel([None, None])
 
     def _train(self, training: TrainingSet) -> LogisticModel:
+        if not training.width:
+            other, positive = (training.sizes[label] * training.weights[label] for label in (0, 1))
+            return LogisticModel([], math.log(positive / other))
         fitted = LogisticRegression(
             regParam=1 / (self.c * training.total_weight),
             standardization=False,

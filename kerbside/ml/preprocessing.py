@@ -4,14 +4,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
 from kerbside.functions.draws import SEED
 from kerbside.functions.numeric import LOG_OFFSET, log_feature
+from kerbside.functions.sparse_vectors import sparse_vector
 from kerbside.functions.vectors import vector_of
-from kerbside.ml.encoding import IndicatorColumns, TargetEncoder, indicators_of_levels
+from kerbside.ml.encoding import (
+    Indicator,
+    IndicatorColumns,
+    SlotEncoder,
+    SlotEncoderModel,
+    TargetEncoder,
+    indicators_if_few,
+)
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.imputation import CategoryImputer, MedianImputer
 from kerbside.ml.scaling import RangeScaler
@@ -36,18 +44,14 @@ class Preprocessor(Fitter):
     def _fit(self, dataset: DataFrame) -> "PreprocessorModel":
         features = self.features
         steps = [self._fit_draws, self._fit_quantities, self._fit_indicators, self._fit_encodings]
-        draws, quantities, indicators, encodings = run_together(
+        draws, quantities, (indicators, slots), encodings = run_together(
             dataset.sparkSession, lambda fit: fit(dataset), steps
         )
-        columns = [
-            *features.quantities,
-            *(f"log_{name}" for name in features.logged),
-            *features.flags,
-            *(indicator.column for indicator in indicators),
-            *features.target_encoded,
-        ]
+        logarithms = [f"log_{name}" for name in features.logged]
+        continuous = [*features.quantities, *logarithms, *features.target_encoded]
+        columns = [*continuous, *features.flags, *(indicator.column for indicator in indicators)]
         stages = [*draws, *quantities, IndicatorColumns(indicators), *encodings]
-        return PreprocessorModel(stages, features.logged, columns)
+        return PreprocessorModel(stages, features.logged, columns, len(continuous), slots)
 
     def _fit_draws(self, df: DataFrame) -> list[Stage]:
         if not (self.features.impute and self.features.categories):
@@ -65,10 +69,15 @@ class Preprocessor(Fitter):
         medians = MedianImputer({name: usable.get(name) for name in quantities}).fit(df)
         return [medians, RangeScaler(quantities).fit(medians.with_cycle_engines(df))]
 
-    def _fit_indicators(self, df: DataFrame) -> list:
-        one_hot, most = self.features.one_hot, self.features.max_levels
-        whole = indicators_of_levels(df, one_hot, most) if one_hot else []
-        return [*self.features.indicators, *whole]
+    def _fit_indicators(self, df: DataFrame) -> tuple[list[Indicator], SlotEncoderModel | None]:
+        """The indicators that become columns, and the encoder of the levels if they are many."""
+        one_hot, most = self.features.one_hot, self.features.dense_levels
+        picked = list(self.features.indicators)
+        if not one_hot:
+            return picked, None
+        if most and (few := indicators_if_few(df, one_hot, most)) is not None:
+            return picked + few, None
+        return picked, SlotEncoder(one_hot).fit(df)
 
     def _fit_encodings(self, df: DataFrame) -> list[Stage]:
         if not self.features.target_encoded:
@@ -80,24 +89,43 @@ class Preprocessor(Fitter):
 
 @dataclass(eq=False)
 class PreprocessorModel(Stage):
-    """Makes the feature ``columns``. Categories are filled first, so they choose median groups."""
+    """Makes the feature ``columns``. Categories are filled first, so they choose median groups.
+
+    All but the first ``continuous`` columns are 0 or 1. Levels that are too many to be columns have
+    ``slots``, and follow the columns in a sparse vector.
+    """
 
     stages: Sequence[Stage]
     logged: Sequence[str]
     columns: Sequence[str]
+    continuous: int | None = None
+    slots: SlotEncoderModel | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for stage in self.stages:
             dataset = stage.transform(dataset)
+        if self.slots:
+            dataset = self.slots.with_level_slots(dataset)
         logarithms = {f"log_{name}": log_feature(F.col(name)) for name in self.logged}
         return dataset.withColumns(logarithms)
 
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.columns) + (self.slots.width if self.slots else 0)
+
+    def feature_names(self, spark: SparkSession) -> list[str]:
+        """The name of each feature of the vector."""
+        indicators = self.slots.indicators(spark) if self.slots else []
+        return [*self.columns, *(indicator.column for indicator in indicators)]
+
     def vector(self) -> Column:
-        """The feature columns of transformed rows as one vector.
+        """The features of transformed rows as one vector.
 
         A value below the training range has no logarithm and takes that of the range's start.
         """
         floors = {f"log_{name}": F.lit(math.log(LOG_OFFSET)) for name in self.logged}
-        return vector_of(
+        dense = vector_of(
             [F.coalesce(name, floors[name]) if name in floors else name for name in self.columns]
         )
+        return sparse_vector(dense, F.col("level_slots"), self.slots.width) if self.slots else dense

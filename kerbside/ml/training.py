@@ -3,15 +3,16 @@
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import MAX_CONCURRENT_JOBS
 from kerbside.functions.literals import constant
-from kerbside.functions.vectors import as_mllib_vector
+from kerbside.functions.sparse_vectors import SPARSE, form_of
 from kerbside.ml.balancing import UNBALANCED, Balancing
 from kerbside.ml.stages import Stage
 from kerbside.operators.oversampling import reachable_sizes, resample
@@ -22,9 +23,14 @@ MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 200_000
 MAX_SMALL_TASKS = 32
 
+# Trees hold a bin number for every feature of every row, even where the vectors are sparse.
+MAX_BINS_PER_TASK = 20_000_000
+
 # A learner that makes hundreds of cheap passes needs larger tasks to be worth their scheduling.
 ROWS_PER_CHEAP_TASK = 50_000
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -38,6 +44,7 @@ class TrainingSet:
         real_sizes: each class's cases before resampling.
         sizes: each class's cases after resampling.
         weights: the weight of one case of each class.
+        continuous: how many leading features can take any value; real rows have 0 or 1 in the rest.
     """
 
     cases: DataFrame
@@ -47,12 +54,18 @@ class TrainingSet:
     real_sizes: ClassSizes
     sizes: ClassSizes
     weights: ClassWeights
-    _layouts: dict = field(default_factory=dict, init=False, repr=False)
-    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
+    continuous: int
+    _results: dict = field(default_factory=dict, init=False, repr=False)
+    _locks: dict = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(
-        cls, points: DataFrame, classes: int, width: int, balancing: Balancing = UNBALANCED
+        cls,
+        points: DataFrame,
+        classes: int,
+        width: int,
+        balancing: Balancing = UNBALANCED,
+        continuous: int | None = None,
     ) -> "TrainingSet":
         """Resample and weight ``points``, which have an ``id``, a ``label`` and ``features``."""
         real_sizes = class_sizes(points, "label")
@@ -60,10 +73,16 @@ class TrainingSet:
         if sizes != real_sizes:
             is_real = F.col("draw_no").isNull()
             row_id = F.when(is_real, F.col("base_id")).otherwise(F.xxhash64("label", "draw_no"))
-            points = resample(points, real_sizes, sizes).withColumn("id", row_id)
+            points = resample(points, real_sizes, sizes, balancing.search).withColumn("id", row_id)
         weights = balancing.weights(sizes)
         rows = points.select("id", "label", "features", per_class("label", weights).alias("weight"))
-        return cls(rows, sum(sizes.values()), classes, width, real_sizes, sizes, weights)
+        count, continuous = sum(sizes.values()), width if continuous is None else continuous
+        return cls(rows, count, classes, width, real_sizes, sizes, weights, continuous)
+
+    @property
+    def is_sparse(self) -> bool:
+        """Whether the ``features`` are sparse vectors."""
+        return form_of(self.cases) is SPARSE
 
     @property
     def total_weight(self) -> float:
@@ -88,7 +107,9 @@ class TrainingSet:
     @property
     def rows(self) -> DataFrame:
         """All cases, laid out for training."""
-        return self._once("all", lambda: _laid_out(self.cases, self.row_count, MIN_ROWS_PER_TASK))
+        by_memory = math.ceil(self.row_count * self.width / MAX_BINS_PER_TASK)
+        tasks = max(_task_count(self.row_count, MIN_ROWS_PER_TASK), by_memory)
+        return self.once("all", lambda: _laid_out(self.cases, tasks))
 
     @property
     def distinct_rows(self) -> DataFrame:
@@ -102,16 +123,16 @@ class TrainingSet:
                 F.min("id").alias("id"), (F.count("*") * F.max("weight")).alias("weight")
             )
             count = merged.count() if self.row_count > ROWS_PER_CHEAP_TASK else self.row_count
-            return _laid_out(merged, count, ROWS_PER_CHEAP_TASK)
+            return _laid_out(merged, _task_count(count, ROWS_PER_CHEAP_TASK))
 
-        return self._once("distinct", lay_out)
+        return self.once("distinct", lay_out)
 
-    def _once(self, name: str, lay_out: Callable[[], DataFrame]) -> DataFrame:
-        """A layout is made when a learner first asks for it, and is shared by all later fits."""
-        with self._lock:
-            if name not in self._layouts:
-                self._layouts[name] = lay_out()
-            return self._layouts[name]
+    def once(self, name: Hashable, compute: Callable[[], Result]) -> Result:
+        """What ``compute`` gave the first fit that asked for ``name``; all later fits share it."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]
 
     def for_mllib(self, rows: DataFrame, width: int | None = None) -> DataFrame:
         """``rows`` with the metadata that saves MLlib from scanning for classes and width."""
@@ -119,21 +140,25 @@ class TrainingSet:
         features = {"ml_attr": {"num_attrs": width or self.width}}
         return rows.select(
             F.col("label").cast("double").alias("label", metadata=classes),
-            as_mllib_vector("features").alias("features", metadata=features),
+            form_of(rows).as_mllib_vector(F.col("features")).alias("features", metadata=features),
             "weight",
         )
 
 
-def _laid_out(rows: DataFrame, count: int, least_rows: int) -> DataFrame:
+def _task_count(rows: int, least_rows: int) -> int:
+    """It follows from the data alone, so a model does not depend on the size of the cluster."""
+    small_tasks = min(MAX_SMALL_TASKS, math.ceil(rows / least_rows))
+    return max(1, small_tasks, math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
+def _laid_out(rows: DataFrame, tasks: int) -> DataFrame:
     """``rows`` in fixed partitions and a fixed order, on which MLlib's own random draws depend.
 
-    The number of partitions follows from the row ``count`` alone, so a model does not depend on
-    the size of the cluster. Rows with like indicators are put side by side: they take like paths
-    through a tree, which keeps the tree's statistics in the processor's cache.
+    Rows with like indicators are put side by side: they take like paths through a tree, which
+    keeps the tree's statistics in the processor's cache.
     """
-    small_tasks = min(MAX_SMALL_TASKS, math.ceil(count / least_rows))
-    dealt = rows.repartition(max(1, small_tasks, math.ceil(count / MAX_ROWS_PER_TASK)), "id")
-    return checkpointed(dealt.sortWithinPartitions(F.reverse("features"), "id"))
+    pattern = form_of(rows).pattern(F.col("features"))
+    return checkpointed(rows.repartition(tasks, "id").sortWithinPartitions(pattern, "id"))
 
 
 def with_probabilities(df: DataFrame, probabilities: Column) -> DataFrame:

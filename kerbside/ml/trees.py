@@ -13,9 +13,10 @@ from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbside.functions.draws import SEED
-from kerbside.functions.vectors import as_mllib_vector
+from kerbside.functions.sparse_vectors import form_of
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet, with_probabilities
 
@@ -58,7 +59,8 @@ class TreeModel(Stage):
         return cls(ensemble.setRawPredictionCol("").setPredictionCol(""))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.ensemble.transform(dataset.withColumn("_vector", as_mllib_vector("features")))
+        vector = form_of(dataset).as_mllib_vector(F.col("features"))
+        scored = self.ensemble.transform(dataset.withColumn("_vector", vector))
         return with_probabilities(scored, vector_to_array("_chances")).drop("_vector", "_chances")
 
 

@@ -5,7 +5,7 @@ depend on a learner's settings, so each fold is prepared once and serves all tri
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -67,14 +67,20 @@ class Fold:
                 *problem.key, "split", "id", F.col(problem.label).alias("label"), "features"
             )
         )
-        width = len(preprocessor.columns)
-        training = TrainingSet.of(points.where(is_training), problem.classes, width, balancing)
+        return cls._balanced(preprocessor, points, problem.classes, balancing)
+
+    @classmethod
+    def _balanced(
+        cls, preprocessor: PreprocessorModel, points: DataFrame, classes: int, balancing: Balancing
+    ) -> "Fold":
+        real, width = points.where(F.col("split") == "train"), preprocessor.width
+        training = TrainingSet.of(real, classes, width, balancing, preprocessor.continuous)
         return cls(preprocessor, points, training)
 
     @property
     def feature_names(self) -> Sequence[str]:
         """The name of each element of ``features``."""
-        return self.preprocessor.columns
+        return self.preprocessor.feature_names(self.spark)
 
     @property
     def spark(self) -> SparkSession:
@@ -83,9 +89,7 @@ class Fold:
 
     def rebalanced(self, balancing: Balancing) -> "Fold":
         """The same fold and preprocessing under another balancing."""
-        classes, width = self.training.classes, self.training.width
-        training = TrainingSet.of(self.split("train"), classes, width, balancing)
-        return replace(self, training=training)
+        return self._balanced(self.preprocessor, self.points, self.training.classes, balancing)
 
     def split(self, *names: str) -> DataFrame:
         """The points of the named splits."""
@@ -156,7 +160,7 @@ def cross_validate(
     is_path = len(learners) > 1 and all(isinstance(learner, Logistic) for learner in learners)
     tasks = []
     for number, fold in enumerate(folds):
-        if is_path and len(fold.training.sizes) == 2:
+        if is_path and len(fold.training.sizes) == 2 and not fold.training.is_sparse:
             tasks.append((number, partial(_path_counts, fold, learners, splits)))
         else:
             for trial, learner in enumerate(learners):

@@ -1,8 +1,4 @@
-"""The NumPy side of the neighbour search: cutting space into boxes, and searching one block.
-
-Distances are Minkowski distances of a given ``power``. A *cost* is a distance raised to that
-power, which orders the same way and saves taking roots.
-"""
+"""The NumPy side of the neighbour search: cutting space into boxes, and searching one block."""
 
 from collections.abc import Iterator, Sequence
 from itertools import chain
@@ -11,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from kerbside.functions.vectors import as_matrix
+from kerbside.operators.distances import Minkowski
 from kerbside.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,16 +25,17 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 class KdTree:
     """A split of all space into numbered leaves, each with the box around the points it holds."""
 
-    def __init__(self, points: np.ndarray, most: int, least: int):
+    def __init__(self, points: np.ndarray, most: int, least: int, metric: Minkowski):
         """Split until a leaf has at ``most`` that many points, keeping at ``least`` in each."""
+        self.metric = metric
         self._splits: dict[int, tuple[int, float, int]] = {}
         self._leaves: dict[int, int] = {}
         lows, highs = [], []
         pending = [(0, points)]
         while pending:
             node, inside = pending.pop()
-            split = _widest_split(inside, least) if len(inside) > max(most, 2 * least) else None
-            if split is None:
+            split = len(inside) > max(most, 2 * least) and _widest_split(inside, least, metric)
+            if not split:
                 self._leaves[node] = len(self._leaves)
                 lows.append(inside.min(axis=0))
                 highs.append(inside.max(axis=0))
@@ -77,7 +75,7 @@ class KdTree:
         return leaves
 
     def other_leaves(
-        self, points: np.ndarray, budgets: np.ndarray, power: float
+        self, points: np.ndarray, budgets: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the points from other leaves that reach its box within their cost budget.
 
@@ -87,9 +85,7 @@ class KdTree:
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            some = points[rows]
-            gaps = np.abs(some - some.clip(*self._boxes[node]))
-            rows = rows[(gaps**power).sum(axis=1) <= budgets[rows]]
+            rows = rows[self.metric.box_costs(points[rows], *self._boxes[node]) <= budgets[rows]]
             if node in self._leaves:
                 rows = rows[home[rows] != self._leaves[node]]
                 if len(rows):
@@ -99,11 +95,11 @@ class KdTree:
                 pending += [(child, rows), (child + 1, rows)]
 
 
-def _widest_split(points: np.ndarray, least: int) -> tuple[int, float] | None:
+def _widest_split(points: np.ndarray, least: int, metric: Minkowski) -> tuple[int, float] | None:
     """The axis of most variance and a cut that leaves ``least`` points on both sides, if any."""
     low, high = np.sort(points, axis=0)[[least - 1, -least]]
     trimmed = points.clip(low, high)
-    axis = int(np.where(low < high, trimmed.var(axis=0), -1).argmax())
+    axis = int(np.where(low < high, metric.spreads(trimmed, 4 * least), -1).argmax())
     if low[axis] == high[axis]:
         return None
     mean = trimmed[:, axis].mean()
@@ -114,25 +110,16 @@ def _budgets(radii: np.ndarray, power: float) -> np.ndarray:
     return (radii + _TIE) ** power
 
 
-def _costs(queries: np.ndarray, targets: np.ndarray, power: float) -> np.ndarray:
-    """Every query's cost to every target. Axes on which all targets agree are summed only once."""
-    varies = (targets != targets[0]).any(axis=0)
-    shared = (np.abs(queries[:, ~varies] - targets[0, ~varies]) ** power).sum(axis=1)
-    costs = np.repeat(shared[:, None], len(targets), axis=1)
-    for axis in np.flatnonzero(varies):
-        costs += np.abs(queries[:, axis, None] - targets[:, axis]) ** power
-    return costs
-
-
 def _as_lists(owners: np.ndarray, values: pa.Array, lists: int) -> pa.ListArray:
     """``values`` grouped by their ``owners``, which are sorted list numbers."""
     offsets = np.searchsorted(owners, np.arange(lists + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
 
 
-def cells_in_reach(tree: KdTree, vectors: pa.Array, radii: pa.Array, power: float) -> pa.Array:
+def cells_in_reach(tree: KdTree, vectors: pa.Array, radii: pa.Array) -> pa.Array:
     """For each vector, the leaves besides its own that may hold a point within its radius."""
-    visits = list(tree.other_leaves(as_matrix(vectors), _budgets(radii.to_numpy(), power), power))
+    budgets = _budgets(radii.to_numpy(), tree.metric.power)
+    visits = list(tree.other_leaves(as_matrix(vectors), budgets))
     rows = np.concatenate([np.arange(0), *(rows for _, rows in visits)])
     leaves = np.repeat([leaf for leaf, _ in visits], [len(rows) for _, rows in visits])
     order = np.argsort(rows, kind="stable")
@@ -149,27 +136,27 @@ def _shortlist(pairs: Sequence[Pairs], ids: np.ndarray, count: int) -> Pairs:
 
 
 def _close_pairs(
-    queries: np.ndarray, radii: np.ndarray, targets: np.ndarray, count: int, power: float
+    queries: np.ndarray, radii: np.ndarray, targets: np.ndarray, count: int, metric: Minkowski
 ) -> Iterator[Pairs]:
     """Leaf by leaf, the pairs that are among a query's ``count`` nearest so far, ties included."""
-    tree = KdTree(targets, _LEAF_SIZE, count)
+    tree, power = KdTree(targets, _LEAF_SIZE, count, metric), metric.power
     members = dict(tree.homes(targets))
     lowest = np.full((len(queries), count), np.inf)
     budgets = _budgets(radii, power)
-    for leaf, rows in chain(tree.homes(queries), tree.other_leaves(queries, budgets, power)):
-        costs = _costs(queries[rows], targets[members[leaf]], power)
+    for leaf, rows in chain(tree.homes(queries), tree.other_leaves(queries, budgets)):
+        costs = metric.costs(queries[rows], targets[members[leaf]])
         lowest[rows] = np.partition(np.hstack([lowest[rows], costs]), count - 1)[:, :count]
         budgets[rows] = np.minimum(budgets[rows], _budgets(lowest[rows, -1] ** (1 / power), power))
         near, member = np.nonzero(costs <= budgets[rows, None])
         yield rows[near], members[leaf][member], costs[near, member] ** (1 / power)
 
 
-def search_block(queries: pa.Table, targets: pa.Table, count: int, power: float) -> pa.Table:
+def search_block(queries: pa.Table, targets: pa.Table, count: int, metric: Minkowski) -> pa.Table:
     """Each query's ``features`` with its nearest ``neighbours`` among ``targets`` in ``radius``."""
     here, there = as_matrix(queries["features"]), as_matrix(targets["features"])
     ids = targets["id"].to_numpy()
     pairs, waiting = [], 0
-    for more in _close_pairs(here, queries["radius"].to_numpy(), there, count, power):
+    for more in _close_pairs(here, queries["radius"].to_numpy(), there, count, metric):
         pairs.append(more)
         waiting += len(more[0])
         if waiting > _MAX_WAITING_PAIRS:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.literals import text_map
@@ -96,6 +96,12 @@ class LevelLookup:
         """The number of levels of all features together."""
         return len(self.entries) + (0 if self.table is None else self.table.count())
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Every ``feature``, ``level`` and ``value``, wherever it is held."""
+        schema = f"feature string, level string, value {self.value_type}"
+        listed = spark.createDataFrame(self.entries, schema)
+        return listed if self.table is None else listed.unionByName(self.table)
+
     def _levels(self, feature: str) -> dict:
         return {level: value for owner, level, value in self.entries if owner == feature}
 

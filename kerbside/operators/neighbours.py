@@ -6,7 +6,8 @@
 3. Every vector is searched for in its own cell, which bounds how far its neighbours can be.
 4. It then visits just those other cells whose bounding box lies within that bound.
 
-A task holds one block at a time: a bounded share of a cell's targets and of its visitors.
+A task holds one block at a time: a bounded share of a cell's targets and of its visitors. Sparse
+vectors are searched as level codes, with one axis per category rather than per level.
 """
 
 import math
@@ -21,7 +22,9 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.draws import random_fraction
 from kerbside.functions.literals import constant
+from kerbside.functions.sparse_vectors import SPARSE, form_of, level_codes
 from kerbside.functions.vectors import as_matrix
+from kerbside.operators.distances import Minkowski
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.kdtree import KdTree, cells_in_reach, search_block
 from kerbside.operators.ranking import top_per_group
@@ -71,20 +74,22 @@ class NeighbourSearch:
         of the ``distance`` and the target's other columns. Distances that agree to nine decimals
         are ordered by ``id``.
         """
+        codes, metric = F.col("features"), Minkowski(self.power)
+        if form_of(targets) is SPARSE:
+            (categories,) = targets.agg(F.min(F.size("features.slots"))).first()
+            codes, metric = level_codes(codes), Minkowski(self.power, categories or 0)
         others = [name for name in targets.columns if name not in ("id", "features")]
         # Sorting on a hash first spares nearly all comparisons of whole vectors.
-        hashed = targets.withColumn("_hash", F.xxhash64("features"))
+        hashed = targets.withColumn("features", codes).withColumn("_hash", F.xxhash64("features"))
         eligible = top_per_group(hashed, ["_hash", "features"], ["id"], self.count)
-        cells = self._cut_into_cells(checkpointed(eligible.select("id", *others, "features")))
-        at_home = queries.select("features").distinct()
-        at_home = at_home.withColumns({"cell": _home_cell(cells.tree), "radius": F.lit(math.inf)})
-        found = self._search(at_home, cells)
-        if max(cells.sizes) > self.block_size:
-            found = self._merge(found)
-        if cells.tree is not None:
-            found = checkpointed(found)
-            found = self._merge(found.union(self._search(self._further(found, cells.tree), cells)))
-        return splittable_join(queries, found, ["features"])
+        found = self._nearest_to(
+            queries.select(codes.alias("features")).distinct(),
+            checkpointed(eligible.select("id", *others, "features")),
+            metric,
+        )
+        lists = found.withColumnRenamed("features", "_codes")
+        coded = queries.withColumn("_codes", codes)
+        return splittable_join(coded, lists, ["_codes"]).drop("_codes")
 
     def nearest_others(self, points: DataFrame, payload: Sequence[Column] = ()) -> DataFrame:
         """Add to ``points`` their ``neighbours`` among the other points, with any ``payload``."""
@@ -93,7 +98,20 @@ class NeighbourSearch:
         others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
         return found.withColumn("neighbours", F.slice(others, 1, self.count))
 
-    def _cut_into_cells(self, targets: DataFrame) -> _Cells:
+    def _nearest_to(self, vectors: DataFrame, targets: DataFrame, metric: Minkowski) -> DataFrame:
+        """The ``neighbours`` of each of the distinct ``vectors``."""
+        cells = self._cut_into_cells(targets, metric)
+        at_home = vectors.withColumns({"cell": _home_cell(cells.tree), "radius": F.lit(math.inf)})
+        found = self._search(at_home, cells, metric)
+        if max(cells.sizes) > self.block_size:
+            found = self._merge(found)
+        if cells.tree is None:
+            return found
+        found = checkpointed(found)
+        elsewhere = self._search(self._further(found, cells.tree), cells, metric)
+        return self._merge(found.union(elsewhere))
+
+    def _cut_into_cells(self, targets: DataFrame, metric: Minkowski) -> _Cells:
         """Place every target in a cell. The capped sample also caps the number of boxes."""
         rows, width = targets.agg(F.count("*"), F.max(F.size("features"))).first()
         if rows <= self.cell_size:
@@ -102,7 +120,7 @@ class NeighbourSearch:
         share = min(1.0, SAMPLE_PER_CELL / self.cell_size, most_rows / rows)
         sample = targets.where(random_fraction(["id", "features"], "cells") < share)
         points = as_matrix(sample.select("features").toArrow()["features"])
-        tree = KdTree(points, min(SAMPLE_PER_CELL, self.cell_size), self.count)
+        tree = KdTree(points, min(SAMPLE_PER_CELL, self.cell_size), self.count, metric)
         placed = checkpointed(targets.withColumn("cell", _home_cell(tree)))
         axes = [F.col("features")[axis] for axis in range(width)]
         boxes = (
@@ -120,17 +138,16 @@ class NeighbourSearch:
 
     def _further(self, found: DataFrame, tree: KdTree) -> DataFrame:
         """The visits to other cells that could still improve on what was ``found`` at home."""
-        power = self.power
 
         @F.arrow_udf("array<int>")
         def in_reach(features: pa.Array, radius: pa.Array) -> pa.Array:
-            return cells_in_reach(tree, features, radius, power)
+            return cells_in_reach(tree, features, radius)
 
         farthest = F.get("neighbours", self.count - 1)["distance"] / (1 + self.slack)
         bounded = found.select("features", F.coalesce(farthest, F.lit(math.inf)).alias("radius"))
         return bounded.withColumn("cell", F.explode(in_reach("features", "radius")))
 
-    def _search(self, visits: DataFrame, cells: _Cells) -> DataFrame:
+    def _search(self, visits: DataFrame, cells: _Cells, metric: Minkowski) -> DataFrame:
         """The nearest targets for every visit to a cell, in one row per shard of that cell.
 
         A crowded cell's targets are dealt into shards and its visitors into lanes; a block is one
@@ -153,19 +170,19 @@ class NeighbourSearch:
 
         asking = in_blocks(visits, _every_part(shards), _one_part("features", lanes))
         asked = in_blocks(cells.targets, _one_part("id", shards), _every_part(lanes))
-        schema = _result_schema(cells.targets.drop("cell", "features"))
-        count, power, nothing = self.count, self.power, to_arrow_schema(schema).empty_table()
+        schema = result_schema(cells.targets.drop("cell", "features"))
+        count, nothing = self.count, to_arrow_schema(schema).empty_table()
 
         def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
             if not len(queries) or not len(targets):
                 return nothing
-            return search_block(queries, targets.drop_columns(list(_BLOCK)), count, power)
+            return search_block(queries, targets.drop_columns(list(_BLOCK)), count, metric)
 
         return asking.cogroup(asked).applyInArrow(search, schema).where(F.size("neighbours") > 0)
 
     def _merge(self, found: DataFrame) -> DataFrame:
         """One list per vector, from at most one short list per block."""
-        candidates = F.sort_array(F.flatten(F.collect_list("neighbours")))
+        candidates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
         return found.groupBy("features").agg(F.slice(candidates, 1, self.count).alias("neighbours"))
 
 
@@ -193,7 +210,8 @@ def _every_part(parts: Sequence[int]) -> Column:
     return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
 
 
-def _result_schema(described: DataFrame) -> StructType:
+def result_schema(described: DataFrame) -> StructType:
+    """The vectors with their neighbours, each of which has the columns of ``described``."""
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in described.dtypes)
     return StructType.fromDDL(
         "features array<double>, "

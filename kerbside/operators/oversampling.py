@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
 from kerbside.functions.draws import SEED, random_fraction, random_index
-from kerbside.functions.vectors import interpolate
+from kerbside.functions.sparse_vectors import form_of
 from kerbside.operators.columns import union_by_name
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.neighbours import NeighbourSearch
@@ -66,7 +66,7 @@ def _synthesise(
     members: DataFrame, size: int, needed: int, search: NeighbourSearch, purpose: str, seed: int
 ) -> DataFrame:
     """``needed`` synthetic rows for one class. Each picks its base by position, with a join."""
-    spark = members.sparkSession
+    spark, interpolate = members.sparkSession, form_of(members).interpolate
     numbered = positions(members, [], ["id"])
     bases = search.nearest_others(numbered, [F.col("features").alias("point")])
     draw = ["draw_no"]

@@ -5,11 +5,12 @@ These statements compare all pairs, so they are for checking the search on small
 
 from kerbside.domain import QUANTITIES
 from kerbside.plans.inputs_sql import LABELLED_CASES, each, scaled
+from kerbside.plans.neighbours import AREAS, WIDE_CATEGORIES
 
 
 def _points(range_among: str) -> str:
     return f"""
-    SELECT case_id, accident_year, casualty_severity,
+    SELECT case_id, accident_year, casualty_severity, {each("@", [*WIDE_CATEGORIES, *AREAS])},
         (casualty_severity <> 'Slight')::INT AS grievous,
         {each(scaled("@", range_among) + " AS @", QUANTITIES)},
         coalesce(urban_or_rural_area = 'Rural', false)::DOUBLE AS rural
@@ -18,18 +19,32 @@ def _points(range_among: str) -> str:
 
 POINTS = _points("true")
 
-_DISTANCE = f"sqrt({each('pow(here.@ - there.@, 2)', [*QUANTITIES, 'rural'], ' + ')})"
-_NEAREST_FIRST = f"round({_DISTANCE}, 9), there.case_id"
-_PLACE = f"row_number() OVER (PARTITION BY here.case_id ORDER BY {_NEAREST_FIRST})"
-
-MINORITY_NEIGHBOURS = f"""
-WITH points AS MATERIALIZED ({POINTS})
-SELECT here.case_id, {_PLACE}::INT AS place, casualty_severity, there.case_id AS neighbour_id,
-    {_DISTANCE} AS distance
-FROM points here JOIN points there USING (casualty_severity)
-WHERE here.grievous = 1 AND here.case_id <> there.case_id
-QUALIFY place <= 5
-"""
+_SQUARES = each("pow(here.@ - there.@, 2)", [*QUANTITIES, "rural"], " + ")
+_DISTANCE = f"sqrt({_SQUARES})"
+_UNEQUAL_INDICATORS = each(
+    "if(here.@ IS DISTINCT FROM there.@, (here.@ NOTNULL)::INT + (there.@ NOTNULL)::INT, 0)",
+    [*WIDE_CATEGORIES, *AREAS],
+    " + ",
+)
+
+
+def _place(distance: str) -> str:
+    nearest_first = f"round({distance}, 9), there.case_id"
+    return f"row_number() OVER (PARTITION BY here.case_id ORDER BY {nearest_first})"
+
+
+def _minority_pairs(distance: str) -> str:
+    return f"""
+    WITH points AS MATERIALIZED ({POINTS})
+    SELECT here.case_id, {_place(distance)}::INT AS place, casualty_severity,
+        there.case_id AS neighbour_id, {distance} AS distance
+    FROM points here JOIN points there USING (casualty_severity)
+    WHERE here.grievous = 1 AND here.case_id <> there.case_id
+    QUALIFY place <= 5"""
+
+
+MINORITY_NEIGHBOURS = _minority_pairs(_DISTANCE)
+AREA_NEIGHBOURS = _minority_pairs(f"sqrt({_SQUARES} + ({_UNEQUAL_INDICATORS}))")
 
 KNN_CLASSIFY = f"""
 WITH points AS MATERIALIZED ({_points("accident_year < 2022")})
@@ -40,6 +55,6 @@ SELECT case_id, grievous, avg(vote) AS uniform_share,
 FROM (
     SELECT here.case_id, here.grievous, there.grievous AS vote, {_DISTANCE} AS distance
     FROM points here JOIN points there ON here.accident_year >= 2022 AND there.accident_year < 2022
-    QUALIFY {_PLACE} <= 5)
+    QUALIFY {_place(_DISTANCE)} <= 5)
 GROUP BY case_id, grievous
 """

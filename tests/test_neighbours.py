@@ -153,7 +153,7 @@ def test_wide_neighbours_have_true_distances_and_are_nearly_all_nearest(spark, d
     points = _case_points(data_dir)
     cases = run_sql(inputs_sql.CASES, data_dir).to_pandas().set_index("case_id")
     wide = points[AXES].join(pd.get_dummies(cases[list(neighbours.WIDE_CATEGORIES)]))
-    result = frame(neighbours.approximate_neighbours(spark, data_dir, cell_size=60))
+    result = frame(neighbours.approximate_neighbours(spark, data_dir, block_size=256))
     assert set(result["casualty_severity"]) == {"Fatal", "Serious"}
     for severity, pairs in result.sort_values("place").groupby("casualty_severity"):
         distances = _distances(wide[points["casualty_severity"] == severity])

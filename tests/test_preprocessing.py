@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.domain import CASUALTY_KEY, ENGINE, FEATURE_CATEGORIES
 from kerbside.ml import feature_sets
-from kerbside.ml.encoding import SlotEncoder, TargetEncoder, indicators_of_levels
+from kerbside.ml.encoding import SlotEncoder, TargetEncoder, indicators_if_few
 from kerbside.ml.feature_sets import FeatureSet, picked
 from kerbside.ml.imputation import CategoryImputer, MedianImputer
 from kerbside.ml.preprocessing import Preprocessor
@@ -117,10 +117,12 @@ def test_a_gap_after_imputation_fails_the_job(gappy):
         require_complete(gappy, ["kind"]).collect()
 
 
-def test_thousands_of_junk_levels_leave_the_common_ones_their_indicators(spark):
+def test_each_of_thousands_of_levels_has_its_indicator(spark):
     cases = spark.range(9_000).selectExpr("IF(id < 3000, id, -1 - id % 3)::string AS area")
-    levels = [indicator.level for indicator in indicators_of_levels(cases, ["area"])]
-    assert len(levels) == 2_000 and {"-1", "-2", "-3"} < set(levels)
+    indicators = SlotEncoder(["area"]).fit(cases).indicators(spark)
+    assert {indicator.level for indicator in indicators} == set(map(str, range(-3, 3_000)))
+    assert indicators_if_few(cases, ["area"], 3_003) == indicators
+    assert indicators_if_few(cases, ["area"], 3_002) is None
 
 
 def test_every_picked_level_occurs(medium_dir):
