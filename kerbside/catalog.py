@@ -12,8 +12,10 @@ from kerbside.plans import (
     extract,
     fatality_models,
     fatality_scoring,
+    fatality_selection,
     fatality_tuning,
     grievous_models,
+    grievous_tuning,
     level_odds,
     matrices,
     neighbours,
@@ -44,9 +46,11 @@ JOB_MODULES = (
     neighbours,
     severity_models,
     grievous_models,
+    grievous_tuning,
     level_odds,
     fatality_models,
     fatality_tuning,
+    fatality_selection,
     fatality_scoring,
     evaluation,
     streams,

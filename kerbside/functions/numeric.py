@@ -18,9 +18,10 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def exceeds(score: Column, threshold: Column | float) -> Column:
-    """1 if ``score`` is strictly above the threshold, else 0; null without a score."""
-    return F.when(is_number(score), (score > threshold).cast("int"))
+def exceeds(score: Column, threshold: Column | float, inclusive: bool = False) -> Column:
+    """1 if ``score`` is above the threshold, or at it if ``inclusive``; null without a score."""
+    is_past = score >= threshold if inclusive else score > threshold
+    return F.when(is_number(score), is_past.cast("int"))
 
 
 def shrunk_rate(positives: Column, cases: Column, prior: Column) -> Column:

@@ -78,16 +78,20 @@ class AlertModel(Stage):
     """A classifier of complete cases, made ready for new rows: all it needs is saved with it.
 
     ``fillers`` fill the gaps in its ``inputs``, and it is an error if one remains. A row's
-    ``prediction`` is 1 if its ``score`` is strictly above ``threshold``.
+    ``prediction`` is 1 if its ``score`` is above ``threshold``, or equal to it if ``inclusive``.
+    ``setting`` records the learner that it was trained with.
     """
 
     fillers: Sequence[Stage]
     inputs: Sequence[str]
     classifier: ClassifierModel
     threshold: float
+    inclusive: bool = False
+    setting: dict | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         for filler in self.fillers:
             dataset = filler.transform(dataset)
         scored = self.classifier.transform(require_complete(dataset, self.inputs))
-        return scored.withColumn("prediction", exceeds(F.col("score"), self.threshold))
+        prediction = exceeds(F.col("score"), self.threshold, self.inclusive)
+        return scored.withColumn("prediction", prediction)

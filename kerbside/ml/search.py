@@ -1,34 +1,45 @@
-"""Searching a learner's settings: at random, in stages, or learning from earlier trials."""
+"""Searching a learner's settings: at random, in stages, or learning from earlier trials.
+
+Every search is repeatable. Given the ``log`` of a stopped one, it retraces that search's steps
+without training, and goes on from the first fit that is missing.
+"""
 
 import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any, Protocol
+from typing import Any
 
 from kerbside.functions.draws import SEED
+from kerbside.ml.fit_log import Fit, FitLog
+from kerbside.ml.search_space import Place, Space, propose, setting_at
 from kerbside.ml.training import Learner
-from kerbside.ml.validation import BOTH_SIDES, Fold, Metric, cross_validate, mean_scores
+from kerbside.ml.validation import (
+    BOTH_SIDES,
+    Fold,
+    Metric,
+    counts_table,
+    fit_everywhere,
+    mean_scores,
+)
 
 Setting = Mapping[str, Any]
 Grid = Mapping[str, Sequence]
 
-# The share of trials that later batches are drawn around, and how far from them in the second.
-ELITE_SHARE = 0.25
-FIRST_SPREAD = 0.2
-
 
 @dataclass(frozen=True)
 class Trial:
     """The ``learner`` that a ``setting`` gives, and its mean ``scores`` on each split.
 
-    ``measures`` has such means for the metric and for each of its companions, by name.
+    ``measures`` has such means for the metric and for each of its companions, by name, and ``fits``
+    what they were taken from, by fold.
     """
 
     setting: Setting
     learner: Learner
     scores: Mapping[str, float | None]
     measures: Mapping[str, Mapping[str, float | None]] = field(default_factory=dict)
+    fits: Sequence[Fit] = ()
     batch: int = 1
 
 
@@ -48,17 +59,19 @@ def run_trials(
     settings: Sequence[Setting],
     metric: Metric,
     splits: Sequence[str] = BOTH_SIDES,
+    log: FitLog | None = None,
 ) -> list[Trial]:
     """Cross-validate ``learner`` under each of ``settings``, which name its fields."""
     learners = [replace(learner, **setting) for setting in settings]
-    means = mean_scores(cross_validate(folds, learners, splits), metric)
+    fits = fit_everywhere(folds, learners, splits, log)
+    means = mean_scores(counts_table(folds[0].spark, fits), metric)
 
     def trial(at: int) -> Trial:
         measures = {
             name: {split: means.get((at, name, split)) for split in splits}
             for name in (metric.column, *metric.companions)
         }
-        return Trial(settings[at], learners[at], measures[metric.column], measures)
+        return Trial(settings[at], learners[at], measures[metric.column], measures, fits[at])
 
     return [trial(at) for at in range(len(settings))]
 
@@ -71,10 +84,15 @@ def evenly_spaced(low: float, high: float, count: int) -> list:
 
 
 def sample_grid(grid: Grid, count: int, seed: int = SEED) -> list[Setting]:
-    """``count`` distinct random points of ``grid``, or all if it has fewer."""
-    points = math.prod(map(len, grid.values()))
+    """``count`` distinct random points of ``grid``, or all if it has fewer.
+
+    A larger sample begins with every smaller one, so a logged search can be given more trials.
+    """
+    points, chance, numbers = math.prod(map(len, grid.values())), random.Random(seed), {}
+    while len(numbers) < min(count, points):
+        numbers.setdefault(chance.randrange(points))
     settings = []
-    for number in random.Random(seed).sample(range(points), min(count, points)):
+    for number in numbers:
         setting = {}
         for name, values in grid.items():
             number, at = divmod(number, len(values))
@@ -90,9 +108,10 @@ def random_search(
     trials: int,
     metric: Metric,
     seed: int = SEED,
+    log: FitLog | None = None,
 ) -> list[Trial]:
     """Cross-validate distinct random points of ``grid``, all on the same folds."""
-    return run_trials(folds, learner, sample_grid(grid, trials, seed), metric)
+    return run_trials(folds, learner, sample_grid(grid, trials, seed), metric, log=log)
 
 
 def staged_search(
@@ -102,88 +121,38 @@ def staged_search(
     trials: int,
     metric: Metric,
     seed: int = SEED,
+    log: FitLog | None = None,
 ) -> list[list[Trial]]:
     """One random search per grid, each starting from the winner of the one before."""
     stages = []
     for number, grid in enumerate(grids):
-        stages.append(random_search(folds, learner, grid, trials, metric, seed + number))
+        stages.append(random_search(folds, learner, grid, trials, metric, seed + number, log))
         learner = best_trial(stages[-1]).learner
     return stages
 
 
-class Range(Protocol):
-    """The values of a parameter, laid out from position 0 to position 1."""
-
-    def at(self, position: float) -> Any: ...
-
-
-@dataclass(frozen=True)
-class Choice:
-    """Each of ``values`` equally often; neighbours in the list count as near each other."""
-
-    values: Sequence
-
-    def at(self, position: float) -> Any:
-        return self.values[min(int(position * len(self.values)), len(self.values) - 1)]
-
-
-@dataclass(frozen=True)
-class Uniform:
-    """Any number from ``low`` to ``high``."""
-
-    low: float
-    high: float
-
-    def at(self, position: float) -> float:
-        return self.low + position * (self.high - self.low)
-
-
-@dataclass(frozen=True)
-class LogUniform:
-    """Any number from ``low`` to ``high``, with every order of magnitude equally likely."""
-
-    low: float
-    high: float
-
-    def at(self, position: float) -> float:
-        return self.low * (self.high / self.low) ** position
-
-
-def _reflected(position: float) -> float:
-    return 1 - abs(position % 2 - 1)
-
-
 def adaptive_search(
     fold: Fold,
     learner: Learner,
-    space: Mapping[str, Range],
+    space: Space,
     batches: Sequence[int],
     metric: Metric,
     seed: int = SEED,
+    log: FitLog | None = None,
 ) -> list[Trial]:
-    """Score trials on the ``validation`` split, in ``batches`` of the given sizes.
+    """Score distinct settings on the ``validation`` split, in ``batches`` of the given sizes.
 
     The first batch is random. Each later one is drawn around the best trials so far, ever more
-    narrowly. The trials of a batch run side by side.
+    narrowly. The trials of a batch run side by side. A space that runs out ends the search early.
     """
     chance = random.Random(seed)
     trials: list[Trial] = []
-    places: list[list[float]] = []
-
-    def propose(batch: int) -> list[float]:
-        if not trials:
-            return [chance.random() for _ in space]
-        elite = _best_first(trials, "validation")[: math.ceil(ELITE_SHARE * len(trials))]
-        spread = FIRST_SPREAD / math.sqrt(batch - 1)
-        return [_reflected(chance.gauss(centre, spread)) for centre in places[chance.choice(elite)]]
-
+    places: list[Place] = []
     for batch, size in enumerate(batches, start=1):
-        proposed = [propose(batch) for _ in range(size)]
-        settings = [
-            {name: space[name].at(position) for name, position in zip(space, place, strict=True)}
-            for place in proposed
-        ]
-        scored = run_trials([fold], learner, settings, metric, ["validation"])
+        best_first = [places[at] for at in _best_first(trials, "validation")]
+        proposed = propose(space, best_first, batch, size, chance)
+        settings = [setting_at(space, place) for place in proposed]
+        scored = run_trials([fold], learner, settings, metric, ["validation"], log)
         trials += [replace(trial, batch=batch) for trial in scored]
         places += proposed
     return trials

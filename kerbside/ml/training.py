@@ -7,7 +7,7 @@ from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, field
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import MAX_CONCURRENT_JOBS
@@ -45,6 +45,7 @@ class TrainingSet:
         sizes: each class's cases after resampling.
         weights: the weight of one case of each class.
         continuous: how many leading features can take any value; real rows have 0 or 1 in the rest.
+        held_out: real points that are not trained on, by which a learner may decide when to stop.
     """
 
     cases: DataFrame
@@ -55,6 +56,7 @@ class TrainingSet:
     sizes: ClassSizes
     weights: ClassWeights
     continuous: int
+    held_out: DataFrame | None = None
     _results: dict = field(default_factory=dict, init=False, repr=False)
     _locks: dict = field(default_factory=dict, init=False, repr=False)
 
@@ -79,6 +81,11 @@ class TrainingSet:
         count, continuous = sum(sizes.values()), width if continuous is None else continuous
         return cls(rows, count, classes, width, real_sizes, sizes, weights, continuous)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the cases belong to."""
+        return self.cases.sparkSession
+
     @property
     def is_sparse(self) -> bool:
         """Whether the ``features`` are sparse vectors."""
@@ -100,7 +107,7 @@ class TrainingSet:
     @property
     def concurrent_fits(self) -> int:
         """How many fits to run at once: small ones fill the cluster, large ones its caches."""
-        slots = self.cases.sparkSession.sparkContext.defaultParallelism
+        slots = self.spark.sparkContext.defaultParallelism
         room = slots * ROWS_PER_CHEAP_TASK // max(self.row_count, 1)
         return min(max(room, 2), MAX_CONCURRENT_JOBS)
 
@@ -127,6 +134,21 @@ class TrainingSet:
 
         return self.once("distinct", lay_out)
 
+    @property
+    def validation_rows(self) -> DataFrame:
+        """The held-out points, weighted to favour each class as much as the balancing does."""
+
+        def weigh() -> DataFrame:
+            if self.held_out is None or self.held_out.isEmpty():
+                raise ValueError("stopping early needs rows in the split 'validation'")
+            weights = {
+                label: self.weights[label] * size / self.real_sizes[label]
+                for label, size in self.sizes.items()
+            }
+            return self.held_out.withColumn("weight", per_class("label", weights))
+
+        return self.once("validation", weigh)
+
     def once(self, name: Hashable, compute: Callable[[], Result]) -> Result:
         """What ``compute`` gave the first fit that asked for ``name``; all later fits share it."""
         with self._locks.setdefault(name, threading.Lock()):
@@ -193,6 +215,10 @@ class Learner(ABC):
             return self._untrained(training)
         return self._train(training)
 
+    def model_bytes(self, training: TrainingSet) -> int:
+        """About how much memory a fit takes outside the executors, if that grows with the rows."""
+        return 0
+
     def _untrained(self, training: TrainingSet) -> Stage:
         return ConstantModel(training.shares)
 

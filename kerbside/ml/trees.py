@@ -1,29 +1,43 @@
 """Random forests and gradient-boosted trees, grown by MLlib.
 
 MLlib grows trees one level per pass over the data, to a depth of at most 30, and holds the
-finished ones in memory. Only the caller's settings limit a tree, so on a large table give a forest
-``max_leaves`` or a modest depth, and boosted trees a modest depth.
+finished ones in memory. Limits that it lacks, on a tree's leaves and on a split's total gain, are
+met by pruning. Only the caller's settings limit a tree; a forest that would not fit is refused.
 """
 
+import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from statistics import median
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.concurrency import MAX_CONCURRENT_JOBS
 from kerbside.functions.draws import SEED
 from kerbside.functions.sparse_vectors import form_of
+from kerbside.ml.forest_size import (
+    BYTES_PER_LEAF,
+    MAX_OVERGROWTH,
+    ForestTooLargeError,
+    model_memory,
+    rung_for,
+)
+from kerbside.ml.pruning import Pruning
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet, with_probabilities
+from kerbside.ml.tree_nodes import leaf_counts, pruned
+
+log = logging.getLogger(__name__)
 
 MAX_DEPTH = 30
 
-# A few pilot trees find the leaf size at which the largest has this share of the leaves allowed.
-_PILOT_TREES, _MAX_PILOTS, _AIMED_SHARE = 8, 3, 0.88
+_PILOT_TREES = 4
 
 # MLlib fits residuals of four times the error, so its variance gain is eight times the loss saved.
 _VARIANCE_PER_LOSS = 8
@@ -33,17 +47,28 @@ def _depth(max_depth: int | None) -> int:
     return MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH)
 
 
-def leaf_counts(ensemble: Model) -> list[int]:
-    """The number of leaves of each tree."""
-    return [(tree.numNodes + 1) // 2 for tree in ensemble.trees]
+def _subset_strategy(features: int | float | str | None, width: int) -> str:
+    """MLlib's spelling of a number of features, a share of them, ``sqrt``, ``log2`` or all."""
+    if features is None or isinstance(features, str):
+        return features or "all"
+    count = features if isinstance(features, int) else int(features * width)
+    return str(max(count, 1)) if count < width else "all"
 
 
-def _subset_strategy(features: int | float | str, width: int) -> str:
-    """MLlib's spelling of a number of features, a share of them, ``sqrt``, ``log2`` or ``all``."""
-    if isinstance(features, str):
-        return features
-    count = features if isinstance(features, int) else int(features * width)
-    return str(min(max(count, 1), width))
+def _for_trees(training: TrainingSet, rows: DataFrame) -> DataFrame:
+    """``rows`` for MLlib, with one bin for all the fractions that synthetic rows give an indicator.
+
+    Real rows have only 0 or 1 there, so the cuts that part the classes lie next to those two. Left
+    alone, MLlib would spend 31 cuts, and most of its time, on fractions that no scored row has.
+    """
+
+    def binned(share: Column) -> Column:
+        return F.when((share > 0) & (share < 1), 0.5).otherwise(share)
+
+    if training.sizes != training.real_sizes:
+        vector = form_of(rows).map_indicators(F.col("features"), training.continuous, binned)
+        rows = rows.withColumn("features", vector)
+    return training.for_mllib(rows).withColumnRenamed("features", "_vector")
 
 
 @dataclass(eq=False)
@@ -55,12 +80,16 @@ class TreeModel(Stage):
     @classmethod
     def of(cls, ensemble: Model) -> "TreeModel":
         """Wrap ``ensemble`` so that it computes nothing but probabilities."""
-        ensemble.setFeaturesCol("_vector").setProbabilityCol("_chances")
+        ensemble.setProbabilityCol("_chances")
         return cls(ensemble.setRawPredictionCol("").setPredictionCol(""))
 
+    @staticmethod
+    def with_input(points: DataFrame) -> DataFrame:
+        """Add the column from which the ensemble reads the ``features``."""
+        return points.withColumn("_vector", form_of(points).as_mllib_vector(F.col("features")))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector = form_of(dataset).as_mllib_vector(F.col("features"))
-        scored = self.ensemble.transform(dataset.withColumn("_vector", vector))
+        scored = self.ensemble.transform(self.with_input(dataset))
         return with_probabilities(scored, vector_to_array("_chances")).drop("_vector", "_chances")
 
 
@@ -79,21 +108,24 @@ class Forest(Learner):
     Attributes:
         trees: the number of trees.
         max_depth: the greatest depth, or None for as deep as possible.
-        max_leaves: the most leaves of one tree, or None. MLlib cannot grow the best leaf first, so
-            leaves are given the least share of the weight that keeps every tree within the limit.
+        max_leaves: the most leaves of one tree, or None. Leaves are given the least weight at which
+            trees just outgrow the limit, and each tree then keeps its best splits.
         min_split: the fewest rows that a node needs to be split; each half keeps half as many.
-        max_features: the features tried per split: a number, a share, ``sqrt``, ``log2``, ``all``.
+        max_features: the features tried per split: a number, a share, ``sqrt``, ``log2``, or all.
         bootstrap: whether each tree sees its own resample of the rows.
         pass_memory_mb: the memory of a task for the statistics of the nodes grown in one pass.
+        max_model_mb: the memory that the growing forest may take, or None for half of the heap. If
+            pilot trees show that it needs more, ``ForestTooLargeError`` is raised before training.
     """
 
     trees: int = 100
     max_depth: int | None = 10
     max_leaves: int | None = None
     min_split: int = 2
-    max_features: int | float | str = "sqrt"
+    max_features: int | float | str | None = "sqrt"
     bootstrap: bool = True
     pass_memory_mb: int = 512
+    max_model_mb: float | None = None
     seed: int = SEED
 
     def __post_init__(self):
@@ -101,45 +133,86 @@ class Forest(Learner):
         if self.trees < 1 or _depth(self.max_depth) < 1 or too_few_leaves:
             raise ValueError("a forest needs trees with a depth of 1 or more and 2 leaves or more")
 
-    def _grow(self, training: TrainingSet, trees: int, leaf_share: float) -> Model:
-        """Leaves of over a third of the weight allow just one split, so depth can say the same."""
-        is_stump = leaf_share > 1 / 3
+    @property
+    def _leaf_rows(self) -> int:
+        return math.ceil(self.min_split / 2)
+
+    def _most_leaves(self, training: TrainingSet) -> float:
+        """What the depth and the rows allow a tree at the very most."""
+        return min(2 ** _depth(self.max_depth), max(1, training.row_count / self._leaf_rows))
+
+    def _top_rung(self, training: TrainingSet) -> int:
+        """The first rung whose share even the lightest leaf has."""
+        lightest = self._leaf_rows * min(training.weights.values())
+        return max(2, math.ceil(math.log2(training.total_weight / lightest)))
+
+    def _grow(self, training: TrainingSet, leaf_share: float) -> Model:
         return RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=1 if is_stump else _depth(self.max_depth),
-            minInstancesPerNode=math.ceil(self.min_split / 2),
-            minWeightFractionPerNode=0.0 if is_stump else leaf_share,
+            numTrees=self.trees,
+            maxDepth=_depth(self.max_depth),
+            minInstancesPerNode=self._leaf_rows,
+            minWeightFractionPerNode=leaf_share,
             featureSubsetStrategy=_subset_strategy(self.max_features, training.width),
             bootstrap=self.bootstrap,
+            featuresCol="_vector",
             weightCol="weight",
             cacheNodeIds=True,
             checkpointInterval=10,
             maxMemoryInMB=self.pass_memory_mb,
             seed=self.seed,
-        ).fit(training.for_mllib(training.rows))
-
-    def _piloted_leaf_share(self, training: TrainingSet) -> float:
-        """Start from a share that cannot exceed the limit, and lower it while there is room."""
-        share = 1 / self.max_leaves
-        for _ in range(_MAX_PILOTS):
-            largest = max(leaf_counts(self._grow(training, min(self.trees, _PILOT_TREES), share)))
-            used = largest / (_AIMED_SHARE * self.max_leaves)
-            share *= min(used, 1)
-            if used > 0.9:
-                break
-        return share
+        ).fit(_for_trees(training, training.rows))
+
+    def _pilot_leaves(self, training: TrainingSet, rung: int) -> float:
+        """The leaves of a typical tree on a rung; all forests that would grow it share a pilot."""
+        share = 2.0**-rung
+        rows_bind = self._leaf_rows * max(training.weights.values()) > share * training.total_weight
+        pilot = replace(
+            self,
+            trees=_PILOT_TREES,
+            max_depth=_depth(self.max_depth),
+            max_leaves=None,
+            min_split=self.min_split if rows_bind else 2,
+            max_features=_subset_strategy(self.max_features, training.width),
+            max_model_mb=None,
+        )
+        leaves = training.once((pilot, rung), lambda: leaf_counts(pilot._grow(training, share)))
+        return median(leaves)
+
+    def _rung_for(self, training: TrainingSet, leaves: int) -> int:
+        leaves_at = partial(self._pilot_leaves, training)
+        return rung_for(max(leaves, 4), self._top_rung(training), leaves_at)
+
+    def model_bytes(self, training: TrainingSet) -> int:
+        """An upper bound if that is small, and otherwise what pilot trees show."""
+        allowed = self.max_model_mb * 2**20 if self.max_model_mb else model_memory(training.spark)
+        affordable = int(allowed / (self.trees * BYTES_PER_LEAF))
+        leaves = self._most_leaves(training)
+        if leaves * MAX_CONCURRENT_JOBS > affordable:
+            rung = self._rung_for(training, min(affordable + 1, self.max_leaves or math.inf))
+            leaves = self._pilot_leaves(training, rung)
+        if leaves > affordable:
+            raise ForestTooLargeError(
+                f"{self.trees} trees would grow {leaves:.0f} leaves or more each, but "
+                f"{allowed / 2**20:.0f} MB hold only {affordable}; give max_leaves a value of "
+                f"{affordable // MAX_OVERGROWTH} or less, or use fewer trees or more memory"
+            )
+        return math.ceil(self.trees * leaves * BYTES_PER_LEAF)
+
+    def _leaf_share(self, training: TrainingSet) -> float:
+        """No least weight is needed where trees cannot grow far beyond their limit anyway."""
+        if self._most_leaves(training) <= MAX_OVERGROWTH * (self.max_leaves or math.inf):
+            return 0.0
+        rung = self._rung_for(training, self.max_leaves)
+        return 2.0**-rung if rung < self._top_rung(training) else 0.0
 
     def _train(self, training: TrainingSet) -> TreeModel:
-        possible = min(2 ** _depth(self.max_depth), 2 * training.row_count / self.min_split)
-        if self.max_leaves is None or possible <= self.max_leaves:
-            return TreeModel.of(self._grow(training, self.trees, 0.0))
-        share = self._piloted_leaf_share(training)
-        while True:
-            forest = self._grow(training, self.trees, share)
-            excess = max(leaf_counts(forest)) / self.max_leaves
-            if excess <= 1:
-                return TreeModel.of(forest)
-            share *= excess**2 / _AIMED_SHARE
+        checked_size = self.model_bytes(training)
+        log.debug("%s may take %d MB", self, checked_size >> 20)
+        forest = self._grow(training, self._leaf_share(training))
+        may_exceed = self._most_leaves(training) > (self.max_leaves or math.inf) / MAX_OVERGROWTH
+        if may_exceed and max(leaf_counts(forest)) > self.max_leaves:
+            forest = pruned(training.spark, forest, Pruning(self.max_leaves))
+        return TreeModel.of(forest)
 
 
 @dataclass(frozen=True)
@@ -151,11 +224,13 @@ class BoostedTrees(Learner):
         learning_rate: the weight of each tree after the first, above 0 and at most 1.
         max_depth: the greatest depth, or None for as deep as possible.
         min_leaf_weight: the least total row weight of a leaf.
-        min_gain: the total loss that a split of the root must save; a smaller node must save as
-            much per unit of weight. The first tree, which MLlib fits to the labels themselves,
-            splits only for four times as much.
+        min_gain: the total loss that a split must save. MLlib asks less of smaller nodes, so such
+            splits are pruned once all trees are grown. The first tree, which MLlib fits to the
+            labels themselves, splits only for four times as much.
         feature_share: the share of features tried per split.
         row_share: the share of rows that each tree sees.
+        stop_tolerance: if not None, boosting stops at the first round that lowers the loss of the
+            validation rows by less than this share of it, and keeps the rounds before.
     """
 
     trees: int = 100
@@ -165,6 +240,7 @@ class BoostedTrees(Learner):
     min_gain: float = 0.0
     feature_share: float = 1.0
     row_share: float = 1.0
+    stop_tolerance: float | None = None
     seed: int = SEED
 
     def __post_init__(self):
@@ -184,8 +260,19 @@ class BoostedTrees(Learner):
             minInfoGain=_VARIANCE_PER_LOSS * self.min_gain / training.total_weight,
             featureSubsetStrategy=_subset_strategy(float(self.feature_share), training.width),
             subsamplingRate=self.row_share,
+            featuresCol="_vector",
             weightCol="weight",
             seed=self.seed,
         )
-        rows = training.distinct_rows if self.row_share == 1 else training.rows
-        return TreeModel.of(boosted.fit(training.for_mllib(rows)))
+        # Only the layout of all rows bounds the bins that a task holds of sparse vectors.
+        can_merge = self.row_share == 1 and not training.is_sparse
+        rows = _for_trees(training, training.distinct_rows if can_merge else training.rows)
+        if self.stop_tolerance is not None:
+            boosted.setParams(validationIndicatorCol="is_held", validationTol=self.stop_tolerance)
+            held = _for_trees(training, training.validation_rows).withColumn("is_held", F.lit(True))
+            rows = rows.withColumn("is_held", F.lit(False)).union(held)
+        ensemble = boosted.fit(rows)
+        if self.min_gain > 0 and boosted.getMaxDepth() > 1:
+            weak = Pruning(min_total_gain=_VARIANCE_PER_LOSS * self.min_gain, is_regression=True)
+            ensemble = pruned(training.spark, ensemble, weak)
+        return TreeModel.of(ensemble)

@@ -4,9 +4,9 @@ Preprocessing and balancing are fitted inside every fold, on its training rows a
 depend on a learner's settings, so each fold is prepared once and serves all trials.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kerbside.concurrency import run_together
 from kerbside.ml.balancing import Balancing
 from kerbside.ml.classifier import Problem, as_points
+from kerbside.ml.fit_log import Counts, Fit, FitLog
+from kerbside.ml.forest_size import model_memory
 from kerbside.ml.logistic import Logistic, path_predictions, penalty_path
 from kerbside.ml.preprocessing import PreprocessorModel
 from kerbside.ml.stages import Stage
@@ -56,6 +58,7 @@ class Fold:
     preprocessor: PreprocessorModel
     points: DataFrame
     training: TrainingSet
+    balancing: Balancing
 
     @classmethod
     def of(cls, problem: Problem, rows: DataFrame, balancing: Balancing) -> "Fold":
@@ -75,7 +78,8 @@ class Fold:
     ) -> "Fold":
         real, width = points.where(F.col("split") == "train"), preprocessor.width
         training = TrainingSet.of(real, classes, width, balancing, preprocessor.continuous)
-        return cls(preprocessor, points, training)
+        held_out = points.where(F.col("split") == "validation")
+        return cls(preprocessor, points, replace(training, held_out=held_out), balancing)
 
     @property
     def feature_names(self) -> Sequence[str]:
@@ -87,6 +91,19 @@ class Fold:
         """The session that the points belong to."""
         return self.points.sparkSession
 
+    @property
+    def fingerprint(self) -> str:
+        """A text that changes with any point or its split, and with the balancing."""
+        training = self.training
+
+        def digest() -> str:
+            content = F.xxhash64("split", "id", "label", "features").cast("decimal(28, 0)")
+            (total,) = self.points.agg(F.sum(content)).first()
+            facts = (total, training.sizes, training.weights, self.balancing.search)
+            return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+
+        return training.once("fingerprint", digest)
+
     def rebalanced(self, balancing: Balancing) -> "Fold":
         """The same fold and preprocessing under another balancing."""
         return self._balanced(self.preprocessor, self.points, self.training.classes, balancing)
@@ -141,38 +158,79 @@ class Study:
         return Study(folds, holdout)
 
 
-def _learner_counts(fold: Fold, trial: int, learner: Learner, splits: Sequence[str]) -> DataFrame:
-    return fold.counts(learner.train(fold.training), splits).select(F.lit(trial), "*")
+def _counts_of(fold: Fold, learners: Sequence[Learner], splits: Sequence[str]) -> list[Counts]:
+    """The counts of one learner, or of several logistic regressions that share their passes."""
+    if len(learners) == 1:
+        return [list(map(tuple, fold.counts(learners[0].train(fold.training), splits).collect()))]
+    path = penalty_path(fold.training, [learner.c for learner in learners])
+    predictions = path_predictions(fold.split(*splits), path)
+    found = confusion_counts(predictions, ["trial", "split"]).collect()
+    return [[row[1:] for row in found if row["trial"] == at] for at in range(len(learners))]
 
 
-def _path_counts(fold: Fold, learners: Sequence[Logistic], splits: Sequence[str]) -> DataFrame:
-    path = penalty_path(fold.training, [learner.c for learner in learners])
-    return confusion_counts(path_predictions(fold.split(*splits), path), ["trial", "split"])
+def _share_passes(fold: Fold, learners: Sequence[Learner]) -> bool:
+    is_narrow_pair = len(fold.training.sizes) == 2 and not fold.training.is_sparse
+    return is_narrow_pair and all(isinstance(learner, Logistic) for learner in learners)
 
 
-def cross_validate(
-    folds: Sequence[Fold], learners: Sequence[Learner], splits: Sequence[str] = BOTH_SIDES
-) -> DataFrame:
-    """Train every learner on every fold: confusion counts per ``fold``, ``trial`` and ``split``.
+def _fits_at_once(fold: Fold, learners: Sequence[Learner]) -> int:
+    """As many as the cluster and the memory for models allow. An oversized model fails here."""
+    training = fold.training
+    if len(training.sizes) < 2:
+        return training.concurrent_fits
+    sizes = run_together(fold.spark, lambda learner: learner.model_bytes(training), learners)
+    in_memory = model_memory(fold.spark) // max([1, *sizes])
+    return max(1, min(training.concurrent_fits, in_memory))
+
+
+def fit_everywhere(
+    folds: Sequence[Fold],
+    learners: Sequence[Learner],
+    splits: Sequence[str] = BOTH_SIDES,
+    log: FitLog | None = None,
+) -> list[list[Fit]]:
+    """Each learner's fit on each fold.
 
-    Folds and trials are numbered from 0. Logistic regressions share their passes over a fold.
+    Fits that ``log`` holds are not made again, and every other is added to it as it finishes.
     """
-    is_path = len(learners) > 1 and all(isinstance(learner, Logistic) for learner in learners)
+    spark, numbers = folds[0].spark, range(len(folds))
+    names = run_together(spark, lambda fold: fold.fingerprint, folds) if log else numbers
+    log = log or FitLog()
+
+    def key(learner: Learner, fold: int) -> str:
+        return f"{learner} on {names[fold]}, judged on {' and '.join(splits)}"
+
+    def fit(task: tuple[int, list[Learner]]) -> None:
+        fold, together = task
+        counts = _counts_of(folds[fold], together, splits)
+        log.add(dict(zip((key(learner, fold) for learner in together), counts, strict=True)))
+
     tasks = []
     for number, fold in enumerate(folds):
-        if is_path and len(fold.training.sizes) == 2 and not fold.training.is_sparse:
-            tasks.append((number, partial(_path_counts, fold, learners, splits)))
-        else:
-            for trial, learner in enumerate(learners):
-                tasks.append((number, partial(_learner_counts, fold, trial, learner, splits)))
-
-    def score(task: tuple[int, Callable[[], DataFrame]]) -> list[tuple]:
-        number, count = task
-        return [(number, *row) for row in count().collect()]
-
-    spark = folds[0].spark
-    scored = run_together(spark, score, tasks, folds[0].training.concurrent_fits)
-    return summary_table(spark, [row for counts in scored for row in counts], _COUNTS)
+        due = [learner for learner in dict.fromkeys(learners) if not log.get(key(learner, number))]
+        groups = [due] if due and _share_passes(fold, due) else [[learner] for learner in due]
+        tasks += [(number, group) for group in groups]
+    tasks.sort(key=lambda task: learners.index(task[1][0]))
+    run_together(spark, fit, tasks, _fits_at_once(folds[0], list({group[0] for _, group in tasks})))
+    return [[log.get(key(learner, fold)) for fold in numbers] for learner in learners]
+
+
+def counts_table(spark: SparkSession, fits: Sequence[Sequence[Fit]]) -> DataFrame:
+    """The confusion counts of :func:`fit_everywhere`, with folds and trials numbered from 0."""
+    rows = [
+        (fold, trial, *cell)
+        for trial, of_trial in enumerate(fits)
+        for fold, fit in enumerate(of_trial)
+        for cell in fit.counts
+    ]
+    return summary_table(spark, rows, _COUNTS)
+
+
+def cross_validate(
+    folds: Sequence[Fold], learners: Sequence[Learner], splits: Sequence[str] = BOTH_SIDES
+) -> DataFrame:
+    """Train every learner on every fold: confusion counts per ``fold``, ``trial`` and ``split``."""
+    return counts_table(folds[0].spark, fit_everywhere(folds, learners, splits))
 
 
 def mean_scores(counts: DataFrame, metric: Metric) -> dict[tuple[int, str, str], float | None]:

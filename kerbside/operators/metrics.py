@@ -134,6 +134,19 @@ def precision_recall_points(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def best_thresholds(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The score from which alerts have the highest ``f1``, the largest on a tie, with its rates."""
+    tp, fp, positives = map(F.col, ("positives_so_far", "negatives_so_far", "positives_total"))
+    candidate = F.struct(
+        ratio_or_zero(2 * tp, tp + fp + positives).alias("f1"),
+        F.col("score").alias("threshold"),
+        _precision_so_far().alias("precision"),
+        ratio_or_zero(tp, positives).alias("recall"),
+    )
+    best = _score_steps(df, by).groupBy(*by).agg(F.max(candidate).alias("best"))
+    return best.select(*by, "best.threshold", "best.precision", "best.recall", "best.f1")
+
+
 def ranking_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc`` and ``average_precision``, with the sizes of both classes."""
     gained = F.sum(F.col("positives") * _precision_so_far())

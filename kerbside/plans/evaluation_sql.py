@@ -66,6 +66,14 @@ SELECT DISTINCT model_name, fatal_score AS threshold, (sum(label) OVER from_top)
 FROM ({SCORES}) WINDOW from_top AS (PARTITION BY model_name ORDER BY fatal_score DESC)
 """
 
+BEST_ALERT_THRESHOLDS = f"""
+SELECT model_name, threshold, fatal_precision, fatal_recall, f1
+FROM (
+    SELECT *, 2 * tp / (tp + fp + max(tp) OVER (PARTITION BY model_name)) AS f1
+    FROM ({PRECISION_RECALL_CURVE}))
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold DESC) = 1
+"""
+
 
 def _ranking(scores: str, by: str) -> str:
     """The area from the positives' mean ranks, and the mean precision at the positives' scores."""

@@ -1,18 +1,21 @@
-"""Jobs that train, judge and save the final models of whether an injury is fatal."""
+"""Jobs that train, judge and save the final models of whether an injury is fatal.
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+Each fits its model once. Its ``search_dir`` can name the output of a tuning job, whose winner then
+replaces the built-in recipe, and its ``setting`` can change single fields of the learner.
+"""
+
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
 from kerbside.domain import CASUALTY_KEY
-from kerbside.functions.draws import SEED
 from kerbside.functions.numeric import exceeds
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, POSITIVE_WEIGHT, Balancing
 from kerbside.ml.classifier import AlertModel, ClassifierModel, Problem
 from kerbside.ml.imputation import CategoryImputer, MedianImputer
+from kerbside.ml.search import Setting
 from kerbside.ml.stages import Stage
 from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
@@ -26,22 +29,18 @@ from kerbside.operators.modelling import MEDIAN_GROUPS
 from kerbside.operators.sampling import with_holdout
 from kerbside.plans.casualties import modelling_table_complete
 from kerbside.plans.matrices import FATALITY_ONE_HOT, FATALITY_TARGET
-from kerbside.plans.reports import IMPORTANCES, write_importances
+from kerbside.plans.reports import IMPORTANCES, read_winner, write_importances
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
-from kerbside.workspace import stored
 
 TEST_SHARE = 0.1
-VALIDATION_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class FinalModel:
-    """A tuned recipe; a case is predicted fatal if its score is strictly above ``threshold``.
+    """A tuned recipe.
 
-    MLlib's boosting neither damps small leaves nor takes Newton steps, so the depth that suits a
-    threshold depends on the data. Of several ``depths``, the one whose alerts have the best F1 on
-    a fifth of the training rows is used.
+    A case is predicted fatal if its score is above ``threshold``, or equal to it if ``inclusive``.
     """
 
     name: str
@@ -49,26 +48,29 @@ class FinalModel:
     balancing: Balancing
     learner: BoostedTrees | Forest
     threshold: float
-    depths: Sequence[int] = ()
-
-    def sized(self, trees: int | None, depths: Sequence[int] | None = None) -> "FinalModel":
-        """The recipe with other ``trees`` and, if it has a choice of them, other ``depths``."""
-        learner = replace(self.learner, trees=trees or self.learner.trees)
-        return replace(self, learner=learner, depths=self.depths and (depths or self.depths))
-
-    def train(self, rows: DataFrame, outputs: Outputs) -> tuple[Fold, Stage]:
+    inclusive: bool = False
+
+    def tuned(self, setting: Setting | None) -> "FinalModel":
+        """The recipe with other values for some fields of its learner."""
+        return replace(self, learner=replace(self.learner, **(setting or {})))
+
+    def sized(self, trees: int | None) -> "FinalModel":
+        """The recipe with another number of ``trees``, if one is given."""
+        return self.tuned({"trees": trees or self.learner.trees})
+
+    def searched(self, spark: SparkSession, search_dir: str | None) -> "FinalModel":
+        """The recipe with the learner, and any threshold, that a tuning job found best."""
+        if search_dir is None:
+            return self
+        learner, threshold = read_winner(spark, search_dir, type(self.learner))
+        if threshold is None:
+            return replace(self, learner=learner)
+        return replace(self, learner=learner, threshold=threshold, inclusive=True)
+
+    def train(self, rows: DataFrame) -> tuple[Fold, Stage]:
         """Train on the split ``train`` of ``rows``."""
-        steps = [
-            lambda: Fold.of(self.problem, rows, self.balancing),
-            lambda: self.validated_learner(rows, outputs),
-        ]
-        fold, learner = run_together(rows.sparkSession, lambda step: step(), steps)
-        return fold, learner.train(fold.training)
-
-    def alerts(self, model: Stage, points: DataFrame) -> DataFrame:
-        """The ``points`` with their ``score``, and their ``prediction`` at the threshold."""
-        prediction = exceeds(F.col("score"), self.threshold)
-        return model.transform(points).withColumn("prediction", prediction)
+        fold = Fold.of(self.problem, rows, self.balancing)
+        return fold, self.learner.train(fold.training)
 
     def for_new_rows(self, rows: DataFrame, fold: Fold, model: Stage) -> AlertModel:
         """What ``train`` returned, with imputers that are fitted on the same training rows."""
@@ -79,33 +81,39 @@ class FinalModel:
         ]
         fillers = run_together(fold.spark, lambda imputer: imputer.fit(training), imputers)
         classifier = ClassifierModel(self.problem.key, fold.preprocessor, model)
-        return AlertModel(fillers, features.inputs, classifier, self.threshold)
-
-    def validated_learner(self, rows: DataFrame, outputs: Outputs) -> BoostedTrees | Forest:
-        """The learner at its best depth. Writes ``depth_scores`` if there is a choice."""
-        learners = [replace(self.learner, max_depth=depth) for depth in self.depths]
-        if len(learners) < 2:
-            return learners[0] if learners else self.learner
-        training = rows.where(F.col("split") == "train")
-        parted = with_holdout(training, self.problem.key, VALIDATION_SHARE, seed=SEED + 1)
-        fold = Fold.of(self.problem, parted, self.balancing)
-
-        def f1(learner: BoostedTrees | Forest) -> float:
-            alerts = self.alerts(learner.train(fold.training), fold.split("test"))
-            return binary_metrics(confusion_counts(alerts)).first()["f1"]
-
-        scores = run_together(fold.spark, f1, learners, fold.training.concurrent_fits)
-        outputs.summary("depth_scores", zip(self.depths, scores), "max_depth int, f1 double")
-        return learners[scores.index(max(scores))]
+        rule = (self.threshold, self.inclusive)
+        return AlertModel(fillers, features.inputs, classifier, *rule, asdict(self.learner))
+
+    def report(self, outputs: Outputs, rows: DataFrame, fold: Fold, model: Stage) -> DataFrame:
+        """Write and return the ``scores`` of all ``rows``, with their ``split`` and ``prediction``.
+
+        Also writes the ``model`` for ``AlertModel.load`` and the ``importances`` of the features.
+        For the test rows, it writes ``test_metrics`` with the confusion counts and precision, the
+        same for a coin toss as ``no_skill_metrics``, and the ``precision_recall_curve``.
+        """
+        prediction = exceeds(F.col("score"), self.threshold, self.inclusive).alias("prediction")
+        columns = [*CASUALTY_KEY, F.col("label").alias("fatality"), "split", "score", prediction]
+        scored = outputs.table("scores", model.transform(fold.points).select(*columns))
+        tested = labelled_split(scored, "test")
+        writes = [
+            lambda: self.for_new_rows(rows, fold, model).save(outputs.path("model")),
+            lambda: outputs.table("test_metrics", binary_metrics(confusion_counts(tested))),
+            lambda: outputs.table("no_skill_metrics", no_skill_metrics(tested)),
+            lambda: outputs.table("precision_recall_curve", precision_recall_points(tested)),
+            lambda: write_importances(outputs, model, fold.feature_names),
+        ]
+        run_together(fold.spark, lambda write: write(), writes)
+        return scored
 
 
+# MLlib's boosting neither damps small leaves nor takes Newton steps, so 100 rounds of deep trees
+# learn their training rows by heart. Of the depths tried, 2 ranks validation rows best.
 BOOSTED_ONE_HOT = FinalModel(
     "fatality_boosted_one_hot",
     FATALITY_ONE_HOT,
     OVERSAMPLING,
-    BoostedTrees(learning_rate=0.12, min_leaf_weight=60, feature_share=0.65),
+    BoostedTrees(learning_rate=0.12, max_depth=2, min_leaf_weight=60, feature_share=0.65),
     threshold=0.75,
-    depths=(2, 4),
 )
 FOREST_ONE_HOT = FinalModel(
     "fatality_forest_one_hot",
@@ -118,9 +126,8 @@ BOOSTED_TARGET = FinalModel(
     "fatality_boosted_target_encoded",
     FATALITY_TARGET,
     POSITIVE_WEIGHT,
-    BoostedTrees(learning_rate=0.3, min_leaf_weight=0, feature_share=0.927),
+    BoostedTrees(learning_rate=0.3, max_depth=2, min_leaf_weight=0, feature_share=0.927),
     threshold=0.03,
-    depths=(4, 6, 8),
 )
 FOREST_TARGET = FinalModel(
     "fatality_forest_target_encoded",
@@ -137,82 +144,74 @@ def with_test_tenth(complete_cases: DataFrame) -> DataFrame:
     return with_holdout(complete_cases, CASUALTY_KEY, TEST_SHARE)
 
 
+def labelled_split(scores: DataFrame, split: str) -> DataFrame:
+    """One split of a final model's scores, with the ``label`` that measures expect."""
+    return scores.where(F.col("split") == split).withColumnRenamed("fatality", "label")
+
+
 def train_and_score(
     spark: SparkSession, data_dir: str, final: FinalModel, output_dir: str | None
 ) -> DataFrame:
-    """Train on nine tenths of the complete cases and score them all.
-
-    Writes the ``model`` for ``AlertModel.load`` and the ``importances`` of the features. For the
-    test tenth, it writes ``test_metrics`` with the confusion counts and precision, the same for a
-    coin toss as ``no_skill_metrics``, and the ``precision_recall_curve``.
-    """
-    outputs = Outputs(spark, final.name, output_dir)
+    """Train on nine tenths of the complete cases, and write :meth:`FinalModel.report` on all."""
     rows = with_test_tenth(modelling_table_complete(spark, data_dir))
-    fold, model = final.train(rows, outputs)
-    columns = [*CASUALTY_KEY, "label", "split", "score", "prediction"]
-    scored = stored(final.alerts(model, fold.points).select(*columns))
-    tested = scored.where(F.col("split") == "test")
-    writes = [
-        lambda: final.for_new_rows(rows, fold, model).save(outputs.path("model")),
-        lambda: outputs.table("test_metrics", binary_metrics(confusion_counts(tested))),
-        lambda: outputs.table("no_skill_metrics", no_skill_metrics(tested)),
-        lambda: outputs.table("precision_recall_curve", precision_recall_points(tested)),
-        lambda: write_importances(outputs, model, fold.feature_names),
-    ]
-    run_together(spark, lambda write: write(), writes)
-    return scored.withColumnRenamed("label", "fatality")
+    return final.report(Outputs(spark, final.name, output_dir), rows, *final.train(rows))
 
 
 def fatality_boosted_one_hot(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trees: int | None = None,
-    depths: Sequence[int] | None = None,
+    search_dir: str | None = None,
+    setting: Setting | None = None,
 ) -> DataFrame:
     """Score casualties with boosted trees, trained on oversampled one-hot features."""
-    return train_and_score(spark, data_dir, BOOSTED_ONE_HOT.sized(trees, depths), output_dir)
+    final = BOOSTED_ONE_HOT.searched(spark, search_dir).tuned(setting)
+    return train_and_score(spark, data_dir, final, output_dir)
 
 
 def fatality_forest_one_hot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    search_dir: str | None = None,
+    setting: Setting | None = None,
 ) -> DataFrame:
     """Score casualties with a forest, trained on oversampled one-hot features."""
-    return train_and_score(spark, data_dir, FOREST_ONE_HOT.sized(trees), output_dir)
+    final = FOREST_ONE_HOT.searched(spark, search_dir).tuned(setting)
+    return train_and_score(spark, data_dir, final, output_dir)
 
 
 def fatality_boosted_target_encoded(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trees: int | None = None,
-    depths: Sequence[int] | None = None,
+    search_dir: str | None = None,
+    setting: Setting | None = None,
 ) -> DataFrame:
     """Score casualties with boosted trees, trained on weighted target-encoded features."""
-    return train_and_score(spark, data_dir, BOOSTED_TARGET.sized(trees, depths), output_dir)
+    final = BOOSTED_TARGET.searched(spark, search_dir).tuned(setting)
+    return train_and_score(spark, data_dir, final, output_dir)
 
 
 def fatality_forest_target_encoded(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int | None = None
-) -> DataFrame:
-    """Score casualties with a forest, trained on class-weighted target-encoded features."""
-    return train_and_score(spark, data_dir, FOREST_TARGET.sized(trees), output_dir)
-
-
-def feature_importances(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trees: int | None = None,
-    depths: Sequence[int] | None = None,
+    search_dir: str | None = None,
+    setting: Setting | None = None,
 ) -> DataFrame:
+    """Score casualties with a forest, trained on class-weighted target-encoded features."""
+    final = FOREST_TARGET.searched(spark, search_dir).tuned(setting)
+    return train_and_score(spark, data_dir, final, output_dir)
+
+
+def feature_importances(spark: SparkSession, data_dir: str, trees: int | None = None) -> DataFrame:
     """Rank the features by how much the target-encoded forest and boosted model rely on them."""
     finals = {"forest": FOREST_TARGET, "boosted": BOOSTED_TARGET}
     rows = with_test_tenth(modelling_table_complete(spark, data_dir))
-    outputs = Outputs(spark, "feature_importances", output_dir)
 
     def rank(name: str) -> list[tuple]:
-        fold, model = finals[name].sized(trees, depths).train(rows, outputs)
+        fold, model = finals[name].sized(trees).train(rows)
         return [(name, *row) for row in ranked_importances(model, fold.feature_names)]
 
     rankings = [row for ranking in run_together(spark, rank, finals) for row in ranking]

@@ -19,16 +19,10 @@ from kerbside.ml.balancing import (
     Balancing,
 )
 from kerbside.ml.baselines import STRATEGIES, Baseline, guess
+from kerbside.ml.classifier import Problem
 from kerbside.ml.logistic import Logistic
-from kerbside.ml.search import (
-    Choice,
-    LogUniform,
-    Uniform,
-    best_trial,
-    evenly_spaced,
-    random_search,
-    run_trials,
-)
+from kerbside.ml.search import adaptive_search, best_trial, evenly_spaced, random_search, run_trials
+from kerbside.ml.search_space import Category, Choice, LogUniform, OnlyIf, Uniform
 from kerbside.ml.svm import KERNELS, MaximumMargin
 from kerbside.ml.training import Learner
 from kerbside.ml.trees import BoostedTrees, Forest
@@ -45,8 +39,8 @@ from kerbside.plans.reports import trial_log
 from kerbside.plans.tuning import (
     BOOSTED_DEPTHS,
     FOREST_DEPTHS,
-    SEARCH_ROUNDS,
     adaptive_search_table,
+    fit_log,
     random_search_table,
 )
 from kerbside.sources.outputs import Outputs
@@ -68,6 +62,24 @@ CONTENDERS = {
     "logistic": (LOGISTIC, CLASS_WEIGHTS),
 }
 
+BOOSTED_SPACE = {
+    "max_depth": Choice(BOOSTED_DEPTHS),
+    "learning_rate": LogUniform(math.exp(-5), math.exp(-2)),
+    "row_share": Uniform(0.5, 1),
+    "min_gain": Uniform(0, 200),
+    "min_leaf_weight": Uniform(0, 20),
+}
+VOTE_SPACE = {
+    "neighbours": Choice(range(1, 11)),
+    "minkowski_p": Uniform(1, 10),
+    "weighting": OnlyIf("neighbours", range(2, 11), Category(WEIGHTINGS), otherwise="uniform"),
+}
+MARGIN_SPACE = {
+    "c": LogUniform(0.01, 100),
+    "kernel": Category(KERNELS),
+    "degree": OnlyIf("kernel", ["polynomial"], Choice(range(1, 10))),
+}
+
 _FOREST_COLUMNS = "min_split int, max_features int, max_depth int"
 _BOOSTED_SEARCH_COLUMNS = """
     stage int, trial_no int, learning_rate double, min_gain double, mean_train_auc double,
@@ -162,13 +174,16 @@ def random_search_forest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    fits_dir: str | None = None,
     trials: int = 5,
     folds: int = 3,
     trees: int = 500,
+    max_leaves: int | None = None,
 ) -> DataFrame:
     """Tune a class-weighted forest by cross-validated random search, and test it on later years.
 
-    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
+    On a large table, ``max_leaves`` keeps the forests within memory. Writes the winner's
+    ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {
@@ -176,49 +191,56 @@ def random_search_forest(
         "max_features": range(5, 31),
         "max_depth": FOREST_DEPTHS,
     }
-    tried = random_search(study.folds, Forest(trees), grid, trials, HARD_AUC)
     outputs = Outputs(spark, "random_search_forest", output_dir)
+    forest, log = Forest(trees, max_leaves=max_leaves), fit_log(outputs, fits_dir)
+    tried = random_search(study.folds, forest, grid, trials, HARD_AUC, log=log)
     return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
 
 
+def oversampled_study(spark: SparkSession, data_dir: str, problem: Problem, folds: int) -> Study:
+    """Oversampled folds of four fifths of the casualties, and the last fifth as the hold-out."""
+    rows = with_holdout(study_rows(spark, data_dir, problem), CASUALTY_KEY, TEST_SHARE)
+    return Study.of(problem, rows, OVERSAMPLING, folds)
+
+
 def oversampled_forest_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trials: int = 10,
-    folds: int = 3,
+    fits_dir: str | None = None,
+    trials: int = 3,
+    folds: int = 10,
     trees: int = 500,
-    search_trees: int = 50,
+    max_leaves: int | None = None,
     impute: bool = False,
 ) -> DataFrame:
     """Tune a forest on rare levels with oversampling, and test it on a random fifth.
 
-    Trials have ``search_trees`` and the winner is refitted with ``trees``, since more trees only
-    steady a forest. With ``impute``, casualties with gaps are filled in rather than left out.
-    Writes the winner's ``confusion``, the ``parameter_effects``, and ``trial_scores`` with F1.
+    With ``impute``, casualties with gaps are filled in rather than left out. On a large table,
+    ``max_leaves`` keeps the forests within memory. Writes the winner's ``confusion``, the
+    ``parameter_effects``, and ``trial_scores`` with F1.
     """
     problem = replace(RARE_GRIEVOUS, features=replace(RARE_GRIEVOUS.features, impute=impute))
-    rows = with_holdout(study_rows(spark, data_dir, problem), CASUALTY_KEY, TEST_SHARE)
-    study = Study.of(problem, rows, OVERSAMPLING, folds)
+    study = oversampled_study(spark, data_dir, problem, folds)
     grid = {
         "min_split": evenly_spaced(20, 100, 10),
         "max_features": range(4, study.holdout.training.width + 1),
         "max_depth": FOREST_DEPTHS,
     }
-    tried = random_search(study.folds, Forest(search_trees), grid, trials, HARD_AUC)
     outputs = Outputs(spark, "oversampled_forest_search", output_dir)
-    return random_search_table(
-        outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS, trees=trees
-    )
+    forest, log = Forest(trees, max_leaves=max_leaves), fit_log(outputs, fits_dir)
+    tried = random_search(study.folds, forest, grid, trials, HARD_AUC, log=log)
+    return random_search_table(outputs, study.holdout, tried, HARD_AUC, _FOREST_COLUMNS)
 
 
 def grievous_boosted_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    fits_dir: str | None = None,
     folds: int = 3,
-    trees: int = SEARCH_ROUNDS,
-    max_depth: int = 3,
+    trees: int = BoostedTrees.trees,
+    max_depth: int = 1,
 ) -> DataFrame:
     """Tune weighted boosted trees over all learning rates, and then over all least gains.
 
@@ -232,10 +254,11 @@ def grievous_boosted_search(
     rows = with_holdout(study_rows(spark, data_dir, GRIEVOUS), CASUALTY_KEY, TEST_SHARE)
     study = Study.of(GRIEVOUS, rows, POSITIVE_WEIGHT, folds)
     learner = replace(SLOW_BOOSTING, trees=trees, max_depth=max_depth)
-    stages = {no: run_trials(study.folds, learner, grid, HARD_AUC) for no, grid in grids.items()}
+    outputs = Outputs(spark, "grievous_boosted_search", output_dir)
+    log = fit_log(outputs, fits_dir)
+    stages = {no: run_trials(study.folds, learner, grids[no], HARD_AUC, log=log) for no in grids}
     winners = {stage: best_trial(trials) for stage, trials in stages.items()}
 
-    outputs = Outputs(spark, "grievous_boosted_search", output_dir)
     logs = [trial_log(spark, stages[stage]).withColumn("stage", F.lit(stage)) for stage in stages]
     outputs.table("parameter_effects", effects_by_value(union_by_name(logs), ["stage"]))
     counts = cross_validate([study.holdout], [best.learner for best in winners.values()], ["test"])
@@ -258,6 +281,7 @@ def logistic_penalty_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    fits_dir: str | None = None,
     trials: int = 30,
     folds: int = 3,
 ) -> DataFrame:
@@ -267,8 +291,9 @@ def logistic_penalty_search(
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {"c": evenly_spaced(0.0001, 0.2, 50)}
-    tried = random_search(study.folds, LOGISTIC, grid, trials, HARD_AUC)
     outputs = Outputs(spark, "logistic_penalty_search", output_dir)
+    log = fit_log(outputs, fits_dir)
+    tried = random_search(study.folds, LOGISTIC, grid, trials, HARD_AUC, log=log)
     return random_search_table(outputs, study.holdout, tried, HARD_AUC, "c double")
 
 
@@ -276,6 +301,7 @@ def svm_penalty_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    fits_dir: str | None = None,
     trials: int = 10,
     folds: int = 3,
 ) -> DataFrame:
@@ -285,12 +311,14 @@ def svm_penalty_search(
     """
     study = _weighted_study(spark, data_dir, folds)
     grid = {"c": evenly_spaced(0.01, 0.5, 50)}
-    tried = random_search(study.folds, POLYNOMIAL_SVM, grid, trials, HARD_AUC)
     outputs = Outputs(spark, "svm_penalty_search", output_dir)
+    log = fit_log(outputs, fits_dir)
+    tried = random_search(study.folds, POLYNOMIAL_SVM, grid, trials, HARD_AUC, log=log)
     return random_search_table(outputs, study.holdout, tried, HARD_AUC, "c double")
 
 
-def _three_way_fold(spark: SparkSession, data_dir: str, balancing: Balancing) -> Fold:
+def three_way_fold(spark: SparkSession, data_dir: str, balancing: Balancing) -> Fold:
+    """The complete cases, split 81, 9 and 10 percent for training, validation and a last test."""
     rows = with_holdout(study_rows(spark, data_dir, GRIEVOUS), CASUALTY_KEY, 0.1, 0.1)
     return Fold.of(GRIEVOUS, rows, balancing)
 
@@ -299,63 +327,59 @@ def adaptive_search_boosted(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: Sequence[int] = (5, 5),
+    fits_dir: str | None = None,
+    batches: Sequence[int] = (4, 3, 3),
     trees: int = 100,
 ) -> DataFrame:
     """Tune weighted boosted trees in ``batches`` of trials that close in on the best so far.
 
     Writes the winner's ``confusion`` on test rows that no trial saw.
     """
-    space = {
-        "max_depth": Choice(BOOSTED_DEPTHS),
-        "learning_rate": LogUniform(math.exp(-5), math.exp(-2)),
-        "row_share": Uniform(0.5, 1),
-        "min_gain": Uniform(0, 200),
-        "min_leaf_weight": Uniform(0, 20),
-    }
     columns = (
         "max_depth int, learning_rate double, row_share double, min_gain double, "
         "min_leaf_weight double"
     )
-    fold = _three_way_fold(spark, data_dir, POSITIVE_WEIGHT)
+    fold = three_way_fold(spark, data_dir, POSITIVE_WEIGHT)
     outputs = Outputs(spark, "adaptive_search_boosted", output_dir)
-    return adaptive_search_table(outputs, fold, BoostedTrees(trees), space, batches, columns)
+    log = fit_log(outputs, fits_dir)
+    trials = adaptive_search(fold, BoostedTrees(trees), BOOSTED_SPACE, batches, HARD_AUC, log=log)
+    return adaptive_search_table(outputs, fold, trials, columns)
 
 
 def adaptive_search_knn(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: Sequence[int] = (3, 3),
+    fits_dir: str | None = None,
+    batches: Sequence[int] = (4, 2, 2),
 ) -> DataFrame:
     """Tune a nearest-neighbour vote on oversampled rows, in ``batches`` of trials.
 
     Writes the winner's ``confusion`` on test rows that no trial saw.
     """
-    space = {
-        "neighbours": Choice(range(1, 11)),
-        "minkowski_p": Uniform(1, 10),
-        "weighting": Choice(WEIGHTINGS),
-    }
     columns = "neighbours int, minkowski_p double, weighting string"
-    fold = _three_way_fold(spark, data_dir, OVERSAMPLING)
+    fold = three_way_fold(spark, data_dir, OVERSAMPLING)
     outputs = Outputs(spark, "adaptive_search_knn", output_dir)
-    return adaptive_search_table(outputs, fold, NeighbourVote(), space, batches, columns)
+    log = fit_log(outputs, fits_dir)
+    trials = adaptive_search(fold, NeighbourVote(), VOTE_SPACE, batches, HARD_AUC, log=log)
+    return adaptive_search_table(outputs, fold, trials, columns)
 
 
 def adaptive_search_svm(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batches: Sequence[int] = (5, 5),
+    fits_dir: str | None = None,
+    batches: Sequence[int] = (4, 3, 3),
 ) -> DataFrame:
     """Tune the penalty, kernel and degree of a class-weighted maximum-margin classifier.
 
-    ``degree`` acts on the polynomial kernel only. Writes the winner's ``confusion`` on test rows
+    Only the polynomial kernel has a ``degree``. Writes the winner's ``confusion`` on test rows
     that no trial saw.
     """
-    space = {"c": LogUniform(0.01, 100), "kernel": Choice(KERNELS), "degree": Choice(range(1, 10))}
     columns = "c double, kernel string, degree int"
-    fold = _three_way_fold(spark, data_dir, CLASS_WEIGHTS)
+    fold = three_way_fold(spark, data_dir, CLASS_WEIGHTS)
     outputs = Outputs(spark, "adaptive_search_svm", output_dir)
-    return adaptive_search_table(outputs, fold, MaximumMargin(), space, batches, columns)
+    log = fit_log(outputs, fits_dir)
+    trials = adaptive_search(fold, MaximumMargin(), MARGIN_SPACE, batches, HARD_AUC, log=log)
+    return adaptive_search_table(outputs, fold, trials, columns)

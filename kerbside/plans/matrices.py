@@ -21,6 +21,7 @@ COMPLETE_SEVERITY = Problem(
 )
 GRIEVOUS = Problem(feature_sets.GRIEVOUS_FEATURES, CASUALTY_KEY, "grievous")
 RARE_GRIEVOUS = Problem(feature_sets.RARE_GRIEVOUS_FEATURES, CASUALTY_KEY, "grievous")
+EVERY_LEVEL_GRIEVOUS = Problem(feature_sets.COMPLETE_SEVERITY_FEATURES, CASUALTY_KEY, "grievous")
 FATALITY_ONE_HOT = Problem(feature_sets.FATALITY_ONE_HOT_FEATURES, CASUALTY_KEY, "fatality")
 FATALITY_TARGET = Problem(feature_sets.FATALITY_TARGET_FEATURES, CASUALTY_KEY, "fatality")
 FATALITY_IMPUTED = Problem(feature_sets.FATALITY_IMPUTED_FEATURES, CASUALTY_KEY, "fatality")

@@ -2,11 +2,13 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.ml.search import Setting, Trial
 from kerbside.ml.stages import Stage
+from kerbside.ml.training import Learner
 from kerbside.ml.trees import ranked_importances
 from kerbside.operators.metrics import confusion_grid
 from kerbside.operators.sampling import ClassSizes
@@ -39,6 +41,22 @@ def write_best_trial(outputs: Outputs, best: Trial) -> None:
     outputs.summary("best_trial", [row], "setting string, mean_train double, mean_test double")
 
 
+def write_winner(outputs: Outputs, learner: Learner, threshold: float | None = None) -> None:
+    """Write ``winner``: all settings of the chosen learner, and its threshold if one was chosen."""
+    row = (type(learner).__name__, json.dumps(asdict(learner)), threshold)
+    outputs.summary("winner", [row], "learner string, setting string, threshold double")
+
+
+def read_winner(
+    spark: SparkSession, search_dir: str, kind: type[Learner]
+) -> tuple[Learner, float | None]:
+    """The learner and threshold that a job wrote to ``search_dir``; it must be of this ``kind``."""
+    name, setting, threshold = spark.read.parquet(f"{search_dir}/winner").first()
+    if name != kind.__name__:
+        raise ValueError(f"the search in {search_dir} tuned {name}, not {kind.__name__}")
+    return kind(**json.loads(setting)), threshold
+
+
 def _as_texts(setting: Setting) -> list[tuple[str, str | None]]:
     return [(name, None if value is None else str(value)) for name, value in setting.items()]
 

@@ -1,14 +1,26 @@
-"""What the tuning jobs share: common ranges, and the steps from a search to its table of trials."""
+"""What the tuning jobs share: common ranges, and the steps from a search to its table of trials.
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+Trials have the size of the model that they are for. A search stores every finished fit in its
+output ``fits``; given that folder as its ``fits_dir``, a later run repeats none of them, whether it
+resumes a stopped search or adds trials to a finished one. A search also writes its ``winner``.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from kerbside.ml.search import Range, Trial, adaptive_search, best_trial
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbside.concurrency import run_together
+from kerbside.ml.fit_log import FitLog, StoredFitLog
+from kerbside.ml.search import Trial, best_trial, evenly_spaced
 from kerbside.ml.training import Learner
 from kerbside.ml.validation import HARD_AUC, Fold, Metric
-from kerbside.plans.reports import write_confusion, write_parameter_effects, write_trial_scores
+from kerbside.plans.reports import (
+    write_confusion,
+    write_parameter_effects,
+    write_trial_scores,
+    write_winner,
+)
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
 
@@ -16,9 +28,18 @@ from kerbside.sources.tables import summary_table
 BOOSTED_DEPTHS = (2, 3, 4, 5, 6, 8, 11, 15, 21, 30)
 FOREST_DEPTHS = (10, 12, 15, 19, 24, None)
 
-# Every level of every boosted tree is a Spark job, so searches of many cross-validated fits boost
-# for fewer rounds than a final model unless they are told otherwise.
-SEARCH_ROUNDS = 30
+# The forests that are tried where every level has an indicator.
+EVERY_LEVEL_GRID = {
+    "min_split": evenly_spaced(20, 100, 10),
+    "max_features": [*map(str, evenly_spaced(50, 160, 10)), "sqrt", "log2", None],
+    "max_depth": [*evenly_spaced(50, 500, 15), None],
+}
+EVERY_LEVEL_COLUMNS = "min_split int, max_features string, max_depth int"
+
+
+def fit_log(outputs: Outputs, fits_dir: str | None) -> FitLog:
+    """The next run of the search whose fits are in ``fits_dir``, or else among the outputs."""
+    return StoredFitLog(outputs.spark, fits_dir or outputs.path("fits"))
 
 
 def holdout_score(outputs: Outputs, fold: Fold, learner: Learner, metric: Metric) -> float | None:
@@ -28,48 +49,47 @@ def holdout_score(outputs: Outputs, fold: Fold, learner: Learner, metric: Metric
     return metric.measure(confusion, []).first()[metric.column]
 
 
+def trial_table(spark: SparkSession, trials: Sequence[Trial], parameters: str) -> DataFrame:
+    """One row per cross-validated trial; ``parameters`` declares the columns of a setting."""
+    best = best_trial(trials)
+    rows = [
+        (number, *trial.setting.values(), *map(trial.scores.get, ("train", "test")), trial is best)
+        for number, trial in enumerate(trials, start=1)
+    ]
+    schema = f"trial_no int, {parameters}, mean_train double, mean_test double, is_best boolean"
+    return summary_table(spark, rows, schema)
+
+
 def random_search_table(
-    outputs: Outputs,
-    holdout: Fold,
-    trials: Sequence[Trial],
-    metric: Metric,
-    parameters: str,
-    **refit_settings,
+    outputs: Outputs, holdout: Fold, trials: Sequence[Trial], metric: Metric, parameters: str
 ) -> DataFrame:
-    """One row per cross-validated trial; the winner is refitted and has a ``holdout_score``.
+    """The :func:`trial_table`, with the ``holdout_score`` of the refitted winner.
 
-    ``parameters`` declares a setting's columns, and ``refit_settings`` change the winner for its
-    refit. Writes ``confusion``, ``parameter_effects`` and ``trial_scores``.
+    Writes ``winner``, ``confusion``, ``parameter_effects`` and ``trial_scores``.
     """
-    best = best_trial(trials)
-    score = holdout_score(outputs, holdout, replace(best.learner, **refit_settings), metric)
-    write_parameter_effects(holdout.spark, outputs, trials)
-    write_trial_scores(outputs, trials)
-    rows = [
-        (number, *trial.setting.values(), trial.scores["train"], trial.scores["test"])
-        + ((True, score) if trial is best else (False, None))
-        for number, trial in enumerate(trials, start=1)
+    spark, winner = outputs.spark, best_trial(trials).learner
+    steps = [
+        lambda: holdout_score(outputs, holdout, winner, metric),
+        lambda: write_winner(outputs, winner),
+        lambda: write_parameter_effects(spark, outputs, trials),
+        lambda: write_trial_scores(outputs, trials),
     ]
-    scores = "mean_train double, mean_test double, is_best boolean, holdout_score double"
-    return summary_table(holdout.spark, rows, f"trial_no int, {parameters}, {scores}")
+    score = F.lit(run_together(spark, lambda step: step(), steps)[0]).cast("double")
+    table = trial_table(spark, trials, parameters)
+    return table.withColumn("holdout_score", F.when(F.col("is_best"), score))
 
 
 def adaptive_search_table(
-    outputs: Outputs,
-    fold: Fold,
-    learner: Learner,
-    space: Mapping[str, Range],
-    batches: Sequence[int],
-    parameters: str,
+    outputs: Outputs, fold: Fold, trials: Sequence[Trial], parameters: str
 ) -> DataFrame:
-    """Search on the validation rows and return one row per trial; the winner has a ``test_score``.
+    """One row per trial of an adaptive search; the winner has a ``test_score``.
 
-    ``parameters`` declares a setting's columns. Writes the winner's ``confusion`` and the
+    ``parameters`` declares a setting's columns. Writes the ``winner``, its ``confusion`` and the
     ``trial_scores``.
     """
-    trials = adaptive_search(fold, learner, space, batches, HARD_AUC)
     best = best_trial(trials, "validation")
     score = holdout_score(outputs, fold, best.learner, HARD_AUC)
+    write_winner(outputs, best.learner)
     write_trial_scores(outputs, trials)
     rows = [
         (number, trial.batch, *trial.setting.values(), trial.scores["validation"])

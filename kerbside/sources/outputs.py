@@ -20,7 +20,7 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None):
-        self._spark = spark
+        self.spark = spark
         self.folder = (output_dir or fresh_folder(spark, job)).rstrip("/")
         log.info("%s writes to %s", job, self.folder)
 
@@ -36,7 +36,7 @@ class Outputs:
         """Write a few figures as Parquet, and log them."""
         rows = list(rows)
         log.info("%s (%s): %s", name, schema, rows)
-        self.table(name, summary_table(self._spark, rows, schema).coalesce(1))
+        self.table(name, summary_table(self.spark, rows, schema).coalesce(1))
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write ``df`` as headed CSV."""
@@ -47,4 +47,4 @@ class Outputs:
 
         A job that resumes or updates a table thus leaves one result for each of its runs.
         """
-        return Versions(self._spark, self.path("result")).publish(df.write.parquet)
+        return Versions(self.spark, self.path("result")).publish(df.write.parquet)

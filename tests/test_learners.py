@@ -13,7 +13,8 @@ from kerbside.ml.kernels import LandmarkKernel
 from kerbside.ml.logistic import Logistic, penalty_path
 from kerbside.ml.svm import MaximumMargin
 from kerbside.ml.training import TrainingSet
-from kerbside.ml.trees import BoostedTrees, Forest, leaf_counts, ranked_importances
+from kerbside.ml.tree_nodes import leaf_counts
+from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
 from kerbside.ml.voting import NeighbourVote
 from kerbside.plans.matrices import GRIEVOUS, split_by_year, study_rows
@@ -109,14 +110,15 @@ def test_the_root_splits_only_if_it_saves_the_least_gain(spark):
     assert (leaves(0.97 / 4)[0], leaves(1.03 / 4)[0]) == (2, 1)
 
 
-def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+@pytest.mark.parametrize("learner", [Forest(3, max_depth=4), BoostedTrees(4, max_depth=3)], ids=str)
+def test_trees_do_not_depend_on_the_size_of_the_cluster(spark, monkeypatch, learner):
     table = planted_rows(spark, 24_000)
 
     def scores(slots: int) -> list[tuple]:
         monkeypatch.setattr(SparkContext, "defaultParallelism", slots)
         with settings(spark, {"spark.sql.shuffle.partitions": str(slots)}):
             fold = Fold.of(SLOPE, table.repartition(slots), CLASS_WEIGHTS)
-            model = Forest(trees=3, max_depth=4).train(fold.training)
+            model = learner.train(fold.training)
             return rows(model.transform(fold.points).select("case_id", "score"))
 
     assert scores(2) == scores(5)

@@ -13,7 +13,6 @@ from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING
 from kerbside.ml.classifier import Classifier, ClassifierModel, Problem
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.logistic import Logistic
-from kerbside.ml.svm import MaximumMargin
 from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
 from kerbside.ml.voting import NeighbourVote

@@ -1,5 +1,6 @@
-"""Cross-validation and the three kinds of search."""
+"""Cross-validation, the three kinds of search, and resuming them."""
 
+import random
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,10 +8,13 @@ import pytest
 
 from kerbside.ml import search
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, UNBALANCED
+from kerbside.ml.fit_log import StoredFitLog
 from kerbside.ml.logistic import Logistic
+from kerbside.ml.search_space import Choice, LogUniform, OnlyIf, Uniform, propose, setting_at
 from kerbside.ml.svm import LinearMarginModel
 from kerbside.ml.training import Learner
 from kerbside.ml.validation import HARD_AUC, Fold, Study, cross_validate
+from kerbside.plans.grievous_models import MARGIN_SPACE
 from tests.helpers import frame, roc_auc, rows
 from tests.planted import SLOPE, planted_rows
 
@@ -83,7 +87,7 @@ def test_stages_carry_their_winners_forward(study):
 
 def test_later_batches_close_in_on_the_best(spark):
     table = planted_rows(spark).replace("test", "validation", "split")
-    space = {"cut": search.Uniform(0, 1), "tilt": search.LogUniform(0.01, 2)}
+    space = {"cut": Uniform(0, 1), "tilt": LogUniform(0.01, 2)}
     trials = search.adaptive_search(
         Fold.of(SLOPE, table, UNBALANCED), FixedCut(), space, [10, 10, 10], HARD_AUC
     )
@@ -91,3 +95,78 @@ def test_later_batches_close_in_on_the_best(spark):
     assert [trial.batch for trial in trials] == [1] * 10 + [2] * 10 + [3] * 10
     assert all(0 <= trial.learner.cut <= 1 and 0.01 <= trial.learner.tilt <= 2 for trial in trials)
     assert means[2] > means[0] + 0.05
+
+
+def test_a_dead_parameter_is_never_varied_and_good_kinds_are_kept():
+    def shortfall(place: dict) -> float:
+        setting = setting_at(MARGIN_SPACE, place)
+        return 9 if setting["degree"] is None else abs(setting["degree"] - 7)
+
+    chance, places = random.Random(1), []
+    for batch in (1, 2, 3, 4):
+        places += propose(MARGIN_SPACE, sorted(places, key=shortfall), batch, 30, chance)
+    settings = [setting_at(MARGIN_SPACE, place) for place in places]
+    assert all((s["kernel"] == "polynomial") == (s["degree"] is not None) for s in settings)
+    first, *_, last = np.reshape([shortfall(place) <= 1 for place in places], (4, 30)).mean(axis=1)
+    assert first < 0.3 and last > 0.6
+
+
+def test_a_small_space_is_used_up_without_repeating_a_setting(spark):
+    fold = Fold.of(SLOPE, planted_rows(spark).replace("test", "validation", "split"), UNBALANCED)
+    space = {"cut": Choice([0.2, 0.7]), "tilt": OnlyIf("cut", [0.7], Choice([1.0, 2.0]), 0.0)}
+    trials = search.adaptive_search(fold, FixedCut(), space, [2, 2, 2], HARD_AUC)
+    assert sorted(tuple(t.setting.values()) for t in trials) == [(0.2, 0), (0.7, 1), (0.7, 2)]
+    with pytest.raises(ValueError, match="must come before"):
+        propose(dict(reversed(space.items())), [], 1, 1, random.Random(1))
+
+
+@pytest.fixture
+def trained(monkeypatch) -> list[float]:
+    """The cut of every fit that is made."""
+    cuts, train = [], FixedCut._train
+
+    def counted(learner: FixedCut, training):
+        cuts.append(learner.cut)
+        return train(learner, training)
+
+    monkeypatch.setattr(FixedCut, "_train", counted)
+    return cuts
+
+
+def test_a_stopped_search_repeats_no_fit_and_scores_like_an_unbroken_one(
+    spark, study, tmp_path, trained
+):
+    def run(trials: int, log) -> list[search.Trial]:
+        grid = {"cut": search.evenly_spaced(0.1, 0.9, 9)}
+        return search.random_search(study.folds, FixedCut(), grid, trials, HARD_AUC, log=log)
+
+    class Failing(StoredFitLog):
+        def add(self, finished):
+            if study.folds[1].fingerprint in next(iter(finished)):
+                (tmp_path / "run-1-half-written").mkdir(exist_ok=True)
+                raise InterruptedError
+            super().add(finished)
+
+    with pytest.raises(InterruptedError):
+        run(2, Failing(spark, str(tmp_path)))
+    log = StoredFitLog(spark, str(tmp_path))
+    finished = log.table().count()
+    trained.clear()
+    resumed = run(3, log)
+    assert 0 < finished == 9 - len(trained)
+    assert sum(fit.run_no == 1 for trial in resumed for fit in trial.fits) == finished
+    assert [trial.measures for trial in resumed] == [trial.measures for trial in run(3, None)]
+
+
+def test_stored_fits_are_not_taken_for_those_of_other_rows(spark, tmp_path, trained):
+    def fits(table, balancing) -> int:
+        fold, before = Fold.of(SLOPE, table, balancing), len(trained)
+        log, space = StoredFitLog(spark, str(tmp_path)), {"cut": Uniform(0, 1)}
+        search.adaptive_search(fold, FixedCut(), space, [1, 1], HARD_AUC, log=log)
+        return len(trained) - before
+
+    table = planted_rows(spark).replace("test", "validation", "split")
+    assert fits(table, UNBALANCED) == 2
+    assert fits(table.repartition(3), UNBALANCED) == 0
+    assert fits(table, CLASS_WEIGHTS) == 2
+    assert fits(table.where("case_id <> 4"), UNBALANCED) == 2
