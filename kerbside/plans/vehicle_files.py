@@ -10,7 +10,7 @@ from kerbside.sources.file_lines import accepted_records, file_schemas, parse_li
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import read_table
 from kerbside.sources.versioned import VersionedTable
-from kerbside.sources.yearly import YearlyTable
+from kerbside.sources.yearly import YearlyTables
 from kerbside.workspace import stored
 
 FAULTY_YEAR = 2020
@@ -61,17 +61,17 @@ def load_vehicle_years(
     """Store the vehicles of ``years``, taking the faulty year from its substitute files.
 
     Writes the table ``vehicles`` and returns its rows of these years. Run again with the same
-    ``output_dir``, the job replaces these years and leaves the others as they are.
+    ``output_dir``, the job replaces these years, all at once, and leaves the others as they are.
     """
     rows = reissues.substitute_year(
         read_table(spark, data_dir, "vehicles"),
         reissued_vehicles(spark, data_dir, FAULTY_YEAR),
         FAULTY_YEAR,
     )
-    folder = Outputs(spark, "load_vehicle_years", output_dir).path("vehicles")
-    table = YearlyTable(spark, folder, VEHICLE_KEY)
-    table.load(rows.select(*VEHICLE_KEY, "accident_year", "origin", *VEHICLE_COLUMNS), years)
-    return table.read(years)
+    store = YearlyTables(spark, Outputs(spark, "load_vehicle_years", output_dir).path("vehicles"))
+    columns = [*VEHICLE_KEY, "accident_year", "origin", *VEHICLE_COLUMNS]
+    store.load({"vehicles": rows.select(*columns)}, years)
+    return store.read("vehicles", years)
 
 
 def upsert_reissued_vehicles(

@@ -17,7 +17,7 @@ from kerbside.sources.csv_files import write_csv
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import read_table
 from kerbside.sources.versioned import Versions
-from kerbside.sources.yearly import YearlyTable, read_csv_years
+from kerbside.sources.yearly import YearlyTables, read_csv_years
 from kerbside.workspace import stored
 
 RECORD_KEY = (*VEHICLE_KEY, "casualty_reference")
@@ -58,8 +58,8 @@ def load_register_years(
     variable dictionary, a file that lacks a key column is an error, and the vehicles of
     ``faulty_year`` come from the files in which they were issued again.
 
-    Writes the tables ``accidents``, ``vehicles`` and ``casualties``. Run again with the same
-    ``output_dir``, the job replaces ``years`` and leaves the others as they are.
+    Writes the three ``registers``. Run again with the same ``output_dir``, the job replaces
+    ``years`` in all three at once, and leaves the other years as they are.
     """
     outputs = Outputs(spark, "load_register_years", output_dir)
     csv_dir = csv_dir or Versions(spark, outputs.path("csv")).publish(
@@ -67,7 +67,7 @@ def load_register_years(
     )
     variable_types = read_table(spark, data_dir, "variable_types")
 
-    def load(register: str) -> DataFrame:
+    def typed(register: str) -> DataFrame:
         key, pattern = REGISTERS[register][0], f"{csv_dir}/{register}-{{year}}.csv"
         required = [*key, "accident_year"]
         rows = read_csv_years(spark, pattern, variable_types, years, required=required)
@@ -75,11 +75,12 @@ def load_register_years(
         if register == "vehicles" and faulty_year is not None:
             substitutes = reissued_vehicles(spark, data_dir, faulty_year)
             rows = reissues.with_year_replaced(rows, substitutes, faulty_year)
-        table = YearlyTable(spark, outputs.path(register), key)
-        table.load(rows, years)
-        return table.read(years).withColumn("register_name", F.lit(register))
+        return rows
 
-    return union_by_name(run_together(spark, load, REGISTERS)).select(*LISTED_COLUMNS)
+    store = YearlyTables(spark, outputs.path("registers"))
+    store.load(dict(zip(REGISTERS, run_together(spark, typed, REGISTERS), strict=True)), years)
+    named = (store.read(name, years).withColumn("register_name", F.lit(name)) for name in REGISTERS)
+    return union_by_name(named).select(*LISTED_COLUMNS)
 
 
 def _extract_with_numbers(spark: SparkSession, data_dir: str, vehicles: DataFrame) -> DataFrame:
@@ -130,11 +131,11 @@ def refresh_cycle_extract(
     row changes are written again, so a second run changes nothing.
     """
     folder = Outputs(spark, "refresh_cycle_extract", output_dir).path("cycle_extract")
-    table = YearlyTable(spark, folder, RECORD_KEY)
+    store = YearlyTables(spark, folder)
     vehicles = read_table(spark, data_dir, "vehicles").select(*reissues.RECORD_COLUMNS)
     all_years = sorted({*years, *_years_of(read_table(spark, data_dir, "accidents"))})
-    if absent := sorted(set(all_years) - set(table.years())):
-        table.load(_extract_with_numbers(spark, data_dir, vehicles), absent)
+    if absent := sorted(set(all_years) - set(store.years("extract"))):
+        store.load({"extract": _extract_with_numbers(spark, data_dir, vehicles)}, absent)
 
     substitutes = reissues.as_delivered(reissued_vehicles(spark, data_dir, faulty_year))
     stays = F.col("accident_year").isin([year for year in years if year != faulty_year])
@@ -144,13 +145,12 @@ def refresh_cycle_extract(
     corrected = reissues.with_year_replaced(kept, substitutes, faulty_year).drop("origin")
     rebuilt = stored(_extract_with_numbers(spark, data_dir, stored(corrected)))
 
-    extract = table.read(all_years)
+    extract = store.read("extract", all_years)
     replaced = with_key_in(extract, reached, COLLISION_KEY)
     unreached = splittable_join(extract, reached, COLLISION_KEY, "left_anti")
     differing = replaced.unionByName(rebuilt).groupBy(*rebuilt.columns).count().where("count = 1")
     if changed_years := _years_of(differing):
-        is_changed = F.col("accident_year").isin(changed_years)
-        table.load(unreached.unionByName(rebuilt).where(is_changed), changed_years)
+        store.load({"extract": unreached.unionByName(rebuilt)}, changed_years)
 
     unchanged = unreached.select(*RECORD_KEY, *_COMPARED, F.lit("unchanged").alias("outcome"))
     return _outcomes(replaced, rebuilt).unionByName(unchanged).withColumnsRenamed(_NUMBERS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ from kerbside.domain import STUDY_YEARS
 from kerbside.operators.columns import union_by_name
 from kerbside.sources.csv_files import read_typed_csv
 from kerbside.sources.paths import names_in
-from kerbside.sources.versioned import VersionedTable
-from kerbside.workspace import scratch_folder
+from kerbside.sources.versioned import Versions
 
-_YEAR_FOLDER = "accident_year="
+_FOLDER_YEAR = "stored_year"
 
 
 def read_csv_years(
@@ -35,40 +35,56 @@ def read_csv_years(
     return union_by_name(run_together(spark, read, paths))
 
 
-class YearlyTable:
-    """A stored register with a folder per ``accident_year``; each year is replaced as a whole."""
+class YearlyTables:
+    """Stored tables with a folder per ``accident_year``, of which a load replaces some years.
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str]):
+    A load writes all its tables and years into one new folder, and publishes that with a single
+    marker. Readers therefore see all of a load or none of it, and a load that stops can simply be
+    run again. A year is read from the newest load that covers it. There is one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._root = root.rstrip("/")
-        self._key = key
+        self._loads = Versions(spark, root)
+
+    def _years_in(self, folder: str) -> dict[int, str]:
+        years = (name.partition(f"{_FOLDER_YEAR}=")[2] for name in names_in(self._spark, folder))
+        return {int(year): f"{folder}/{_FOLDER_YEAR}={year}" for year in years if year}
 
-    def _year(self, year: int) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._root}/{_YEAR_FOLDER}{year}", self._key)
+    def _in_force(self, name: str) -> dict[int, str]:
+        loads = (self._years_in(f"{load}/{name}") for load in self._loads.published())
+        return {year: folder for load in loads for year, folder in load.items()}
 
-    def load(self, rows: DataFrame, years: Sequence[int]) -> None:
-        """Replace each of ``years`` by its share of ``rows``, and leave other years untouched.
+    def _write(self, rows: DataFrame, years: Sequence[int], folder: str) -> None:
+        """A year without rows gets an empty file, which hides what earlier loads hold for it."""
+        year = F.col("accident_year").cast("int")
+        wanted = rows.where(year.isin(*years)).withColumn(_FOLDER_YEAR, year)
+        wanted.write.partitionBy(_FOLDER_YEAR).parquet(folder)
+        for absent in set(years) - set(self._years_in(folder)):
+            rows.limit(0).write.parquet(f"{folder}/{_FOLDER_YEAR}={absent}")
 
-        ``rows`` is computed once, and split by year on the way.
+    def load(self, tables: Mapping[str, DataFrame], years: Sequence[int]) -> None:
+        """Replace ``years`` of the named ``tables``, and leave all else untouched.
+
+        Each table is computed and written once, and split by year on the way.
         """
-        staging = scratch_folder(self._spark)
-        rows.write.partitionBy("accident_year").parquet(staging)
-        staged = self._spark.read.schema(rows.schema).parquet(staging).select(*rows.columns)
-
-        def load_year(year: int) -> None:
-            self._year(year).replace(staged.where(F.col("accident_year") == year))
-
-        run_together(self._spark, load_year, years)
-
-    def years(self) -> list[int]:
-        """The years that have been loaded."""
-        parted = (name.partition(_YEAR_FOLDER) for name in names_in(self._spark, self._root))
-        found = (int(year) for _, _, year in parted if year)
-        return sorted(year for year in found if self._year(year).exists())
-
-    def read(self, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
-        """The stored rows of those ``years`` that have been loaded."""
-        tables = [table for table in map(self._year, years) if table.exists()]
-        if not tables:
-            raise FileNotFoundError(f"none of the years {list(years)} is stored in {self._root}")
-        return union_by_name(run_together(self._spark, VersionedTable.read, tables))
+
+        def write_all(folder: str) -> None:
+            def write(name: str) -> None:
+                self._write(tables[name], years, f"{folder}/{name}")
+
+            run_together(self._spark, write, tables)
+
+        self._loads.publish(write_all, "load")
+
+    def years(self, name: str) -> list[int]:
+        """The years of a table that have been loaded."""
+        return sorted(self._in_force(name))
+
+    def read(self, name: str, years: Sequence[int] = STUDY_YEARS) -> DataFrame:
+        """A table's rows of those ``years`` that have been loaded; later loads change none."""
+        folders = [folder for year, folder in self._in_force(name).items() if year in years]
+        if not folders:
+            raise FileNotFoundError(f"none of the years {list(years)} of {name} is stored")
+        by_load = groupby(sorted(folders), key=lambda folder: folder.rpartition("/")[0])
+        return union_by_name(self._spark.read.parquet(*of_load) for _, of_load in by_load)

@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from kerbside.plans import vehicle_files, yearly_loads
+from kerbside.sources import versioned
 from kerbside.sources.tables import summary_table
 from kerbside.sources.versioned import VersionedTable, Versions
-from kerbside.sources.yearly import YearlyTable
+from kerbside.sources.yearly import YearlyTables
 from tests.helpers import rows
 
 
@@ -47,7 +48,7 @@ def test_a_refresh_rewrites_only_the_corrected_year_and_only_once(spark, tiny_di
         return rows(yearly_loads.refresh_cycle_extract(spark, tiny_dir, str(tmp_path)))
 
     first, files = refresh(), _files(tmp_path)
-    versions = [len(list(year.glob("0*"))) for year in sorted(tmp_path.glob("cycle_extract/*"))]
+    versions = [len(list(tmp_path.rglob(f"stored_year={year}"))) for year in range(2019, 2023)]
     assert versions == [1, 2, 1, 1]
     assert refresh() == [(*row[:-1], "unchanged") for row in first if row[-1] != "deleted"]
     assert _files(tmp_path) == files
@@ -71,18 +72,45 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path, pairs):
 
 
 def test_reloading_a_year_leaves_the_others_untouched(spark, tmp_path, pairs):
-    table = YearlyTable(spark, str(tmp_path), ["id"])
-    table.load(pairs((1, 2019), (2, 2020), (3, 2021)), [2019, 2020, 2021])
-    before = _files(tmp_path / "accident_year=2019")
-    table.load(pairs((9, 2019), (4, 2020)), [2020, 2021])
-    assert rows(table.read()) == [(1, 2019), (4, 2020)]
-    assert _files(tmp_path / "accident_year=2019") == before
+    store = YearlyTables(spark, str(tmp_path))
+    store.load({"pairs": pairs((1, 2019), (2, 2020), (3, 2021), (5, None))}, [2019, 2020, 2021])
+    before, first_state = _files(tmp_path), store.read("pairs")
+    store.load({"pairs": pairs((9, 2019), (4, 2020))}, [2020, 2021])
+    assert rows(store.read("pairs")) == [(1, 2019), (4, 2020)]
+    assert _files(tmp_path).items() > before.items()
+    assert rows(first_state) == [(1, 2019), (2, 2020), (3, 2021)]
+
+
+def test_a_load_that_stops_anywhere_leaves_every_year_and_table_as_it_was(
+    spark, tmp_path, pairs, monkeypatch
+):
+    store, years = YearlyTables(spark, str(tmp_path)), [2019, 2020]
+    old, new = pairs((1, 2019), (2, 2020)), pairs((3, 2019), (4, 2020))
+    store.load({"left": old, "right": old}, years)
+
+    def state() -> list[list[tuple]]:
+        return [rows(store.read(name)) for name in ("left", "right")]
+
+    second_year_fails = spark.range(2019, 2021, numPartitions=2).selectExpr(
+        "IF(id = 2019, 3, raise_error('stopped')) AS id", "int(id) AS accident_year"
+    )
+    with pytest.raises(Exception, match="stopped"):
+        store.load({"left": new, "right": second_year_fails}, years)
+    assert state() == [rows(old)] * 2
+
+    with monkeypatch.context() as before_publishing, pytest.raises(ZeroDivisionError):
+        before_publishing.setattr(versioned, "create_marker", lambda *_: 1 / 0)
+        store.load({"left": new, "right": new}, years)
+    assert state() == [rows(old)] * 2
+
+    store.load({"left": new, "right": new}, years)
+    assert state() == [rows(new)] * 2
 
 
 def test_loading_the_vehicles_again_doubles_nothing(spark, tiny_dir, tmp_path):
     first = rows(vehicle_files.load_vehicle_years(spark, tiny_dir, str(tmp_path)))
     vehicle_files.load_vehicle_years(spark, tiny_dir, str(tmp_path), years=[2020])
-    assert rows(YearlyTable(spark, f"{tmp_path}/vehicles", []).read()) == first
+    assert rows(YearlyTables(spark, f"{tmp_path}/vehicles").read("vehicles")) == first
 
 
 def test_merging_the_same_files_again_only_confirms(spark, tiny_dir, tmp_path):
