@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import SEED
@@ -33,6 +33,13 @@ class HotKeys:
         found = sightings.where(F.col("count") >= share * hot_rows).take(MAX_HOT_KEYS + 1)
         return cls(column, [row[column] for row in found] if len(found) <= MAX_HOT_KEYS else None)
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row takes the plan for hot keys; never null."""
+        if not self.values:
+            return F.lit(self.values is None)
+        return F.col(self.column).isNotNull() & F.col(self.column).isin(*self.values)
+
     def route(self, tables: Sequence[DataFrame], ordinary: Plan, hot: Plan) -> DataFrame:
         """Apply ``hot`` to the tables' rows of these keys and ``ordinary`` to all other rows.
 
@@ -44,7 +51,6 @@ class HotKeys:
             return hot(*tables)
         if not self.values:
             return ordinary(*tables)
-        key = F.col(self.column)
-        is_hot = key.isin(*self.values)
-        ordinary_part = ordinary(*[table.where(~is_hot | key.isNull()) for table in tables])
+        is_hot = self.is_hot
+        ordinary_part = ordinary(*[table.where(~is_hot) for table in tables])
         return ordinary_part.unionByName(hot(*[table.where(is_hot) for table in tables]))

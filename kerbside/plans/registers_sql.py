@@ -75,6 +75,7 @@ SELECT accident_index, vehicle_reference, casualty_reference,
     {each("@", [*SITE_CATEGORIES, *VEHICLE_CATEGORIES, *CASUALTY_CATEGORIES])}
 FROM {_JOINED}
 """
+JOIN_BUCKETED_REGISTERS = JOIN_DECODED_REGISTERS
 
 COUNTERPART_FATALITY_BY_PERIOD = f"""
 WITH joined AS MATERIALIZED ({JOIN_DECODED_REGISTERS})
