@@ -99,7 +99,8 @@ def _as_mllib_vector(vector: Column) -> Column:
 class VectorForm(NamedTuple):
     """The functions of :mod:`kerbside.functions.vectors`, for one form of vector.
 
-    ``pattern`` gives a sort key that puts rows with like indicators side by side.
+    ``pattern`` gives a sort key that puts rows with like indicators side by side, and
+    ``held_values`` the components that are stored; all others are 0.
     """
 
     dot: Callable[[Column, Sequence[float]], Column]
@@ -107,13 +108,24 @@ class VectorForm(NamedTuple):
     map_indicators: Callable[[Column, int, Callable[[Column], Column]], Column]
     as_mllib_vector: Callable[[Column], Column]
     pattern: Callable[[Column], Column]
+    held_values: Callable[[Column], Column]
 
 
 DENSE = VectorForm(
-    vectors.dot, vectors.interpolate, vectors.map_indicators, vectors.as_mllib_vector, F.reverse
+    vectors.dot,
+    vectors.interpolate,
+    vectors.map_indicators,
+    vectors.as_mllib_vector,
+    pattern=F.reverse,
+    held_values=lambda vector: vector,
 )
 SPARSE = VectorForm(
-    _dot, _interpolate, _map_indicators, _as_mllib_vector, lambda vector: vector["slots"]
+    _dot,
+    _interpolate,
+    _map_indicators,
+    _as_mllib_vector,
+    pattern=lambda vector: vector["slots"],
+    held_values=lambda vector: _entries(vector)["value"],
 )
 
 

@@ -23,13 +23,13 @@ from kerbside.ml.classifier import Problem
 from kerbside.ml.logistic import Logistic
 from kerbside.ml.search import adaptive_search, best_trial, evenly_spaced, random_search, run_trials
 from kerbside.ml.search_space import Category, Choice, LogUniform, OnlyIf, Uniform
-from kerbside.ml.svm import KERNELS, MaximumMargin
+from kerbside.ml.svm import KERNEL_MAPS, KERNELS, MaximumMargin
 from kerbside.ml.training import Learner
 from kerbside.ml.trees import BoostedTrees, Forest
 from kerbside.ml.validation import HARD_AUC, Fold, Study, cross_validate
 from kerbside.ml.voting import WEIGHTINGS, NeighbourVote
 from kerbside.operators.columns import union_by_name
-from kerbside.operators.metrics import OUTCOMES, binary_metrics, confusion_grid
+from kerbside.operators.metrics import OUTCOMES, binary_metrics, confusion_grid, ranking_metrics
 from kerbside.operators.modelling import is_training_year
 from kerbside.operators.sampling import with_holdout
 from kerbside.operators.trials import effects_by_value
@@ -45,6 +45,7 @@ from kerbside.plans.tuning import (
 )
 from kerbside.sources.outputs import Outputs
 from kerbside.sources.tables import summary_table
+from kerbside.workspace import stored
 
 TEST_SHARE = 0.2
 
@@ -124,16 +125,38 @@ def logistic_regression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_casualties(spark, data_dir, LOGISTIC, CLASS_WEIGHTS).drop("prediction")
 
 
-def svm_radial(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every casualty the margin of a class-weighted classifier with a radial kernel."""
-    scored = _scored_casualties(spark, data_dir, RADIAL_SVM, CLASS_WEIGHTS)
+def _margins(spark: SparkSession, data_dir: str, learner: MaximumMargin) -> DataFrame:
+    scored = _scored_casualties(spark, data_dir, learner, CLASS_WEIGHTS)
     return scored.withColumnRenamed("score", "margin")
 
 
-def svm_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_radial(spark: SparkSession, data_dir: str, kernel_map: str = "landmarks") -> DataFrame:
+    """Give every casualty the margin of a class-weighted classifier with a radial kernel."""
+    return _margins(spark, data_dir, replace(RADIAL_SVM, kernel_map=kernel_map))
+
+
+def svm_polynomial(spark: SparkSession, data_dir: str, kernel_map: str = "landmarks") -> DataFrame:
     """Give every casualty the margin of a class-weighted classifier with a kernel of degree 8."""
-    scored = _scored_casualties(spark, data_dir, POLYNOMIAL_SVM, CLASS_WEIGHTS)
-    return scored.withColumnRenamed("score", "margin")
+    return _margins(spark, data_dir, replace(POLYNOMIAL_SVM, kernel_map=kernel_map))
+
+
+def compare_kernel_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how well each kernel ranks casualties through landmarks and through random features.
+
+    One row per ``kernel``, ``kernel_map`` and ``split``: the training years or the later ones.
+    """
+    fold = Fold.of(GRIEVOUS, split_by_year(study_rows(spark, data_dir, GRIEVOUS)), CLASS_WEIGHTS)
+    names = ["kernel", "kernel_map"]
+
+    def margins(learner: MaximumMargin) -> DataFrame:
+        scored = learner.train(fold.training).transform(fold.points)
+        described = [F.lit(getattr(learner, name)).alias(name) for name in names]
+        return stored(scored.select(*described, "split", "label", "score"))
+
+    kernels = (RADIAL_SVM, POLYNOMIAL_SVM)
+    learners = [replace(svm, kernel_map=kind) for svm in kernels for kind in KERNEL_MAPS]
+    scores = run_together(spark, margins, learners, fold.training.concurrent_fits)
+    return ranking_metrics(union_by_name(scores), [*names, "split"])
 
 
 def _compare(

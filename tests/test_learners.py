@@ -26,6 +26,7 @@ CURVED_LEARNERS = [
     BoostedTrees(trees=6, max_depth=4),
     MaximumMargin(kernel="radial", landmarks=60),
     MaximumMargin(kernel="polynomial", degree=8, landmarks=60, c=0.01),
+    MaximumMargin(kernel="radial", kernel_map="random", random_features=64),
     NeighbourVote(neighbours=7, minkowski_p=1.5, weighting="distance"),
 ]
 STRAIGHT_LEARNERS = [Logistic(), MaximumMargin(kernel="linear")]
@@ -182,6 +183,7 @@ def test_one_class_gives_a_constant_model(table):
     [
         lambda: Logistic(c=0),
         lambda: MaximumMargin(kernel="sigmoid"),
+        lambda: MaximumMargin(random_features=100),
         lambda: NeighbourVote(weighting="rank"),
         lambda: BoostedTrees(learning_rate=0),
         lambda: Forest(max_leaves=1),
@@ -192,7 +194,9 @@ def test_impossible_settings_are_refused(make):
         make()
 
 
-@pytest.mark.parametrize("learner", [*CURVED_LEARNERS[:3], NeighbourVote(), Logistic()], ids=str)
+@pytest.mark.parametrize(
+    "learner", [*CURVED_LEARNERS[:3], CURVED_LEARNERS[4], NeighbourVote(), Logistic()], ids=str
+)
 def test_a_saved_classifier_scores_every_row_once_and_alike(table, tmp_path, learner):
     features = FeatureSet(quantities=("x", "y"), one_hot=("colour",), impute=True)
     fitted = Classifier(Problem(features, ["case_id"], "slope"), learner, OVERSAMPLING).fit(table)

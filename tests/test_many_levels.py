@@ -13,6 +13,7 @@ from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING
 from kerbside.ml.classifier import Classifier, ClassifierModel, Problem
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.logistic import Logistic
+from kerbside.ml.svm import MaximumMargin, kernel_scale
 from kerbside.ml.trees import BoostedTrees, Forest, ranked_importances
 from kerbside.ml.validation import Fold
 from kerbside.ml.voting import NeighbourVote
@@ -20,7 +21,7 @@ from kerbside.operators.neighbours import NeighbourSearch
 from kerbside.plans import level_odds_sql
 from kerbside.plans.level_odds import grievous_level_odds
 from kerbside.sources.tables import read_table, summary_table
-from tests.helpers import assert_matches_sql, frame, rows, run_sql
+from tests.helpers import assert_matches_sql, frame, roc_auc, rows, run_sql
 from tests.planted import planted_rows
 
 AREA = Problem(FeatureSet(one_hot=("area", "kind")), ["case_id"], "outcome")
@@ -98,6 +99,14 @@ def test_every_learner_scores_both_forms_alike(both_forms, learner, tolerance):
     assert np.abs(np.subtract(dense, sparse)).max() < tolerance
 
 
+def test_a_kernel_machine_takes_sparse_vectors(both_forms):
+    dense, sparse = both_forms
+    assert kernel_scale(sparse.training) == pytest.approx(kernel_scale(dense.training))
+    model = MaximumMargin(c=0.1, random_features=64).train(sparse.training)
+    scored = frame(model.transform(sparse.split("test")))
+    assert roc_auc(scored["label"], scored["score"]) > 0.85
+
+
 @pytest.mark.parametrize(("power", "cell_size"), [(2, 10_000), (1.5, 300)])
 def test_distances_on_level_codes_equal_those_of_all_indicators(spark, power, cell_size):
     chance, size = np.random.default_rng(2), 6_000
