@@ -5,6 +5,7 @@ shrunk towards that of the corpus by a beta prior fitted to all hosts, so that a
 do not condemn a small host. Only Spark's own functions are used.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,13 +16,15 @@ from kerbside.llm.rows import join_side, row_key
 from kerbside.llm.words import WHITE_SPACE, bind, or_empty, window_starts, words_of
 from kerbside.workspace import stored
 
-# The prior counts as at least and at most so many documents.
-WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1_000.0
-
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep, and the failure rate that a host may reach."""
+    """The limits that a document must keep, and the failure rate that a host may reach.
+
+    The fitted prior counts as a number of documents within ``prior_strengths``. The lower end keeps
+    a single document from condemning its host. The upper end applies where hosts differ by no more
+    than chance, so that the fit is infinite. ``(0, math.inf)`` takes the fit as it is.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -29,6 +32,7 @@ class QualityRules:
     max_symbol_percent: int = 10
     max_dup_line_percent: int = 30
     max_host_failure_rate: float = 0.5
+    prior_strengths: tuple[float, float] = (2.0, 1_000.0)
 
 
 @dataclass(frozen=True)
@@ -39,21 +43,23 @@ class BetaPrior:
     strength: float
 
     @classmethod
-    def fit(cls, hosts: DataFrame) -> "BetaPrior":
+    def fit(cls, hosts: DataFrame, weakest: float = 0, strongest: float = math.inf) -> "BetaPrior":
         """The beta-binomial moment estimate from each host's ``n_documents`` and ``n_failures``."""
         size, failures = F.col("n_documents").cast("double"), F.col("n_failures").cast("double")
         sums = (size, failures, size * size, failures * failures / size)
         count, total, failed, squares, weighted = hosts.agg(F.count("*"), *map(F.sum, sums)).first()
         mean = failed / total if count else 0.0
         if count < 2 or total == count or mean in (0.0, 1.0):
-            return cls(mean, WEAKEST_PRIOR)
+            return cls(mean, weakest)
         excess_spread = (weighted - total * mean**2) / (mean * (1 - mean)) - (count - 1)
         correlation = excess_spread / (total - squares / total - (count - 1))
-        strength = 1 / correlation - 1 if correlation > 0 else STRONGEST_PRIOR
-        return cls(mean, min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR))
+        strength = 1 / correlation - 1 if correlation > 0 else math.inf
+        return cls(mean, min(max(strength, weakest), strongest))
 
     def shrink(self, failures: Column, documents: Column) -> Column:
         """The posterior mean of a host's failure rate."""
+        if self.strength == math.inf:
+            return F.lit(self.mean)
         return (failures + self.mean * self.strength) / (documents + self.strength)
 
 
@@ -120,15 +126,17 @@ def text_measures(text: Column, repeat_window: int) -> Column:
     return bind(words_of(text), lambda words: bind(lines, lambda bound: measures(words, bound)))
 
 
-def host_verdicts(outcomes: DataFrame, max_failure_rate: float) -> DataFrame:
+def host_verdicts(outcomes: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per ``host`` of ``outcomes``, whose rows say whether a document ``failed``."""
     hosts = stored(
         outcomes.dropna(subset="host")
         .groupBy("host")
         .agg(F.count("*").alias("n_documents"), F.count_if("failed").alias("n_failures"))
     )
-    rate = BetaPrior.fit(hosts).shrink(F.col("n_failures"), F.col("n_documents"))
-    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > max_failure_rate})
+    prior = BetaPrior.fit(hosts, *rules.prior_strengths)
+    rate = prior.shrink(F.col("n_failures"), F.col("n_documents"))
+    is_rejected = rate > rules.max_host_failure_rate
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": is_rejected})
 
 
 def _judged(docs: DataFrame, key: Column, host: str | Column, rules: QualityRules) -> DataFrame:
@@ -151,7 +159,7 @@ def _judged(docs: DataFrame, key: Column, host: str | Column, rules: QualityRule
         .select("key", "host", "measures.*")
         .withColumns({"base_failed": base_failed, "failed": failed})
     )
-    verdicts = host_verdicts(outcomes, rules.max_host_failure_rate)
+    verdicts = host_verdicts(outcomes, rules)
     kept = ~F.col("failed") & ~F.coalesce("host_rejected", F.lit(False))
     return outcomes.join(verdicts, "host", "left").withColumn("kept", kept)
 

@@ -7,7 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.llm.quality import BetaPrior, drop_low_quality, quality_report, text_measures
+from kerbside.llm.quality import (
+    BetaPrior,
+    QualityRules,
+    drop_low_quality,
+    host_verdicts,
+    quality_report,
+    text_measures,
+)
 from kerbside.llm.queries import document_quality
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -85,6 +92,18 @@ def test_the_prior_recovers_the_distribution_of_host_rates(spark):
     assert (prior.mean, prior.strength) == pytest.approx((0.15, 20), rel=0.1)
 
 
+def test_hosts_that_differ_only_by_chance_share_one_rate_unless_the_prior_is_bounded(spark):
+    outcomes = [(host, number < 10 + host) for host in range(2) for number in range(100)]
+    outcomes = table(spark, outcomes, "host int, failed boolean")
+
+    def rates(strongest: float) -> list[float]:
+        verdicts = host_verdicts(outcomes, QualityRules(prior_strengths=(0, strongest)))
+        return sorted(row.host_failure_rate for row in verdicts.collect())
+
+    assert rates(np.inf) == [0.105, 0.105]
+    assert rates(100) == pytest.approx([0.1025, 0.1075])
+
+
 def test_an_empty_table_gives_an_empty_report(spark):
     assert quality_report(table(spark, [], SOURCED)).collect() == []
 
