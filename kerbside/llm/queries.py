@@ -19,6 +19,7 @@ from kerbside.llm.secret_examples import bootstrap_findings
 from kerbside.llm.secret_scan import find_secrets, fit_scanner
 from kerbside.llm.url_filter import UrlRule, judge_urls
 from kerbside.llm.warc import intact_records, quarantined_gaps, read_archives, write_archives
+from kerbside.llm.warc_format import MAX_RECORD_BYTES
 from kerbside.sources.outputs import Outputs
 
 URL_RULES = (
@@ -70,19 +71,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """Archive all pages and list the records read back, with each revisit traced to its response.
 
-    Writes ``archives``, their ``index``, and the ``quarantine`` log of unreadable bytes.
+    Writes ``archives``, their ``index``, and the ``quarantine`` log of unreadable bytes. It is an
+    error if any page does not come back, as one of over ``max_record_bytes`` does not.
     """
     outputs = Outputs(spark, "archived_pages", output_dir)
-    write_archives(read_corpus_table(spark, data_dir, "pages"), outputs.path("archives"))
-    entries = read_archives(spark, outputs.path("archives"))
+    pages = read_corpus_table(spark, data_dir, "pages")
+    write_archives(pages, outputs.path("archives"))
+    entries = read_archives(spark, outputs.path("archives"), max_record_bytes)
     sized = entries.withColumn("payload_bytes", F.length("payload").cast("bigint"))
     index = outputs.table("index", sized.drop("payload"))
     outputs.table("quarantine", quarantined_gaps(index))
 
     records = intact_records(index)
+    if lost := pages.count() - records.count():
+        raise OSError(f"{lost} pages could not be read back; see {outputs.path('quarantine')}")
     revisited = records.select(F.col("refers_to_record").alias("record_id")).dropna().distinct()
     responses = (
         records.join(revisited, "record_id")

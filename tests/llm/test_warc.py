@@ -176,3 +176,10 @@ def test_files_of_any_name_reach_the_reader_byte_for_byte(spark, tmp_path):
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     assert archived_pages(spark, str(tmp_path)).collect() == []
+
+
+def test_the_audit_fails_rather_than_lose_a_page(spark, tmp_path):
+    pages = [(1, "http://a.test/", "short"), (2, "http://b.test/", prose("long", 2_000))]
+    table(spark, pages, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    with pytest.raises(OSError, match="1 pages could not be read back"):
+        archived_pages(spark, str(tmp_path), max_record_bytes=2_000)
