@@ -13,7 +13,6 @@ from itertools import groupby, repeat
 from pathlib import Path
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -58,10 +57,18 @@ class Vocabulary:
 
         Its content travels with the tasks, so executors need no copy of the file.
         """
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)).read_bytes())
+        folder = os.environ.get("TOKENIZER_DIR")
+        if not (path or folder):
+            raise ValueError(f"give a path, or a TOKENIZER_DIR that holds {DEFAULT_RANKS_FILE}")
+        return cls(Path(path or Path(folder, DEFAULT_RANKS_FILE)).read_bytes())
 
     def encoder(self) -> LeafEncoder:
-        """A counter for which the names of special tokens are ordinary text."""
+        """A counter for which the names of special tokens are ordinary text.
+
+        Only this needs ``tiktoken``; the rest of the package works without it.
+        """
+        import tiktoken
+
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         encode = tiktoken.Encoding(

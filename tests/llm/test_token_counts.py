@@ -98,3 +98,9 @@ def test_an_empty_table_has_no_counts(spark, vocabulary):
     counted = count_tokens(documents(spark, []), vocabulary)
     edits = table(spark, [(1, 1, 0, 0, "x")], EDITS)
     assert apply_edits(counted, edits, vocabulary).collect() == []
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="give a path"):
+        Vocabulary.load()
