@@ -2,10 +2,11 @@
 
 The benchmark's normalised word windows are broadcast as a hash table. Every window of every
 document is looked up in it where it is read, and a hit counts only if its words are really equal.
-Only hits are shuffled. Only Spark's own functions are used.
+Only hits are shuffled. Of a benchmark that is too large for that, a Bloom filter of bounded size is
+broadcast instead, and the few windows that pass it are verified by a join. Either way the corpus is
+searched once. Only Spark's own functions are used.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.rows import join_side, row_key
 from kerbside.llm.words import bind, lower_ascii, window_starts, word_count, words_of
-from kerbside.operators.columns import union_by_name
+from kerbside.operators.joins import splittable_join
 from kerbside.workspace import stored
 
 WINDOW_WORDS = 10
@@ -22,6 +23,8 @@ BROADCAST_BYTES = 64 << 20
 # Words are parted by the ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _ENTRY_OVERHEAD_BYTES = 80
+_FILTER_ROW_BYTES = 48
+_BITS_PER_WINDOW = 5
 
 
 def _normalised_words() -> Column:
@@ -55,35 +58,44 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     )
 
 
-def _verified_hits(docs: DataFrame, windows: DataFrame, widths: Sequence[int]) -> DataFrame:
-    scanned = _with_starts(
-        docs.select(_document_key(), _normalised_words()).withColumn(
-            "width", F.explode(F.lit(sorted(widths)).cast("array<int>"))
-        )
-    )
+def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
+    words = docs.select(_document_key(), _normalised_words())
+    each_width = F.explode(F.lit(sorted(widths)).cast("array<int>"))
+    return _with_starts(words.withColumn("width", each_width))
+
+
+def _looked_up(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     # Written as a comparison of order, the check stays out of the join's key, so that a window's
     # text is only built once its hash has been found.
     phrase = F.concat_ws(" ", _window())
     is_hit = (F.xxhash64(_window()) == F.col("hash")) & F.col("phrase").between(phrase, phrase)
-    places = F.sequence("start", F.col("start") + F.col("width") - 1)
-    return scanned.join(F.broadcast(windows.drop("width")), is_hit).select(
-        "key", places.alias("places"), "item_ids"
-    )
+    return scanned.join(F.broadcast(windows.drop("width")), is_hit)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
-    """One row per occurrence of a window: the document's ``key``, word ``places`` and items.
+def _passing_filter(scanned: DataFrame, windows: DataFrame, cells: int) -> DataFrame:
+    """The scanned windows that a Bloom filter of ``cells`` 64-bit words does not rule out."""
+    cell = F.pmod(F.shiftright("hash", 6 * _BITS_PER_WINDOW), F.lit(cells))
+    places = [f"int(shiftright(hash, {6 * number}) & 63)" for number in range(_BITS_PER_WINDOW)]
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    return scanned.withColumn("hash", F.xxhash64(_window())).join(F.broadcast(words), passes)
 
-    A benchmark too large for one broadcast is split by hash, and the corpus scanned once per part.
-    """
+
+def _hits(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
+    """One row per occurrence of a window: the document's ``key``, word ``places`` and items."""
     windows = stored(benchmark_windows(benchmark, width))
     entry_bytes = F.octet_length("phrase") + 8 * F.size("item_ids") + _ENTRY_OVERHEAD_BYTES
     total_bytes, widths = windows.agg(F.sum(entry_bytes), F.collect_set("width")).first()
-    parts = math.ceil((total_bytes or 1) / broadcast_bytes)
-    return union_by_name(
-        stored(_verified_hits(docs, windows.where(F.pmod("hash", F.lit(parts)) == part), widths))
-        for part in range(parts)
-    )
+    scanned = _document_windows(docs, widths)
+    if (total_bytes or 0) <= broadcast_bytes:
+        found = _looked_up(scanned, windows)
+    else:
+        likely = _passing_filter(scanned, windows, max(1, broadcast_bytes // _FILTER_ROW_BYTES))
+        spelt = likely.select("key", "start", "width", F.concat_ws(" ", _window()).alias("phrase"))
+        found = splittable_join(spelt, windows.select("phrase", "item_ids"), ["phrase"])
+    places = F.sequence("start", F.col("start") + F.col("width") - 1)
+    return stored(found.select("key", places.alias("places"), "item_ids"))
 
 
 def _per_document(hits: DataFrame) -> DataFrame:

@@ -74,12 +74,29 @@ def brute_force(docs, items):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 400])
-def test_hits_equal_brute_force_in_one_or_several_broadcasts(spark, broadcast_bytes):
+def test_hits_equal_brute_force_by_table_or_by_filter(spark, broadcast_bytes):
     docs = with_clashing(documents(spark, DOCS), "key", "words", "start", "hash", "item_ids")
     report = contamination_report(docs, benchmark(spark), broadcast_bytes=broadcast_bytes)
     assert in_any_order(report.collect()) == in_any_order(brute_force(DOCS, ITEMS))
 
 
+def test_a_benchmark_beyond_the_budget_takes_one_scan_and_few_checks(spark):
+    items = table(spark, [(n, prose(n, 109)) for n in range(50)], "item_id bigint, text string")
+    texts = [(1, prose("clean", 20_000)), (2, prose(7, 12))]
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scans.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id bigint, text string")
+    assert decontamination._hits(docs, items, 10, broadcast_bytes=48_000).count() == 3
+    assert scans.value == len(texts)
+    scanned = decontamination._document_windows(docs, [10])
+    assert decontamination._passing_filter(scanned, benchmark_windows(items), 1_000).count() < 400
+
+
 def test_the_audit_equals_brute_force(spark, small_dir):
     def digest(ids):
         return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
