@@ -9,7 +9,8 @@
    that merely share boilerplate. The rest are compared in blocks of bounded size.
 
 So every similar pair that shares a bucket ends in one component, without any cap on buckets and
-without listing the pairs in one.
+without listing the pairs in one. Shingles are compared by their 64-bit hashes, and sets with equal
+128-bit fingerprints are taken to be equal without a comparison.
 """
 
 from collections.abc import Iterator

@@ -6,7 +6,9 @@ from fractions import Fraction
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
+from kerbside.functions.draws import random_bits
 from kerbside.llm.mixing import Mix, mix_report, mix_sources, named_weights
 from kerbside.llm.queries import TRAINING_MIX, source_mix
 from tests.helpers import MANY_PARTITIONS, executed_plan, settings
@@ -68,6 +70,27 @@ def test_sources_reach_their_targets_whatever_the_layout(spark):
     assert in_any_order(again) == in_any_order(report)
 
 
+def test_the_documents_taken_are_those_of_a_plain_queue(spark):
+    docs = table(spark, DOCS, SOURCED)
+    content = F.xxhash64("doc_id", "text")
+    draws = [random_bits([content, F.lit(number)], "mix", TRAINING_MIX.seed) for number in (1, 2)]
+    offers = [
+        (number, draw, doc_id, source, len(split_words(text)))
+        for doc_id, text, source, *drawn in docs.select("*", *draws).collect()
+        for number, draw in enumerate(drawn)
+    ]
+    (_, targets), served, queue = exact_targets(DOCS), Counter(), []
+    for _, _, doc_id, source, size in sorted(offers):
+        served[source] += size
+        queue.append((Fraction(served[source]) / targets[source], source or "", doc_id, size))
+    expected, left = Counter(), sum(targets.values())
+    for _, source, doc_id, size in sorted(queue):
+        if (left := left - size) >= 0:
+            expected[source, doc_id] += size
+    report = mix_report(docs, TRAINING_MIX).where("taken > 0").collect()
+    assert {(row.source or "", row.doc_id): row.taken for row in report} == expected
+
+
 def test_the_training_mix_of_stored_documents(spark, small_dir):
     docs = stored_rows(small_dir, "documents", "doc_id", "text", "source")
     assert_keeps_targets(source_mix(spark, small_dir).collect(), docs)

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from kerbside.workspace import stored
-from tests.llm.corpora import ODD_DOCUMENTS, prose, table, with_clashing
+from tests.llm.corpora import ODD_DOCUMENTS, prose, split_words, table, with_clashing
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose("question", 12)
@@ -49,6 +51,29 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
     assert max(Counter(row.doc_id for row in mixed).values()) == 2
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [9_001, 9_002, 9_003, 9_004]),
+        ("near_dedup", [9_005]),
+        ("decontamination", []),
+        ("secret_scan", []),
+    ],
+)
+def test_each_filtering_stage_alone_takes_the_odd_rows(spark, tmp_path, name, dropped):
+    docs = write_tables(spark, tmp_path, ODD_DOCUMENTS)
+    given = Counter(docs.collect())
+    kept = Counter(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect())
+    assert kept <= given and sorted(row.doc_id for row in (given - kept).elements()) == dropped
+
+
+def test_the_mix_alone_takes_the_odd_rows(spark, tmp_path):
+    docs = write_tables(spark, tmp_path, ODD_DOCUMENTS)
+    taken = Counter(row[:-2] for row in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect())
+    worded = Counter(tuple(row) for row in docs.collect() if split_words(row.text))
+    assert worded <= taken <= worded + worded
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     docs = write_tables(spark, tmp_path, [])
     mixed = corpus_pipeline.run(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -124,7 +125,15 @@ def test_the_audit_judges_every_stored_page(spark, medium_dir):
     assert sorted(row.page_id for row in judged) == sorted(urls)
     assert {row.rule for row in judged} == {*blocks, None}
     for row in judged:
-        assert f"://{row.host}{row.path}" in urls[row.page_id].lower()
+        _, host, path, *_ = urlsplit(urls[row.page_id])
+        fitting = [
+            name
+            for name in blocks
+            if f".{host.lower()}".endswith("." + name[: name.index("/")])
+            and path.startswith(name[name.index("/") :])
+        ]
+        longest = max(fitting, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host.lower(), path, longest)
         assert (row.verdict == "block") == blocks.get(row.rule, row.block_probability > 0.5)
 
 
