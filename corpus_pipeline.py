@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``. Each reads texts whole, however long,
-and turns an empty table into an empty one. To run all of them::
+turns an empty table into an empty one, and passes extra columns on, whatever their names. To run
+all of them::
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -26,7 +27,8 @@ from kerbside.workspace import fresh_folder, stored
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule, and all documents of sources that mostly do.
 
-    Null and empty texts go. Nulls in other columns, repeated rows and extra columns pass.
+    Null and empty texts go. A value exactly at a limit, nulls in other columns and repeated rows
+    pass.
     """
     return drop_low_quality(docs)
 
@@ -34,6 +36,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that are 80% alike in five-word shingles.
 
+    The smallest id stays, and exactly 80% counts as alike. Null and empty texts are like no other.
     One of several rows with the same id stays, and so do all rows without an id or without words.
     """
     return drop_near_duplicates(docs)
@@ -42,7 +45,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with an item of ``benchmark``.
 
-    Each row is judged by its own whole text, so null and empty texts stay.
+    Each row is judged by its own whole text, so null and empty texts stay, repeated rows go or stay
+    together, and there are no ties.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -50,7 +54,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials. Every document stays, and ``n_chars`` is the length of its new text.
 
-    A null text stays null and keeps its ``n_chars``.
+    A null text stays null and keeps its ``n_chars``. Repeated rows are masked alike, and findings
+    that coincide or overlap are masked as one.
     """
     masked = redact_secrets(docs, fit_scanner(bootstrap_findings(docs)))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
@@ -59,8 +64,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents in training order, repeated or left out to meet their sources' weights.
 
-    Texts without words are left out, and null is a source of its own. Adds or replaces the columns
-    ``mix_pass`` and ``mix_offset``.
+    Texts without words are left out, and null is a source of its own. Repeated rows each take their
+    turns, and equal finish times go by source name. Adds or replaces the columns ``mix_pass``
+    and ``mix_offset``.
     """
     return mix_sources(docs, TRAINING_MIX)
 
