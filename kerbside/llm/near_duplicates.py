@@ -4,9 +4,9 @@
    min-max signature. Documents with equal sets are linked, and only the first of them goes on.
 2. Each document is compared, on full sets, with the first document of each of its buckets. That
    joins a group of near copies of any size in linear work.
-3. A bucket that still holds several components may hide further links. Documents that have too few
-   shingles in common with all other components together are ruled out, which disposes of texts
-   that merely share boilerplate. The rest are compared in blocks of bounded size.
+3. A bucket that still holds several components may hide further links. Exact filters on each text's
+   rarest shingles (see ``prefix_filter``) dispose of texts that merely share boilerplate or a
+   template. The rest are compared in blocks of bounded size.
 
 So every similar pair that shares a bucket ends in one component, without any cap on buckets and
 without listing the pairs in one. Shingles are compared by their 64-bit hashes, and sets with equal
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.draws import SEED
 from kerbside.llm.arrays import as_lists, bounds_of, flat_values, list_sizes, small_batches
 from kerbside.llm.components import connected_components, smallest_reachable
+from kerbside.llm.prefix_filter import linkable_texts
 from kerbside.llm.rows import join_side, row_key
 from kerbside.llm.shingles import ShingleSets
 from kerbside.operators.joins import splittable_join
@@ -130,18 +131,9 @@ def _links_to_firsts(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing
 def _undecided(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing) -> DataFrame:
     """The bucket members that could still be similar to a member from another component."""
     members = stored(_across_components(members, "bucket"))
-    uses = sets.join(join_side(members.select("doc_id", "component").distinct()), "doc_id").select(
-        "doc_id", "component", F.size("shingles").alias("size"), "shingles"
-    )
-    uses = uses.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
-    could_link = (
-        _across_components(uses, "shingle")
-        .groupBy("doc_id", "size")
-        .count()
-        .where(100 * F.col("count") >= hashing.min_percent * F.col("size").cast("bigint"))
-        .select("doc_id")
-    )
-    return stored(members.join(join_side(could_link), "doc_id", "left_semi"))
+    open_sets = sets.join(join_side(members.select("doc_id", "component").distinct()), "doc_id")
+    linkable = linkable_texts(open_sets, hashing.min_percent, hashing.is_similar)
+    return stored(members.join(join_side(linkable), "doc_id"))
 
 
 def _families(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -149,22 +141,24 @@ def _families(members: DataFrame, block_shingles: int) -> DataFrame:
 
     A component that fills a block is a family of its own, and is never compared with itself.
     Smaller ones are pooled by the first document that they meet, so that a crowd of them makes a
-    few full blocks.
+    few full blocks; those that lead are pooled apart from those that can only follow.
     """
     weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    docs = members.groupBy("doc_id", "component").agg(F.min("first").alias("first"), weight)
+    first = F.min("first").alias("first")
+    docs = members.groupBy("doc_id", "component", "leads").agg(first, weight)
     alone = F.sum("weight") > block_shingles
     components = stored(
         docs.groupBy("component").agg(
             alone.alias("alone"),
             F.when(alone, F.col("component")).otherwise(F.min("first")).alias("name"),
+            F.max("leads").alias("leads"),
             F.sum("weight").alias("weight"),
         )
     )
     blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
-    sized = join_side(components.groupBy("alone", "name").agg(blocks))
-    family = F.struct("alone", "name", "blocks").alias("family")
-    return components.join(sized, ["alone", "name"]).select("component", family)
+    key = ["alone", "name", "leads"]
+    sized = join_side(components.groupBy(*key).agg(blocks))
+    return components.join(sized, key).select("component", F.struct(*key, "blocks").alias("family"))
 
 
 def _links_in_blocks(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing) -> DataFrame:
@@ -188,14 +182,15 @@ def _links_in_blocks(members: DataFrame, sets: DataFrame, hashing: MinMaxHashing
     present = members.select("bucket", "family").distinct()
     one, other = F.col("one"), F.col("other")
     tiles = (
-        present.toDF("bucket", "one")
+        present.where("family.leads")
+        .toDF("bucket", "one")
         .join(present.toDF("bucket", "other"), "bucket")
-        .where((one < other) | ((one == other) & ~one["alone"]))
+        .where(~other["leads"] | (one < other) | ((one == other) & ~one["alone"]))
         .select(one, other)
         .distinct()
         .withColumn("one", each_block("one"))
         .withColumn("other", each_block("other"))
-        .where(one <= other)
+        .where((one["family"] != other["family"]) | (one <= other))
     )
     for key, side in (("one", "left"), ("other", "right")):
         tiles = splittable_join(tiles, blocks.toDF(key, side), [key])

@@ -85,6 +85,23 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, block_shingles):
     assert in_any_order(found) == in_any_order(brute_force(rows, 5))
 
 
+def test_a_templated_family_just_below_the_threshold_costs_linear_work(spark):
+    """Any two pages are 75% alike, but for two with short bodies, one of which links to a few."""
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(MinMaxHashing):
+        def is_similar(self, common, left_size, right_size):
+            if isinstance(common, np.ndarray):
+                compared.add(common.size)
+            return super().is_similar(common, left_size, right_size)
+
+    bodies = [20] * 1_200 + [18, 18, 18, 12, 14]
+    rows = [(n, f"{prose('template', 124)} {prose(n, size)}") for n, size in enumerate(bodies)]
+    found = near_duplicate_groups(documents(spark, rows), Counting(block_shingles=20_000)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, 5))
+    assert sum(not row.kept for row in found) == 4 and compared.value <= 3 * len(rows)
+
+
 def test_the_audit_equals_brute_force(spark, small_dir):
     expected = brute_force(stored_rows(small_dir, "documents", "doc_id", "text"), 4)
     found = near_duplicate_documents(spark, small_dir).collect()
