@@ -12,18 +12,22 @@ two exchanges between the shards and as many hash buckets follow:
 
 Hashes only decide where bytes go; whether they repeat is decided on the bytes. A shard sends equal
 pieces once, and the windows of a crowded anchor are dealt out singly by their own hash, so neither
-common passages nor texts that repeat themselves make a bucket or block large.
+common passages nor texts that repeat themselves make a bucket or block large. Beyond a few
+thousand shards, both exchanges go through ``relays``, so that no task writes more rows than that.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbside.llm.anchors import MAX_WINDOWS, Pieces, Windows, distinct_records
 from kerbside.llm.arrays import (
@@ -37,6 +41,7 @@ from kerbside.llm.arrays import (
     run_bounds,
 )
 from kerbside.llm.burrows_wheeler import earliest_owners
+from kerbside.llm.relays import BUNDLES, Route, opened
 from kerbside.llm.rows import join_side, row_key
 from kerbside.shipping import ship_with_tasks
 from kerbside.workspace import stored
@@ -46,6 +51,7 @@ ship_with_tasks(__name__)
 MIN_LENGTH = 50
 SHARD_BYTES = 8 << 20
 CROWD_BYTES = 512 << 10
+FAN_OUT = 4_096
 
 _MIN_SHARDS = 8
 # Counting a text as so many more bytes also bounds the rows in a shard.
@@ -125,11 +131,15 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Steps:
-    """What the tasks do, in order. A step gets the number and rows of one shard or bucket."""
+    """What the tasks do, in order. A step gets the number and rows of one shard or bucket.
+
+    Unless parcels are ``bundled``, which compresses them together, each compresses its own pieces.
+    """
 
     length: int
     buckets: int
     crowd_bytes: int
+    bundled: bool = False
 
     def _addresses(self, hashes: np.ndarray) -> np.ndarray:
         """A bucket in the upper half of a number, and a tag within that bucket in the lower."""
@@ -189,11 +199,7 @@ class _Steps:
             owners=shard.owners_at(pieces.start),
         )
         cuts = bounds_of(list_sizes(sent["tags"]))
-        packed = [
-            pa.compress(windows.records(pieces[start:end]).ravel(), "zstd", asbytes=True)
-            for start, end in zip(cuts, cuts[1:])
-        ]
-        sent = sent.append_column("records", pa.array(packed, pa.binary()))
+        sent = sent.append_column("records", self._packed(windows, pieces, cuts))
         # Merging by last bytes leaves touching spans apart, as they may be in different texts.
         starts, lasts = _merged(copies.start, copies.start + copies.windows + self.length - 2)
         for name, values in (("starts", starts), ("ends", lasts + 1), *zip(_TWIN_FIELDS, twins)):
@@ -201,13 +207,27 @@ class _Steps:
             sent = sent.append_column(name, as_lists(values, shares))
         return sent
 
-    def find_repeats(self, number: int, parcels: pa.Table) -> pa.Table:
+    def _packed(self, windows: Windows, pieces: Pieces, cuts: np.ndarray) -> pa.Array:
+        """The records of the pieces between each two ``cuts``, as one value."""
+        if self.bundled:
+            bounds = (cuts * (self.length + MAX_WINDOWS)).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(windows.records(pieces).ravel())]
+            return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+        shares = (windows.records(pieces[start:end]).ravel() for start, end in zip(cuts, cuts[1:]))
+        return pa.array([pa.compress(share, "zstd", asbytes=True) for share in shares], pa.binary())
+
+    def _unpacked(self, parcels: pa.Table) -> np.ndarray:
         width = self.length + MAX_WINDOWS
+        if self.bundled:
+            return flat_bytes(parcels["records"])[0].reshape(-1, width)
         unpacked = (
             pa.decompress(packed.as_buffer(), count * width, "zstd")
             for packed, count in zip(parcels["records"], list_sizes(parcels["tags"]))
         )
-        records = np.frombuffer(b"".join(unpacked), np.uint8).reshape(-1, width)
+        return np.frombuffer(b"".join(unpacked), np.uint8).reshape(-1, width)
+
+    def find_repeats(self, number: int, parcels: pa.Table) -> pa.Table:
+        width, records = self.length + MAX_WINDOWS, self._unpacked(parcels)
         tags, places, owners = (flat_values(parcels[n]) for n in ("tags", "places", "owners"))
         senders = _senders(parcels, "tags")
         shards = [_senders(parcels, "starts")]
@@ -291,11 +311,63 @@ def _in_shards(docs: DataFrame, count: int) -> DataFrame:
     return texts.select(shard.alias("shard"), "doc_id", "text")
 
 
+@dataclass(frozen=True)
+class _Mail:
+    """The ``rows`` that carry parcels of a ``schema`` to their receivers."""
+
+    rows: DataFrame
+    schema: pa.Schema
+
+
+@dataclass(frozen=True)
+class _Post:
+    """Runs each step in the shards or the buckets, and delivers its parcels along a ``route``."""
+
+    route: Route
+    tasks: int
+
+    def _dealt(self, rows: DataFrame, by: str) -> GroupedData:
+        return rows.repartitionById(self.tasks, by).groupBy(by)
+
+    def run(
+        self, step: Callable, ddl: str, texts: DataFrame | None, mail: _Mail | None
+    ) -> DataFrame:
+        """The rows that ``step`` makes of each number's ``texts``, its ``mail``, or both."""
+        schema = mail.schema if mail and self.route.hops > 1 else None
+
+        def work(key: tuple, *tables: pa.Table) -> pa.Table:
+            *others, last = tables
+            return step(key[0].as_py(), *others, opened(last, schema) if schema else last)
+
+        sides = [] if texts is None else [self._dealt(texts, "shard")]
+        sides += [self._dealt(mail.rows, "receiver")] if mail else []
+        if len(sides) == 1:
+            return sides[0].applyInArrow(lambda key, rows: work(key, rows), ddl)
+        both = sides[0].cogroup(sides[1])
+        return both.applyInArrow(lambda key, rows, parcels: work(key, rows, parcels), ddl)
+
+    def send(self, step: Callable, ddl: str, texts: DataFrame | None, mail: _Mail | None) -> _Mail:
+        """Run a step that writes parcels, and bring those to within one hop of their receivers."""
+        route, schema = self.route, to_arrow_schema(StructType.fromDDL(ddl))
+        if route.hops == 1:
+            return _Mail(self.run(step, ddl, texts, mail), schema)
+
+        def bundling(number: int, *tables: pa.Table) -> pa.Table:
+            return route.bundled(number, step(number, *tables), schema, hop=0)
+
+        mail = _Mail(self.run(bundling, BUNDLES, texts, mail), schema)
+        for hop in range(1, route.hops):
+            relay = partial(route.bundled, schema=schema, hop=hop)
+            mail = _Mail(self.run(relay, BUNDLES, None, mail), schema)
+        return mail
+
+
 def remove_repeats(
     docs: DataFrame,
     min_length: int = MIN_LENGTH,
     shard_bytes: int = SHARD_BYTES,
     crowd_bytes: int = CROWD_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut every byte covered by ``min_length`` bytes that a document with a smaller id holds too.
 
@@ -304,32 +376,24 @@ def remove_repeats(
     inside a character. Repeats are judged on the input, and never reach across documents.
 
     A task holds about ``shard_bytes`` of text. An anchor is crowded if its pieces may hold more
-    than ``crowd_bytes``. Neither changes the result.
+    than ``crowd_bytes``. A shard or bucket writes to at most ``fan_out`` others. None of the three
+    changes the result.
 
     Null texts are empty, and texts shorter than ``min_length`` stay whole. Rows with equal ids,
     repeated rows among them, each get a result and remove nothing from each other. A row with a
     null id loses nothing and removes nothing. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    if min_length < 8:
-        raise ValueError("min_length must be at least 8")
+    if min_length < 8 or fan_out < 2:
+        raise ValueError("min_length must be at least 8, and fan_out at least 2")
     row_bytes = F.zeroifnull(F.octet_length("text")).cast("bigint") + _ROW_BYTES
     total_bytes = docs.agg(F.sum(row_bytes)).first()[0] or 1
     count = max(math.ceil(total_bytes / shard_bytes), _MIN_SHARDS)
-    steps, texts = _Steps(min_length, count, crowd_bytes), _in_shards(docs, count)
-
-    def dealt(rows: DataFrame, by: str) -> GroupedData:
-        return rows.repartitionById(min(count, _MAX_TASKS), by).groupBy(by)
-
-    def alone(rows: DataFrame, by: str, step: Callable, schema: str) -> DataFrame:
-        return dealt(rows, by).applyInArrow(lambda key, group: step(key[0].as_py(), group), schema)
-
-    def with_texts(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        both = dealt(texts, "shard").cogroup(dealt(parcels, "receiver"))
-        return both.applyInArrow(lambda key, rows, mail: step(key[0].as_py(), rows, mail), schema)
-
-    counts = alone(texts, "shard", steps.count_anchors, _COUNTS)
-    shared = alone(counts, "receiver", steps.find_shared_anchors, _SHARED)
-    pieces = with_texts(shared, steps.send_pieces, _PIECES)
-    spans = alone(pieces, "receiver", steps.find_repeats, _SPANS)
-    return with_texts(spans, steps.cut_spans, _RESULT)
+    route, texts = Route.between(count, fan_out), _in_shards(docs, count)
+    steps = _Steps(min_length, count, crowd_bytes, bundled=route.hops > 1)
+    post = _Post(route, min(count, _MAX_TASKS))
+    counts = post.send(steps.count_anchors, _COUNTS, texts, None)
+    shared = post.send(steps.find_shared_anchors, _SHARED, None, counts)
+    pieces = post.send(steps.send_pieces, _PIECES, texts, shared)
+    spans = post.send(steps.find_repeats, _SPANS, None, pieces)
+    return post.run(steps.cut_spans, _RESULT, texts, spans)

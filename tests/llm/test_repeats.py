@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from kerbside.llm import repeats
 from kerbside.llm.burrows_wheeler import common_prefixes, suffix_array
 from kerbside.llm.queries import repeated_passages
+from kerbside.llm.relays import Route, opened
 from kerbside.llm.repeats import remove_repeats
 from tests.helpers import executed_plan
 from tests.llm.corpora import (
@@ -58,7 +59,10 @@ def test_common_prefixes_are_exact_up_to_the_limit(symbols, limit):
     assert common_prefixes(text[order - 1], limit).tolist() == [0, *np.minimum(shared, limit)]
 
 
-@pytest.mark.parametrize("options", [{}, {"shard_bytes": 60_000, "crowd_bytes": 300}])
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"shard_bytes": 60_000, "crowd_bytes": 300}, {"shard_bytes": 45_000, "fan_out": 3}],
+)
 def test_odd_and_common_passages(spark, monkeypatch, options):
     monkeypatch.setattr(repeats, "_MAX_TASKS", 3 if options else 100)
     line, exact = prose("common line", 25), "x" + "0123456789ABCDEFGHIJKLMN" * 2 + "y"
@@ -97,6 +101,17 @@ def test_a_text_that_repeats_itself_sends_each_window_once():
     assert sorted(places) == [0, 1]
 
 
+def test_a_shard_writes_few_rows_even_to_a_million_buckets():
+    steps, route = repeats._Steps(50, 10**6, 300, bundled=True), Route.between(10**6, fan_out=4_096)
+    parcels = steps.count_anchors(77, pa.table({"doc_id": [1], "text": [prose(1, 100_000)]}))
+    bundles = route.bundled(77, parcels, parcels.schema, hop=0)
+    assert route.hops == 2 and len(bundles) == 1_000 < len(parcels) / 30
+    assert opened(bundles, parcels.schema).sort_by("receiver") == parcels
+    relayed = opened(bundles[5:6], parcels.schema)
+    delivered = route.bundled(bundles["receiver"][5].as_py(), relayed, parcels.schema, hop=1)
+    assert delivered["receiver"] == relayed["receiver"]
+
+
 def test_equal_rows_are_spread_over_the_shards(spark):
     rows = [(7, "same")] * 800 + [(None, "same")] * 800 + [(n, "same") for n in range(100, 900)]
     shards = repeats._in_shards(documents(spark, rows), 12).groupBy("shard").count()
@@ -117,4 +132,5 @@ def test_the_audit_equals_brute_force_and_shuffles_texts_once(spark, tiny_dir):
 
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, "too short"), (2, "too short")]])
 def test_tables_without_any_window(spark, rows):
-    assert_equals_brute_force(remove_repeats(documents(spark, rows)), rows, 50)
+    for fan_out in (3, 4_096):
+        assert_equals_brute_force(remove_repeats(documents(spark, rows), fan_out=fan_out), rows, 50)
