@@ -6,6 +6,7 @@ Like the other jobs, each is a function of a session and the folder of input tab
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.chat import audit_examples, prefix_examples
 from kerbside.llm.decontamination import contamination_report
 from kerbside.llm.hard_negatives import mine_hard_negatives
 from kerbside.llm.infilling import restored, with_infilling
@@ -17,6 +18,7 @@ from kerbside.llm.repeats import remove_repeats
 from kerbside.llm.rows import join_side
 from kerbside.llm.secret_examples import bootstrap_findings
 from kerbside.llm.secret_scan import find_secrets, fit_scanner
+from kerbside.llm.token_counts import Vocabulary, apply_edits, count_tokens
 from kerbside.llm.url_filter import UrlRule, judge_urls
 from kerbside.llm.warc import intact_records, quarantined_gaps, read_archives, write_archives
 from kerbside.llm.warc_format import MAX_RECORD_BYTES
@@ -140,11 +142,37 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, MinMaxHashing(shingle_words=4))
 
 
+def chat_audit(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Make the examples of all conversations and any ``more_turns``, and read them back."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    if more_turns is not None:
+        turns = turns.select(*more_turns.columns).union(more_turns)
+    return audit_examples(prefix_examples(turns, keep_unanswered=True))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from every document."""
     return mix_report(read_corpus_table(spark, data_dir, "documents"), TRAINING_MIX)
 
 
+def token_count_audit(
+    spark: SparkSession, data_dir: str, edits: DataFrame, ranks_path: str | None = None
+) -> DataFrame:
+    """Every document's tokens before and after a log of ``edits``, and what was encoded again."""
+    vocabulary = Vocabulary.load(ranks_path)
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return apply_edits(counted, edits, vocabulary).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.length("text").cast("bigint").alias("n_chars_edited"),
+        F.col("encoded_chars").alias("reencoded_chars"),
+    )
+
+
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document is cut and rearranged, with digests of the example and of its undoing."""
     examples = with_infilling(read_corpus_table(spark, data_dir, "documents"))

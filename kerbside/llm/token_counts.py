@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from kerbside.llm.arrays import small_batches
-from kerbside.llm.rows import join_side
+from kerbside.llm.rows import BROADCAST_ROWS, join_side
 from kerbside.llm.token_tree import PRE_TOKEN, LeafEncoder, TokenTree
 from kerbside.llm.words import or_empty
 from kerbside.shipping import ship_with_tasks
@@ -162,8 +162,9 @@ def apply_edits(
     An edit has ``doc_id``, ``edit_no``, ``start``, ``end`` and ``replacement``. A document's edits
     apply in the order of ``edit_no``, each to the text that the earlier ones left; places are
     zero-based code points, the end excluded. Edits stream past their document in sorted order, so
-    however many it has, they are never gathered. With ``edited_only``, just the documents that
-    have edits are moved and returned, ready to be upserted into a large stored table.
+    however many it has, they are never gathered. If the log names at most half the documents, and
+    few enough to broadcast their ids, no other text is moved. With ``edited_only``, just the
+    documents that have edits are returned, ready to be upserted into a large stored table.
 
     Ties in ``edit_no``, where null comes first, go by start, end and replacement, and a repeated
     edit applies again. A null replacement deletes, a null end inserts, and places outside the text
@@ -199,12 +200,21 @@ def apply_edits(
         F.coalesce("end", "start").alias("end"),
         or_empty("replacement").alias("text"),
     )
-    if edited_only:
-        counted = counted.join(join_side(changes.select("doc_id").distinct()), "doc_id", "semi")
     edits_last = F.isnotnull("start"), "edit_no", "start", "end", "text", "char_sums"
-    return (
-        _in_lanes(counted, changes)
-        .repartition(F.coalesce("doc_id", F.xxhash64("text")), "lane")
-        .sortWithinPartitions("doc_id", "lane", *edits_last)
-        .mapInArrow(lambda batches: _batches(update(batches)), from_arrow_schema(_COUNTED))
-    )
+
+    def edited(documents: DataFrame) -> DataFrame:
+        return (
+            _in_lanes(documents, changes)
+            .repartition(F.coalesce("doc_id", F.xxhash64("text")), "lane")
+            .sortWithinPartitions("doc_id", "lane", *edits_last)
+            .mapInArrow(lambda batches: _batches(update(batches)), from_arrow_schema(_COUNTED))
+        )
+
+    named = join_side(changes.select("doc_id").distinct())
+    if edited_only:
+        return edited(counted.join(named, "doc_id", "left_semi"))
+    if named.count() > min(BROADCAST_ROWS, counted.count() // 2):
+        return edited(counted)
+    idle = {"n_tokens_before": F.col("n_tokens"), "n_edits": F.lit(0), "encoded_chars": F.lit(0)}
+    untouched = counted.join(named, "doc_id", "left_anti").withColumns(idle).select(*_COUNTED.names)
+    return edited(counted.join(named, "doc_id", "left_semi")).union(untouched)

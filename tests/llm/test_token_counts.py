@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerbside.llm.queries import token_count_audit
 from kerbside.llm.token_counts import Vocabulary, apply_edits, count_tokens
 from kerbside.llm.token_tree import LeafEncoder, TokenTree
 from kerbside.workspace import stored
-from tests.helpers import MANY_PARTITIONS
+from tests.helpers import MANY_PARTITIONS, executed_plan
 from tests.helpers import settings as spark_settings
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     in_any_order,
     prose,
     runs_python,
+    stored_rows,
     table,
     with_clashing,
 )
@@ -78,6 +80,25 @@ def test_stored_trees_take_one_log_of_edits_after_another(spark, vocabulary, cou
     assert changed.n_tokens == count("Title\n" + edited[0][1])
 
 
+def test_the_audit_equals_encoding_the_whole_edited_texts(spark, tiny_dir, count):
+    docs = stored_rows(tiny_dir, "documents", "doc_id", "text")
+    edits = table(spark, [(number, 1, 9, 12, " it's née ") for number, _ in docs], EDITS)
+    edited = [(number, text, f"{text[:9]} it's née {text[12:]}") for number, text in docs]
+    expected = [(number, count(old), 1, count(new), len(new)) for number, old, new in edited]
+    found = token_count_audit(spark, tiny_dir, edits).collect()
+    assert in_any_order(row[:5] for row in found) == in_any_order(expected)
+
+
+def test_a_short_log_moves_no_unedited_text(spark, vocabulary, count):
+    rows = [(number, prose(number, 9)) for number in range(20)]
+    counted = stored(count_tokens(documents(spark, rows), vocabulary))
+    updated = apply_edits(counted, table(spark, [(0, 1, 0, 999, "New")], EDITS), vocabulary)
+    expected = [(0, count("New"), 1), *[(number, count(text), 0) for number, text in rows[1:]]]
+    assert sorted(updated.select("doc_id", "n_tokens", "n_edits").collect()) == expected
+    edited_part, _, untouched_part = executed_plan(updated).partition("LeftAnti")
+    assert "LeftSemi" in edited_part and "Exchange hash" not in untouched_part != ""
+
+
 def test_a_crowd_under_one_id_is_edited_by_many_tasks(spark, vocabulary, count):
     rows = [(1, prose(n, 5)) for n in range(3_000)] + [(1, "a repeated row")] * 200
     counted = count_tokens(documents(spark, rows), vocabulary)
