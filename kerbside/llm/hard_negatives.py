@@ -92,11 +92,13 @@ class _Tiling:
     @classmethod
     def of(cls, rows: DataFrame, tile_values: int) -> "_Tiling":
         ends = [F.abs(end("vector").cast("double")) for end in (F.array_min, F.array_max)]
+        size = F.greatest(*ends, F.lit(0.0))
+        product = F.max(size) * F.max(F.when(F.col("is_anchor"), size))
         count, anchors, width, largest = rows.agg(
-            F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector")), F.max(F.greatest(*ends))
+            F.count("*"), F.count_if("is_anchor"), F.max(F.size("vector")), product
         ).first()
-        if largest and width * largest**2 >= MAX_SCORE:
-            raise OverflowError(f"components of {largest:g} may overflow a score; lower the scale")
+        if largest and width * largest >= MAX_SCORE:
+            raise OverflowError(f"products of {largest:g} may overflow a score; lower the scale")
         per_tile = max(1, tile_values // (width or 1))
         slots = rows.sparkSession.sparkContext.defaultParallelism
         shards = max(1, math.ceil(count / per_tile), min(slots, count // MIN_SHARD_ROWS))

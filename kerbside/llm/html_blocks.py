@@ -21,6 +21,7 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = set("audio button canvas datalist object select svg template video".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag closes, where HTML lets their end tags be left out.
 _TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
@@ -147,11 +148,13 @@ class _Page:
             return
         given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         is_hidden = "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
+        # The id of a heading is mostly made from its words, which may be any.
+        naming = ("class",) if tag in HEADINGS else ("class", "id", "role", "itemprop")
         element = _Element(
             tag,
             self._boxes[-1],
             len(self._boxes),
-            " ".join(filter(None, map(given.get, ("class", "id", "role", "itemprop")))),
+            " ".join(filter(None, map(given.get, naming))),
             self._open[-1].is_link or (tag == "a" and "href" in given),
             self._open[-1].is_hidden or is_hidden or tag in UNSEEN,
         )
@@ -190,29 +193,34 @@ def _read_marks(elements: list[_Element]) -> None:
 
 
 def _trace_kinship(elements: list[_Element], headline: _Element | None) -> None:
-    """Siblings under the same name count as one element, since an article may come in parts."""
+    """Siblings under the same name count as one element, since an article may come in parts.
+
+    If the headline lies in an ``article`` element, nothing outside that is part of the article.
+    """
     line = {}
     while headline:
         line[headline.depth], headline = headline, headline.parent
+    own_depth = max((depth for depth in line if line[depth].tag == "article"), default=0)
     for element in elements[1:]:
         twin = line.get(element.depth) if element.parent.kinship == element.depth - 1 else None
         is_alike = twin and (twin.tag, twin.names) == (element.tag, element.names)
         is_kin = is_alike and (element is twin or element.names or element.tag == "section")
         element.kinship = element.depth if is_kin else element.parent.kinship
+        element.in_article &= element.kinship >= own_depth
 
 
 def page_blocks(source: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space evened out."""
     page = _Page(source)
-    for element, text, _, _ in page.runs:
-        element.chars += len(text)
+    for element, text, link_chars, _ in page.runs:
+        element.chars += len(text) - link_chars
     _read_marks(page.elements)
     titles = [run[0] for run in page.runs if run[0].tag == "h1" and not run[0].in_furniture]
     headline = max(titles, key=lambda title: (title.in_article, title.chars), default=None)
     _trace_kinship(page.elements, headline)
     blocks, before = [], ""
     for element, text, link_chars, shared_depth in page.runs:
-        bond = 2 * shared_depth + (before in (element.tag, "h1", "h2", "h3", "h4", "h5", "h6"))
+        bond = 2 * shared_depth + (before == element.tag or before in HEADINGS)
         marks = (element.in_article, element.in_furniture, element is headline)
         blocks.append(Block(text, link_chars, *marks, bond, element.kinship))
         before = element.tag

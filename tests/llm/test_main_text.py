@@ -19,7 +19,8 @@ def _sentence(seed: str, count: int = 16) -> str:
 
 
 FIRST, SECOND, CHATTER = _sentence("first"), _sentence("second"), _sentence("chatter", 12)
-OPENING, CLOSING = f"<h1>A title</h1><p>{FIRST}<p>So.", f"<h2>More</h2><p>{SECOND}<p>The end."
+OPENING = f"<h1>A title</h1><p>{FIRST}<p>So."
+CLOSING = f"<h2 id=related>More</h2><p>{SECOND}<p>The end."
 ARTICLE, TEXT = OPENING + CLOSING, f"A title {FIRST} So. More {SECOND} The end."
 LINKS = "<ul>" + "<li><a href=/x/>Some section</a>" * 4 + "</ul>"
 
@@ -35,6 +36,8 @@ LAYOUTS = {
     "no marks": f"""<div>{CHATTER}</div><div>{LINKS}</div><div>Hello</div><div>{ARTICLE}</div>
         <div><h3>2 answers</h3><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div>
         <div>Bye</div>""",
+    "teasers": f"""<main><article>{ARTICLE}</article><div class=x7><p>{CHATTER}</div>
+        <article><h2>Another</h2><p>{CHATTER}</article></main>""",
     "in parts": f"""<div class=k>{LINKS}</div><div class=x>{OPENING}</div>
         <div class=y>{CHATTER}</div><div class=x>{CLOSING}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Weather<tr><td>&copy; Somebody</table>",
