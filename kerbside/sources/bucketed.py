@@ -14,6 +14,8 @@ from kerbside.functions.literals import quoted
 from kerbside.sources.paths import qualified
 from kerbside.sources.tables import summary_table
 
+_LAYOUT = "key string, buckets int, schema string"
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
@@ -28,7 +30,7 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
     """Write the distinct rows of ``df`` to a new folder, with one shuffle and a file per bucket."""
     spark = df.sparkSession
-    layout = summary_table(spark, [(key, buckets)], "key string, buckets int")
+    layout = summary_table(spark, [(key, buckets, df.schema.toNullable().toDDL())], _LAYOUT)
     layout.write.parquet(f"{path}/layout")
     writer = df.repartition(buckets, key).distinct().write.bucketBy(buckets, key).sortBy(key)
     with _passing_name(spark) as name:
@@ -37,12 +39,11 @@ def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     """A table that :func:`write_bucketed` wrote, with its partitioning known to the planner."""
-    key, buckets = spark.read.parquet(f"{path}/layout").first()
-    files = qualified(spark, f"{path}/rows")
-    location = files.replace("\\", "\\\\").replace("'", "\\'")
+    key, buckets, schema = spark.read.parquet(f"{path}/layout").first()
+    location = qualified(spark, f"{path}/rows").replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
         spark.sql(
-            f"""CREATE TABLE {name} ({spark.read.parquet(files).schema.toDDL()}) USING parquet
+            f"""CREATE TABLE {name} ({schema}) USING parquet
             CLUSTERED BY ({quoted(key)}) SORTED BY ({quoted(key)}) INTO {buckets:d} BUCKETS
             LOCATION '{location}'"""
         )
