@@ -181,9 +181,17 @@ class NeighbourSearch:
         return asking.cogroup(asked).applyInArrow(search, schema).where(F.size("neighbours") > 0)
 
     def _merge(self, found: DataFrame) -> DataFrame:
-        """One list per vector, from at most one short list per block."""
-        candidates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-        return found.groupBy("features").agg(F.slice(candidates, 1, self.count).alias("neighbours"))
+        """One list per vector, from at most one short list per block.
+
+        Two blocks may offer the same target, at distances that differ in their last digit.
+        """
+
+        def is_first(offer: Column, place: Column) -> Column:
+            return F.array_position(F.col("offers.id"), offer["id"]) == place + 1
+
+        offers = F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("offers")
+        nearest = F.slice(F.filter("offers", is_first), 1, self.count).alias("neighbours")
+        return found.groupBy("features").agg(offers).select("features", nearest)
 
 
 def _home_cell(tree: KdTree | None) -> Column:
