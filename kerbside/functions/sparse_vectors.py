@@ -23,7 +23,6 @@ from kerbside.functions.literals import constant
 NO_SLOT = -1
 
 _TYPE = "struct<numbers: array<double>, slots: array<int>, shares: array<double>, levels: int>"
-_BLENDED = "neighbours of sparse vectors must be real rows; raise dense_levels or use class weights"
 
 
 def _struct(numbers: Column, slots: Column, shares: Column, levels: Column) -> Column:
@@ -35,11 +34,35 @@ def sparse_vector(numbers: Column, slots: Column, levels: int) -> Column:
     return _struct(numbers, slots, F.array_repeat(F.lit(1.0), F.size(slots)), F.lit(levels))
 
 
+def is_blend(vector: Column) -> Column:
+    """Whether the vector is that of a synthetic row."""
+    return F.exists(vector["shares"], lambda share: share != 1)
+
+
+def category_count(vector: Column) -> Column:
+    """The number of categories of a real or a synthetic row."""
+    return (F.size(vector["slots"]) / F.when(is_blend(vector), 2).otherwise(1)).cast("int")
+
+
 def level_codes(vector: Column) -> Column:
     """A real row as one short array: its numbers, and then the slot of each category."""
-    is_blended = F.exists(vector["shares"], lambda share: share != 1)
-    codes = F.concat(vector["numbers"], vector["slots"].cast("array<double>"))
-    return F.when(is_blended, F.raise_error(_BLENDED)).otherwise(codes)
+    return F.concat(vector["numbers"], vector["slots"].cast("array<double>"))
+
+
+def blend_codes(vector: Column, categories: int) -> Column:
+    """A real or synthetic row as one short array.
+
+    It holds the numbers, the slots of the nearer parent, those of the farther parent, and last the
+    farther parent's share, which is at most a half. A real row is both its own parents.
+    """
+    first, gained = (F.slice(vector["slots"], start, categories) for start in (1, categories + 1))
+    second = F.transform(
+        first, lambda slot, at: F.when(vector["shares"][at] == 1, slot).otherwise(F.get(gained, at))
+    )
+    fraction = F.when(first == second, 0.0).otherwise(F.get(vector["shares"], categories))
+    slots = F.when(fraction <= 0.5, F.concat(first, second)).otherwise(F.concat(second, first))
+    lesser_share = F.array(F.least(fraction, 1 - fraction))
+    return F.concat(vector["numbers"], slots.cast("array<double>"), lesser_share)
 
 
 def _dot(vector: Column, coefficients: Sequence[float]) -> Column:

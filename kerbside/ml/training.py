@@ -15,7 +15,7 @@ from kerbside.functions.literals import constant
 from kerbside.functions.sparse_vectors import SPARSE, form_of
 from kerbside.ml.balancing import UNBALANCED, Balancing
 from kerbside.ml.stages import Stage
-from kerbside.operators.oversampling import reachable_sizes, resample
+from kerbside.operators.oversampling import reachable_sizes, resample, resampled_id
 from kerbside.operators.sampling import ClassSizes, ClassWeights, class_sizes, per_class
 from kerbside.workspace import checkpointed
 
@@ -73,9 +73,8 @@ class TrainingSet:
         real_sizes = class_sizes(points, "label")
         sizes = reachable_sizes(real_sizes, balancing.sizes(real_sizes))
         if sizes != real_sizes:
-            is_real = F.col("draw_no").isNull()
-            row_id = F.when(is_real, F.col("base_id")).otherwise(F.xxhash64("label", "draw_no"))
-            points = resample(points, real_sizes, sizes, balancing.search).withColumn("id", row_id)
+            resampled = resample(points, real_sizes, sizes, balancing.search)
+            points = resampled.withColumn("id", resampled_id())
         weights = balancing.weights(sizes)
         rows = points.select("id", "label", "features", per_class("label", weights).alias("weight"))
         count, continuous = sum(sizes.values()), width if continuous is None else continuous

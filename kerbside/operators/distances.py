@@ -4,6 +4,7 @@ A *cost* is a distance raised to its power, which orders the same way and saves
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -17,6 +18,13 @@ def _level_costs(here: np.ndarray, there: np.ndarray) -> np.ndarray:
     return (here != there) * ((here >= 0).astype(float) + (there >= 0))
 
 
+def _indicator(
+    level: np.ndarray, nearer: np.ndarray, farther: np.ndarray, share: np.ndarray
+) -> np.ndarray:
+    """The value that a blend of two parents has for the indicator of ``level``."""
+    return (level == nearer) * (1 - share) + (level == farther) * share
+
+
 @dataclass(frozen=True)
 class Minkowski:
     """The distance of a given ``power``.
@@ -28,6 +36,15 @@ class Minkowski:
     power: float = 2.0
     categories: int = 0
 
+    @property
+    def coded_axes(self) -> int:
+        """How many of the last axes are not plain numbers."""
+        return self.categories
+
+    def with_one_level(self, points: np.ndarray) -> np.ndarray:
+        """The points' numbers, followed by the level that describes each category best."""
+        return points
+
     def costs(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Every query's cost to every target. Axes on which all targets agree are summed once."""
         numbers = targets.shape[1] - self.categories
@@ -59,3 +76,56 @@ class Minkowski:
             shares = sizes[sizes >= crowd] / len(points)
             spreads[axis] = shares @ (1 - shares)
         return spreads
+
+
+@dataclass(frozen=True)
+class BlendedMinkowski(Minkowski):
+    """The same distance where a point may lie between two rows, as synthetic ones do.
+
+    After its numbers, a point has the levels of its nearer parent, those of its farther parent, and
+    the share of the farther one. Its indicators are those of the two parents, mixed by that share.
+    """
+
+    @property
+    def coded_axes(self) -> int:
+        return 2 * self.categories + 1
+
+    def with_one_level(self, points: np.ndarray) -> np.ndarray:
+        return points[:, : -self.categories - 1]
+
+    def _parts(self, points: np.ndarray) -> list[np.ndarray]:
+        """The numbers, nearer levels, farther levels and share, of one point or of many."""
+        numbers = points.shape[-1] - self.coded_axes
+        return np.split(points, numbers + self.categories * np.arange(3), axis=-1)
+
+    def costs(self, queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """In a category, two blends can differ only in the indicators of their four parents."""
+        numbers = targets.shape[1] - self.coded_axes
+        costs = Minkowski(self.power).costs(queries[:, :numbers], targets[:, :numbers])
+        for axis in range(numbers, numbers + self.categories):
+            blend = [axis, axis + self.categories, -1]
+            here, there = queries.T[blend, :, None], targets.T[blend]
+            parents = [*here[:2], *there[:2]]
+            for at, level in enumerate(parents):
+                is_new = reduce(np.logical_and, [level != old for old in parents[:at]], level >= 0)
+                if is_new.any():
+                    gaps = np.abs(_indicator(level, *here) - _indicator(level, *there))
+                    costs += is_new * gaps**self.power
+        return costs
+
+    def box_costs(self, points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Where nearer levels differ, each outweighs what the other side can have of it."""
+        numbers, nearer, farther, share = self._parts(points)
+        gaps, level_gaps, *_ = self._parts(np.abs(points - points.clip(low, high)))
+        _, least_nearer, least_farther, _ = self._parts(low)
+        *_, most_farther, most_share = self._parts(high)
+        own = _indicator(nearer, nearer, farther, share)
+        may_be_farther = (nearer >= least_farther) & (nearer <= most_farther)
+        of_own = (nearer >= 0) * (own - may_be_farther * most_share) ** self.power
+        of_theirs = (least_nearer >= 0) * (own - most_share) ** self.power
+        of_levels = (level_gaps > 0) * (of_own + of_theirs)
+        return (gaps**self.power).sum(axis=1) + of_levels.sum(axis=1)
+
+    def spreads(self, points: np.ndarray, crowd: int) -> np.ndarray:
+        """Space is cut by numbers and nearer levels first, as they bound a distance best."""
+        return np.pad(super().spreads(self.with_one_level(points), crowd), (0, self.categories + 1))

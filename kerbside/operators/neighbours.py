@@ -7,7 +7,8 @@
 4. It then visits just those other cells whose bounding box lies within that bound.
 
 A task holds one block at a time: a bounded share of a cell's targets and of its visitors. Sparse
-vectors are searched as level codes, with one axis per category rather than per level.
+vectors are searched as level codes, with one axis per category rather than per level, or with two
+if any of them is synthetic.
 """
 
 import math
@@ -22,9 +23,16 @@ from pyspark.sql.types import StructType
 
 from kerbside.functions.draws import random_fraction
 from kerbside.functions.literals import constant
-from kerbside.functions.sparse_vectors import SPARSE, form_of, level_codes
+from kerbside.functions.sparse_vectors import (
+    SPARSE,
+    blend_codes,
+    category_count,
+    form_of,
+    is_blend,
+    level_codes,
+)
 from kerbside.functions.vectors import as_matrix
-from kerbside.operators.distances import Minkowski
+from kerbside.operators.distances import BlendedMinkowski, Minkowski
 from kerbside.operators.joins import splittable_join
 from kerbside.operators.kdtree import KdTree, cells_in_reach, search_block
 from kerbside.operators.ranking import top_per_group
@@ -74,10 +82,7 @@ class NeighbourSearch:
         of the ``distance`` and the target's other columns. Distances that agree to nine decimals
         are ordered by ``id``.
         """
-        codes, metric = F.col("features"), Minkowski(self.power)
-        if form_of(targets) is SPARSE:
-            (categories,) = targets.agg(F.min(F.size("features.slots"))).first()
-            codes, metric = level_codes(codes), Minkowski(self.power, categories or 0)
+        codes, metric = self._coding(queries, targets)
         others = [name for name in targets.columns if name not in ("id", "features")]
         # Sorting on a hash first spares nearly all comparisons of whole vectors.
         hashed = targets.withColumn("features", codes).withColumn("_hash", F.xxhash64("features"))
@@ -98,6 +103,19 @@ class NeighbourSearch:
         others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
         return found.withColumn("neighbours", F.slice(others, 1, self.count))
 
+    def _coding(self, queries: DataFrame, targets: DataFrame) -> tuple[Column, Minkowski]:
+        """The shortest array that can stand for the vectors of both sides, and its distance."""
+        vector = F.col("features")
+        if form_of(targets) is not SPARSE:
+            return vector, Minkowski(self.power)
+        both = targets.select(vector).union(queries.select(vector))
+        categories, has_blends = both.agg(
+            F.min(category_count(vector)), F.bool_or(is_blend(vector))
+        ).first()
+        if has_blends:
+            return blend_codes(vector, categories), BlendedMinkowski(self.power, categories)
+        return level_codes(vector), Minkowski(self.power, categories or 0)
+
     def _nearest_to(self, vectors: DataFrame, targets: DataFrame, metric: Minkowski) -> DataFrame:
         """The ``neighbours`` of each of the distinct ``vectors``."""
         cells = self._cut_into_cells(targets, metric)

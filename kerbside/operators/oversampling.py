@@ -6,7 +6,7 @@ A table of *points* has a unique bigint ``id``, a ``label`` and a ``features`` v
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.concurrency import run_together
@@ -51,6 +51,12 @@ def reachable_sizes(sizes: ClassSizes, wanted: ClassSizes) -> ClassSizes:
     }
 
 
+def resampled_id() -> Column:
+    """An id for each row of :func:`resample`; a real row keeps its own."""
+    is_real = F.col("draw_no").isNull()
+    return F.when(is_real, F.col("base_id")).otherwise(F.xxhash64("label", "draw_no"))
+
+
 def _as_real_rows(points: DataFrame) -> DataFrame:
     return points.select(
         "label",

@@ -77,8 +77,12 @@ def test_real_and_synthetic_rows_are_the_same_in_both_forms(both_forms):
     expected = _spelt_out(dense.training.rows)
     assert np.array_equal(_spelt_out(sparse.training.rows), expected)
     assert (expected[:, 2:] % 1 > 0).any()
-    with pytest.raises(Exception, match="must be real rows"):
-        NeighbourVote().train(sparse.training).transform(sparse.points).collect()
+    vote = NeighbourVote(minkowski_p=1.5, weighting="distance")
+    by_dense, by_sparse = (
+        rows(vote.train(fold.training).transform(fold.points).select("case_id", "score"))
+        for fold in (dense, sparse)
+    )
+    assert np.abs(np.subtract(by_dense, by_sparse)).max() < 1e-9
 
 
 @pytest.mark.parametrize(
