@@ -111,13 +111,14 @@ def _planted(text: str, draw: random.Random) -> Iterator[tuple]:
     for start, end in candidate_places(inserted):
         is_secret = "[" in marked and start < marked.index("]") - 1 and end > marked.index("[")
         finding = in_context(before + inserted + after, len(before) + start, len(before) + end)
-        yield *finding, is_secret
+        yield *finding, is_secret, shape
 
 
 def bootstrap_findings(docs: DataFrame, examples: int = EXAMPLES, seed: int = SEED) -> DataFrame:
     """About ``examples`` labelled findings, from a sample of ``docs`` that depends on content only.
 
-    A tenth have no context, so there are findings even if the table is empty.
+    A tenth have no context, so there are findings even if the table is empty. A finding's ``shape``
+    is the pattern that it was made from, or null if the rules found it in the corpus.
     """
     count = max(docs.count(), 1)
     per_text = max(_PER_CONTEXT, math.ceil(examples / count))
@@ -134,11 +135,11 @@ def bootstrap_findings(docs: DataFrame, examples: int = EXAMPLES, seed: int = SE
             findings = []
             for text, text_seed, shapes in zip(*batch.to_pydict().values()):
                 found = (in_context(text, span.start, span.end) for span in rule_spans(text))
-                findings += [(*finding, True) for finding in found]
+                findings += [(*finding, True, None) for finding in found]
                 draws = random.Random(text_seed)
                 findings += [finding for _ in range(shapes) for finding in _planted(text, draws)]
             if findings:
-                names = ["before", "candidate", "after", "is_secret"]
+                names = ["before", "candidate", "after", "is_secret", "shape"]
                 yield pa.record_batch([pa.array(column) for column in zip(*findings)], names)
 
-    return contexts.union(bare).mapInArrow(label, FINDINGS_SCHEMA)
+    return contexts.union(bare).mapInArrow(label, f"{FINDINGS_SCHEMA}, shape string")

@@ -5,7 +5,7 @@ context, by a character convolutional network. Scanning is one pass without a sh
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from kerbside.functions.draws import SEED, random_bits, random_fraction
+from kerbside.functions.draws import SEED, random_bits, random_index
 from kerbside.llm.calibration import Calibration
 from kerbside.llm.secret_network import Network
 from kerbside.llm.secret_rules import (
@@ -27,7 +27,9 @@ from kerbside.llm.secret_rules import (
     rule_spans,
 )
 from kerbside.llm.words import or_empty
+from kerbside.operators.columns import union_by_name
 from kerbside.shipping import ship_with_tasks
+from kerbside.workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -35,7 +37,9 @@ MAX_FINDINGS = 20_000
 MIN_RECALL = 0.98
 MASK = "[SECRET]"
 
-_HELD_OUT_SHARE = 0.25
+# Candidates are dealt into eight lots: one calibrates, one sets the threshold, and the rest train.
+_LOTS = 8
+_CALIBRATION, _THRESHOLD, _TRAINING = range(3)
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 
 
@@ -47,14 +51,18 @@ class SecretScanner:
     calibration: Calibration
     threshold: float
 
+    def chances(self, findings: Sequence[tuple[str, str, str]]) -> np.ndarray:
+        """How likely each candidate, between what comes before and after it, is a secret."""
+        return self.calibration.probability(self.network.scores(findings))
+
     def spans(self, text: str) -> list[Span]:
         """The rules' spans, and accepted candidates that these do not cover, ordered by start."""
         spans, places = rule_spans(text), candidate_places(text)
         covered = np.zeros(len(text), bool)
         for span in spans:
             covered[span.start : span.end] = True
-        scores = self.network.scores([in_context(text, *place) for place in places])
-        for (start, end), chance in zip(places, self.calibration.probability(scores).tolist()):
+        chances = self.chances([in_context(text, *place) for place in places])
+        for (start, end), chance in zip(places, chances.tolist()):
             if chance >= self.threshold and not covered[start:end].all():
                 spans.append(Span("model", start, end, chance))
         return sorted(spans, key=lambda span: span.start)
@@ -76,34 +84,69 @@ def fit_scanner(
 ) -> SecretScanner:
     """Train on ``findings``, which have ``before``, ``candidate``, ``after`` and ``is_secret``.
 
-    At most ``max_findings`` distinct ones are drawn. A quarter of the candidates is held out to
-    calibrate the scores and to set the threshold: one half, or lower if that is needed to find
-    ``min_recall`` of the held-out secrets. Unlabelled rows are ignored and null texts are
-    empty. Both parts must have findings of both classes.
+    At most ``max_findings`` distinct ones are drawn. An eighth of the candidates is held out to
+    calibrate the scores, and another eighth to set the threshold: one half, or lower if that is
+    needed to find ``min_recall`` of the secrets there. Unlabelled rows are ignored and null texts
+    are empty. All three parts must have findings of both classes.
     """
-    parts = ["before", "candidate", "after"]
+    parts, lot = ["before", "candidate", "after"], random_index(["candidate"], "held", _LOTS, seed)
     sample = (
         findings.dropna(subset="is_secret")
         .select(*[or_empty(name).alias(name) for name in parts], "is_secret")
         .distinct()
-        .withColumn("held", random_fraction(["candidate"], "held", seed) < _HELD_OUT_SHARE)
+        .withColumn("use", F.least(lot, F.lit(_TRAINING)))
         .orderBy(random_bits([*parts, "is_secret"], "findings", seed))
         .take(max_findings)
     )
-    if len({(row.held, row.is_secret) for row in sample}) < 4:
-        raise ValueError("too few findings: training and calibration each need both classes")
-    training, held_out = ([row for row in sample if row.held == held] for held in (False, True))
-    labels = np.array([row.is_secret for row in training], float)
-    network = Network.train([row[:3] for row in training], labels, epochs, seed)
-
-    scores = network.scores([row[:3] for row in held_out])
-    labels = np.array([row.is_secret for row in held_out], float)
-    calibration = Calibration.fit(scores, labels, 1 - labels)
-    of_secrets = np.sort(calibration.probability(scores[labels == 1]))
+    if len({(row.use, row.is_secret) for row in sample}) < 6:
+        raise ValueError("too few findings: training, calibration and threshold need both classes")
+
+    def part(use: int) -> tuple[list[tuple], np.ndarray]:
+        rows = [row for row in sample if row.use == use]
+        return [row[:3] for row in rows], np.array([row.is_secret for row in rows], float)
+
+    network = Network.train(*part(_TRAINING), epochs, seed)
+    texts, labels = part(_CALIBRATION)
+    calibration = Calibration.fit(network.scores(texts), labels, 1 - labels)
+    texts, labels = part(_THRESHOLD)
+    of_secrets = np.sort(calibration.probability(network.scores(texts)[labels == 1]))
     needed = max(1, math.ceil(min_recall * len(of_secrets)))
     return SecretScanner(network, calibration, min(0.5, float(of_secrets[-needed])))
 
 
+def unseen_shape_report(
+    findings: DataFrame, folds: int = 4, min_recall: float = MIN_RECALL, seed: int = SEED
+) -> DataFrame:
+    """How a scanner fares on kinds of token that it was not trained on.
+
+    ``findings`` are those of ``fit_scanner``, each with its ``shape``. Whole shapes are dealt into
+    ``folds``, and each is judged by a scanner that was fitted without it. A row per ``shape`` and
+    ``is_secret`` has its number of ``findings`` and the ``flagged`` share: the recall for secrets,
+    and else the rate of false alarms. Findings without a shape only train, and unlabelled ones are
+    ignored.
+    """
+    labelled = stored(findings.dropna(subset="is_secret"))
+    fold_of_shape = F.when(F.col("shape").isNotNull(), random_index(["shape"], "fold", folds, seed))
+
+    def judged(fold: int) -> DataFrame:
+        is_unseen = fold_of_shape.eqNullSafe(fold)
+        scanner = fit_scanner(labelled.where(~is_unseen), min_recall, seed=seed)
+
+        @F.arrow_udf("boolean")
+        def is_flagged(before: pa.Array, candidate: pa.Array, after: pa.Array) -> pa.Array:
+            texts = zip(before.to_pylist(), candidate.to_pylist(), after.to_pylist())
+            return pa.array(scanner.chances(list(texts)) >= scanner.threshold)
+
+        flag = is_flagged(*map(or_empty, ["before", "candidate", "after"])).cast("int")
+        return labelled.where(is_unseen).select("shape", "is_secret", flag.alias("flag"))
+
+    return (
+        union_by_name(map(judged, range(folds)))
+        .groupBy("shape", "is_secret")
+        .agg(F.count("*").alias("findings"), F.avg("flag").alias("flagged"))
+    )
+
+
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, reached = [], 0
     for span in spans:

@@ -12,7 +12,7 @@ import pytest
 from kerbside.llm.queries import secret_findings
 from kerbside.llm.secret_examples import FINDINGS_SCHEMA, bootstrap_findings
 from kerbside.llm.secret_network import Network
-from kerbside.llm.secret_scan import find_secrets, fit_scanner, redact_secrets
+from kerbside.llm.secret_scan import find_secrets, fit_scanner, redact_secrets, unseen_shape_report
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
     documents,
@@ -58,6 +58,17 @@ def test_held_out_findings_are_recalled_and_calibrated(spark, scanner):
     assert chances.mean() == pytest.approx(labels.mean(), abs=0.01)
 
 
+def test_most_credentials_of_shapes_that_were_never_trained_on_are_found(spark):
+    findings = bootstrap_findings(corpus(spark, "training"))
+    report = unseen_shape_report(findings).toPandas()
+    assert report["findings"].sum() == findings.count()
+    false_alarms, recall = (
+        np.average(shapes["flagged"], weights=shapes["findings"])
+        for _, shapes in report.groupby("is_secret")
+    )
+    assert recall > 0.8 and false_alarms < 0.25
+
+
 def test_the_threshold_drops_until_the_recall_is_met(spark):
     draw = random.Random(2)
     cues = [draw.choice(["key ", "name "]) for _ in range(2_000)]
