@@ -4,16 +4,17 @@ The benchmark's normalised word windows are broadcast as a hash table. Every win
 document is looked up in it where it is read, and a hit counts only if its words are really equal.
 Only hits are shuffled. Of a benchmark that is too large for that, a Bloom filter of bounded size is
 broadcast instead, and the few windows that pass it are verified by a join. Either way the corpus is
-searched once. Only Spark's own functions are used.
+searched once, and a report counts the words in that same scan. Only Spark's own functions are used.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.rows import join_side, row_key
-from kerbside.llm.words import bind, lower_ascii, window_starts, word_count, words_of
+from kerbside.llm.words import bind, lower_ascii, window_starts, words_of
 from kerbside.operators.joins import splittable_join
 from kerbside.workspace import stored
 
@@ -26,6 +27,9 @@ _ENTRY_OVERHEAD_BYTES = 80
 _FILTER_ROW_BYTES = 48
 _BITS_PER_WINDOW = 5
 
+# The width of a window that matches nothing, and stands for its document as a whole.
+_WHOLE = 0
+
 
 def _normalised_words() -> Column:
     return words_of(lower_ascii(F.col("text")), _SEPARATORS).alias("words")
@@ -40,7 +44,9 @@ def _window() -> Column:
 
 
 def _with_starts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("start", F.explode(window_starts(F.col("words"), F.col("width"))))
+    width = F.col("width")
+    starts = F.when(width == _WHOLE, F.lit([1])).otherwise(window_starts(F.col("words"), width))
+    return rows.withColumn("start", F.explode(starts))
 
 
 def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -59,17 +65,23 @@ def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    words = docs.select(_document_key(), _normalised_words())
+    words = docs.select("doc_id", _document_key(), _normalised_words())
     each_width = F.explode(F.lit(sorted(widths)).cast("array<int>"))
     return _with_starts(words.withColumn("width", each_width))
 
 
+def _matching(scanned: DataFrame, small: DataFrame, condition: Column) -> DataFrame:
+    """The windows that have a match in a table of checked size, and those of whole documents."""
+    marked = F.broadcast(small.withColumn("is_match", F.lit(True)))
+    return scanned.join(marked, condition, "left").where(f"is_match OR width = {_WHOLE}")
+
+
 def _looked_up(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     # Written as a comparison of order, the check stays out of the join's key, so that a window's
     # text is only built once its hash has been found.
     phrase = F.concat_ws(" ", _window())
     is_hit = (F.xxhash64(_window()) == F.col("hash")) & F.col("phrase").between(phrase, phrase)
-    return scanned.join(F.broadcast(windows.drop("width")), is_hit)
+    return _matching(scanned, windows.drop("width"), is_hit)
 
 
 def _passing_filter(scanned: DataFrame, windows: DataFrame, cells: int) -> DataFrame:
@@ -79,23 +91,38 @@ def _passing_filter(scanned: DataFrame, windows: DataFrame, cells: int) -> DataF
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
     words = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
-    return scanned.withColumn("hash", F.xxhash64(_window())).join(F.broadcast(words), passes)
+    return _matching(scanned.withColumn("hash", F.xxhash64(_window())), words, passes)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
-    """One row per occurrence of a window: the document's ``key``, word ``places`` and items."""
+class _Search(NamedTuple):
+    """What one scan learns of the documents, which are known by their ``key``.
+
+    ``sizes`` has each row's ``doc_id`` and ``n_words``, and ``hits`` the word ``places`` and the
+    ``item_ids`` of each occurrence of a window.
+    """
+
+    sizes: DataFrame
+    hits: DataFrame
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> _Search:
     windows = stored(benchmark_windows(benchmark, width))
     entry_bytes = F.octet_length("phrase") + 8 * F.size("item_ids") + _ENTRY_OVERHEAD_BYTES
     total_bytes, widths = windows.agg(F.sum(entry_bytes), F.collect_set("width")).first()
-    scanned = _document_windows(docs, widths)
+    scanned, is_whole = _document_windows(docs, [_WHOLE, *widths]), F.col("width") == _WHOLE
+    noted = ["doc_id", "key", F.size("words").cast("bigint").alias("n_words"), "start", "width"]
     if (total_bytes or 0) <= broadcast_bytes:
-        found = _looked_up(scanned, windows)
+        notes = stored(_looked_up(scanned, windows).select(*noted, "item_ids"))
+        found = notes.where(~is_whole)
     else:
         likely = _passing_filter(scanned, windows, max(1, broadcast_bytes // _FILTER_ROW_BYTES))
-        spelt = likely.select("key", "start", "width", F.concat_ws(" ", _window()).alias("phrase"))
-        found = splittable_join(spelt, windows.select("phrase", "item_ids"), ["phrase"])
+        notes = stored(likely.select(*noted, F.concat_ws(" ", _window()).alias("phrase")))
+        found = splittable_join(notes.where(~is_whole), windows.drop("hash", "width"), ["phrase"])
     places = F.sequence("start", F.col("start") + F.col("width") - 1)
-    return stored(found.select("key", places.alias("places"), "item_ids"))
+    return _Search(
+        notes.where(is_whole).select("doc_id", "key", "n_words"),
+        found.select("key", places.alias("places"), "item_ids"),
+    )
 
 
 def _per_document(hits: DataFrame) -> DataFrame:
@@ -122,16 +149,12 @@ def contamination_report(
     listed. Repeated items count once; repeated documents and null ids each get their row. Other
     columns are ignored. With an empty benchmark nothing is hit.
     """
-    found = _per_document(_hits(docs, benchmark, width, broadcast_bytes))
-    return (
-        docs.select("doc_id", _document_key(), word_count("text", _SEPARATORS).alias("n_words"))
-        .join(found, "key", "left")
-        .select(
-            "doc_id",
-            "n_words",
-            F.coalesce("places", F.array()).alias("hit_words"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-        )
+    sizes, hits = _search(docs, benchmark, width, broadcast_bytes)
+    return sizes.join(_per_document(hits), "key", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("places", F.array()).alias("hit_words"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
@@ -142,7 +165,7 @@ def drop_contaminated(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """The rows in which ``contamination_report`` hits no word, with all their columns."""
-    keys = _hits(docs, benchmark, width, broadcast_bytes).select("key").distinct()
+    keys = _search(docs, benchmark, width, broadcast_bytes).hits.select("key").distinct()
     rows = docs.select(F.struct("*").alias("row"), _document_key())
     return rows.join(join_side(keys), "key", "left_anti").select("row.*")
 
@@ -157,7 +180,7 @@ def remove_contaminated_spans(
 
     Texts without a hit, null ones included, and all other columns stay as they are.
     """
-    found = stored(_per_document(_hits(docs, benchmark, width, broadcast_bytes)))
+    found = stored(_per_document(_search(docs, benchmark, width, broadcast_bytes).hits))
     text = F.col("row.text")
 
     def without_hits(pieces: Column) -> Column:

@@ -80,7 +80,8 @@ def test_hits_equal_brute_force_by_table_or_by_filter(spark, broadcast_bytes):
     assert in_any_order(report.collect()) == in_any_order(brute_force(DOCS, ITEMS))
 
 
-def test_a_benchmark_beyond_the_budget_takes_one_scan_and_few_checks(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 48_000])
+def test_a_report_takes_one_scan_and_few_checks_whatever_the_budget(spark, broadcast_bytes):
     items = table(spark, [(n, prose(n, 109)) for n in range(50)], "item_id bigint, text string")
     texts = [(1, prose("clean", 20_000)), (2, prose(7, 12))]
     scans = spark.sparkContext.accumulator(0)
@@ -91,7 +92,8 @@ def test_a_benchmark_beyond_the_budget_takes_one_scan_and_few_checks(spark):
             yield batch
 
     docs = documents(spark, texts).mapInArrow(counted, "doc_id bigint, text string")
-    assert decontamination._hits(docs, items, 10, broadcast_bytes=48_000).count() == 3
+    report = contamination_report(docs, items, broadcast_bytes=broadcast_bytes)
+    assert sorted(report.collect()) == [(1, 20_000, [], []), (2, 12, list(range(1, 13)), [7])]
     assert scans.value == len(texts)
     scanned = decontamination._document_windows(docs, [10])
     assert decontamination._passing_filter(scanned, benchmark_windows(items), 1_000).count() < 400
