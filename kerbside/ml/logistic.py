@@ -5,7 +5,7 @@ log losses. The intercept is not penalised, and features are not standardised.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,6 +55,16 @@ class Logistic(Learner):
     def _untrained(self, training: TrainingSet) -> Stage:
         return ConstantModel([None, None])
 
+    def family(self, training: TrainingSet) -> Hashable:
+        """On dense rows of two classes, all penalties share their passes."""
+        return Logistic if len(training.sizes) == 2 and not training.is_sparse else self
+
+    @staticmethod
+    def predict_together(
+        learners: Sequence["Logistic"], training: TrainingSet, points: DataFrame
+    ) -> DataFrame:
+        return path_predictions(points, penalty_path(training, [learner.c for learner in learners]))
+
     def _train(self, training: TrainingSet) -> LogisticModel:
         if not training.width:
             other, positive = (training.sizes[label] * training.weights[label] for label in (0, 1))

@@ -1,8 +1,16 @@
-"""Cutting one tree of a saved MLlib ensemble back."""
+"""Cutting one tree of a saved MLlib ensemble back.
+
+A tree's splits are put in the order in which they would be made if it grew best leaf first. Every
+limit only ever removes whole subtrees, which leaves the order of the other splits as it is. One
+ordering therefore serves any number of limits.
+"""
 
 import heapq
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 from kerbside.shipping import ship_with_tasks
@@ -18,49 +26,94 @@ _LEAF = {
 }
 
 
+class Splits(NamedTuple):
+    """The splits of one tree, best leaf first, as one array per fact.
+
+    A split's *total gain* is MLlib's gain times the weight of the node's rows; ``least_gain`` is
+    the smallest one on the way from the root.
+    """
+
+    node: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    depth: np.ndarray
+    rows: np.ndarray
+    least_gain: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: dict[int, dict], is_regression: bool = False) -> "Splits":
+        """Order the splits among a saved tree's ``nodes``, which are given by their ids."""
+        made, waiting = [], []
+
+        def consider(node: dict, depth: int, least_gain: float) -> None:
+            totals = node["impurityStats"]
+            gain = node["gain"] * (totals[0] if is_regression else sum(totals))
+            if node["leftChild"] >= 0:
+                heapq.heappush(waiting, (-gain, node["id"], depth, min(gain, least_gain)))
+
+        consider(nodes[0], 0, math.inf)
+        while waiting:
+            _, number, depth, least_gain = heapq.heappop(waiting)
+            children = nodes[number]["leftChild"], nodes[number]["rightChild"]
+            made.append((number, *children, depth, nodes[number]["rawCount"], least_gain))
+            for child in children:
+                consider(nodes[child], depth + 1, least_gain)
+        *counts, least_gains = np.reshape(made, (-1, len(cls._fields))).T
+        return cls(*(column.astype(np.int64) for column in counts), least_gains)
+
+    def nodes_after(self, places: np.ndarray) -> np.ndarray:
+        """The ids of the nodes, in ascending order, if only the splits at ``places`` are made."""
+        return np.sort(np.concatenate([[0], self.left[places], self.right[places]]))
+
+
 @dataclass(frozen=True)
 class Pruning:
-    """Keeps the splits that a tree would have if it had been grown best leaf first.
-
-    A split's *total gain* is MLlib's gain times the weight of the node's rows.
+    """Keeps the splits that a tree would have if it had been grown best leaf first within limits.
 
     Attributes:
         max_leaves: the most leaves of a tree, or None.
+        max_depth: the greatest depth, or None.
+        min_split: a node with fewer rows becomes a leaf.
         min_total_gain: a node whose split gains less becomes a leaf.
         is_regression: whether nodes hold the moments of a target, as those of boosted trees do,
             rather than the weight of each class.
     """
 
     max_leaves: int | None = None
+    max_depth: int | None = None
+    min_split: int = 2
     min_total_gain: float = 0.0
     is_regression: bool = False
 
-    def _kept_splits(self, nodes: dict[int, dict]) -> set[int]:
-        kept, waiting = set(), []
+    def kept(self, splits: Splits) -> np.ndarray:
+        """The places of the ``splits`` that stay."""
+        is_allowed = (
+            (splits.depth < (math.inf if self.max_depth is None else self.max_depth))
+            & (splits.rows >= self.min_split)
+            & (splits.least_gain >= self.min_total_gain)
+        )
+        places = np.flatnonzero(is_allowed)
+        return places if self.max_leaves is None else places[: self.max_leaves - 1]
 
-        def consider(node: dict) -> None:
-            totals = node["impurityStats"]
-            gain = node["gain"] * (totals[0] if self.is_regression else sum(totals))
-            if node["leftChild"] >= 0 and gain >= self.min_total_gain:
-                heapq.heappush(waiting, (-gain, node["id"]))
-
-        consider(nodes[0])
-        while waiting and len(kept) + 1 != self.max_leaves:
-            node = nodes[heapq.heappop(waiting)[1]]
-            kept.add(node["id"])
-            consider(nodes[node["leftChild"]])
-            consider(nodes[node["rightChild"]])
-        return kept
+    def destinations(self, splits: Splits, leaves: np.ndarray) -> np.ndarray:
+        """For each of the whole tree's ``leaves``, the id of the leaf that takes over its rows.
+
+        Ids count in pre-order, so that is the last remaining node up to the leaf itself.
+        """
+        staying = splits.nodes_after(self.kept(splits))
+        return staying[np.searchsorted(staying, leaves, side="right") - 1]
 
     def apply(self, tree: pa.Table) -> pa.Table:
         """The rows of the nodes that stay, numbered anew in the same order."""
         nodes = {node["id"]: node for node in tree["nodeData"].to_pylist()}
-        splits, sides = self._kept_splits(nodes), ("leftChild", "rightChild")
-        staying = sorted([0, *(nodes[number][side] for number in splits for side in sides)])
+        splits = Splits.of(nodes, self.is_regression)
+        kept = self.kept(splits)
+        inner, staying = set(splits.node[kept].tolist()), splits.nodes_after(kept).tolist()
         new_ids = {old: new for new, old in enumerate(staying)}
 
         def rewritten(node: dict) -> dict:
-            links = {side: new_ids[node[side]] for side in sides} if node["id"] in splits else _LEAF
+            sides = ("leftChild", "rightChild")
+            links = {side: new_ids[node[side]] for side in sides} if node["id"] in inner else _LEAF
             return {**node, **links, "id": new_ids[node["id"]]}
 
         data = pa.array([rewritten(nodes[number]) for number in staying], tree["nodeData"].type)

@@ -15,6 +15,7 @@ from kerbside.functions.literals import constant
 from kerbside.functions.sparse_vectors import SPARSE, form_of
 from kerbside.ml.balancing import UNBALANCED, Balancing
 from kerbside.ml.stages import Stage
+from kerbside.operators.columns import union_by_name
 from kerbside.operators.oversampling import reachable_sizes, resample, resampled_id
 from kerbside.operators.sampling import ClassSizes, ClassWeights, class_sizes, per_class
 from kerbside.workspace import checkpointed
@@ -218,6 +219,20 @@ class Learner(ABC):
         """About how much memory a fit takes outside the executors, if that grows with the rows."""
         return 0
 
+    def family(self, training: TrainingSet) -> Hashable:
+        """Learners with the same family can be judged from one fit, by :meth:`predict_together`."""
+        return self
+
+    @staticmethod
+    def predict_together(
+        learners: Sequence["Learner"], training: TrainingSet, points: DataFrame
+    ) -> DataFrame:
+        """The ``split``, ``label`` and ``prediction`` of all points per ``trial``, from 0."""
+        return union_by_name(
+            learner.train(training).transform(points).withColumn("trial", F.lit(trial))
+            for trial, learner in enumerate(learners)
+        )
+
     def _untrained(self, training: TrainingSet) -> Stage:
         return ConstantModel(training.shares)
 

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.ml.pruning import Pruning
 from kerbside.sources.tables import summary_table
@@ -25,6 +26,14 @@ def node_table(spark: SparkSession, ensemble: Model) -> DataFrame:
     return spark.read.parquet(f"{_saved(spark, ensemble)}/data").select("treeID", "nodeData.*")
 
 
+def per_tree(
+    nodes: DataFrame, convert: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """What ``convert`` makes of the ``nodes`` of each tree; a task holds one tree at a time."""
+    spread = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "treeID")
+    return spread.groupBy("treeID").applyInArrow(convert, schema)
+
+
 def leaf_counts(ensemble: Model) -> list[int]:
     """The number of leaves of each tree."""
     return [(tree.numNodes + 1) // 2 for tree in ensemble.trees]
@@ -64,13 +73,12 @@ def first_trees(spark: SparkSession, boosted: Model, trees: int) -> Model:
 
 
 def pruned(spark: SparkSession, ensemble: Model, pruning: Pruning) -> Model:
-    """The ensemble with every tree cut back; a task holds one tree at a time."""
+    """The ensemble with every tree cut back."""
 
     def prune(tree: pa.Table) -> pa.Table:
         return pruning.apply(tree)
 
     def edit(nodes: DataFrame) -> DataFrame:
-        spread = nodes.repartition(spark.sparkContext.defaultParallelism, "treeID")
-        return spread.groupBy("treeID").applyInArrow(prune, nodes.schema)
+        return per_tree(nodes, prune, nodes.schema)
 
     return _rebuilt(spark, ensemble, ensemble.getNumTrees, edit)

@@ -7,8 +7,8 @@ met by pruning. Only the caller's settings limit a tree; a forest that would not
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, fields, replace
 from functools import partial
 from statistics import median
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kerbside.concurrency import MAX_CONCURRENT_JOBS
 from kerbside.functions.draws import SEED
 from kerbside.functions.sparse_vectors import form_of
+from kerbside.ml.forest_cuts import scores_under
 from kerbside.ml.forest_size import (
     BYTES_PER_LEAF,
     MAX_OVERGROWTH,
@@ -215,6 +216,54 @@ class Forest(Learner):
         return TreeModel.of(forest)
 
 
+@dataclass(frozen=True)
+class PrunedForest(Forest):
+    """A forest that is grown whole, and then cut back to its depth, leaves and split size.
+
+    ``min_split`` then holds exactly: a node with so many rows may part them in any proportion.
+    Forests that differ only in these three limits are cuts of the same trees, so a search grows
+    those once per fold and judges all the cuts in one pass over the rows.
+
+    Attributes:
+        grown_leaves: the most leaves of a tree before it is cut, or None. On a large table, this
+            keeps the whole forest within memory.
+    """
+
+    grown_leaves: int | None = None
+
+    @property
+    def whole(self) -> Forest:
+        """The forest that is grown."""
+        setting = {field.name: getattr(self, field.name) for field in fields(Forest)}
+        return replace(Forest(**setting), max_depth=None, max_leaves=self.grown_leaves, min_split=2)
+
+    @property
+    def pruning(self) -> Pruning:
+        """How the whole forest is cut."""
+        return Pruning(self.max_leaves, self.max_depth, self.min_split)
+
+    def model_bytes(self, training: TrainingSet) -> int:
+        try:
+            return self.whole.model_bytes(training)
+        except ForestTooLargeError as error:
+            raise ForestTooLargeError(str(error).replace("max_leaves", "grown_leaves")) from None
+
+    def family(self, training: TrainingSet) -> Hashable:
+        return replace(self.whole, max_features=_subset_strategy(self.max_features, training.width))
+
+    @staticmethod
+    def predict_together(
+        learners: Sequence["PrunedForest"], training: TrainingSet, points: DataFrame
+    ) -> DataFrame:
+        model, prunings = learners[0].whole.train(training), [cut.pruning for cut in learners]
+        return scores_under(model.ensemble, prunings, model.with_input(points), ["split", "label"])
+
+    def _train(self, training: TrainingSet) -> TreeModel:
+        log.debug("%s may take %d MB", self, self.model_bytes(training) >> 20)
+        forest = self.whole.train(training).ensemble
+        return TreeModel.of(pruned(training.spark, forest, self.pruning))
+
+
 @dataclass(frozen=True)
 class BoostedTrees(Learner):
     """Gradient-boosted trees for two classes.

@@ -5,6 +5,7 @@ depend on a learner's settings, so each fold is prepared once and serves all tri
 """
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,7 +18,6 @@ from kerbside.ml.balancing import Balancing
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.fit_log import Counts, Fit, FitLog
 from kerbside.ml.forest_size import model_memory
-from kerbside.ml.logistic import Logistic, path_predictions, penalty_path
 from kerbside.ml.preprocessing import PreprocessorModel
 from kerbside.ml.stages import Stage
 from kerbside.ml.training import Learner, TrainingSet
@@ -158,19 +158,22 @@ class Study:
         return Study(folds, holdout)
 
 
-def _counts_of(fold: Fold, learners: Sequence[Learner], splits: Sequence[str]) -> list[Counts]:
-    """The counts of one learner, or of several logistic regressions that share their passes."""
-    if len(learners) == 1:
-        return [list(map(tuple, fold.counts(learners[0].train(fold.training), splits).collect()))]
-    path = penalty_path(fold.training, [learner.c for learner in learners])
-    predictions = path_predictions(fold.split(*splits), path)
-    found = confusion_counts(predictions, ["trial", "split"]).collect()
-    return [[row[1:] for row in found if row["trial"] == at] for at in range(len(learners))]
+def _counts_of(fold: Fold, family: Sequence[Learner], splits: Sequence[str]) -> list[Counts]:
+    """The counts of each learner of one family."""
+    kind = type(family[0]) if len(family) > 1 else Learner
+    predictions = kind.predict_together(family, fold.training, fold.split(*splits))
+    counts = [[] for _ in family]
+    for trial, *cell in confusion_counts(predictions, ["trial", "split"]).collect():
+        counts[trial].append(tuple(cell))
+    return counts
 
 
-def _share_passes(fold: Fold, learners: Sequence[Learner]) -> bool:
-    is_narrow_pair = len(fold.training.sizes) == 2 and not fold.training.is_sparse
-    return is_narrow_pair and all(isinstance(learner, Logistic) for learner in learners)
+def _families(fold: Fold, learners: Sequence[Learner]) -> list[list[Learner]]:
+    """The learners, grouped by the fit that they share. With one class, nothing is fitted."""
+    training, families = fold.training, defaultdict(list)
+    for learner in learners:
+        families[learner.family(training) if len(training.sizes) > 1 else learner].append(learner)
+    return list(families.values())
 
 
 def _fits_at_once(fold: Fold, learners: Sequence[Learner]) -> int:
@@ -208,8 +211,7 @@ def fit_everywhere(
     tasks = []
     for number, fold in enumerate(folds):
         due = [learner for learner in dict.fromkeys(learners) if not log.get(key(learner, number))]
-        groups = [due] if due and _share_passes(fold, due) else [[learner] for learner in due]
-        tasks += [(number, group) for group in groups]
+        tasks += [(number, family) for family in _families(fold, due)]
     tasks.sort(key=lambda task: learners.index(task[1][0]))
     run_together(spark, fit, tasks, _fits_at_once(folds[0], list({group[0] for _, group in tasks})))
     return [[log.get(key(learner, fold)) for fold in numbers] for learner in learners]

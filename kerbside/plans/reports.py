@@ -52,9 +52,10 @@ def read_winner(
 ) -> tuple[Learner, float | None]:
     """The learner and threshold that a job wrote to ``search_dir``; it must be of this ``kind``."""
     name, setting, threshold = spark.read.parquet(f"{search_dir}/winner").first()
-    if name != kind.__name__:
+    kinds = {known.__name__: known for known in (kind, *kind.__subclasses__())}
+    if name not in kinds:
         raise ValueError(f"the search in {search_dir} tuned {name}, not {kind.__name__}")
-    return kind(**json.loads(setting)), threshold
+    return kinds[name](**json.loads(setting)), threshold
 
 
 def _as_texts(setting: Setting) -> list[tuple[str, str | None]]:
