@@ -27,18 +27,23 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Write the distinct rows of ``df`` to a new folder, with one shuffle and a file per bucket."""
+def write_in_place(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write ``df`` to a new folder without a shuffle: a file per task and bucket that it holds."""
     spark = df.sparkSession
     layout = summary_table(spark, [(key, buckets, df.schema.toNullable().toDDL())], _LAYOUT)
     layout.write.parquet(f"{path}/layout")
-    writer = df.repartition(buckets, key).distinct().write.bucketBy(buckets, key).sortBy(key)
+    writer = df.write.bucketBy(buckets, key).sortBy(key)
     with _passing_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=qualified(spark, f"{path}/rows"))
 
 
+def write_bucketed(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Write the distinct rows of ``df`` to a new folder, with one shuffle and a file per bucket."""
+    write_in_place(df.repartition(buckets, key).distinct(), path, key, buckets)
+
+
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    """A table that :func:`write_bucketed` wrote, with its partitioning known to the planner."""
+    """A table that this module wrote, with its partitioning known to the planner."""
     key, buckets, schema = spark.read.parquet(f"{path}/layout").first()
     location = qualified(spark, f"{path}/rows").replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
