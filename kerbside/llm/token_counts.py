@@ -2,14 +2,16 @@
 
 ``count_tokens`` encodes a corpus once and gives each document a segment tree (see ``token_tree``).
 The result is an ordinary table that can be stored. ``apply_edits`` takes such a table and a log of
-edits and returns the next one, encoding only the leaves around each edit.
+edits and returns the next one, encoding only the leaves around each edit. For a corpus that takes
+one log after another, ``token_store`` keeps the table where the edits can come to it.
 """
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, repeat
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ ship_with_tasks(__name__)
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 ROWS_PER_LANE = 64
+TREE_COLUMNS = ("doc_id", "text", "char_sums", "token_sums")
 
 _TEXT_AT_ONCE = 1 << 20
 _COUNTED = pa.schema(
@@ -41,6 +44,7 @@ _COUNTED = pa.schema(
         "encoded_chars": pa.int64(),
     }
 )
+_IN_LANE = _COUNTED.insert(0, pa.field("lane", pa.int64()))
 _TREE = pa.struct([_COUNTED.field(name) for name in ("char_sums", "token_sums", "n_tokens")])
 
 
@@ -81,6 +85,7 @@ class Vocabulary:
 class _Counted:
     """The tree of a document and its ``copies``, and what the edits have done to it."""
 
+    lane: int
     doc_id: int | None
     tree: TokenTree
     n_tokens_before: int
@@ -90,7 +95,7 @@ class _Counted:
 
     def row(self) -> tuple:
         tree, work = self.tree, (self.n_tokens_before, self.n_edits, self.encoded_chars)
-        return self.doc_id, tree.text, tree.chars, tree.tokens, tree.n_tokens, *work
+        return self.lane, self.doc_id, tree.text, tree.chars, tree.tokens, tree.n_tokens, *work
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -100,7 +105,7 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def _batches(documents: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
     def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COUNTED)))
+        return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_IN_LANE)))
 
     rows, size = [], 0
     for document in documents:
@@ -113,13 +118,13 @@ def _batches(documents: Iterable[_Counted]) -> Iterator[pa.RecordBatch]:
     yield batch(rows)
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ()) -> DataFrame:
     """Each row's ``doc_id``, ``text``, tree (``char_sums``, ``token_sums``) and ``n_tokens``.
 
     Three more columns tell what the call did: ``n_tokens_before``, ``n_edits`` and
     ``encoded_chars``. A null text becomes the empty text, with no tokens, and long texts are
-    counted whole. Repeated rows and null ids each get their row, other columns are ignored, and an
-    empty table gives an empty result.
+    counted whole. Repeated rows and null ids each get their row, other columns than those to
+    ``keep`` are ignored, and an empty table gives an empty result.
     """
 
     @F.arrow_udf(from_arrow_type(_TREE))
@@ -130,52 +135,56 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             trees = (TokenTree.of(text.as_py(), encoder) for text in texts)
             yield pa.array([(tree.chars, tree.tokens, tree.n_tokens) for tree in trees], _TREE)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"), *keep)
     work = {"n_tokens_before": F.lit(0), "n_edits": F.lit(0), "encoded_chars": F.length("text")}
     return (
         texts.withColumn("tree", tree_of("text"))
-        .select("doc_id", "text", "tree.*")
+        .select(*texts.columns, "tree.*")
         .withColumns({name: amount.cast("bigint") for name, amount in work.items()})
     )
 
 
-def _in_lanes(counted: DataFrame, changes: DataFrame) -> DataFrame:
-    """Both tables as one. Rows that share an id are dealt into lanes, each with all its edits."""
+def usable_edits(edits: DataFrame) -> DataFrame:
+    """The edits that name a document and a place, with their replacement as ``text``."""
+    return edits.dropna(subset=["doc_id", "start"]).select(
+        F.col("doc_id").cast("bigint"),
+        "edit_no",
+        "start",
+        F.coalesce("end", "start").alias("end"),
+        or_empty("replacement").alias("text"),
+    )
+
+
+def crowded_ids(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose rows are too many for one task, and the ``lanes`` that they need."""
     needed = F.ceil(F.count("*") / ROWS_PER_LANE).alias("lanes")
-    crowds = join_side(counted.groupBy("doc_id").agg(needed).where(F.col("lanes") > 1))
+    return docs.groupBy("doc_id").agg(needed).where(F.col("lanes") > 1)
+
+
+def _with_lane(rows: DataFrame, crowds: DataFrame, lane: Callable[[Column], Column]) -> DataFrame:
     lanes = F.coalesce("lanes", F.lit(1))
+    return rows.join(crowds, "doc_id", "left").withColumn("lane", lane(lanes)).drop("lanes")
 
-    def dealt(rows: DataFrame, lane: Column) -> DataFrame:
-        return rows.join(crowds, "doc_id", "left").withColumn("lane", lane).drop("lanes")
 
-    trees = counted.select("doc_id", "text", "char_sums", "token_sums")
-    return dealt(trees, F.pmod(F.xxhash64("text"), lanes)).unionByName(
-        dealt(changes, F.explode(F.sequence(F.lit(0), lanes - 1))), allowMissingColumns=True
-    )
+def in_one_lane(docs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add the ``lane`` that each document is dealt into."""
+    return _with_lane(docs, crowds, lambda lanes: F.pmod(F.xxhash64("text"), lanes))
 
 
-def apply_edits(
-    counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary, edited_only: bool = False
-) -> DataFrame:
-    """The table of ``count_tokens`` after ``edits``; ``vocabulary`` must be the one that built it.
+def in_every_lane(changes: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each edit once for every ``lane`` of its id."""
+    return _with_lane(changes, crowds, lambda lanes: F.explode(F.sequence(F.lit(0), lanes - 1)))
 
-    An edit has ``doc_id``, ``edit_no``, ``start``, ``end`` and ``replacement``. A document's edits
-    apply in the order of ``edit_no``, each to the text that the earlier ones left; places are
-    zero-based code points, the end excluded. Edits stream past their document in sorted order, so
-    however many it has, they are never gathered. If the log names at most half the documents, and
-    few enough to broadcast their ids, no other text is moved. With ``edited_only``, just the
-    documents that have edits are returned, ready to be upserted into a large stored table.
 
-    Ties in ``edit_no``, where null comes first, go by start, end and replacement, and a repeated
-    edit applies again. A null replacement deletes, a null end inserts, and places outside the text
-    move to its nearest end. Edits with a null id or start, or for no document, are ignored. Rows
-    with equal ids all get that id's edits; a task holds about ``ROWS_PER_LANE`` of them at a time,
-    and edits repeated rows once. Other columns are ignored, and either table may be empty.
+def replayed(ordered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The edited documents with their ``lane``, from one table of documents and edits.
+
+    The rows of an id and lane must follow one another in one partition, in :func:`replay_order`.
     """
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[_Counted]:
         encoder = vocabulary.encoder()
-        for (doc_id, _), rows in groupby(_rows(batches), lambda row: (row["doc_id"], row["lane"])):
+        for (doc_id, lane), rows in groupby(_rows(batches), itemgetter("doc_id", "lane")):
             documents = []
             for row in rows:
                 if row["start"] is not None:
@@ -186,29 +195,49 @@ def apply_edits(
                     continue
                 tree = TokenTree(row["text"], row["char_sums"], row["token_sums"])
                 if doc_id is None:
-                    yield _Counted(doc_id, tree, tree.n_tokens)
+                    yield _Counted(lane, doc_id, tree, tree.n_tokens)
                 elif documents and documents[-1].tree == tree:
                     documents[-1].copies += 1
                 else:
-                    documents.append(_Counted(doc_id, tree, tree.n_tokens))
+                    documents.append(_Counted(lane, doc_id, tree, tree.n_tokens))
             yield from documents
 
-    changes = edits.dropna(subset=["doc_id", "start"]).select(
-        F.col("doc_id").cast("bigint"),
-        "edit_no",
-        "start",
-        F.coalesce("end", "start").alias("end"),
-        or_empty("replacement").alias("text"),
-    )
-    edits_last = F.isnotnull("start"), "edit_no", "start", "end", "text", "char_sums"
+    return ordered.mapInArrow(lambda given: _batches(update(given)), from_arrow_schema(_IN_LANE))
+
+
+def replay_order() -> list[Column | str]:
+    """By id and lane; there, documents come first with copies side by side, and then the edits."""
+    return ["doc_id", "lane", F.isnotnull("start"), "edit_no", "start", "end", "text", "char_sums"]
+
+
+def apply_edits(
+    counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary, edited_only: bool = False
+) -> DataFrame:
+    """The table of ``count_tokens`` after ``edits``; ``vocabulary`` must be the one that built it.
+
+    An edit has ``doc_id``, ``edit_no``, ``start``, ``end`` and ``replacement``. A document's edits
+    apply in the order of ``edit_no``, each to the text that the earlier ones left; places are
+    zero-based code points, the end excluded. Edits stream past their document in sorted order, so
+    however many it has, they are never gathered. If the log names at most half the documents, and
+    few enough to broadcast their ids, no other text is moved. With ``edited_only``, just the
+    documents that have edits are returned, ready to be upserted into a large stored table.
+
+    Ties in ``edit_no``, where null comes first, go by start, end and replacement, and a repeated
+    edit applies again. A null replacement deletes, a null end inserts, and places outside the text
+    move to its nearest end. Edits with a null id or start, or for no document, are ignored. Rows
+    with equal ids all get that id's edits; a task holds about ``ROWS_PER_LANE`` of them at a time,
+    and edits repeated rows once. Other columns are ignored, and either table may be empty.
+    """
+    changes = usable_edits(edits)
 
     def edited(documents: DataFrame) -> DataFrame:
-        return (
-            _in_lanes(documents, changes)
+        crowds = join_side(crowded_ids(documents))
+        rows = (
+            in_one_lane(documents.select(*TREE_COLUMNS), crowds)
+            .unionByName(in_every_lane(changes, crowds), allowMissingColumns=True)
             .repartition(F.coalesce("doc_id", F.xxhash64("text")), "lane")
-            .sortWithinPartitions("doc_id", "lane", *edits_last)
-            .mapInArrow(lambda batches: _batches(update(batches)), from_arrow_schema(_COUNTED))
         )
+        return replayed(rows.sortWithinPartitions(*replay_order()), vocabulary).drop("lane")
 
     named = join_side(changes.select("doc_id").distinct())
     if edited_only:
