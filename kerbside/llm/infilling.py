@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import list_sizes, small_batches
-from kerbside.llm.text_units import UNIT_STARTS, cut_pieces, split_units
+from kerbside.llm.arrays import small_batches
+from kerbside.llm.text_units import UNIT_STARTS, cut_texts
 from kerbside.llm.words import or_empty
 from kerbside.shipping import ship_with_tasks
 
@@ -36,8 +36,8 @@ class Infilling:
         suffix_first_percent: how many in a hundred of those begin with their suffix.
         sentinels: the marks before the prefix, the suffix and the middle.
         seed: another seed gives other cuts, say for another epoch.
-        batch_bytes: the text that is cut at a time, unless one text is longer. Cutting takes about
-            30 bytes of memory per unit.
+        batch_bytes: about how much text is cut at a time; a longer text is taken in segments of
+            twice that. Cutting takes about 30 bytes of memory per unit. It affects no result.
     """
 
     unit: str = "code_point"
@@ -82,10 +82,8 @@ def _form(text: Column, rate_draw: Column, order_draw: Column, rule: Infilling)
 
 def _rearranged(batch: pa.RecordBatch, rule: Infilling) -> pa.StructArray:
     """The examples of a batch with the columns ``text``, ``form``, ``first`` and ``second``."""
-    units = split_units(batch["text"], rule.unit)
-    sizes = list_sizes(units)
-    cuts = np.sort([batch[draw].to_numpy() % (sizes + 1) for draw in ("first", "second")], axis=0)
-    prefix, middle, suffix = cut_pieces(units, cuts)
+    draws, limit = np.array([batch["first"], batch["second"]]), 2 * rule.batch_bytes
+    sizes, (prefix, middle, suffix) = cut_texts(batch["text"], rule.unit, draws, limit)
     prefix_mark, suffix_mark, middle_mark = (mark.encode() for mark in rule.sentinels)
     is_plain, is_swapped = (pc.equal(batch["form"], form) for form in (PLAIN, SUFFIX_FIRST))
     usual = (prefix_mark, prefix, suffix_mark, suffix)

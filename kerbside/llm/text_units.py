@@ -1,15 +1,17 @@
 """Cutting a batch of texts into units, and runs of units into pieces, with Arrow's kernels.
 
-Units are views of the texts' own bytes, and end to end they are exactly the text.
+Units are views of the texts' own bytes, and end to end they are exactly the text. A long text is
+taken in segments, so the units that are held at a time do not grow with it.
 """
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbside.llm.arrays import as_lists, bounds_of, flat_bytes
+from kerbside.llm.arrays import as_lists, bounds_of, flat_bytes, list_sizes, portions
 from kerbside.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,15 +38,18 @@ UNIT_STARTS: dict[str, Callable[[np.ndarray], np.ndarray]] = {
 }
 
 
+def _views(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def split_units(texts: pa.Array, unit: str) -> pa.ListArray:
     """Each text as the list of its units, in bytes; null and empty texts have none."""
     data, bounds = flat_bytes(texts)
     is_start = np.append(UNIT_STARTS[unit](data), True)
     is_start[bounds] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
-    buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    units = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
-    return as_lists(units, np.searchsorted(starts, bounds.astype(np.int32)))
+    return as_lists(_views(data, starts), np.searchsorted(starts, bounds.astype(np.int32)))
 
 
 def cut_pieces(units: pa.ListArray, cuts: Sequence[np.ndarray]) -> list[pa.Array]:
@@ -63,3 +68,38 @@ def cut_pieces(units: pa.ListArray, cuts: Sequence[np.ndarray]) -> list[pa.Array
         return pc.binary_join(as_lists(members, bounds_of(edges[role + 1] - edges[role])), b"")
 
     return [piece(role) for role in range(len(cuts) + 1)]
+
+
+def _segments(texts: pa.Array, unit: str, limit: int) -> pa.ListArray:
+    """Each text as one or more segments, parted at the first unit after every ``limit`` bytes."""
+    data, bounds = flat_bytes(texts)
+    seams = []
+    for start in range(limit, len(data), limit):
+        is_start = UNIT_STARTS[unit](data[start - 1 : start + limit])[1:]
+        if is_start.any():
+            seams.append(start + is_start.argmax())
+    inner = np.setdiff1d(seams, bounds).astype(np.int64)
+    firsts = np.arange(len(bounds)) + np.searchsorted(inner, bounds)
+    return as_lists(_views(data, np.sort(np.concatenate([bounds, inner]))), firsts)
+
+
+def cut_texts(
+    texts: pa.Array, unit: str, draws: np.ndarray, limit: int
+) -> tuple[np.ndarray, list[pa.Array]]:
+    """The number of units of one or more texts, and the pieces that ``draws`` cut them into.
+
+    Each row of ``draws`` has a number per text. Its remainder by one more than the text's units is
+    the place of a cut. About ``limit`` bytes are split into units at a time.
+    """
+    of_text = _segments(texts, unit, limit)
+    segments, firsts = of_text.values, of_text.offsets.to_numpy()
+    groups = portions(pc.binary_length(segments).to_numpy(), limit)
+    units_of = lru_cache(maxsize=1)(lambda at: split_units(segments[groups[at]], unit))
+    sizes = np.concatenate([list_sizes(units_of(at)) for at in range(len(groups))])
+    before = bounds_of(sizes)
+    counts = np.diff(before[firsts])
+    in_batch = before[firsts[:-1]] + np.sort(draws % (counts + 1), axis=0)
+    in_segment = np.clip(np.repeat(in_batch, np.diff(firsts), axis=1) - before[:-1], 0, sizes)
+    parts = [cut_pieces(units_of(at), in_segment[:, rows]) for at, rows in enumerate(groups)]
+    by_role = (as_lists(pa.concat_arrays(role), firsts) for role in zip(*parts, strict=True))
+    return counts, [pc.binary_join(role, b"") for role in by_role]

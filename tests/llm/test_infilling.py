@@ -5,14 +5,15 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kerbside.llm import text_units
 from kerbside.llm.infilling import Infilling, restored, with_infilling
 from kerbside.llm.queries import infilling_examples, read_corpus_table
 from kerbside.llm.queries_sql import INFILLING_EXAMPLES
-from kerbside.llm.text_units import cut_pieces, split_units
+from kerbside.llm.text_units import cut_pieces, cut_texts, split_units
 from tests.helpers import executed_plan
 from tests.llm.corpora import ODD_DOCUMENTS, documents, in_any_order, prose, sql_rows, with_clashing
 
@@ -36,6 +37,38 @@ def test_pieces_are_slices_of_the_units(unit, texts, data):
         assert [piece[row].as_py().decode() for piece in pieces] == wanted
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.none() | st.text("aé\U0001f6b2 \n\t\x00"), min_size=2),
+    st.integers(1, 12),
+    st.integers(0, 1_000),
+)
+@pytest.mark.parametrize("unit", UNIT_PATTERNS)
+def test_segments_of_any_size_give_the_same_pieces(unit, texts, limit, seed):
+    draws = np.random.default_rng(seed).integers(2**32, size=(2, len(texts) - 1))
+    counts, pieces = cut_texts(pa.array(texts, pa.string())[1:], unit, draws, limit)
+    for row, text in enumerate(texts[1:]):
+        units = re.findall(UNIT_PATTERNS[unit], text or "")
+        low, high = sorted(draws[:, row] % (len(units) + 1))
+        wanted = ["".join(part) for part in (units[:low], units[low:high], units[high:])]
+        assert [piece[row].as_py().decode() for piece in pieces] == wanted
+        assert counts[row] == len(units)
+
+
+def test_a_long_text_is_never_split_whole(monkeypatch):
+    held, text = [], "aé " * 1_000_000
+
+    def watched(texts: pa.Array, unit: str) -> pa.ListArray:
+        units = split_units(texts, unit)
+        held.append(len(units.values))
+        return units
+
+    monkeypatch.setattr(text_units, "split_units", watched)
+    _, pieces = cut_texts(pa.array([text]), "code_point", np.array([[2_000_001], [7]]), 10_000)
+    expected = [text[:7], text[7:2_000_001], text[2_000_001:]]
+    assert [piece[0].as_py().decode() for piece in pieces] == expected and max(held) <= 10_000
+
+
 def test_the_audit_equals_its_sql_on_usual_and_odd_rows(spark, small_dir, tmp_path):
     documents(spark, ODD_DOCUMENTS + TRICKY).write.parquet(f"{tmp_path}/documents.parquet")
     for folder in (small_dir, str(tmp_path)):
