@@ -13,7 +13,7 @@ from functools import partial
 from statistics import median
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +43,17 @@ _PILOT_TREES = 4
 # MLlib fits residuals of four times the error, so its variance gain is eight times the loss saved.
 _VARIANCE_PER_LOSS = 8
 
+_SCORE_STEPS = 2.0**40
+
+
+def steady_score(chance: Column) -> Column:
+    """A boosted model's ``chance`` to about twelve decimals.
+
+    Leaves of equal value can differ in their last bits, which one way of scoring keeps and another
+    loses. Left in, those bits would rank rows that are really tied, and so move the model's AUC.
+    """
+    return F.rint(chance * _SCORE_STEPS) / _SCORE_STEPS
+
 
 def _depth(max_depth: int | None) -> int:
     return MAX_DEPTH if max_depth is None else min(max_depth, MAX_DEPTH)
@@ -91,7 +102,10 @@ class TreeModel(Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scored = self.ensemble.transform(self.with_input(dataset))
-        return with_probabilities(scored, vector_to_array("_chances")).drop("_vector", "_chances")
+        chances = vector_to_array("_chances")
+        if isinstance(self.ensemble, GBTClassificationModel):
+            chances = F.transform(chances, steady_score)
+        return with_probabilities(scored, chances).drop("_vector", "_chances")
 
 
 def ranked_importances(model: Stage, names: Sequence[str]) -> list[tuple[str, float, int]]:

@@ -36,7 +36,9 @@ def test_the_scores_after_some_rounds_are_those_of_a_model_of_that_size(fold, ea
     staged = frame(staged_scores(eager, fold.points, ["case_id"])).sort_values("case_id")
     for rounds, model in {3: replace(EAGER, trees=3).train(fold.training), 8: eager}.items():
         expected = frame(model.transform(fold.points)).sort_values("case_id")["score"]
-        assert np.allclose(staged.loc[staged["rounds"] == rounds, "score"], expected, atol=1e-12)
+        found = staged.loc[staged["rounds"] == rounds, "score"]
+        assert np.allclose(found, expected, atol=1e-12)
+        assert found.rank().tolist() == expected.rank().tolist()
 
 
 def test_the_chosen_model_is_the_size_that_ranks_validation_rows_best(fold):
