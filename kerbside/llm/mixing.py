@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.draws import SEED, random_bits
-from kerbside.llm.rows import row_key
+from kerbside.llm.rows import BROADCAST_ROWS, row_key
 from kerbside.llm.words import word_count
 from kerbside.operators.ranking import positions, running_totals
 from kerbside.workspace import stored
@@ -139,19 +139,31 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _one_per_key(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """``rows`` without their repeats. Unless very many keys repeat, no other text is aggregated."""
+    repeated = stored(entries.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    count = repeated.count()
+    if not count:
+        return rows
+    if count > BROADCAST_ROWS:
+        return rows.dropDuplicates(["key"])
+    single, copies = (rows.join(F.broadcast(repeated), "key", how) for how in ("anti", "semi"))
+    return single.union(copies.dropDuplicates(["key"]))
+
+
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mix that ``mix_report`` describes, in training order: a row for each time it is taken.
 
     Two columns are added, replacing any of the same name: ``mix_pass``, from 1, and ``mix_offset``,
     the number of words before the row in the mix.
     """
-    _, taken = _queue(docs, docs.columns, mix)
+    entries, taken = _queue(docs, docs.columns, mix)
     rows = docs.select(row_key(docs.columns).alias("key"), F.struct("*").alias("row"))
     placed = F.col("row")
     for name in ("mix_pass", "mix_offset"):
         placed = placed.withField(name, F.col(name))
     return (
-        taken.join(rows.dropDuplicates(["key"]), "key")
+        taken.join(_one_per_key(rows, entries), "key")
         .select(placed.alias("row"))
         .select("row.*")
         .orderBy("mix_offset")

@@ -126,6 +126,7 @@ def test_texts_are_shuffled_only_to_be_joined_and_to_be_sorted(spark, tiny_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = executed_plan(mix_sources(docs, TRAINING_MIX))
     assert len(re.findall(r"Exchange hashpartitioning\((cast\()?key#", plan)) == 2
+    assert "Aggregate" not in plan
 
 
 def test_a_budget_beyond_the_supply_takes_everything(spark):
