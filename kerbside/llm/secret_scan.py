@@ -55,9 +55,9 @@ class SecretScanner:
         """How likely each candidate, between what comes before and after it, is a secret."""
         return self.calibration.probability(self.network.scores(findings))
 
-    def spans(self, text: str) -> list[Span]:
+    def spans(self, text: str, values_only: bool = False) -> list[Span]:
         """The rules' spans, and accepted candidates that these do not cover, ordered by start."""
-        spans, places = rule_spans(text), candidate_places(text)
+        spans, places = rule_spans(text, values_only), candidate_places(text)
         covered = np.zeros(len(text), bool)
         for span in spans:
             covered[span.start : span.end] = True
@@ -67,11 +67,13 @@ class SecretScanner:
                 spans.append(Span("model", start, end, chance))
         return sorted(spans, key=lambda span: span.start)
 
-    def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+    def scan(
+        self, texts: pa.Array, values_only: bool = False
+    ) -> Iterator[tuple[int, str, list[Span]]]:
         """The row number, text and spans of each of ``texts`` that holds a secret."""
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, WORTH_SCANNING)).to_pylist():
             text = texts[row].as_py()
-            if spans := self.spans(text):
+            if spans := self.spans(text, values_only):
                 yield row, text, spans
 
 
@@ -161,7 +163,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
     Places are zero-based code points, the end excluded. Kinds are ``assign``, ``access`` and
     ``hex`` from the rules, which are certain, and ``model``; spans with the same start come in that
-    order. The span of an assignment is its value.
+    order. The span of an assignment runs from its name to the end of its value.
 
     Null and empty texts have no secrets, and long ones are read whole. Repeated rows and null ids
     each get their row, other columns are ignored, and an empty table gives an empty result.
@@ -179,12 +181,14 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = MASK) -> DataFrame:
     """All rows, with ``mask`` in ``text`` for each stretch that ``find_secrets`` reports.
 
-    Texts without a secret, null ones included, and all other columns stay as they are.
+    Of an assignment, only the value is masked. Texts without a secret, null ones included, and all
+    other columns stay as they are.
     """
 
     @F.arrow_udf("string")
     def changed(texts: pa.Array) -> pa.Array:
-        masked = {row: _masked(text, spans, mask) for row, text, spans in scanner.scan(texts)}
+        found = scanner.scan(texts, values_only=True)
+        masked = {row: _masked(text, spans, mask) for row, text, spans in found}
         return pa.array([masked.get(row) for row in range(len(texts))], pa.string())
 
     return docs.withColumn("text", F.coalesce(changed("text"), "text"))

@@ -33,7 +33,7 @@ KINDS = ("assign", "access", "hex")
 
 def by_rule(text):
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -122,6 +122,13 @@ def test_rule_spans_of_odd_texts(spark, scanner):
     assert in_any_order(found) == in_any_order((doc_id, by_rule(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, scanner):
+    docs = documents(spark, [(1, f'\U0001f6b2 my_Token" = "{HEX}"')])
+    spans = find_secrets(docs, scanner).first().secrets
+    ruled = [span[:3] for span in spans if span.kind != "model"]
+    assert ruled == [("assign", 5, 47), ("hex", 15, 47)]
+
+
 def test_secrets_are_masked_and_everything_else_stays(spark, scanner):
     harmless = (2, "On 2024-05-17 McAllister rang +1 (555) 555-0100 from 192.168.10.20.")
     rows = [*ODD_DOCUMENTS, harmless, (1, f'{HEX} é token = "{HEX}" or use {UNRULED} now')]
