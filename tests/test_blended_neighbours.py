@@ -6,6 +6,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from kerbside.functions.sparse_vectors import SPARSE, sparse_vector
+from kerbside.operators import distances as metrics
 from kerbside.operators.distances import BlendedMinkowski
 from kerbside.operators.hashed_neighbours import HashedSearch
 from kerbside.operators.modelling import is_training_year
@@ -113,3 +114,21 @@ def test_balanced_votes_are_those_of_the_nearest_stored_voters(spark, awkward_di
         expected[case.id] = labels[np.argsort(distances.round(9), kind="stable")[:5]].mean()
     assert len(set(expected.values())) > 2
     assert {vote.case_id: vote.uniform_share for vote in votes} == pytest.approx(expected)
+
+
+def test_real_rows_are_compared_with_blends_once_per_level(monkeypatch):
+    chance, compared, indicator = np.random.default_rng(3), [], metrics._indicator
+    levels, parents = chance.integers(-1, 40, (2_000, 1)), chance.integers(-1, 20, (2, 30, 1))
+    shares = chance.random((30, 1)) / 2
+    queries = np.hstack([0.0 * levels, levels, levels, 0 * levels])
+    targets = np.hstack([0 * shares, *parents, shares])
+    blended = _indicators(parents[0], 40) * (1 - shares) + _indicators(parents[1], 40) * shares
+    expected = (np.abs(_indicators(levels, 40)[:, None] - blended) ** 1.5).sum(axis=2)
+
+    def counted(*given):
+        compared.append(np.broadcast(*given).size)
+        return indicator(*given)
+
+    monkeypatch.setattr(metrics, "_indicator", counted)
+    assert np.allclose(BlendedMinkowski(1.5, 1).costs(queries, targets), expected, 0, 1e-12)
+    assert sum(compared) < expected.size / 10
