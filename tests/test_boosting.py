@@ -10,7 +10,7 @@ from kerbside.ml.balancing import OVERSAMPLING, POSITIVE_WEIGHT
 from kerbside.ml.boosting_rounds import Size, SizeChoice, best_size, staged_losses, staged_scores
 from kerbside.ml.tree_nodes import node_table
 from kerbside.ml.trees import BoostedTrees
-from kerbside.ml.validation import Fold
+from kerbside.ml.validation import Fold, cross_validate
 from tests.helpers import frame, roc_auc, rows
 from tests.planted import SLOPE, planted_rows
 
@@ -93,3 +93,26 @@ def test_no_split_at_any_depth_saves_less_than_the_least_gain(spark, fold):
         return (splits["gain"] * splits["impurityStats"].str[0] / 8).to_numpy()
 
     assert saved(0).min() < 1 <= saved(1).min()
+
+
+STUMPS = [
+    BoostedTrees(6, learning_rate=1.0, max_depth=1),
+    BoostedTrees(6, learning_rate=0.2, max_depth=1, min_leaf_weight=500),
+    BoostedTrees(6, max_depth=1, min_gain=30),
+    BoostedTrees(6, max_depth=1, min_gain=10_000),
+]
+
+
+def test_stumps_in_shared_passes_score_as_each_does_alone(fold):
+    shared = frame(BoostedTrees.predict_together(STUMPS, fold.training, fold.points))
+    for trial, learner in enumerate(STUMPS):
+        alone = frame(learner.train(fold.training).transform(fold.points)).sort_values("case_id")
+        found = shared[shared["trial"] == trial].sort_values("case_id")
+        assert found["score"].tolist() == pytest.approx(alone["score"].tolist(), abs=1e-10)
+        assert found["prediction"].tolist() == alone["prediction"].tolist()
+
+
+def test_a_search_over_stumps_fits_none_of_them_alone(fold, monkeypatch):
+    monkeypatch.setattr(BoostedTrees, "_train", None)
+    counts = frame(cross_validate([fold], STUMPS, ["train"]))
+    assert counts.groupby("trial")["cases"].sum().tolist() == [900] * len(STUMPS)
