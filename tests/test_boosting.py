@@ -1,13 +1,16 @@
 """Boosted models round by round: their scores, their best size, and when they stop."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from kerbside.ml.balancing import OVERSAMPLING, POSITIVE_WEIGHT
 from kerbside.ml.boosting_rounds import Size, SizeChoice, best_size, staged_losses, staged_scores
+from kerbside.ml.training import ConstantModel
 from kerbside.ml.tree_nodes import node_table
 from kerbside.ml.trees import BoostedTrees
 from kerbside.ml.validation import Fold, cross_validate
@@ -116,3 +119,17 @@ def test_a_search_over_stumps_fits_none_of_them_alone(fold, monkeypatch):
     monkeypatch.setattr(BoostedTrees, "_train", None)
     counts = frame(cross_validate([fold], STUMPS, ["train"]))
     assert counts.groupby("trial")["cases"].sum().tolist() == [900] * len(STUMPS)
+
+
+def test_fits_over_few_distinct_rows_run_side_by_side(fold, monkeypatch):
+    all_began = threading.Barrier(4, timeout=60)
+
+    def wait_for_the_others(learner, training):
+        all_began.wait()
+        return ConstantModel(training.shares)
+
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(BoostedTrees, "_train", wait_for_the_others)
+    large = replace(fold, training=replace(fold.training, row_count=5_000_000))
+    learners = [BoostedTrees(max_depth=depth) for depth in (2, 3, 4, 5)]
+    assert set(frame(cross_validate([large], learners, ["train"]))["trial"]) == {0, 1, 2, 3}
