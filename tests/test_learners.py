@@ -1,10 +1,14 @@
 """Every learner on small tables with a planted signal, judged on rows that it has not seen."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from kerbside.ml import svm
 from kerbside.ml.balancing import CLASS_WEIGHTS, OVERSAMPLING, UNBALANCED
 from kerbside.ml.baselines import Baseline
 from kerbside.ml.classifier import Classifier, ClassifierModel, Problem
@@ -130,6 +134,17 @@ def test_margins_are_fitted_to_convergence_unless_the_guard_is_reached(ring):
     assert not MaximumMargin(landmarks=30, max_passes=3).train(ring.training).converged
 
 
+def test_penalties_share_the_scale_and_the_map_of_their_kernel(ring, monkeypatch):
+    learners = [MaximumMargin(c, landmarks=10, max_passes=3) for c in (0.1, 2.0)]
+    alone = learners[1].train(replace(ring.training))
+    for name in ("kernel_scale", "checkpointed"):
+        monkeypatch.setattr(svm, name, Mock(wraps=getattr(svm, name)))
+    training = replace(ring.training)
+    first, second = (learner.train(training) for learner in learners)
+    assert svm.kernel_scale.call_count == svm.checkpointed.call_count == 1
+    assert first.weights != second.weights == alone.weights
+
+
 def test_boosting_cannot_split_if_a_leaf_must_weigh_too_much(slope):
     model = BoostedTrees(trees=2, min_leaf_weight=10_000).train(slope.training)
     assert model.ensemble.totalNumNodes == 2
