@@ -133,3 +133,8 @@ def test_fits_over_few_distinct_rows_run_side_by_side(fold, monkeypatch):
     large = replace(fold, training=replace(fold.training, row_count=5_000_000))
     learners = [BoostedTrees(max_depth=depth) for depth in (2, 3, 4, 5)]
     assert set(frame(cross_validate([large], learners, ["train"]))["trial"]) == {0, 1, 2, 3}
+
+
+def test_validation_rows_add_tasks_by_their_own_number_alone(fold):
+    scattered = replace(fold.training, held_out=fold.training.held_out.repartition(9))
+    assert scattered.validation_rows.rdd.getNumPartitions() == 1
