@@ -31,3 +31,13 @@ def planted_rows(spark: SparkSession, size: int = 1_200) -> DataFrame:
     schema = """case_id bigint, split string, x double, y double, noise double, colour string,
         slope int, ring int"""
     return summary_table(spark, records, schema)
+
+
+def graded_points(spark: SparkSession, classes: int = 2, size: int = 3_000) -> DataFrame:
+    """Points with two grades and two flags, many of them equal; the label rises with the first."""
+    chance = np.random.default_rng(5)
+    features = chance.integers((25, 9, 2, 2), size=(size, 4)) / (24, 8, 1, 1)
+    risk = features @ (1, 0.5, 0.3, -0.1) + chance.normal(0, 0.3, size)
+    labels = np.searchsorted((1.0, 1.4)[: classes - 1], risk)
+    records = zip(range(size), labels.tolist(), features.tolist(), strict=True)
+    return summary_table(spark, records, "id bigint, label int, features array<double>")
