@@ -8,6 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from kerbside.ml import boosting_rounds, staged_areas
 from kerbside.ml.balancing import OVERSAMPLING, POSITIVE_WEIGHT
 from kerbside.ml.boosting_rounds import Size, SizeChoice, best_size, staged_losses, staged_scores
 from kerbside.ml.training import ConstantModel
@@ -138,3 +139,13 @@ def test_fits_over_few_distinct_rows_run_side_by_side(fold, monkeypatch):
 def test_validation_rows_add_tasks_by_their_own_number_alone(fold):
     scattered = replace(fold.training, held_out=fold.training.held_out.repartition(9))
     assert scattered.validation_rows.rdd.getNumPartitions() == 1
+
+
+def test_areas_are_exact_over_many_ranges_without_a_row_per_round(fold, monkeypatch):
+    tied = replace(EAGER, trees=4, max_depth=2)
+    staged = frame(staged_scores(tied.train(fold.training), fold.points, ["split", "label"]))
+    monkeypatch.setattr(staged_areas, "ROWS_PER_RANGE", 200)
+    monkeypatch.setattr(boosting_rounds, "staged_scores", None)
+    found = [area for size in SizeChoice.of(fold, tied, [2]).sizes for area in size[2:]]
+    sides = staged.groupby(["rounds", "split"])
+    assert found == pytest.approx([roc_auc(x["label"], x["score"]) for _, x in sides], abs=1e-12)
