@@ -7,6 +7,7 @@ import pytest
 
 from kerbside.ml import binned_boosting, growth, training, trees
 from kerbside.ml.balancing import POSITIVE_WEIGHT
+from kerbside.ml.binning import BinnedRows
 from kerbside.ml.boosting_rounds import staged_scores
 from kerbside.ml.training import TrainingSet
 from kerbside.ml.tree_table import BoostedTable
@@ -62,3 +63,18 @@ def test_drawn_rounds_repeat_and_can_be_cut_short_and_saved(cases, as_if_large,
     assert scores(shorter).tolist() == scores(saved).tolist() == scores(staged).tolist()
     scored = frame(saved)
     assert roc_auc(scored["label"], scored["score"]) > 0.8
+
+
+def test_a_round_draws_its_rows_once_for_all_its_passes(spark, cases, as_if_large, monkeypatch):
+    as_if_large()
+    draws, chance = spark.sparkContext.accumulator(0), growth._chance
+
+    class Counted(np.random.Generator):
+        def binomial(self, *setting):
+            draws.add(1)
+            return np.random.Generator.binomial(self, *setting)
+
+    monkeypatch.setattr(growth, "_chance", lambda *key: Counted(chance(*key).bit_generator))
+    learner = BoostedTrees(2, max_depth=3, row_share=0.6)
+    learner.train(cases)
+    assert draws.value == 2 * BinnedRows.of(cases, learner.seed).tasks
