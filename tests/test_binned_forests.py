@@ -74,3 +74,17 @@ def test_a_forest_is_the_same_in_any_batches_and_parts(cases, as_if_large, monke
     monkeypatch.setattr(tree_table, "PART_BYTES", frame(saved.trees)["size"].sum() // 2)
     assert chances(saved, cases) == pytest.approx(expected, abs=1e-12)
     assert expected.sum(axis=1) == pytest.approx(1)
+
+
+def test_more_rows_make_smaller_batches_of_the_same_trees(cases, as_if_large, monkeypatch):
+    as_if_large()
+    expected, batches = chances(RANDOM.train(cases), cases), []
+
+    def noted(rows, batch, *setting):
+        batches.append(batch)
+        return growth.forest_trees(rows, batch, *setting)
+
+    monkeypatch.setattr(trees, "forest_trees", noted)
+    monkeypatch.setattr(trees, "MAX_SHUFFLED_ROWS", 1_000)
+    assert chances(RANDOM.train(cases), cases).tolist() == expected.tolist()
+    assert sorted(batches) == [[0, 1], [2, 3], [4]]
