@@ -35,3 +35,24 @@ def test_shared_outcomes_lead_every_row_to_its_leaf(vectors, sample, depth, leaf
 
     found = splitting.leaves_given(BINS.all_outcomes(sample[0]), tree.test, tree.left)
     assert found.tolist() == list(map(leaf, vectors))
+
+
+def test_only_tests_that_can_split_are_weighed_and_the_best_wins(sample, monkeypatch):
+    rule, rows = Rule(BINS, 5, len(BINS.cuts), 0.0, 200, class_weights=(1.0, 3.0)), np.arange(600)
+    sums = rule.sums(sample, rows, 0 * rows, 1)
+
+    def impurity(sizes: np.ndarray) -> float:
+        weights = sizes * rule.class_weights
+        return weights.sum() - weights @ weights / weights.sum()
+
+    whole = sums[:, 0, 0]
+    gains = {
+        test: impurity(whole) - impurity(below) - impurity(whole - below)
+        for test, below in enumerate(sums[:, 0].T)
+        if 200 <= below.sum() <= 400
+    }
+    weighed, weigh = [], Rule._weighed
+    monkeypatch.setattr(Rule, "_weighed", lambda it, x: weighed.append(x[0].size) or weigh(it, x))
+    (test,), (gain,) = rule.best(sums, np.random.default_rng(0))
+    assert (test, gain) == (max(gains, key=gains.get), pytest.approx(max(gains.values())))
+    assert max(weighed) == len(gains)
