@@ -2,7 +2,15 @@
 
 from dataclasses import replace
 
-from kerbside.plans.fatality_models import BOOSTED_TARGET, FOREST_TARGET, shared_folds
+from kerbside.ml.classifier import AlertModel, Problem
+from kerbside.ml.feature_sets import FeatureSet
+from kerbside.ml.validation import Fold
+from kerbside.plans.fatality_models import (
+    BOOSTED_TARGET,
+    FOREST_TARGET,
+    save_together,
+    shared_folds,
+)
 from tests.planted import RING, SLOPE, planted_rows
 
 
@@ -16,3 +24,20 @@ def test_recipes_share_their_points_but_keep_their_own_weights(spark):
     for final in (forest, boosted, other):
         sizes = dict(rows.where("split = 'train'").groupBy(final.problem.label).count().collect())
         assert folds[final.name].training.weights == final.balancing.weights(sizes)
+
+
+def test_models_that_are_saved_together_are_prepared_once(spark, monkeypatch, tmp_path):
+    rows = planted_rows(spark, 200).selectExpr(
+        "*", "x AS age_of_casualty", "colour AS towing_and_articulation"
+    )
+    features = FeatureSet(("age_of_casualty",), one_hot=("colour",))
+    rows, problem = rows.dropna(), Problem(features, ["case_id"], "slope")
+    finals = [replace(final, problem=problem).sized(2) for final in (FOREST_TARGET, BOOSTED_TARGET)]
+    fold, alone = finals[1].train(rows)
+    prepared, prepare = [], Fold.of
+    monkeypatch.setattr(Fold, "of", lambda *given: prepared.append(given) or prepare(*given))
+    save_together(finals, rows, str(tmp_path))
+    saved = AlertModel.load(str(tmp_path / finals[1].name / "model"))
+    both = (saved.transform(rows), alone.transform(fold.points))
+    found, expected = (sorted(df.select("case_id", "score").collect()) for df in both)
+    assert found == expected and len(prepared) == 1
