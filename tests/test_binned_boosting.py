@@ -78,3 +78,14 @@ def test_a_round_draws_its_rows_once_for_all_its_passes(spark, cases, as_if_larg
     learner = BoostedTrees(2, max_depth=3, row_share=0.6)
     learner.train(cases)
     assert draws.value == 2 * BinnedRows.of(cases, learner.seed).tasks
+
+
+def test_masks_find_the_rows_that_a_walk_from_the_root_finds(cases, as_if_large, monkeypatch):
+    as_if_large()
+    learner = replace(DEEP, trees=1, row_share=0.7)
+    monkeypatch.setattr(growth, "MAX_BRANCH_ROWS", 300)
+    with monkeypatch.context() as patch:
+        patch.setattr(growth, "_MAX_MASKED_NODES", 0)
+        walked = learner.train(cases).trees.collect()
+    monkeypatch.setattr(growth, "leaves_reached", None)
+    assert learner.train(cases).trees.collect() == walked
