@@ -1,14 +1,17 @@
 """Folds keep their rows in a small form, and work on equal rows once."""
 
 import os
+from dataclasses import replace
 from urllib.parse import urlparse
 
 import pytest
 
+from kerbside.ml import trees, validation
 from kerbside.ml.balancing import CLASS_WEIGHTS
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.feature_sets import FeatureSet
-from kerbside.ml.validation import Fold
+from kerbside.ml.tree_table import TreeTable
+from kerbside.ml.validation import BOTH_SIDES, Fold, cross_validate
 
 ROWS = 3_000
 
@@ -43,3 +46,38 @@ def test_a_fold_takes_a_few_bytes_per_row_and_gives_back_every_vector(cases, fea
     assert found == expected
     size = sum(os.path.getsize(urlparse(name).path) for name in fold.points.inputFiles())
     assert 0 < size < 20 * ROWS
+
+
+@pytest.fixture
+def fold(cases, monkeypatch) -> Fold:
+    """A fold of 15 vectors with many copies, which is treated as a large one."""
+    monkeypatch.setattr(validation, "ROWS_PER_CHEAP_TASK", 0)
+    monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", 0)
+    problem = Problem(FeatureSet(("age",), one_hot=("road",)), ["case_id"], "hurt")
+    return Fold.of(problem, cases, CLASS_WEIGHTS)
+
+
+def rows_scored_by(model: type, monkeypatch) -> list[int]:
+    sizes, transform = [], model._transform
+
+    def counted(self, dataset):
+        sizes.append(dataset.count())
+        return transform(self, dataset)
+
+    monkeypatch.setattr(model, "_transform", counted)
+    return sizes
+
+
+def assert_judged_on_distinct_points(fold: Fold, learner, model: type, monkeypatch) -> None:
+    expected = fold.counts(learner.train(replace(fold.training, tally=None)), BOTH_SIDES)
+    sizes = rows_scored_by(model, monkeypatch)
+    found = cross_validate([fold], [learner]).select(*expected.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert sizes == [fold.split(*BOTH_SIDES).drop("case_id", "id").distinct().count()]
+
+
+def test_a_forest_bins_and_scores_equal_points_once(fold, monkeypatch):
+    assert_judged_on_distinct_points(fold, trees.Forest(3, max_depth=3), TreeTable, monkeypatch)
+    merged, compared = fold.training.distinct_rows, replace(fold.training, tally=None).distinct_rows
+    assert merged.collect() == compared.collect()
+    assert fold.training.tallied.count() == merged.count()
