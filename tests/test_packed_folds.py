@@ -6,12 +6,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kerbside.ml import trees, validation
+from kerbside.ml import boosting_rounds, trees, validation
 from kerbside.ml.balancing import CLASS_WEIGHTS
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.feature_sets import FeatureSet
+from kerbside.ml.staged_areas import staged_areas
 from kerbside.ml.tree_table import TreeTable
 from kerbside.ml.validation import BOTH_SIDES, Fold, cross_validate
+from kerbside.operators.metrics import ranking_metrics
 
 ROWS = 3_000
 
@@ -81,3 +83,22 @@ def test_a_forest_bins_and_scores_equal_points_once(fold, monkeypatch):
     merged, compared = fold.training.distinct_rows, replace(fold.training, tally=None).distinct_rows
     assert merged.collect() == compared.collect()
     assert fold.training.tallied.count() == merged.count()
+
+
+def test_every_round_is_judged_on_distinct_points_as_on_all(fold, monkeypatch):
+    ranked = []
+
+    def counted(points, *copies):
+        ranked.append(points.count())
+        return staged_areas(points, *copies)
+
+    monkeypatch.setattr(boosting_rounds, "staged_areas", counted)
+    learner = trees.BoostedTrees(3, max_depth=2)
+    sizes = boosting_rounds.SizeChoice.of(fold, learner, [2]).sizes
+    model = learner.train(fold.training)
+    scores = boosting_rounds.staged_scores(model, fold.points, ["split", "label"])
+    measured = ranking_metrics(scores, ["rounds", "split"]).collect()
+    areas = {(row.rounds, row.split): row.auc for row in measured}
+    expected = [(2, at, areas[at, "train"], areas[at, "validation"]) for at in (1, 2, 3)]
+    assert [tuple(size) for size in sizes] == [pytest.approx(row, abs=1e-12) for row in expected]
+    assert len(ranked) == 1 and ranked[0] <= 60
