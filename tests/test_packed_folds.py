@@ -102,3 +102,12 @@ def test_every_round_is_judged_on_distinct_points_as_on_all(fold, monkeypatch):
     expected = [(2, at, areas[at, "train"], areas[at, "validation"]) for at in (1, 2, 3)]
     assert [tuple(size) for size in sizes] == [pytest.approx(row, abs=1e-12) for row in expected]
     assert len(ranked) == 1 and ranked[0] <= 60
+
+
+def test_points_with_their_copies_rank_like_all_points(fold):
+    def ranked(points, *copies):
+        scored = points.withColumn("score", points["features"][0])
+        return [tuple(row) for row in sorted(ranking_metrics(scored, ["split"], *copies).collect())]
+
+    expected = [pytest.approx(row, abs=1e-12) for row in ranked(fold.split(*BOTH_SIDES))]
+    assert ranked(fold.tally.of(*BOTH_SIDES), "copies") == expected
