@@ -11,6 +11,7 @@ from kerbside.ml.balancing import CLASS_WEIGHTS
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.feature_sets import FeatureSet
 from kerbside.ml.staged_areas import staged_areas
+from kerbside.ml.svm import KernelMarginModel, MaximumMargin
 from kerbside.ml.tree_table import TreeTable
 from kerbside.ml.validation import BOTH_SIDES, Fold, cross_validate
 from kerbside.operators.metrics import ranking_metrics
@@ -111,3 +112,8 @@ def test_points_with_their_copies_rank_like_all_points(fold):
 
     expected = [pytest.approx(row, abs=1e-12) for row in ranked(fold.split(*BOTH_SIDES))]
     assert ranked(fold.tally.of(*BOTH_SIDES), "copies") == expected
+
+
+def test_a_kernel_is_applied_to_equal_points_once(fold, monkeypatch):
+    learner = MaximumMargin(landmarks=8, max_passes=5)
+    assert_judged_on_distinct_points(fold, learner, KernelMarginModel, monkeypatch)
