@@ -14,6 +14,7 @@ from kerbside.ml.staged_areas import staged_areas
 from kerbside.ml.svm import KernelMarginModel, MaximumMargin
 from kerbside.ml.tree_table import TreeTable
 from kerbside.ml.validation import BOTH_SIDES, Fold, cross_validate
+from kerbside.ml.voting import NeighbourVote, VotingModel
 from kerbside.operators.metrics import ranking_metrics
 
 ROWS = 3_000
@@ -117,3 +118,7 @@ def test_points_with_their_copies_rank_like_all_points(fold):
 def test_a_kernel_is_applied_to_equal_points_once(fold, monkeypatch):
     learner = MaximumMargin(landmarks=8, max_passes=5)
     assert_judged_on_distinct_points(fold, learner, KernelMarginModel, monkeypatch)
+
+
+def test_votes_are_counted_once_for_equal_points(fold, monkeypatch):
+    assert_judged_on_distinct_points(fold, NeighbourVote(), VotingModel, monkeypatch)
