@@ -89,3 +89,19 @@ def test_masks_find_the_rows_that_a_walk_from_the_root_finds(cases, as_if_large,
         walked = learner.train(cases).trees.collect()
     monkeypatch.setattr(growth, "leaves_reached", None)
     assert learner.train(cases).trees.collect() == walked
+
+
+def test_a_pass_sums_only_one_of_two_siblings(spark, cases, as_if_large, monkeypatch):
+    learner = BoostedTrees(1, max_depth=3)
+    expected = scores(learner.train(cases).transform(cases.cases))
+    as_if_large()
+    nodes, front_sums = spark.sparkContext.accumulator(0), growth._front_sums
+
+    def counted(block, **how):
+        ((_, sizes),) = sums = front_sums(block, **how)
+        nodes.add(len(sizes) if block[0] == 0 else 0)
+        return sums
+
+    monkeypatch.setattr(growth, "_front_sums", counted)
+    assert scores(learner.train(cases).transform(cases.cases)) == pytest.approx(expected, abs=1e-9)
+    assert nodes.value == 1 + 1 + 2
