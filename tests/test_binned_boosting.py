@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from kerbside.ml import binned_boosting, growth, training, trees
+from kerbside.ml import binned_boosting, binning, growth, training, trees
 from kerbside.ml.balancing import POSITIVE_WEIGHT
 from kerbside.ml.binning import BinnedRows
 from kerbside.ml.boosting_rounds import staged_scores
@@ -105,3 +105,20 @@ def test_a_pass_sums_only_one_of_two_siblings(spark, cases, as_if_large, monkeyp
     monkeypatch.setattr(growth, "_front_sums", counted)
     assert scores(learner.train(cases).transform(cases.cases)) == pytest.approx(expected, abs=1e-9)
     assert nodes.value == 1 + 1 + 2
+
+
+def test_many_blocks_share_a_task_per_core_and_give_the_same_trees(
+    spark, cases, as_if_large, monkeypatch
+):
+    as_if_large()
+    expected, slots = SHALLOW.train(cases).trees.collect(), spark.sparkContext.defaultParallelism
+    tasks = set()
+
+    def noted(blocks, *setting):
+        tasks.add(blocks.getNumPartitions())
+        return growth.grown_tree(blocks, *setting)
+
+    monkeypatch.setattr(binned_boosting, "grown_tree", noted)
+    monkeypatch.setattr(binning, "task_count", lambda *_: 3 * slots)
+    assert sorted(SHALLOW.train(replace(cases)).trees.collect()) == sorted(expected)
+    assert tasks == {slots}
