@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kerbside.ml import boosting_rounds, trees, validation
+from kerbside.ml import boosting_rounds, encoding, imputation, trees, validation
 from kerbside.ml.balancing import CLASS_WEIGHTS
 from kerbside.ml.classifier import Problem, as_points
 from kerbside.ml.feature_sets import FeatureSet
@@ -122,3 +122,15 @@ def test_a_kernel_is_applied_to_equal_points_once(fold, monkeypatch):
 
 def test_votes_are_counted_once_for_equal_points(fold, monkeypatch):
     assert_judged_on_distinct_points(fold, NeighbourVote(), VotingModel, monkeypatch)
+
+
+def test_folds_share_one_count_of_levels_but_learn_only_from_their_own(cases, monkeypatch):
+    dealt = cases.selectExpr("*", "nullif(int(case_id % 131 % 3), 2) AS fold").drop("split")
+    problem = Problem(FeatureSet(one_hot=("area", "road"), impute=True), ["case_id"], "hurt")
+    divided = dealt.selectExpr("*", "if(fold = 1, 'test', 'train') AS split")
+    alone = Fold.of(problem, divided, CLASS_WEIGHTS)
+    monkeypatch.setattr(encoding, "level_counts", None)
+    monkeypatch.setattr(imputation, "level_counts", None)
+    first, second = validation.prepare_folds(problem, dealt, CLASS_WEIGHTS, 2)
+    assert first.feature_names != second.feature_names == alone.feature_names
+    assert sorted(second.points.collect()) == sorted(alone.points.collect())
