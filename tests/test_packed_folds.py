@@ -134,3 +134,16 @@ def test_folds_share_one_count_of_levels_but_learn_only_from_their_own(cases, mo
     first, second = validation.prepare_folds(problem, dealt, CLASS_WEIGHTS, 2)
     assert first.feature_names != second.feature_names == alone.feature_names
     assert sorted(second.points.collect()) == sorted(alone.points.collect())
+
+
+def test_a_large_forest_scores_points_with_equal_bins_once(cases, monkeypatch):
+    monkeypatch.setattr(trees, "MAX_UNBINNED_ROWS", 0)
+    monkeypatch.setattr(validation, "MANY_TREES", 3)
+    unequal = cases.withColumn("age", cases["age"] + cases["case_id"] / ROWS)
+    fold = Fold.of(Problem(FeatureSet(("age",)), ["case_id"], "hurt"), unequal, CLASS_WEIGHTS)
+    forest = trees.Forest(3, max_depth=4)
+    expected = fold.counts(forest.train(fold.training), BOTH_SIDES)
+    sizes = rows_scored_by(TreeTable, monkeypatch)
+    found = cross_validate([fold], [forest]).select(*expected.columns)
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert len(sizes) == 1 and sizes[0] <= 32 * 2 * len(BOTH_SIDES)
